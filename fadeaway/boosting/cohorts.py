@@ -1,0 +1,111 @@
+"""Sharing the models' examples out over tasks of bounded size."""
+
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from fadeaway.boosting.settings import BoostSettings, ModelSpec
+from fadeaway.functions.numeric import stable_sum
+
+SHARD_ROWS_SETTING = "spark.fadeaway.shardRows"
+_DEFAULT_SHARD_ROWS = 500_000
+# Searching a model's splits takes about as long as adding up this many of its rows.
+_SEARCH_COST = 2_500
+
+
+@dataclass(frozen=True)
+class Cohort:
+    """Models with the same features and settings that grow their trees in step, over ``shards`` tasks.
+
+    The arrays hold, per model, the facts about its examples that all shards must agree on.
+    """
+
+    features: tuple[str, ...]
+    settings: BoostSettings
+    models: tuple[str, ...]
+    shards: int
+    label_mean: np.ndarray
+    label_spread: np.ndarray
+    top_weight: np.ndarray
+
+    def depth(self, tree_no: int) -> int:
+        """Tree 0 is a single leaf that holds the starting value."""
+        return self.settings.max_depth if tree_no else 0
+
+    def passes(self, tree_no: int) -> int:
+        """How often a tree needs totals: once per level, and once more for the leaves under a quantile loss."""
+        return self.depth(tree_no) + (self.settings.quantile is not None)
+
+
+def _cohort(spec: ModelSpec, members: Sequence[Row], shards: int) -> Cohort:
+    return Cohort(
+        spec.features,
+        spec.settings,
+        tuple(member.model for member in members),
+        shards,
+        label_mean=np.array([member.weighted_labels / member.weights for member in members]),
+        label_spread=np.array([member.spread or 1.0 for member in members]),
+        top_weight=np.array([member.top_weight for member in members]),
+    )
+
+
+def _share_out(profiles: Sequence[Row], tasks: int, shard_rows: int) -> list[list[Row]]:
+    """Group small models into ``tasks`` loads of about equal cost, or more if one would outgrow a shard."""
+    loads = [[] for _ in range(tasks)]
+    for profile in sorted(profiles, key=lambda profile: (-profile.rows, profile.model)):
+        lightest = min(loads, key=lambda load: sum(member.rows + _SEARCH_COST for member in load))
+        if profile.rows + sum(member.rows for member in lightest) > shard_rows:
+            loads.append([profile])
+        else:
+            lightest.append(profile)
+    return [load for load in loads if load]
+
+
+def form_cohorts(examples: DataFrame, specs: Mapping[str, ModelSpec]) -> list[Cohort]:
+    """Count each model's examples, and size the work so that a task holds about ``shardRows`` of them at most.
+
+    A larger model is spread over as many shards as it needs. Smaller ones share a shard.
+    """
+    spark = examples.sparkSession
+    shard_rows = int(spark.conf.get(SHARD_ROWS_SETTING, str(_DEFAULT_SHARD_ROWS)))
+    profiles = examples.groupBy("model").agg(
+        F.expr("count(*) AS rows"),
+        F.expr("max(label) - min(label) AS spread"),
+        F.expr("max(weight) AS top_weight"),
+        stable_sum("weight").alias("weights"),
+        stable_sum("weight * label").alias("weighted_labels"),
+    )
+    cohorts, small = [], defaultdict(list)
+    for profile in profiles.collect():
+        if profile.rows > shard_rows:
+            cohorts.append(_cohort(specs[profile.model], [profile], math.ceil(profile.rows / shard_rows)))
+        else:
+            small[specs[profile.model]].append(profile)
+    for spec, alike in small.items():
+        loads = _share_out(alike, spark.sparkContext.defaultParallelism, shard_rows)
+        cohorts.extend(_cohort(spec, load, 1) for load in loads)
+    return cohorts
+
+
+def deal_examples(examples: DataFrame, cohorts: Sequence[Cohort]) -> DataFrame:
+    """The cohorts' examples with one shard per partition, tagged with their ``cohort``, ``shard`` and ``member``."""
+    seats, partitions = [], 0
+    for number, cohort in enumerate(cohorts):
+        seats.extend(
+            {"model": model, "cohort": number, "member": member, "first": partitions, "shards": cohort.shards}
+            for member, model in enumerate(cohort.models)
+        )
+        partitions += cohort.shards
+    one_per_model = examples.sparkSession.createDataFrame(pa.Table.from_pylist(seats))
+    return (
+        examples.join(F.broadcast(one_per_model), "model")
+        .withColumn("shard", F.expr("pmod(key, shards)"))
+        .repartitionById(partitions, F.expr("int(first + shard)"))
+        .select("cohort", "shard", "member", "key", "label", "weight", "features")
+    )
