@@ -14,12 +14,14 @@ def calendar_labels(spark: SparkSession, data_dir: str, rules: Rules = RULES) ->
     """Each player-season with the ratings exactly one to five seasons later, null where there was none."""
     ratings = ("impact", "o_impact", "d_impact", "actual")
     labels = [label_name(rating, horizon) for rating in ratings for horizon in HORIZONS]
-    return panels.observed_panel(Inputs.in_folder(spark, data_dir, rules)).select(*KEYS, *labels)
+    panel = panels.season_panel(Inputs.in_folder(spark, data_dir, rules), impact=True, actual=True)
+    return panel.select(*KEYS, *labels)
 
 
 def replacement_levels(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Each rating's replacement level: its exact 5th percentile, toward which departed players fade."""
-    return careers.replacement_levels(panels.rated_panel(Inputs.in_folder(spark, data_dir, rules)), rules)
+    panel = panels.season_panel(Inputs.in_folder(spark, data_dir, rules), impact=True, actual=True)
+    return careers.replacement_levels(panel, rules)
 
 
 def replacement_levels_approx(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:

@@ -14,7 +14,7 @@ from fadeaway.workspace import materialize
 def season_panel(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """The player-seasons that every later feature describes: base ratings, draft position and box statistics."""
     inputs = Inputs.in_folder(spark, data_dir, rules)
-    return draft.add_draft(panels.bare_panel(inputs), inputs.draft_picks).select(
+    return draft.add_draft(panels.season_panel(inputs), inputs.draft_picks).select(
         *KEYS,
         *("player_name", "team_name", "age", *ratings.BASE_VALUES, "notes"),
         *draft.DRAFT_FEATURES,
@@ -25,42 +25,41 @@ def season_panel(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> Da
     )
 
 
-def _with_teammates(inputs: Inputs, panel: DataFrame, summed: list[str]) -> DataFrame:
-    teams = features.add_team(panel, inputs.latest_teams)
-    narrow = teams.select(*KEYS, "team", *(CURRENT_RATING[rating] for rating in summed))
+def _with_teammates(inputs: Inputs, summed: list[str]) -> DataFrame:
+    panel = panels.season_panel(inputs, impact="impact" in summed, team=True)
+    narrow = panel.select(*KEYS, "team", *(CURRENT_RATING[rating] for rating in summed))
     return features.add_teammates(materialize(narrow), summed, inputs.rules)
 
 
 def team_context(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """The player's team, its win rate, and the teammates' summed base rating."""
     inputs = Inputs.in_folder(spark, data_dir, rules)
-    panel = features.add_win_rate(_with_teammates(inputs, panels.bare_panel(inputs), ["dpm"]), inputs.win_rates)
+    panel = features.add_win_rate(_with_teammates(inputs, ["dpm"]), inputs.win_rates)
     return panel.select(*KEYS, "team", "team_winpct", "teammate_dpm")
 
 
 def teammate_impact(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """The teammates' summed impact, or the median of those sums where the team is unknown."""
-    inputs = Inputs.in_folder(spark, data_dir, rules)
-    panel = _with_teammates(inputs, panels.impact_panel(inputs), ["impact"])
+    panel = _with_teammates(Inputs.in_folder(spark, data_dir, rules), ["impact"])
     return panel.select(*KEYS, "team", "impact_now", "teammate_impact")
 
 
 def teammate_fill_approx(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Both teammate sums, with a median that is estimated in a single pass for players without a team."""
     inputs = Inputs.in_folder(spark, data_dir, replace(rules, exact_quantiles=False))
-    panel = _with_teammates(inputs, panels.impact_panel(inputs), ["dpm", "impact"])
+    panel = _with_teammates(inputs, ["dpm", "impact"])
     return panel.selectExpr(*KEYS, "team", "team IS NULL AS estimated", "teammate_dpm", "teammate_impact")
 
 
 def signal_features(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """The season's impact and actual ratings, and the gap between the two."""
-    panel = features.add_impact_gap(panels.rated_panel(Inputs.in_folder(spark, data_dir, rules)))
-    return panel.select(*KEYS, *features.IMPACT_NOW, *ratings.ACTUAL_VALUES, "impact_gap")
+    panel = panels.season_panel(Inputs.in_folder(spark, data_dir, rules), impact=True, actual=True)
+    return features.add_impact_gap(panel).select(*KEYS, *features.IMPACT_NOW, *ratings.ACTUAL_VALUES, "impact_gap")
 
 
 def impact_history(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """The player's two earlier impact and actual ratings, and the steps and trend of impact."""
-    panel = panels.rated_panel(Inputs.in_folder(spark, data_dir, rules))
+    panel = panels.season_panel(Inputs.in_folder(spark, data_dir, rules), impact=True, actual=True)
     lagged = [f"{rating}_lag{back}" for rating in ("impact", "o_impact", "d_impact", "actual") for back in (1, 2)]
     history = features.add_impact_history(features.add_actual_history(panel))
     return history.select(*KEYS, *lagged, "impact_delta1", "impact_delta2", "impact_slope3")
@@ -68,27 +67,27 @@ def impact_history(spark: SparkSession, data_dir: str, rules: Rules = RULES) ->
 
 def availability_features(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """How much of the season the player was available for, with shortened seasons scaled to 82 games."""
-    panel = features.add_availability(panels.bare_panel(Inputs.in_folder(spark, data_dir, rules)), rules)
+    panel = features.add_availability(panels.season_panel(Inputs.in_folder(spark, data_dir, rules)), rules)
     return panel.select(*KEYS, "games_82", "games_played_pct", "total_minutes", "minutes_x_games")
 
 
 def impact_interactions(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Each positive rating times games and times minutes, which rewards being good and playing a lot."""
-    panel = features.add_availability(panels.rated_panel(Inputs.in_folder(spark, data_dir, rules)), rules)
+    panel = panels.season_panel(Inputs.in_folder(spark, data_dir, rules), impact=True, actual=True)
     products = [f"{rating}_x_{amount}" for rating in ("impact", "dpm", "actual") for amount in ("games", "min_pg")]
-    return features.add_interactions(panel).select(*KEYS, *products)
+    return features.add_interactions(features.add_availability(panel, rules)).select(*KEYS, *products)
 
 
 def low_games_flags(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Flags for seasons with few games, which tell absent starters and good players from fringe ones."""
-    panel = features.add_availability(panels.impact_panel(Inputs.in_folder(spark, data_dir, rules)), rules)
+    panel = features.add_availability(panels.season_panel(Inputs.in_folder(spark, data_dir, rules), impact=True), rules)
     return features.add_low_games_flags(panel, rules).select(*KEYS, *features.LOW_GAMES_FLAGS)
 
 
 def young_improvers(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Flags for young players, early in their careers, whose impact or base rating is rising fast."""
     inputs = Inputs.in_folder(spark, data_dir, rules)
-    panel = features.add_impact_history(draft.add_draft(panels.impact_panel(inputs), inputs.draft_picks))
+    panel = features.add_impact_history(draft.add_draft(panels.season_panel(inputs, impact=True), inputs.draft_picks))
     moves = [f"{rating}_change_{back}y" for rating in ("impact", "dpm") for back in (1, 2)]
     return features.add_young_improvers(panel).select(*KEYS, *moves, "young_improver", "young_improver_dpm")
 

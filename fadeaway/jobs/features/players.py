@@ -13,21 +13,22 @@ from fadeaway.workspace import materialize
 def current_form_ranking(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """This season's players ranked by impact, with their scoring rate and trend."""
     inputs = Inputs.in_folder(spark, data_dir, rules)
-    panel = features.add_impact_history(features.add_team(panels.impact_panel(inputs), inputs.latest_teams))
+    panel = features.add_impact_history(panels.season_panel(inputs, impact=True, team=True))
     form = materialize(panel.select(*KEYS, "player_name", "team", "games", "pts_36", "impact_now", "impact_slope3"))
     return rank_descending(current_rows(form, PLAYER_SEASONS), [], "impact_now", ["player_id"], "league_rank")
 
 
 def league_rank_approx(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Every player's rank by impact in every season, to within half a percent of the league and without a sort."""
-    rated = materialize(panels.impact_panel(Inputs.in_folder(spark, data_dir, rules)).select(*KEYS, "impact_now"))
+    panel = panels.season_panel(Inputs.in_folder(spark, data_dir, rules), impact=True)
+    rated = materialize(panel.select(*KEYS, "impact_now"))
     ranked = estimate_rank_descending(rated, ["season"], "impact_now", ["player_id"], "approx_rank", "rated_players")
     return ranked.select(*KEYS, "impact_now", "rated_players", "approx_rank")
 
 
 def career_spans(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """When each player was first and last seen, and who has left the league."""
-    return careers.career_spans(panels.bare_panel(Inputs.in_folder(spark, data_dir, rules)))
+    return careers.career_spans(panels.season_panel(Inputs.in_folder(spark, data_dir, rules)))
 
 
 def aging_curve(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
@@ -38,4 +39,5 @@ def aging_curve(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> Dat
 
 def rating_precedents(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """How much precedent each current rating has at that age. Trees pull the unprecedented toward the ordinary."""
-    return careers.rating_precedents(panels.rated_panel(Inputs.in_folder(spark, data_dir, rules)))
+    panel = panels.season_panel(Inputs.in_folder(spark, data_dir, rules), impact=True, actual=True)
+    return careers.rating_precedents(panel)

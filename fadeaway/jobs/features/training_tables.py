@@ -49,7 +49,7 @@ def signal_stage_rerun(
 ) -> DataFrame:
     """Refresh a finished training table's impact columns and labels from the downloads, without the game logs."""
     inputs = Inputs.in_folder(spark, data_dir, rules)
-    merged = Downloads.in_folder(spark, data_dir, out_dir, rules).merged_impact_exports(inputs)
+    merged = Downloads.in_folder(spark, data_dir, out_dir, rules).merged(inputs, "impact_exports")
     refreshed = panels.refresh_impact(panels.training_table(inputs), inputs.replacing(impact_exports=merged))
     return refreshed.select(
         *KEYS,

@@ -55,6 +55,19 @@ def load_actual_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     return newest.select(*KEYS, *ratings.ACTUAL_VALUES, "file_path")
 
 
+def import_downloads(spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = RULES) -> DataFrame:
+    """Start a new data folder, ``out_dir``, from CSV files alone. Returns each input's number of rows and players."""
+    out_dir = output_folder(spark, out_dir, "inputs")
+    files = Downloads.in_folder(spark, data_dir, out_dir, rules)
+    sizes = (
+        tables.write_table(files.table_rows(name), out_dir, name).selectExpr(
+            f"'{name}' AS source", "count(*) AS row_count", "count(DISTINCT player_id) AS players"
+        )
+        for name in tables.RAW_INPUTS
+    )
+    return reduce(DataFrame.unionByName, sizes)
+
+
 def draft_cache_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refresh the draft cache from the downloads, and show what it served before (``cached``) and after.
 

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from fadeaway.config import KEYS, RULES, Rules
 from fadeaway.plans import draft, ratings
 from fadeaway.plans.inputs import Inputs
-from fadeaway.sources.tables import read_table
 
 
 def impact_ratings(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
@@ -27,10 +26,10 @@ def ratings_with_draft(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def base_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each base rating with the player's two earlier ones, their trend and the last known team name."""
-    history = ratings.base_rating_history(read_table(spark, data_dir, "base_ratings"))
+    history = ratings.add_base_history(Inputs.in_folder(spark, data_dir).base)
     return history.select(*KEYS, "team_name", "dpm", *ratings.BASE_HISTORY)
 
 
 def base_rating_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player-season with the base ratings of the player's next five recorded seasons."""
-    return ratings.base_rating_history(read_table(spark, data_dir, "base_ratings")).select(*KEYS, *ratings.BASE_LABELS)
+    return ratings.add_base_history(Inputs.in_folder(spark, data_dir).base).select(*KEYS, *ratings.BASE_LABELS)

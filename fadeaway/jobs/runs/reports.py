@@ -24,9 +24,17 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.current_rows(reports.views(runs, forecasts), forecasts)
 
 
-def open_stored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each run has forecasts, which targets it offers, and each horizon's typical error."""
-    return reports.open_runs(*read_runs(spark, data_dir))
+def open_stored_runs(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
+    """Whether each run has forecasts, which targets it offers, and each horizon's typical error.
+
+    Given a ``run_id``, only that run is opened, and it is an error if it has no forecasts.
+    """
+    runs, forecasts = read_runs(spark, data_dir)
+    if run_id is not None:
+        runs, forecasts = (rows.filter(rows.run_id == run_id) for rows in (runs, forecasts))
+        if forecasts.isEmpty():
+            raise FileNotFoundError(f"Run {run_id} in {data_dir} has no forecasts. Run full_rebuild first.")
+    return reports.open_runs(runs, forecasts)
 
 
 def league_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,33 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fadeaway.workspace import materialize
+from fadeaway.workspace import materialize_and_measure
 
 BROADCAST_BYTES_SETTING = "spark.fadeaway.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _SALTS = 4096
 
 
-def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and weigh them, as JSON text, in the same pass."""
-    scale = Observation()
-    stored = materialize(rows.observe(scale, F.expr("sum(octet_length(to_json(struct(*)))) AS size")))
-    return stored, scale.get["size"] or 0
-
-
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join ``lookup`` onto ``facts``, whose keys may be badly skewed.
 
-    A lookup that measures less than ``spark.fadeaway.broadcastBytes`` is broadcast and the facts stay where
+    A lookup that is under ``spark.fadeaway.broadcastBytes`` as JSON text is broadcast, and the facts stay where
     they are. Otherwise the facts are salted by a hash of ``spread_by``, and each lookup row is copied only to
     the salts that its key really has: a hot key is split thousands of ways while a rare one is not multiplied.
     """
-    lookup, size = _measured(lookup)
+    lookup, size = materialize_and_measure(lookup, "coalesce(sum(octet_length(to_json(struct(*)))), 0)")
     if size <= int(facts.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))):
         return facts.join(F.broadcast(lookup), list(keys), how)
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)))

@@ -12,9 +12,9 @@ from fadeaway.operators.columns import summarize
 
 
 def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
-    values = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
-    picked = summarize(rows, keys, {"picked": f"{pick}(struct({values}), ({', '.join(order)}))"})
-    return picked.selectExpr(*(name if name in keys else f"picked.`{name}`" for name in rows.columns))
+    """Columns are picked one by one, so that unused ones are pruned. ``order`` must therefore have no ties."""
+    picks = {f"`{name}`": f"{pick}(`{name}`, ({', '.join(order)}))" for name in rows.columns if name not in keys}
+    return summarize(rows, keys, picks)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

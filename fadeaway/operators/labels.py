@@ -4,10 +4,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from fadeaway.operators.columns import derive, summarize
-from fadeaway.operators.panel import PanelSpec, current_period
+from fadeaway.operators.columns import derive
+from fadeaway.operators.panel import PanelSpec
 from fadeaway.operators.quantiles import quantiles
-from fadeaway.workspace import materialize
+from fadeaway.workspace import materialize_and_measure
 
 
 def label_name(series: str, horizon: int) -> str:
@@ -31,22 +31,20 @@ def row_targets(panel: DataFrame, spec: PanelSpec, series: Mapping[str, str], ho
     )
 
 
-def calendar_targets(
-    panel: DataFrame, spec: PanelSpec, signal: DataFrame, series: Mapping[str, str], horizons: Sequence[int]
-) -> DataFrame:
-    """Label each row with ``signal``'s values exactly that many periods later, in one join for all horizons.
+def calendar_targets(panel: DataFrame, spec: PanelSpec, series: Mapping[str, str], horizons: Sequence[int]) -> DataFrame:
+    """Label each row with the entity's values exactly that many periods later; null if it has no such row.
 
-    ``signal`` has one row per entity and period, and the later period need not be in the panel.
+    Copies of earlier labels that `impute_exits` kept are dropped along with those labels.
     """
-    ahead = signal.selectExpr("*", f"explode(array({', '.join(map(str, horizons))})) AS _horizon")
-    moved_back = derive(ahead, {spec.period: f"try_subtract({spec.period}, _horizon)"})
     labels = {
-        label_name(name, horizon): f"max(if(_horizon = {horizon}, {column}, NULL))"
+        label_name(name, horizon): f"""
+            max({column}) OVER (
+                PARTITION BY {spec.entity} ORDER BY {spec.period}
+                RANGE BETWEEN {horizon} FOLLOWING AND {horizon} FOLLOWING)"""
         for name, column in series.items()
         for horizon in horizons
     }
-    stale = [*labels, *(raw_label_name(name, horizon) for name in series for horizon in horizons)]
-    return panel.drop(*stale).join(summarize(moved_back, spec.keys, labels), spec.keys, "left")
+    return derive(panel.drop(*(raw_label_name(name, horizon) for name in series for horizon in horizons)), labels)
 
 
 def impute_exits(
@@ -67,9 +65,8 @@ def impute_exits(
     The panel is materialized on the way, which makes the result cheap to read repeatedly.
     """
     last_seen = f"max({spec.period}) OVER (PARTITION BY {spec.entity})"
-    panel = materialize(derive(panel, {"_last_seen": last_seen}))
+    panel, latest = materialize_and_measure(derive(panel, {"_last_seen": last_seen}), f"max({spec.period})")
     floors = quantiles(panel, list(series.values()), floor_quantile, exact)
-    latest = current_period(panel, spec)
     present = set(panel.columns)
 
     filled, observed = {}, {}

@@ -5,12 +5,13 @@ Keys are unique, so a window over one entity never holds more rows than there ar
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadeaway.functions.numeric import stable_sum
-from fadeaway.operators.columns import derive
+from fadeaway.operators.columns import derive, summarize
 from fadeaway.operators.joins import join_lookup
 
 
@@ -32,6 +33,16 @@ class PanelSpec:
         return f"(PARTITION BY {self.entity} ORDER BY {self.period})"
 
 
+def align(tables: Sequence[DataFrame], spec: PanelSpec) -> DataFrame:
+    """The full outer join of tables that each have one row per entity and period, and no other column in common.
+
+    However many tables there are, this is a single shuffle, by entity, which all history and label windows reuse.
+    """
+    together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+    values = {f"`{name}`": f"any_value(`{name}`, true)" for name in together.columns if name not in spec.keys}
+    return summarize(together.repartition(spec.entity), spec.keys, values)
+
+
 def lags(panel: DataFrame, spec: PanelSpec, series: Mapping[str, str], offsets: Sequence[int] = (1, 2)) -> DataFrame:
     """Add ``<name>_lag<k>`` for each name and column of ``series``: its value k rows (not periods) back."""
     return derive(

@@ -20,6 +20,14 @@ from fadeaway.workspace import materialize, output_folder
 
 REJECT_COLUMNS = ["file_path", "line_id", "line", "reason"]
 
+# The inputs that downloads revise, with the key whose stored rows a downloaded line replaces.
+_REVISED_BY = {
+    "game_logs": ["player_id", "game_id"],
+    "base_ratings": KEYS,
+    "impact_exports": KEYS,
+    "actual_exports": [*KEYS, "seasontype"],
+}
+
 
 def load_lines(lines: DataFrame, kind: FileKind, rejects_dir: str) -> DataFrame:
     """The accepted lines of files of one kind, typed. Rejected ones are stored at ``rejects_dir`` with the reason."""
@@ -62,39 +70,35 @@ class Downloads:
         """The newest regular-season actual rating per player and season."""
         return newest_lines(self.load(downloads.ACTUAL_FILES).filter(ratings.REGULAR_SEASON), KEYS)
 
-    def merged_game_logs(self, inputs: Inputs) -> DataFrame:
-        """The game logs with each downloaded game in place of its stored rows, as pulled on its download's date."""
-        games = newest_lines(self.load(downloads.GAME_LOG_FILES), ["player_id", "game_id"])
-        pulled_at = "coalesce(try_cast(left(file_path, 10) AS TIMESTAMP_NTZ), TIMESTAMP_NTZ '1970-01-01')"
-        return replace_keys(inputs.game_logs, derive(games, {"pulled_at": pulled_at}), ["player_id", "game_id"])
-
-    def merged_base_ratings(self, inputs: Inputs) -> DataFrame:
-        return _merged_ratings(inputs.base_ratings, newest_lines(self.load(downloads.BASE_RATING_FILES), KEYS))
-
-    def merged_impact_exports(self, inputs: Inputs) -> DataFrame:
-        return _merged_ratings(inputs.read("impact_exports"), self.impact())
+    def table_rows(self, table: str) -> DataFrame:
+        """The newest downloaded line of each key, as rows of the raw input ``table``.
+
+        Game rows count as pulled on the date that their path starts with. Other rows get negative ids, which no
+        exported row has.
+        """
+        newest = {
+            "game_logs": lambda: newest_lines(self.load(downloads.GAME_LOG_FILES), _REVISED_BY["game_logs"]),
+            "base_ratings": lambda: newest_lines(self.load(downloads.BASE_RATING_FILES), KEYS),
+            "draft_picks": lambda: newest_lines(self.load(downloads.DRAFT_FILES), ["player_id", "draft_year"]),
+            "impact_exports": self.impact,
+            "actual_exports": self.actual,
+        }[table]()
+        origin = {
+            "row_id": F.expr(f"~(xxhash64(file_path, line_id) & {2**63 - 1})"),
+            "file_name": file_name("file_path"),
+            "pulled_at": F.expr("coalesce(try_cast(left(file_path, 10) AS TIMESTAMP_NTZ), TIMESTAMP_NTZ '1970')"),
+        }
+        return newest.withColumns(origin).select(*tables.COLUMNS[table])
 
-    def merged_actual_exports(self, inputs: Inputs) -> DataFrame:
-        return _merged_ratings(inputs.read("actual_exports"), self.actual(), [*KEYS, "seasontype"])
+    def merged(self, inputs: Inputs, table: str) -> DataFrame:
+        """A raw input table with each downloaded line in place of all stored rows of its key."""
+        return replace_keys(inputs.read(table), self.table_rows(table), _REVISED_BY[table])
 
     def merge_into(self, inputs: Inputs, location: VersionedFolder) -> Inputs:
         """Store the four inputs that downloads revise, merged, at ``location``, and return the inputs with those."""
-        merged = {
-            "game_logs": self.merged_game_logs(inputs),
-            "base_ratings": self.merged_base_ratings(inputs),
-            "impact_exports": self.merged_impact_exports(inputs),
-            "actual_exports": self.merged_actual_exports(inputs),
-        }
         with location.replace() as version:
-            for name, rows in merged.items():
-                rows.write.parquet(f"{version.path}/{name}.parquet")
-        return inputs.replacing(**{name: tables.read_table(version.spark, version.path, name) for name in merged})
-
-
-def _merged_ratings(stored: DataFrame, newest: DataFrame, keys: Sequence[str] = tuple(KEYS)) -> DataFrame:
-    """A raw rating table with each downloaded line in place of its key's rows. Negative row ids mark those lines."""
-    as_rows = newest.withColumns({"row_id": F.expr("~line_id"), "file_name": file_name("file_path")})
-    return replace_keys(stored, as_rows, keys)
+            stored = {name: tables.write_table(self.merged(inputs, name), version.path, name) for name in _REVISED_BY}
+        return inputs.replacing(**stored)
 
 
 class ImpactStore:

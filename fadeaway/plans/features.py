@@ -10,7 +10,6 @@ from fadeaway.operators.joins import join_lookup
 from fadeaway.operators.labels import calendar_targets, impute_exits
 from fadeaway.operators.panel import changes, clipped_interactions, differences, lags, peer_sums, trend_slope
 from fadeaway.operators.quantiles import impute_median
-from fadeaway.plans.ratings import ACTUAL_VALUES, base_rating_history
 
 _IMPACT_SERIES = {"impact": "impact_now", "o_impact": "o_impact_now", "d_impact": "d_impact_now"}
 _IMPACT_NAMES = {**_IMPACT_SERIES, "p_usg": "usg_now"}
@@ -32,22 +31,9 @@ LOW_GAMES_FLAGS = tuple(_LOW_GAMES_CASES)
 _YOUNG_IMPROVER = "years_in_league <= 3 AND age <= 23 AND ({rating}_change_1y >= 1 OR {rating}_change_2y >= 2)"
 
 
-def _attach(panel: DataFrame, rows: DataFrame) -> DataFrame:
-    """Left-join a table with one row per player and season."""
-    return panel.drop(*(name for name in rows.columns if name not in KEYS)).join(rows, KEYS, "left")
-
-
-def base_panel(base_ratings: DataFrame, box_stats: DataFrame, rules: Rules = RULES) -> DataFrame:
-    """The rated player-seasons that have box statistics. This fixes the rows of every later stage.
-
-    Rating history is taken first, so lags and labels also see the seasons that the panel leaves out.
-    """
-    in_scope = box_stats.filter(f"season >= {rules.first_season} AND pts_36 IS NOT NULL")
-    return base_rating_history(base_ratings).join(in_scope, KEYS)
-
-
-def add_team(panel: DataFrame, latest_teams: DataFrame) -> DataFrame:
-    return _attach(panel, latest_teams.select(*KEYS, "team"))
+def impact_columns(impact: DataFrame) -> DataFrame:
+    """Cleaned impact ratings under the panel's column names."""
+    return conform_columns(impact, KEYS, _IMPACT_NAMES)
 
 
 def add_win_rate(panel: DataFrame, win_rates: DataFrame) -> DataFrame:
@@ -65,14 +51,6 @@ def add_teammates(panel: DataFrame, ratings: Sequence[str], rules: Rules = RULES
     return impute_median(peer_sums(panel, PLAYER_SEASONS, sums), list(sums), rules.exact_quantiles)
 
 
-def add_impact(panel: DataFrame, impact: DataFrame) -> DataFrame:
-    return _attach(panel, conform_columns(impact, KEYS, _IMPACT_NAMES))
-
-
-def add_actual(panel: DataFrame, actual: DataFrame) -> DataFrame:
-    return _attach(panel, actual.select(*KEYS, *ACTUAL_VALUES))
-
-
 def add_impact_gap(panel: DataFrame) -> DataFrame:
     return derive(panel, {"impact_gap": "impact_now - actual_now"})
 
@@ -90,12 +68,12 @@ def add_actual_history(panel: DataFrame) -> DataFrame:
     return lags(panel, PLAYER_SEASONS, {"actual": "actual_now"})
 
 
-def add_impact_labels(panel: DataFrame, impact: DataFrame) -> DataFrame:
-    return calendar_targets(panel, PLAYER_SEASONS, impact, {name: name for name in _IMPACT_SERIES}, HORIZONS)
+def add_impact_labels(seasons: DataFrame) -> DataFrame:
+    return calendar_targets(seasons, PLAYER_SEASONS, _IMPACT_SERIES, HORIZONS)
 
 
-def add_actual_labels(panel: DataFrame, actual: DataFrame) -> DataFrame:
-    return calendar_targets(panel, PLAYER_SEASONS, actual, {"actual": "actual_now"}, HORIZONS)
+def add_actual_labels(seasons: DataFrame) -> DataFrame:
+    return calendar_targets(seasons, PLAYER_SEASONS, {"actual": "actual_now"}, HORIZONS)
 
 
 def fill_departures(panel: DataFrame, rules: Rules = RULES) -> DataFrame:

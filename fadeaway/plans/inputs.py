@@ -53,6 +53,10 @@ class Inputs:
     def draft_picks(self) -> DataFrame:
         return self.read("draft_picks")
 
+    @cached_property
+    def base(self) -> DataFrame:
+        return ratings.clean_base(self.base_ratings)
+
     @cached_property
     def impact(self) -> DataFrame:
         return ratings.clean_impact(self.read("impact_exports"), self.rules)

@@ -4,45 +4,45 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fadeaway.config import CURRENT_RATING, HORIZONS, KEYS
+from fadeaway.config import CURRENT_RATING, HORIZONS, KEYS, PLAYER_SEASONS
 from fadeaway.operators.columns import derive, stack_values
 from fadeaway.operators.labels import label_name, raw_label_name
+from fadeaway.operators.panel import align
 from fadeaway.plans import features
 from fadeaway.plans.draft import add_draft
 from fadeaway.plans.inputs import Inputs
+from fadeaway.plans.ratings import add_base_history
 
 FILLED_LABELS = tuple(label_name(rating, horizon) for rating in CURRENT_RATING for horizon in HORIZONS)
 RAW_LABELS = tuple(raw_label_name(rating, horizon) for rating in CURRENT_RATING for horizon in HORIZONS)
 
 
-def bare_panel(inputs: Inputs) -> DataFrame:
-    """Base ratings, their history and box statistics."""
-    return features.base_panel(inputs.base_ratings, inputs.box_stats, inputs.rules)
+def season_panel(inputs: Inputs, *, impact: bool = False, actual: bool = False, team: bool = False) -> DataFrame:
+    """The player-seasons with a base rating and box statistics. This fixes the rows of every later stage.
 
-
-def impact_panel(inputs: Inputs) -> DataFrame:
-    """`bare_panel` with the season's impact rating."""
-    return features.add_impact(bare_panel(inputs), inputs.impact)
-
-
-def rated_panel(inputs: Inputs) -> DataFrame:
-    """`bare_panel` with the season's impact and actual ratings."""
-    return features.add_actual(impact_panel(inputs), inputs.actual)
-
-
-def observed_panel(inputs: Inputs) -> DataFrame:
-    """`rated_panel` with the labels as they were observed."""
-    return (
-        rated_panel(inputs)
-        .transform(features.add_impact_labels, inputs.impact)
-        .transform(features.add_actual_labels, inputs.actual)
-    )
+    On request it also has the ``impact`` or ``actual`` ratings with their labels, and the ``team``. Labels and the
+    base rating's history are taken before the rows are narrowed, so they also see seasons that the panel leaves out.
+    """
+    tables = [derive(inputs.base, {"_rated": "true"}), inputs.box_stats]
+    if impact:
+        tables.append(features.impact_columns(inputs.impact))
+    if actual:
+        tables.append(inputs.actual)
+    if team:
+        tables.append(inputs.latest_teams.drop("game_id"))
+    seasons = align(tables, PLAYER_SEASONS)
+    if impact:
+        seasons = features.add_impact_labels(seasons)
+    if actual:
+        seasons = features.add_actual_labels(seasons)
+    rated = add_base_history(seasons.filter("_rated").drop("_rated"))
+    return rated.filter(f"season >= {inputs.rules.first_season} AND pts_36 IS NOT NULL")
 
 
 def labelled_panel(inputs: Inputs) -> DataFrame:
     """Just ages, ratings and labels, with those of departed players filled in."""
-    narrow = observed_panel(inputs).select(*KEYS, "age", *CURRENT_RATING.values(), *FILLED_LABELS)
-    return features.fill_departures(narrow, inputs.rules)
+    panel = season_panel(inputs, impact=True, actual=True)
+    return features.fill_departures(panel.select(*KEYS, "age", *CURRENT_RATING.values(), *FILLED_LABELS), inputs.rules)
 
 
 def _add_derived_features(panel: DataFrame, inputs: Inputs) -> DataFrame:
@@ -63,8 +63,7 @@ def training_table(inputs: Inputs, columns: Sequence[str] | None = None) -> Data
     for any others is skipped.
     """
     panel = (
-        observed_panel(inputs)
-        .transform(features.add_team, inputs.latest_teams)
+        season_panel(inputs, impact=True, actual=True, team=True)
         .transform(add_draft, inputs.draft_picks)
         .transform(features.add_actual_history)
         .transform(_add_derived_features, inputs)
@@ -83,9 +82,11 @@ def training_table(inputs: Inputs, columns: Sequence[str] | None = None) -> Data
 
 def refresh_impact(table: DataFrame, inputs: Inputs) -> DataFrame:
     """A finished training table with everything that depends on impact redone. Game logs are not read."""
+    rest = derive(table.drop(*features.IMPACT_NOW), {"_in_panel": "true"})
     return (
-        features.add_impact(table, inputs.impact)
-        .transform(features.add_impact_labels, inputs.impact)
+        features.add_impact_labels(rest.join(features.impact_columns(inputs.impact), KEYS, "full"))
+        .filter("_in_panel")
+        .drop("_in_panel")
         .transform(_add_derived_features, inputs)
         .transform(features.fill_departures, inputs.rules)
         .transform(features.add_teammates, ["impact"], inputs.rules)

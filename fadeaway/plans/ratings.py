@@ -57,11 +57,15 @@ def clean_actual(exports: DataFrame) -> DataFrame:
     return _first_read(regular_season_actuals(exports, ["row_id"]))
 
 
-def base_rating_history(base_ratings: DataFrame) -> DataFrame:
-    """The base ratings with their lags, changes, trend and labels. Any further input columns pass through."""
+def clean_base(base_ratings: DataFrame) -> DataFrame:
+    """One base rating per player and season. Any further input columns pass through."""
+    return _first_read(base_ratings)
+
+
+def add_base_history(rated: DataFrame) -> DataFrame:
+    """Add the base ratings' lags, steps, trend and labels, and carry team names forward."""
     return (
-        _first_read(base_ratings)
-        .transform(lags, PLAYER_SEASONS, {rating: rating for rating in BASE_VALUES})
+        lags(rated, PLAYER_SEASONS, {rating: rating for rating in BASE_VALUES})
         .transform(forward_fill, PLAYER_SEASONS, "team_name")
         .transform(row_targets, PLAYER_SEASONS, {"dpm": "dpm"}, HORIZONS)
         .transform(differences, "dpm", "dpm")

@@ -80,8 +80,8 @@ def open_run(spark: SparkSession, path: str) -> PublishedRun:
 
 def _as_stored_forecasts(run: PublishedRun) -> DataFrame:
     """A build has one row per player and season, so within a season the player's id serves as the row's."""
-    run_id = run.metadata().first().run_id
-    return run.forecasts().withColumns({"run_id": F.lit(run_id).cast("bigint"), "row_id": F.coalesce("row_id", "player_id")})
+    run_id = F.lit(run.metadata().first().run_id).cast("bigint")
+    return run.forecasts().withColumns({"run_id": run_id, "row_id": F.coalesce("row_id", "player_id")})
 
 
 def read_runs(spark: SparkSession, folder: str, history: bool = False) -> tuple[DataFrame, DataFrame]:

@@ -82,18 +82,25 @@ NODE_COLUMNS = {
     "missing_left": "boolean",
 }
 
-SCHEMAS = {
-    "game_logs": ddl({**GAME_COLUMNS, "pulled_at": "timestamp_ntz"}),
-    "base_ratings": ddl({"row_id": "bigint", **BASE_RATING_COLUMNS}),
-    "draft_picks": ddl({"row_id": "bigint", **DRAFT_COLUMNS}),
-    "impact_exports": ddl({"row_id": "bigint", "file_name": "string", **IMPACT_COLUMNS}),
-    "actual_exports": ddl({"row_id": "bigint", "file_name": "string", **ACTUAL_COLUMNS}),
-    "download_lines": "line_id bigint, file_path string, line string",
-    "stored_runs": ddl(RUN_COLUMNS),
-    "stored_forecasts": ddl({"row_id": "bigint", "run_id": "bigint", **FORECAST_COLUMNS}),
-    "stored_trees": ddl(NODE_COLUMNS),
-    "compare_requests": "request_id bigint, run_id bigint, target string, player_names array<string>",
+COLUMNS = {
+    "game_logs": {**GAME_COLUMNS, "pulled_at": "timestamp_ntz"},
+    "base_ratings": {"row_id": "bigint", **BASE_RATING_COLUMNS},
+    "draft_picks": {"row_id": "bigint", **DRAFT_COLUMNS},
+    "impact_exports": {"row_id": "bigint", "file_name": "string", **IMPACT_COLUMNS},
+    "actual_exports": {"row_id": "bigint", "file_name": "string", **ACTUAL_COLUMNS},
+    "download_lines": {"line_id": "bigint", "file_path": "string", "line": "string"},
+    "stored_runs": RUN_COLUMNS,
+    "stored_forecasts": {"row_id": "bigint", "run_id": "bigint", **FORECAST_COLUMNS},
+    "stored_trees": NODE_COLUMNS,
+    "compare_requests": {
+        "request_id": "bigint",
+        "run_id": "bigint",
+        "target": "string",
+        "player_names": "array<string>",
+    },
 }
+SCHEMAS = {name: ddl(columns) for name, columns in COLUMNS.items()}
+RAW_INPUTS = ("game_logs", "base_ratings", "draft_picks", "impact_exports", "actual_exports")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -101,6 +108,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def write_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Add a table to a data folder that does not have it yet, and return it read back."""
+    rows.write.parquet(f"{data_dir}/{name}.parquet")
+    return read_table(rows.sparkSession, data_dir, name)
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """A table's columns without rows. The optimizer sees that it is empty and drops the joins to it."""
     return spark.createDataFrame([], SCHEMAS[name]).limit(0)

@@ -7,7 +7,8 @@ a job outlives the loss of any of them.
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 class Folder:
@@ -90,3 +91,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, for results that several later steps read."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_and_measure(rows: DataFrame, aggregate: str) -> tuple[DataFrame, object]:
+    """`materialize`, and the value of a SQL aggregate over the rows that is taken in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.expr(f"{aggregate} AS measure")))
+    return stored, observation.get["measure"]
