@@ -1,4 +1,5 @@
 """DataFrame operators for any panel of entities observed over whole-numbered periods.
 
-Nothing here knows about basketball. Columns are passed by name and must be plain SQL identifiers.
+Nothing here knows about basketball. Columns are passed by name and must be plain SQL identifiers. A missing value
+is null; pass data that may hold NaN through `columns.without_nan` first.
 """

@@ -9,16 +9,18 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A build compiles more classes than the 100 that Spark remembers by default, and reuses many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def open_session(**settings: str) -> SparkSession:
+def open_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the defaults above, except where ``settings`` or the cluster's configuration differ.
 
     The jobs run correctly in any session; these defaults only make them quicker and tidier.
     """
     configured = SparkConf()
     defaults = {name: value for name, value in _DEFAULTS.items() if not configured.contains(name)}
-    return SparkSession.builder.config(map=defaults | settings).getOrCreate()
+    return SparkSession.builder.config(map=defaults | (settings or {})).getOrCreate()

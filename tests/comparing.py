@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -56,6 +57,11 @@ def run_plain_sql(name: str, data_dir: str | Path) -> tuple[list[str], list[tupl
         return list(result.columns), result.fetchall()
 
 
+def plain_sql_frame(name: str, data_dir: str | Path) -> pd.DataFrame:
+    columns, rows = run_plain_sql(name, data_dir)
+    return pd.DataFrame(rows, columns=columns)
+
+
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str | Path):
     columns, rows = run_plain_sql(name, data_dir)
     assert sorted(result.columns) == sorted(columns)

@@ -13,14 +13,13 @@ from tests.dirty_league import write_dirty_league
 @pytest.fixture(scope="session")
 def spark():
     session = open_session(
-        **{
+        {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             # The tests run many short queries, which never repay the optimizing compiler's effort.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-            "spark.sql.codegen.cache.maxEntries": "5000",
         }
     )
     session.sparkContext.setLogLevel("ERROR")
