@@ -107,5 +107,5 @@ def deal_examples(examples: DataFrame, cohorts: Sequence[Cohort]) -> DataFrame:
         examples.join(F.broadcast(one_per_model), "model")
         .withColumn("shard", F.expr("pmod(key, shards)"))
         .repartitionById(partitions, F.expr("int(first + shard)"))
-        .select("cohort", "shard", "member", "key", "label", "weight", "features")
+        .selectExpr("cohort", "shard", "int(member) AS member", "key", "label", "weight", "features")
     )

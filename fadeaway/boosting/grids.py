@@ -13,18 +13,23 @@ def _signed_grid(lowest_power: int, highest_power: int, steps: int) -> np.ndarra
     return np.concatenate([-positive[::-1], [0.0], positive])
 
 
-def _feature_grid() -> np.ndarray:
-    return _signed_grid(-24, 40, 256)
+def _cell_floors() -> np.ndarray:
+    """The lowest value of each feature cell. Cells are at most 0.4% wide, and the last one holds missing values."""
+    return np.concatenate([[-np.inf], _signed_grid(-24, 40, 256), [np.nan]])
 
 
 _RESIDUAL_GRID = _signed_grid(-20, 2, 8)
 
 
-def count_values(features: np.ndarray) -> np.ndarray:
-    """Per feature, how many known values fall just below each grid point."""
-    grid = _feature_grid()
-    cells = (np.searchsorted(grid[:-1], column[~np.isnan(column)], side="right") for column in features.T)
-    return np.stack([np.bincount(cell, minlength=len(grid)) for cell in cells])
+def feature_cells(features: np.ndarray) -> np.ndarray:
+    """The cell of every value in a matrix of examples, with one row per feature."""
+    return np.searchsorted(_cell_floors()[1:], features.T, side="right").astype(np.uint16)
+
+
+def count_cells(cells: np.ndarray) -> np.ndarray:
+    """Per feature, how many known values lie in each cell."""
+    size = len(_cell_floors())
+    return np.stack([np.bincount(column, minlength=size)[:-1] for column in cells])
 
 
 def choose_cuts(counts: np.ndarray, bins: int) -> np.ndarray:
@@ -32,7 +37,7 @@ def choose_cuts(counts: np.ndarray, bins: int) -> np.ndarray:
 
     Bins hold fewer rows toward both ends, where values lie far apart and the exceptional ones must stay distinct.
     """
-    grid = _feature_grid()
+    floors = _cell_floors()
     even = np.arange(1, bins - 1) / (bins - 1)
     shares = even * even * (3 - 2 * even)
     cuts = np.full((len(counts), bins - 1), np.inf)
@@ -43,14 +48,14 @@ def choose_cuts(counts: np.ndarray, bins: int) -> np.ndarray:
             running = np.cumsum(tally[occupied])
             ends = np.unique(np.searchsorted(running, running[-1] * shares))
         ends = ends[ends < len(occupied) - 1]
-        cuts[feature, : len(ends)] = (grid[occupied[ends]] + grid[occupied[ends + 1] - 1]) / 2
+        cuts[feature, : len(ends)] = (floors[occupied[ends] + 1] + floors[occupied[ends + 1]]) / 2
     return cuts
 
 
-def assign_bins(features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """Each value's bin, with one row per feature. Missing values get the bin after the last cut."""
-    bins = [np.searchsorted(limits, column, side="right") for limits, column in zip(cuts, features.T)]
-    return np.stack(bins).astype(np.uint8)
+def assign_bins(cells: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The bin of each of `feature_cells`. Missing values get the bin after the last cut."""
+    floors = _cell_floors()
+    return np.stack([limits.searchsorted(floors, side="right").astype(np.uint8)[row] for limits, row in zip(cuts, cells)])
 
 
 def weigh_residuals(residuals: np.ndarray, weights: np.ndarray, groups: np.ndarray, group_count: int) -> np.ndarray:

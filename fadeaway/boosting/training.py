@@ -9,7 +9,7 @@ levels without a job for each. Totals are whole numbers, and both routes give th
 """
 
 import pickle
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadeaway.boosting.cohorts import Cohort, deal_examples, form_cohorts
-from fadeaway.boosting.grids import assign_bins, choose_cuts, count_values
+from fadeaway.boosting.grids import assign_bins, choose_cuts, count_cells, feature_cells
 from fadeaway.boosting.models import Model, check_node_count, feature_matrix
 from fadeaway.boosting.settings import ModelSpec
 from fadeaway.boosting.shards import Shard, ShardRows
@@ -62,23 +62,31 @@ def _collect(parcels: DataFrame) -> dict:
     return {cohort: arrays for cohort, _, arrays in _unpack(parcels.toArrow())}
 
 
-def _map_examples(dealt: DataFrame, work: Callable[[int, pa.RecordBatch], object]) -> DataFrame:
+def _compact(examples: pa.RecordBatch) -> ShardRows:
+    """A batch of dealt examples, with the features' grid cells standing in for bins."""
+    member, key, label, weight = (examples[name].to_numpy().copy() for name in ("member", "key", "label", "weight"))
+    return ShardRows(member, key, label, weight, feature_cells(feature_matrix(examples["features"])))
+
+
+def _map_examples(dealt: DataFrame, work: Callable[[int, ShardRows], object]) -> DataFrame:
     """One parcel per shard, made from its examples."""
 
     def task(batches):
-        if batches := list(batches):
-            examples = pa.concat_batches(batches)
-            cohort, shard = examples["cohort"][0].as_py(), examples["shard"][0].as_py()
-            yield _parcel(cohort, shard, work(cohort, examples))
+        parts = [(batch["cohort"][0].as_py(), batch["shard"][0].as_py(), *_compact(batch)) for batch in batches]
+        if parts:
+            (cohort, *_), (shard, *_), *columns = zip(*parts)
+            yield _parcel(cohort, shard, work(cohort, ShardRows(*(np.hstack(column) for column in columns))))
 
     return dealt.mapInArrow(task, _PARCEL)
 
 
-def _map_parcels(parcels: DataFrame, work: Callable[[int, object], object]) -> DataFrame:
+def _map_shards(parcels: DataFrame, work: Callable[[int, ShardRows], object]) -> DataFrame:
+    """One parcel per shard, made from the parcel that holds its rows."""
+
     def task(batches):
         for batch in batches:
             for cohort, shard, arrays in _unpack(batch):
-                yield _parcel(cohort, shard, work(cohort, arrays))
+                yield _parcel(cohort, shard, work(cohort, ShardRows(*arrays)))
 
     return parcels.mapInArrow(task, _PARCEL)
 
@@ -97,23 +105,21 @@ def _sum_parcels(parcels: DataFrame, shards: int, then: Callable[[int, np.ndarra
     return summed if last else _sum_parcels(summed, -(-shards // _FAN_IN), then)
 
 
-def _value_counts(cohort: Cohort, examples: pa.RecordBatch) -> Iterator[np.ndarray]:
-    features, member = feature_matrix(examples["features"]), examples["member"].to_numpy()
-    return (count_values(features[member == number]) for number in range(len(cohort.models)))
+def _cell_counts(cohort: Cohort, rows: ShardRows) -> Iterator[np.ndarray]:
+    return (count_cells(rows.bins[:, rows.member == number]) for number in range(len(cohort.models)))
 
 
-def _cuts(cohort: Cohort, counts: Iterator[np.ndarray]) -> np.ndarray:
-    """Every model gets its bins from its own training rows, so nothing leaks in from test seasons."""
+def _cuts(cohort: Cohort, counts: Iterable[np.ndarray]) -> np.ndarray:
+    """Every model gets its bins from its own training rows, so nothing leaks in from the rows it is tested on."""
     return np.stack([choose_cuts(tally, cohort.settings.max_bins) for tally in counts])
 
 
-def _binned(examples: pa.RecordBatch, cuts: np.ndarray) -> ShardRows:
-    features = feature_matrix(examples["features"])
-    member, key, label, weight = (examples[name].to_numpy() for name in ("member", "key", "label", "weight"))
-    bins = np.empty(features.T.shape, np.uint8)
+def _binned(rows: ShardRows, cuts: np.ndarray) -> ShardRows:
+    bins = np.empty(rows.bins.shape, np.uint8)
     for number, limits in enumerate(cuts):
-        bins[:, member == number] = assign_bins(features[member == number], limits)
-    return ShardRows(member, key, label, weight, bins)
+        own = rows.member == number
+        bins[:, own] = assign_bins(rows.bins[:, own], limits)
+    return rows._replace(bins=bins)
 
 
 def _node_arrays(cuts: np.ndarray, grown: Sequence[Trees]) -> tuple[np.ndarray, ...]:
@@ -137,10 +143,10 @@ def _named_models(cohorts: Sequence[Cohort], node_arrays: Mapping[int, tuple]) -
 
 
 def _fit_within_shards(dealt: DataFrame, cohorts: Sequence[Cohort]) -> dict[str, Model]:
-    def grow(number, examples):
+    def grow(number, rows):
         cohort = cohorts[number]
-        cuts = _cuts(cohort, _value_counts(cohort, examples))
-        shard = Shard(cohort, _binned(examples, cuts))
+        cuts = _cuts(cohort, _cell_counts(cohort, rows))
+        shard = Shard(cohort, _binned(rows, cuts))
         grown = [new_trees(cohort, tree_no) for tree_no in range(cohort.settings.n_estimators + 1)]
         for trees in grown:
             for pass_no in range(cohort.passes(trees.number)):
@@ -167,13 +173,13 @@ class _StoredShards:
     def _visit(self, numbers: Sequence[int], work: Callable[[int, Shard], object]) -> DataFrame:
         cohorts, unapplied = self._cohorts, self._unapplied
 
-        def caught_up(number, arrays):
-            shard = Shard(cohorts[number], ShardRows(*arrays))
+        def caught_up(number, rows):
+            shard = Shard(cohorts[number], rows)
             for trees in unapplied[number]:
                 shard.apply(trees)
             return work(number, shard)
 
-        return _map_parcels(self._parcels.filter(f"cohort IN ({', '.join(map(str, numbers))})"), caught_up)
+        return _map_shards(self._parcels.filter(f"cohort IN ({', '.join(map(str, numbers))})"), caught_up)
 
     def learn(self, growing: Mapping[int, Trees], pass_no: int) -> dict[int, Trees]:
         """Run one pass over the shards of the cohorts in ``growing``, and return their extended trees."""
@@ -202,14 +208,22 @@ class _StoredShards:
         self._folder.discard()
 
 
-def _fit_across_shards(dealt: DataFrame, cohorts: Sequence[Cohort]) -> dict[str, Model]:
-    counted = _map_examples(dealt, lambda number, examples: np.stack(list(_value_counts(cohorts[number], examples))))
+def _bin_across_shards(dealt: DataFrame, cohorts: Sequence[Cohort]) -> tuple[dict[int, np.ndarray], _StoredShards]:
+    """Each cohort's cut points, from the counts of all its shards, and the shards binned by them."""
+    folder = ScratchFolder(dealt.sparkSession, "examples")
+    stored = folder.hold(_map_examples(dealt, lambda _, rows: tuple(rows)))
+    counted = _map_shards(stored, lambda number, rows: np.stack(list(_cell_counts(cohorts[number], rows))))
     most_shards = max(cohort.shards for cohort in cohorts)
     cuts = _collect(_sum_parcels(counted, most_shards, lambda number, counts: _cuts(cohorts[number], counts)))
-    binned = _map_examples(dealt, lambda number, examples: tuple(_binned(examples, cuts[number])))
+    shards = _StoredShards(_map_shards(stored, lambda number, rows: tuple(_binned(rows, cuts[number]))), cohorts)
+    folder.discard()
+    return cuts, shards
+
 
+def _fit_across_shards(dealt: DataFrame, cohorts: Sequence[Cohort]) -> dict[str, Model]:
+    cuts, shards = _bin_across_shards(dealt, cohorts)
     grown = {number: [] for number in cuts}
-    with closing(_StoredShards(binned, cohorts)) as shards:
+    with closing(shards):
         for tree_no in range(max(cohort.settings.n_estimators for cohort in cohorts) + 1):
             growing = {n: new_trees(c, tree_no) for n, c in enumerate(cohorts) if tree_no <= c.settings.n_estimators}
             passes = {number: cohorts[number].passes(tree_no) for number in growing}

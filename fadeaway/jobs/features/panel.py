@@ -89,7 +89,7 @@ def young_improvers(spark: SparkSession, data_dir: str, rules: Rules = RULES) ->
     inputs = Inputs.in_folder(spark, data_dir, rules)
     panel = features.add_impact_history(draft.add_draft(panels.season_panel(inputs, impact=True), inputs.draft_picks))
     moves = [f"{rating}_change_{back}y" for rating in ("impact", "dpm") for back in (1, 2)]
-    return features.add_young_improvers(panel).select(*KEYS, *moves, "young_improver", "young_improver_dpm")
+    return features.add_young_improvers(panel).select(*KEYS, *moves, *features.YOUNG_IMPROVER_FLAGS)
 
 
 def feature_matrix(

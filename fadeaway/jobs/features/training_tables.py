@@ -8,9 +8,10 @@ from fadeaway.operators.panel import current_period
 from fadeaway.plans import panels, ratings
 from fadeaway.plans.downloads import Downloads
 from fadeaway.plans.inputs import Inputs
-from fadeaway.sources.tables import empty_table, read_optional_table
+from fadeaway.sources.downloads import read_download_folder
+from fadeaway.sources.tables import empty_table
 from fadeaway.sources.versions import StoredTable
-from fadeaway.workspace import output_folder
+from fadeaway.workspace import Folder, output_folder
 
 _IMPACT_LABELS = [label_name("impact", horizon) for horizon in HORIZONS]
 
@@ -22,17 +23,19 @@ def training_table(spark: SparkSession, data_dir: str, rules: Rules = RULES) ->
 
 
 def training_table_without_actuals(
-    spark: SparkSession, data_dir: str, actuals_dir: str | None = None, rules: Rules = RULES
+    spark: SparkSession, data_dir: str, actuals_dir: str | None = None, out_dir: str | None = None, rules: Rules = RULES
 ) -> DataFrame:
     """The training table as it comes out when the optional actual ratings are absent.
 
-    They are looked for only in ``actuals_dir``, and finding none is no error. Their columns still exist, so the
-    feature list stays the same, and the actual target has no labels and gets no models.
+    Their season files are looked for in ``actuals_dir``, by default ``<data_dir>/actuals``, and finding none is no
+    error. Their columns still exist, so the feature list stays the same; the actual target gets no labels.
     """
-    if actuals_dir is None:
-        actuals = empty_table(spark, "actual_exports")
+    folder = Folder(spark, actuals_dir or f"{data_dir}/actuals")
+    if folder.exists():
+        files = Downloads(read_download_folder(spark, folder.path), output_folder(spark, out_dir, "actuals"), rules)
+        actuals = files.table_rows("actual_exports")
     else:
-        actuals = read_optional_table(spark, actuals_dir, "actual_exports")
+        actuals = empty_table(spark, "actual_exports")
     columns = [
         *("team", "dpm", "impact_now", "impact_lag1", "impact_x_games"),
         *ratings.ACTUAL_VALUES,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fadeaway.config import RULES, Rules
 from fadeaway.plans.inputs import Inputs
+from fadeaway.sources.downloads import stream_downloads
 from fadeaway.sources.tables import stream_table
 from fadeaway.streaming import downloads, games
 from fadeaway.workspace import output_folder
@@ -45,6 +46,6 @@ def stream_impact_downloads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = RULES
 ) -> DataFrame:
     """Bring the impact ratings up to date with the downloads that have landed."""
-    lines = stream_table(spark, data_dir, "download_lines")
+    lines = stream_downloads(spark, data_dir)
     inputs = Inputs.in_folder(spark, data_dir, rules)
     return downloads.impact_ratings(lines, inputs, _folder(spark, out_dir, "live_impact")).caught_up()

@@ -29,6 +29,7 @@ LOW_GAMES_FLAGS = tuple(_LOW_GAMES_CASES)
 
 # Who counts as a young player whose rating is rising fast.
 _YOUNG_IMPROVER = "years_in_league <= 3 AND age <= 23 AND ({rating}_change_1y >= 1 OR {rating}_change_2y >= 2)"
+YOUNG_IMPROVER_FLAGS = {"young_improver": "impact", "young_improver_dpm": "dpm"}
 
 
 def impact_columns(impact: DataFrame) -> DataFrame:
@@ -109,5 +110,4 @@ def add_low_games_flags(panel: DataFrame, rules: Rules = RULES) -> DataFrame:
 
 def add_young_improvers(panel: DataFrame) -> DataFrame:
     moved = changes(changes(panel, "impact", "impact_now"), "dpm", "dpm")
-    flags = {"young_improver": "impact", "young_improver_dpm": "dpm"}
-    return flag(moved, {name: _YOUNG_IMPROVER.format(rating=rating) for name, rating in flags.items()})
+    return flag(moved, {name: _YOUNG_IMPROVER.format(rating=rating) for name, rating in YOUNG_IMPROVER_FLAGS.items()})

@@ -9,7 +9,7 @@ from fadeaway.operators.columns import derive, stack_values
 from fadeaway.operators.labels import label_name, raw_label_name
 from fadeaway.operators.panel import align
 from fadeaway.plans import features
-from fadeaway.plans.draft import add_draft
+from fadeaway.plans.draft import DRAFT_FEATURES, add_draft
 from fadeaway.plans.inputs import Inputs
 from fadeaway.plans.ratings import add_base_history
 
@@ -52,32 +52,32 @@ def _add_derived_features(panel: DataFrame, inputs: Inputs) -> DataFrame:
         .transform(features.add_availability, inputs.rules)
         .transform(features.add_interactions)
         .transform(features.add_low_games_flags, inputs.rules)
-        .transform(features.add_young_improvers)
     )
 
 
 def training_table(inputs: Inputs, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per player and season with every feature and label.
 
-    Given ``columns``, the table holds only those, the keys, the team, the ratings and their labels, and the work
-    for any others is skipped.
+    Given ``columns``, the table is only sure to hold those, the keys, the ratings and their labels. The work and
+    the inputs that no such column needs are skipped.
     """
-    panel = (
-        season_panel(inputs, impact=True, actual=True, team=True)
-        .transform(add_draft, inputs.draft_picks)
-        .transform(features.add_actual_history)
-        .transform(_add_derived_features, inputs)
-    )
-    if columns is not None:
-        kept = {*KEYS, "team", *CURRENT_RATING.values(), *FILLED_LABELS, *columns}
-        panel = panel.drop(*(name for name in panel.columns if name not in kept))
+
+    def wanted(*names: str) -> bool:
+        return columns is None or any(name in columns for name in names)
+
+    team = wanted("team", "team_winpct", "teammate_dpm", "teammate_impact")
+    panel = features.add_actual_history(season_panel(inputs, impact=True, actual=True, team=team))
+    panel = _add_derived_features(panel, inputs)
+    if wanted(*DRAFT_FEATURES, *features.YOUNG_IMPROVER_FLAGS):
+        panel = features.add_young_improvers(add_draft(panel, inputs.draft_picks))
+    always = {*KEYS, "team", *CURRENT_RATING.values(), *FILLED_LABELS}
+    panel = panel.drop(*(name for name in panel.columns if name not in always and not wanted(name)))
+
     # Filling materializes the panel, which the team stages read again and again.
     table = features.fill_departures(panel, inputs.rules)
-    if summed := [rating for rating in ("dpm", "impact") if columns is None or f"teammate_{rating}" in columns]:
+    if summed := [rating for rating in ("dpm", "impact") if wanted(f"teammate_{rating}")]:
         table = features.add_teammates(table, summed, inputs.rules)
-    if columns is None or "team_winpct" in columns:
-        table = features.add_win_rate(table, inputs.win_rates)
-    return table
+    return features.add_win_rate(table, inputs.win_rates) if wanted("team_winpct") else table
 
 
 def refresh_impact(table: DataFrame, inputs: Inputs) -> DataFrame:
@@ -88,6 +88,7 @@ def refresh_impact(table: DataFrame, inputs: Inputs) -> DataFrame:
         .filter("_in_panel")
         .drop("_in_panel")
         .transform(_add_derived_features, inputs)
+        .transform(features.add_young_improvers)
         .transform(features.fill_departures, inputs.rules)
         .transform(features.add_teammates, ["impact"], inputs.rules)
     )

@@ -1,4 +1,4 @@
-"""Downloaded CSV files, as a table of text lines: ``line_id``, ``file_path`` and ``line``.
+"""Downloaded CSV files, as a table of text lines with their ``file_path`` and their place in the file.
 
 Each file brings its own header, so lines are parsed against the header of their file, wherever they sit. No file
 is ever gathered in one task.
@@ -7,8 +7,9 @@ is ever gathered in one task.
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fadeaway.functions.csv_fields import parse_field, split_record, strip_line
 from fadeaway.functions.text import file_name, file_number
@@ -53,18 +54,33 @@ ACTUAL_FILES = FileKind("actual", "season stats%.csv", tables.ACTUAL_COLUMNS, ("
 FILE_KINDS = (GAME_LOG_FILES, BASE_RATING_FILES, DRAFT_FILES, IMPACT_FILES, ACTUAL_FILES)
 
 
-def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files below ``folder``, with paths relative to it. ``line_id`` orders each file's lines."""
-    text = spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True)
-    below_folder = f"^[^:]*:(//[^/]*)?(/[^/]+){{{Folder(spark, folder).depth()}}}/"
+def _text_lines(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
+    text = reader.text(folder.path, lineSep="\n", recursiveFileLookup=True)
+    below_folder = f"^[^:]*:(//[^/]*)?(/[^/]+){{{folder.depth()}}}/"
     return text.selectExpr(
-        # A split has fewer lines than bytes, so its offset plus the row's number in the task keeps the file's order.
-        f"_metadata.file_block_start + (monotonically_increasing_id() & {2**33 - 1}) AS line_id",
+        "_metadata.file_block_start AS split_start",
         f"url_decode(replace(regexp_replace(_metadata.file_path, r'{below_folder}', ''), '+', '%2B')) AS file_path",
         "value AS line",
     )
 
 
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Give lines that come straight from text files a ``line_id`` that orders each file's lines.
+
+    A split has fewer lines than bytes, so its offset plus the row's number within the task keeps that order.
+    Numbering comes after `choose_files`, because it would keep that filter from pruning the files.
+    """
+    if "line_id" in lines.columns:
+        return lines
+    within_task = f"monotonically_increasing_id() & {2**33 - 1}"
+    return lines.selectExpr(f"split_start + ({within_task}) AS line_id", "file_path", "line")
+
+
+def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files below ``folder``, with paths relative to it."""
+    return _text_lines(spark.read, Folder(spark, folder))
+
+
 def read_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """A data folder's downloads: the files in its ``downloads`` folder, or else its ``download_lines`` table."""
     folder = Folder(spark, f"{data_dir}/downloads")
@@ -73,6 +89,14 @@ def read_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, "download_lines")
 
 
+def stream_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`read_downloads` as a stream. Files are chosen on the stream and parsed batch by batch."""
+    folder = Folder(spark, f"{data_dir}/downloads")
+    if folder.exists():
+        return _text_lines(spark.readStream, folder)
+    return tables.stream_table(spark, data_dir, "download_lines")
+
+
 def _kind(name: str) -> Column:
     cases = " ".join(f"WHEN {name} LIKE r'{kind.name_pattern}' THEN '{kind.name}'" for kind in FILE_KINDS)
     return F.expr(f"CASE {cases} ELSE 'other' END")
@@ -91,7 +115,7 @@ def choose_files(lines: DataFrame, kind: FileKind, min_file_number: int = 0) ->
 
 def _headers(lines: DataFrame) -> DataFrame:
     """Each file's first line that is not empty, as ``header_id`` and the names in ``header``."""
-    stripped = lines.withColumn("line", strip_line("line"))
+    stripped = _numbered(lines).withColumn("line", strip_line("line"))
     first = summarize(stripped, ["file_path"], {"top": "min(if(line = '', NULL, struct(line_id, line)))"})
     split = first.select("file_path", F.col("top.line_id").alias("header_id"), split_record("top.line").alias("header"))
     return derive(split, {"header": "coalesce(header, array())"})
@@ -99,7 +123,7 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The lines after the header, with their file's row of ``headers`` and their ``fields`` (null if unreadable)."""
-    stripped = lines.withColumn("line", strip_line("line"))
+    stripped = _numbered(lines).withColumn("line", strip_line("line"))
     joined = join_lookup(stripped, headers, ["file_path"], ["line_id"], "inner")
     return joined.filter("line != '' AND line_id > header_id").withColumn("fields", split_record("line"))
 

@@ -9,7 +9,7 @@ import pytest
 from fadeaway.jobs.catalog import jobs
 from fadeaway.jobs.inputs import downloads, ratings
 from fadeaway.plans.ratings import MissingInputError
-from fadeaway.sources.downloads import read_download_folder
+from fadeaway.sources.downloads import IMPACT_FILES, parse_files, read_downloads
 from fadeaway.sources.versions import StoredTable
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_plain_sql
 
@@ -38,10 +38,29 @@ def test_files_split_over_many_tasks_load_like_their_lines(spark, league, csv_fo
 
 
 def test_paths_and_line_order_survive(spark, tmp_path, setting):
-    files = {"2026/é 50% +1/a (2).csv": [str(number) for number in range(3000)], "b.csv": ["x\ry"]}
+    path = "2026/é 50% +1/impact data (2).csv"
+    folder = write_files(tmp_path, {path: ["season,player_id", *(f"2025,{number}" for number in range(3000))]})
     with setting("spark.sql.files.maxPartitionBytes", "1000"), setting("spark.sql.files.openCostInBytes", "1"):
-        lines = rows_of(read_download_folder(spark, f"{write_files(tmp_path, files)}/downloads"))
-    assert {name: [line for _, path, line in sorted(lines) if path == name] for name in files} == files
+        parsed = parse_files(read_downloads(spark, folder), IMPACT_FILES).orderBy("line_id")
+        assert rows_of(parsed.select("file_path", "player_id")) == [(path, number) for number in range(3000)]
+
+
+def test_files_of_other_kinds_are_not_opened(spark, tmp_path):
+    # The archive is made up and deliberately corrupt: reading it would fail the job.
+    folder = write_files(tmp_path, {"impact data (2).csv": ["season,player_id", "2025,1"], "other.gz": ["no archive"]})
+    assert downloads.load_impact_files(spark, folder).count() == 1
+
+
+def test_files_that_land_in_the_folder_are_streamed(spark, league, csv_folder, tmp_path):
+    data_dir = shutil.copytree(csv_folder, tmp_path / "data")
+    shutil.copytree(f"{league}/impact_exports.parquet", data_dir / "impact_exports.parquet")
+    assert_matches_sql(jobs()["stream_impact_downloads"](spark, data_dir), "stream_impact_downloads", league)
+
+
+def test_actual_files_are_used_where_they_are_found(spark, league, tmp_path):
+    folder = write_files(tmp_path, {"season stats.csv": ["player_id,season,seasontype,tot", "1,2025,2,0.75"]})
+    table = jobs()["training_table_without_actuals"](spark, league, actuals_dir=folder)
+    assert rows_of(table.select("player_id", "season", "actual_now").dropna()) == [(1, 2025, 0.75)]
 
 
 def test_rejected_lines_are_set_aside_with_file_and_reason(spark, league, tmp_path):
