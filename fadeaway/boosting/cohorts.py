@@ -2,8 +2,9 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +29,16 @@ class Cohort:
 
     features: tuple[str, ...]
     settings: BoostSettings
-    models: tuple[str, ...]
+    models: tuple[Hashable, ...]
     shards: int
     label_mean: np.ndarray
     label_spread: np.ndarray
     top_weight: np.ndarray
 
+    def stages(self) -> list[tuple[int, ...]]:
+        """The numbers of the trees, in the groups that are grown from the same residuals."""
+        return [(0,), *batched(range(1, self.settings.n_estimators + 1), self.settings.parallel_trees)]
+
     def depth(self, tree_no: int) -> int:
         """Tree 0 is a single leaf that holds the starting value."""
         return self.settings.max_depth if tree_no else 0
@@ -67,7 +72,7 @@ def _share_out(profiles: Sequence[Row], tasks: int, shard_rows: int) -> list[lis
     return [load for load in loads if load]
 
 
-def form_cohorts(examples: DataFrame, specs: Mapping[str, ModelSpec]) -> list[Cohort]:
+def form_cohorts(examples: DataFrame, specs: Mapping[Hashable, ModelSpec]) -> list[Cohort]:
     """Count each model's examples, and size the work so that a task holds about ``shardRows`` of them at most.
 
     A larger model is spread over as many shards as it needs. Smaller ones share a shard.
@@ -107,5 +112,5 @@ def deal_examples(examples: DataFrame, cohorts: Sequence[Cohort]) -> DataFrame:
         examples.join(F.broadcast(one_per_model), "model")
         .withColumn("shard", F.expr("pmod(key, shards)"))
         .repartitionById(partitions, F.expr("int(first + shard)"))
-        .selectExpr("cohort", "shard", "int(member) AS member", "key", "label", "weight", "features")
+        .select("cohort", "shard", "member", "key", "label", "weight", "features")
     )

@@ -55,7 +55,8 @@ def choose_cuts(counts: np.ndarray, bins: int) -> np.ndarray:
 def assign_bins(cells: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """The bin of each of `feature_cells`. Missing values get the bin after the last cut."""
     floors = _cell_floors()
-    return np.stack([limits.searchsorted(floors, side="right").astype(np.uint8)[row] for limits, row in zip(cuts, cells)])
+    bins_by_cell = (limits.searchsorted(floors, side="right").astype(np.uint8) for limits in cuts)
+    return np.stack([bins[column] for bins, column in zip(bins_by_cell, cells)])
 
 
 def weigh_residuals(residuals: np.ndarray, weights: np.ndarray, groups: np.ndarray, group_count: int) -> np.ndarray:

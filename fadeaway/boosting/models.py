@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fadeaway.boosting.trees import LEAF, level
@@ -13,6 +13,7 @@ from fadeaway.boosting.trees import LEAF, level
 # A model's size is set by its settings and not by the data. A set is broadcast whole, so it is held to this many
 # nodes, about 400 MB; a full build has a thirteenth of that.
 MAX_NODES = 30_000_000
+NODE_FIELDS = ("tree_no", "node_no", "feature", "node_value", "missing_left")
 _ROWS_AT_ONCE = 512
 
 
@@ -84,68 +85,69 @@ def _predict(compiled: tuple, features: np.ndarray) -> np.ndarray:
     return leaves.take(np.ascontiguousarray(leaf.T)).sum(axis=1)
 
 
-def forecast(spark: SparkSession, models: Mapping[str, Model], model: str, features: str) -> Column:
-    """Each row's forecast by the model that column ``model`` names, from the array column ``features``.
+def add_forecast(rows: DataFrame, models: Mapping[tuple, Model], keys: Sequence[str]) -> DataFrame:
+    """Add each row's ``forecast`` from its array of ``features``, by the model that its ``keys`` pick.
 
-    It is null where there is no such model. Rows are scored where they are, without a shuffle.
+    The forecast is null where there is no such model. Rows are scored where they are, without a shuffle.
     """
-    check_node_count(sum(fitted.feature.size for fitted in models.values()))
-    shared = spark.sparkContext.broadcast({name: _compile(fitted) for name, fitted in models.items()})
+    check_node_count(sum(model.feature.size for model in models.values()))
+    by_name = {"/".join(str(part) for part in key if part is not None): model for key, model in models.items()}
+    shared = rows.sparkSession.sparkContext.broadcast({name: _compile(model) for name, model in by_name.items()})
 
     @F.arrow_udf("double")
-    def apply_trees(names: pa.Array, lists: pa.Array) -> pa.Array:
+    def apply_trees(names: pa.Array, features: pa.Array) -> pa.Array:
         result = np.full(len(names), np.nan)
-        coded = names.dictionary_encode(null_encoding="encode")
+        coded = names.dictionary_encode()
         codes = coded.indices.to_numpy()
         for code, name in enumerate(coded.dictionary.to_pylist()):
             if name in shared.value:
-                rows = np.flatnonzero(codes == code)
-                for part in np.array_split(rows, 1 + len(rows) // _ROWS_AT_ONCE):
-                    result[part] = _predict(shared.value[name], feature_matrix(lists.take(part)))
+                own = np.flatnonzero(codes == code)
+                for part in np.array_split(own, 1 + len(own) // _ROWS_AT_ONCE):
+                    result[part] = _predict(shared.value[name], feature_matrix(features.take(part)))
         return pa.array(result, mask=np.isnan(result))
 
-    return apply_trees(model, features)
+    return rows.withColumn("forecast", apply_trees(F.expr(f"concat_ws('/', {', '.join(keys)})"), "features"))
 
 
-def _node_lists(name: str, model: Model) -> dict:
+def _node_lists(model: Model) -> dict:
     reached = np.zeros(model.feature.shape, bool)
     reached[:, 1] = True
     for node in range(2, reached.shape[1]):
         reached[:, node] = reached[:, node // 2] & (model.feature[:, node // 2] != LEAF)
     tree_no, node_no = reached.nonzero()
     return {
-        "model": name,
         "names": list(model.features),
-        "tree_no": tree_no.astype(np.int32),
-        "node_no": node_no.astype(np.int32),
+        "tree_no": tree_no,
+        "node_no": node_no,
         "position": model.feature[reached],
         "node_value": model.value[reached],
         "missing_left": model.missing_left[reached],
     }
 
 
-def node_table(spark: SparkSession, models: Mapping[str, Model]) -> DataFrame:
-    """One row per node: ``model, tree_no, node_no, feature, node_value, missing_left``. Leaves have no feature."""
-    schema = (
-        "model string, names array<string>, tree_no array<int>, node_no array<int>, position array<int>, "
-        "node_value array<double>, missing_left array<boolean>"
+def node_table(spark: SparkSession, models: Mapping[tuple, Model], keys: Mapping[str, str]) -> DataFrame:
+    """One row per node, with its model's ``keys`` (names and types) and `NODE_FIELDS`. Leaves have no feature."""
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in keys.items()) + (
+        ", names array<string>, tree_no array<int>, node_no array<int>, position array<int>"
+        ", node_value array<double>, missing_left array<boolean>"
     )
-    lists = [_node_lists(name, model) for name, model in models.items()]
+    lists = [dict(zip(keys, key)) | _node_lists(model) for key, model in models.items()]
     return (
         spark.createDataFrame(pa.Table.from_pylist(lists) if lists else [], schema)
-        .selectExpr("model", "names", "inline(arrays_zip(tree_no, node_no, position, node_value, missing_left))")
-        .selectExpr("model", "tree_no", "node_no", "get(names, position) AS feature", "node_value", "missing_left")
+        .selectExpr(*keys, "names", "inline(arrays_zip(tree_no, node_no, position, node_value, missing_left))")
+        .withColumn("feature", F.get("names", "position"))
+        .select(*keys, *NODE_FIELDS)
     )
 
 
-def load_models(nodes: DataFrame, features_of: Callable[[str], Sequence[str]]) -> dict[str, Model]:
-    """The models in a `node_table`. ``features_of`` gives, by model name, the features that rows will bring."""
-    limited = nodes.select("model", "tree_no", "node_no", "feature", "node_value", "missing_left").limit(MAX_NODES + 1)
-    table = limited.toArrow()
-    check_node_count(table.num_rows)
+def load_models(nodes: DataFrame, keys: Sequence[str], features_of: Callable[..., Sequence[str]]) -> dict[tuple, Model]:
+    """The models in a `node_table`. ``features_of`` gives, for a model's key values, the features that rows bring."""
+    check_node_count(nodes.count())
+    table = nodes.select(*keys, *NODE_FIELDS).toArrow()
     models = {}
-    for name, rows in table.to_pandas().groupby("model"):
-        features = tuple(features_of(name))
+    for _, rows in table.to_pandas().groupby(list(keys)):
+        key = tuple(table[name][rows.index[0]].as_py() for name in keys)
+        features = tuple(features_of(*key))
         numbers, tree = np.unique(rows["tree_no"], return_inverse=True)
         shape = len(numbers), 1 << int(rows["node_no"].max()).bit_length()
         check_node_count(shape[0] * shape[1])
@@ -154,5 +156,5 @@ def load_models(nodes: DataFrame, features_of: Callable[[str], Sequence[str]]) -
         model.feature[tree, rows["node_no"]] = position.mask(rows["feature"].isna(), LEAF)
         model.value[tree, rows["node_no"]] = rows["node_value"]
         model.missing_left[tree, rows["node_no"]] = rows["missing_left"]
-        models[name] = model
+        models[key] = model
     return models

@@ -9,6 +9,10 @@ class BoostSettings:
 
     With a ``quantile`` the model minimises pinball loss at it, otherwise squared loss. Raising a feature named
     in ``increasing``, with all others fixed, never lowers the forecast.
+
+    ``parallel_trees`` above 1 grows that many trees at a time from the same residuals, each on its own sample of
+    rows. A sharded fit then needs that many times fewer passes, at little cost in accuracy as long as the product
+    with ``learning_rate`` stays small.
     """
 
     n_estimators: int = 800
@@ -22,6 +26,7 @@ class BoostSettings:
     l2_penalty: float = 1.0
     min_leaf_weight: float = 1.0
     max_bins: int = 64
+    parallel_trees: int = 1
 
     def __post_init__(self):
         requirements = {
@@ -34,6 +39,7 @@ class BoostSettings:
             "quantile must lie between 0 and 1": self.quantile is None or 0 < self.quantile < 1,
             "l2_penalty must not be negative": self.l2_penalty >= 0,
             "max_bins must be between 3 and 256": 3 <= self.max_bins <= 256,
+            "parallel_trees must be at least 1": self.parallel_trees >= 1,
         }
         if unmet := [text for text, holds in requirements.items() if not holds]:
             raise ValueError("; ".join(unmet))

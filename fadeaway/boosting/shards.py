@@ -14,7 +14,10 @@ _PACKED_ROWS = 2**31 // STEPS - 1
 
 
 class ShardRows(NamedTuple):
-    """Binned examples with what the trees so far leave unexplained. ``bins`` has one row per feature."""
+    """Binned examples with what the trees so far leave unexplained.
+
+    ``member`` is the model's place in its cohort, ``weight`` is in steps, and ``bins`` has one row per feature.
+    """
 
     member: np.ndarray
     key: np.ndarray
@@ -40,8 +43,8 @@ class Shard:
         # Missing values have the last bin. Splits that send them left compare a copy where they have the first.
         self._bins = np.concatenate([rows.bins, rows.bins * (rows.bins != cohort.settings.max_bins - 1)]).ravel()
         self._positions = np.arange(len(rows.member))
-        self._weight = np.rint(rows.weight / cohort.top_weight[rows.member] * STEPS)
-        self._spread = cohort.label_spread[rows.member]
+        self._weight = rows.weight.astype(float)
+        self._spread = _pick(cohort.label_spread, rows.member)
         self._tree_no = None
 
     def measure(self, trees: Trees, pass_no: int) -> np.ndarray:
@@ -81,7 +84,7 @@ class Shard:
     def _sample(self, trees: Trees) -> None:
         settings, residual = self.cohort.settings, self.rows.residual
         share = settings.subsample if trees.number else 1
-        self._sampled = self.rows.key.view(np.uint64) * trees.sampler <= int(share * 2**64) - 1
+        self._sampled = self.rows.key * trees.sampler <= int(share * (2**32 - 1))
         if settings.quantile is None:
             gradient = (residual / self._spread).clip(-1, 1)
         else:

@@ -9,8 +9,9 @@ levels without a job for each. Totals are whole numbers, and both routes give th
 """
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from fadeaway.boosting.grids import assign_bins, choose_cuts, count_cells, featu
 from fadeaway.boosting.models import Model, check_node_count, feature_matrix
 from fadeaway.boosting.settings import ModelSpec
 from fadeaway.boosting.shards import Shard, ShardRows
-from fadeaway.boosting.trees import LEAF, Trees, finish_trees, learn_from, new_trees
+from fadeaway.boosting.trees import LEAF, STEPS, Trees, finish_trees, learn_from, new_trees
 from fadeaway.workspace import ScratchFolder
 
 # Shards and their totals travel between tasks as parcels: one row that holds a few arrays.
@@ -32,20 +33,23 @@ _FAN_IN = 64
 # Stored shards take in the finished trees this often; until then every pass applies them anew.
 _TREES_PER_REWRITE = 8
 
+# From the number of a cohort and one of its shards to the arrays of a parcel.
+_ShardWork = Callable[[int, ShardRows], object]
 
-def fit_models(examples: DataFrame, specs: Mapping[str, ModelSpec]) -> dict[str, Model]:
+
+def fit_models(examples: DataFrame, specs: Mapping[Hashable, ModelSpec]) -> dict[Hashable, Model]:
     """Fit each model of ``specs`` that has examples.
 
-    An example has the name of its ``model``, a ``key`` (a 64-bit hash of its identity, which decides the trees
+    An example has the name or number of its ``model``, a ``key`` (a hash of its identity, which decides the trees
     that sample it), a ``label``, a positive ``weight`` and an array of ``features`` in which nulls are allowed.
     """
     check_node_count(sum((s.settings.n_estimators + 1) * (2 << s.settings.max_depth) for s in specs.values()))
     cohorts = form_cohorts(examples, specs)
     models = {}
     if single := [cohort for cohort in cohorts if cohort.shards == 1]:
-        models |= _fit_within_shards(deal_examples(examples, single), single)
+        models |= _fit_within_shards(examples, single)
     if spread := [cohort for cohort in cohorts if cohort.shards > 1]:
-        models |= _fit_across_shards(deal_examples(examples, spread), spread)
+        models |= _fit_across_shards(examples, spread)
     return models
 
 
@@ -62,25 +66,33 @@ def _collect(parcels: DataFrame) -> dict:
     return {cohort: arrays for cohort, _, arrays in _unpack(parcels.toArrow())}
 
 
-def _compact(examples: pa.RecordBatch) -> ShardRows:
-    """A batch of dealt examples, with the features' grid cells standing in for bins."""
-    member, key, label, weight = (examples[name].to_numpy().copy() for name in ("member", "key", "label", "weight"))
-    return ShardRows(member, key, label, weight, feature_cells(feature_matrix(examples["features"])))
+def _compact(cohort: Cohort, examples: pa.RecordBatch) -> ShardRows:
+    """A batch of dealt examples in as few bytes as possible, with the features' grid cells standing in for bins."""
+    member, key, label, weight = (examples[name].to_numpy() for name in ("member", "key", "label", "weight"))
+    return ShardRows(
+        member.astype(np.uint16),
+        key.astype(np.uint32),
+        residual=label.copy(),
+        weight=np.rint(weight / cohort.top_weight[member] * STEPS).astype(np.uint16),
+        bins=feature_cells(feature_matrix(examples["features"])),
+    )
 
 
-def _map_examples(dealt: DataFrame, work: Callable[[int, ShardRows], object]) -> DataFrame:
-    """One parcel per shard, made from its examples."""
+def _map_examples(examples: DataFrame, cohorts: Sequence[Cohort], work: _ShardWork) -> DataFrame:
+    """Deal the examples into shards, and make one parcel of each."""
 
     def task(batches):
-        parts = [(batch["cohort"][0].as_py(), batch["shard"][0].as_py(), *_compact(batch)) for batch in batches]
+        parts = []
+        for batch in batches:
+            number, shard = batch["cohort"][0].as_py(), batch["shard"][0].as_py()
+            parts.append(_compact(cohorts[number], batch))
         if parts:
-            (cohort, *_), (shard, *_), *columns = zip(*parts)
-            yield _parcel(cohort, shard, work(cohort, ShardRows(*(np.hstack(column) for column in columns))))
+            yield _parcel(number, shard, work(number, ShardRows(*map(np.hstack, zip(*parts)))))
 
-    return dealt.mapInArrow(task, _PARCEL)
+    return deal_examples(examples, cohorts).mapInArrow(task, _PARCEL)
 
 
-def _map_shards(parcels: DataFrame, work: Callable[[int, ShardRows], object]) -> DataFrame:
+def _map_shards(parcels: DataFrame, work: _ShardWork) -> DataFrame:
     """One parcel per shard, made from the parcel that holds its rows."""
 
     def task(batches):
@@ -134,7 +146,7 @@ def _node_arrays(cuts: np.ndarray, grown: Sequence[Trees]) -> tuple[np.ndarray,
     return feature, value, missing_left
 
 
-def _named_models(cohorts: Sequence[Cohort], node_arrays: Mapping[int, tuple]) -> dict[str, Model]:
+def _named_models(cohorts: Sequence[Cohort], node_arrays: Mapping[int, tuple]) -> dict[Hashable, Model]:
     return {
         name: Model(cohorts[number].features, *nodes)
         for number, arrays in node_arrays.items()
@@ -142,20 +154,23 @@ def _named_models(cohorts: Sequence[Cohort], node_arrays: Mapping[int, tuple]) -
     }
 
 
-def _fit_within_shards(dealt: DataFrame, cohorts: Sequence[Cohort]) -> dict[str, Model]:
+def _fit_within_shards(examples: DataFrame, cohorts: Sequence[Cohort]) -> dict[Hashable, Model]:
     def grow(number, rows):
         cohort = cohorts[number]
         cuts = _cuts(cohort, _cell_counts(cohort, rows))
-        shard = Shard(cohort, _binned(rows, cuts))
-        grown = [new_trees(cohort, tree_no) for tree_no in range(cohort.settings.n_estimators + 1)]
-        for trees in grown:
-            for pass_no in range(cohort.passes(trees.number)):
-                learn_from(cohort, trees, pass_no, shard.measure(trees, pass_no))
-            finish_trees(cohort, trees)
-            shard.apply(trees)
+        shard, grown = Shard(cohort, _binned(rows, cuts)), []
+        for stage in cohort.stages():
+            growing = [new_trees(cohort, tree_no) for tree_no in stage]
+            for trees in growing:
+                for pass_no in range(cohort.passes(trees.number)):
+                    learn_from(cohort, trees, pass_no, shard.measure(trees, pass_no))
+                finish_trees(cohort, trees)
+            for trees in growing:
+                shard.apply(trees)
+            grown.extend(growing)
         return _node_arrays(cuts, grown)
 
-    return _named_models(cohorts, _collect(_map_examples(dealt, grow)))
+    return _named_models(cohorts, _collect(_map_examples(examples, cohorts, grow)))
 
 
 class _StoredShards:
@@ -170,7 +185,7 @@ class _StoredShards:
         self._parcels = self._folder.hold(parcels).cache()
         self._unapplied = {number: [] for number in range(len(self._cohorts))}
 
-    def _visit(self, numbers: Sequence[int], work: Callable[[int, Shard], object]) -> DataFrame:
+    def _visit(self, numbers: Iterable[int], work: Callable[[int, Shard], object]) -> DataFrame:
         cohorts, unapplied = self._cohorts, self._unapplied
 
         def caught_up(number, rows):
@@ -181,25 +196,28 @@ class _StoredShards:
 
         return _map_shards(self._parcels.filter(f"cohort IN ({', '.join(map(str, numbers))})"), caught_up)
 
-    def learn(self, growing: Mapping[int, Trees], pass_no: int) -> dict[int, Trees]:
+    def learn(self, growing: Mapping[int, list[Trees]], pass_no: int) -> dict[int, list[Trees]]:
         """Run one pass over the shards of the cohorts in ``growing``, and return their extended trees."""
         cohorts = self._cohorts
 
+        def measure(number, shard):
+            return np.stack([shard.measure(trees, pass_no) for trees in growing[number]])
+
         def decide(number, totals):
-            learn_from(cohorts[number], growing[number], pass_no, totals)
-            return tuple(growing[number])
-
-        measured = self._visit(list(growing), lambda number, shard: shard.measure(growing[number], pass_no))
-        decided = _sum_parcels(measured, max(cohort.shards for cohort in cohorts), decide)
-        return {number: Trees(*arrays) for number, arrays in _collect(decided).items()}
-
-    def apply(self, finished: Mapping[int, Trees]) -> None:
-        """Take finished trees off the residuals."""
-        for number, trees in finished.items():
-            self._unapplied[number].append(trees)
-        if max(map(len, self._unapplied.values())) == _TREES_PER_REWRITE:
+            for trees, own in zip(growing[number], totals):
+                learn_from(cohorts[number], trees, pass_no, own)
+            return [tuple(trees) for trees in growing[number]]
+
+        decided = _sum_parcels(self._visit(growing, measure), max(cohort.shards for cohort in cohorts), decide)
+        return {number: [Trees(*fields) for fields in stage] for number, stage in _collect(decided).items()}
+
+    def apply(self, finished: Mapping[int, list[Trees]]) -> None:
+        """Take finished trees off the residuals. Cohorts that have stopped growing are let go."""
+        for number, stage in finished.items():
+            self._unapplied[number].extend(stage)
+        if max(map(len, self._unapplied.values())) >= _TREES_PER_REWRITE:
             folder, parcels = self._folder, self._parcels
-            self._store(self._visit(list(finished), lambda _, shard: tuple(shard.rows)))
+            self._store(self._visit(finished, lambda _, shard: tuple(shard.rows)))
             parcels.unpersist()
             folder.discard()
 
@@ -208,10 +226,10 @@ class _StoredShards:
         self._folder.discard()
 
 
-def _bin_across_shards(dealt: DataFrame, cohorts: Sequence[Cohort]) -> tuple[dict[int, np.ndarray], _StoredShards]:
+def _bin_across_shards(examples: DataFrame, cohorts: Sequence[Cohort]) -> tuple[dict[int, np.ndarray], _StoredShards]:
     """Each cohort's cut points, from the counts of all its shards, and the shards binned by them."""
-    folder = ScratchFolder(dealt.sparkSession, "examples")
-    stored = folder.hold(_map_examples(dealt, lambda _, rows: tuple(rows)))
+    folder = ScratchFolder(examples.sparkSession, "examples")
+    stored = folder.hold(_map_examples(examples, cohorts, lambda _, rows: tuple(rows)))
     counted = _map_shards(stored, lambda number, rows: np.stack(list(_cell_counts(cohorts[number], rows))))
     most_shards = max(cohort.shards for cohort in cohorts)
     cuts = _collect(_sum_parcels(counted, most_shards, lambda number, counts: _cuts(cohorts[number], counts)))
@@ -220,17 +238,19 @@ def _bin_across_shards(dealt: DataFrame, cohorts: Sequence[Cohort]) -> tuple[dic
     return cuts, shards
 
 
-def _fit_across_shards(dealt: DataFrame, cohorts: Sequence[Cohort]) -> dict[str, Model]:
-    cuts, shards = _bin_across_shards(dealt, cohorts)
+def _fit_across_shards(examples: DataFrame, cohorts: Sequence[Cohort]) -> dict[Hashable, Model]:
+    cuts, shards = _bin_across_shards(examples, cohorts)
     grown = {number: [] for number in cuts}
     with closing(shards):
-        for tree_no in range(max(cohort.settings.n_estimators for cohort in cohorts) + 1):
-            growing = {n: new_trees(c, tree_no) for n, c in enumerate(cohorts) if tree_no <= c.settings.n_estimators}
-            passes = {number: cohorts[number].passes(tree_no) for number in growing}
+        for stages in zip_longest(*(cohort.stages() for cohort in cohorts)):
+            due = {number: stage for number, stage in enumerate(stages) if stage}
+            growing = {number: [new_trees(cohorts[number], tree_no) for tree_no in due[number]] for number in due}
+            passes = {number: cohorts[number].passes(due[number][0]) for number in due}
             for pass_no in range(max(passes.values())):
-                growing |= shards.learn({n: trees for n, trees in growing.items() if pass_no < passes[n]}, pass_no)
-            for number, trees in growing.items():
-                finish_trees(cohorts[number], trees)
-                grown[number].append(trees)
+                growing |= shards.learn({n: growing[n] for n in due if pass_no < passes[n]}, pass_no)
+            for number, stage in growing.items():
+                for trees in stage:
+                    finish_trees(cohorts[number], trees)
+                grown[number].extend(stage)
             shards.apply(growing)
     return _named_models(cohorts, {number: _node_arrays(cuts[number], grown[number]) for number in grown})

@@ -22,7 +22,7 @@ class Trees(NamedTuple):
     """
 
     number: int
-    sampler: np.uint64
+    sampler: np.uint32
     hidden_features: np.ndarray
     feature: np.ndarray
     last_left_bin: np.ndarray
@@ -43,7 +43,7 @@ def new_trees(cohort: Cohort, number: int) -> Trees:
     shape = len(cohort.models), 2 << settings.max_depth
     return Trees(
         number,
-        sampler=random.integers(2**64, dtype=np.uint64) | 1,
+        sampler=random.integers(2**32, dtype=np.uint32) | 1,
         hidden_features=random.permutation(width)[max(1, int(settings.colsample_bytree * width)) :],
         feature=np.full(shape, LEAF, np.int32),
         last_left_bin=np.zeros(shape, np.uint8),

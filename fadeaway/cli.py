@@ -44,14 +44,16 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in sorted(jobs().items()):
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder to read from")
         command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="otherwise print this many rows")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             option, parse = f"--{parameter.name.replace('_', '-')}", _option_type(parameter)
-            command.add_argument(option, type=parse, default=argparse.SUPPRESS, metavar=None if parse is str else "JSON")
+            metavar = None if parse is str else "JSON"
+            command.add_argument(option, type=parse, default=argparse.SUPPRESS, metavar=metavar)
     return parser
 
 

@@ -90,7 +90,8 @@ class ModelConfig:
     survivors_only: bool = False
 
     def features_of(self, target: str) -> tuple[str, ...]:
-        return tuple(self.features.get(target, FEATURES))
+        """A target's feature list. A saved model of a target that is not configured gets the first target's."""
+        return tuple(self.features.get(target if target in self.targets else self.targets[0], FEATURES))
 
     def spec(self, target: str, horizon: int) -> ModelSpec:
         """The target's features, with the horizon's overrides merged over the default settings."""

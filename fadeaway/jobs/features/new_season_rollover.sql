@@ -19,7 +19,8 @@ labels AS (
     SELECT
         player_id, season, rating, horizon, is_new,
         CASE
-            WHEN is_new OR if(rating = 'dpm', recorded[horizon], season + horizon) < (FROM newest) THEN observed[horizon]
+            WHEN is_new OR if(rating = 'dpm', recorded[horizon], season + horizon) < (FROM newest)
+            THEN observed[horizon]
         END AS raw,
         CASE
             WHEN season + horizon <= current_season AND last_season < season + horizon

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fadeaway.config import CURRENT_RATING, KEYS, MODELS, RULES, ModelConfig, Rules
 from fadeaway.plans import draft, features, games, panels, ratings
-from fadeaway.plans.forecasting import feature_array
+from fadeaway.plans.feature_arrays import feature_array
 from fadeaway.plans.inputs import Inputs
 from fadeaway.workspace import materialize
 

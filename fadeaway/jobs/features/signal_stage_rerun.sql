@@ -5,7 +5,8 @@ WITH rated AS (
         impact AS impact_now,
         lag(impact, 1) OVER career AS impact_lag1,
         lag(impact, 2) OVER career AS impact_lag2,
-        if(team IS NULL, NULL, sum(coalesce(impact, 0)) OVER (PARTITION BY season, team) - coalesce(impact, 0)) AS mates,
+        if(team IS NULL, NULL, sum(coalesce(impact, 0)) OVER (PARTITION BY season, team) - coalesce(impact, 0))
+            AS mates,
         quantile_cont(impact, 0.05) OVER () AS level,
         max(season) OVER () AS current_season,
         max(season) OVER (PARTITION BY player_id) AS last_season

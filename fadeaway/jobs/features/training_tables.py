@@ -67,7 +67,7 @@ def new_season_rollover(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = RULES
 ) -> DataFrame:
     """Move the stored training table on to the newest season, and list the labels that changed their state."""
-    inputs = Inputs.in_folder(spark, data_dir, rules)
+    inputs = Inputs.in_folder(spark, data_dir, rules).rolled_up()
     table = panels.training_table(inputs)
     newest_season = current_period(table, PLAYER_SEASONS) or rules.first_season
     stored = StoredTable(spark, f"{output_folder(spark, out_dir, 'rollover')}/training_table")

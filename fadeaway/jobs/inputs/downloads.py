@@ -44,7 +44,9 @@ def load_base_rating_files(spark: SparkSession, data_dir: str, out_dir: str | No
     return loaded.select("file_path", *tables.BASE_RATING_COLUMNS, "extras")
 
 
-def load_impact_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = RULES) -> DataFrame:
+def load_impact_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = RULES
+) -> DataFrame:
     """The newest downloaded impact rating of each player and season. Fails if all impact files are stale."""
     return Downloads.in_folder(spark, data_dir, out_dir, rules).impact().select(*tables.IMPACT_COLUMNS, "file_path")
 

@@ -9,6 +9,9 @@ from fadeaway.sources.tables import stream_table
 from fadeaway.streaming import downloads, games
 from fadeaway.workspace import output_folder
 
+# A long backlog is taken in steps, so that a stop loses one step and not all the work.
+_FILES_PER_BATCH = 10_000
+
 
 def _folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return f"{output_folder(spark, out_dir, 'stream')}/{name}"
@@ -18,19 +21,19 @@ def stream_season_box_stats(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = RULES
 ) -> DataFrame:
     """Bring the season box statistics up to date with the game rows that have arrived."""
-    logs = stream_table(spark, data_dir, "game_logs")
+    logs = stream_table(spark, data_dir, "game_logs", _FILES_PER_BATCH)
     return games.box_stats(logs, _folder(spark, out_dir, "live_box_stats"), rules).caught_up()
 
 
 def stream_latest_team(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring each player's current team up to date, whatever order the games arrive in."""
-    logs = stream_table(spark, data_dir, "game_logs")
+    logs = stream_table(spark, data_dir, "game_logs", _FILES_PER_BATCH)
     return games.latest_teams(logs, _folder(spark, out_dir, "live_teams")).caught_up()
 
 
 def stream_team_win_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the teams' win rates up to date, counting each game once although every player reports it."""
-    logs = stream_table(spark, data_dir, "game_logs")
+    logs = stream_table(spark, data_dir, "game_logs", _FILES_PER_BATCH)
     return games.win_rates(logs, _folder(spark, out_dir, "live_win_rates")).caught_up()
 
 
@@ -38,7 +41,7 @@ def stream_corrected_box_stats(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = RULES
 ) -> DataFrame:
     """Bring the season box statistics up to date, letting later pulls correct games that were already counted."""
-    logs = stream_table(spark, data_dir, "game_logs")
+    logs = stream_table(spark, data_dir, "game_logs", _FILES_PER_BATCH)
     return games.corrected_box_stats(logs, _folder(spark, out_dir, "live_corrected_box_stats"), rules).caught_up()
 
 

@@ -3,17 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fadeaway.config import KEYS, MODELS, RULES, ModelConfig, Rules
-from fadeaway.operators.columns import stack_values, summarize
 from fadeaway.plans import forecasting
 from fadeaway.plans.examples import SERIES
-from fadeaway.plans.forecasting import SavedModels
 from fadeaway.plans.inputs import Inputs
+from fadeaway.plans.saved_models import SavedModels
 from fadeaway.sources.runs import open_run
 from fadeaway.sources.tables import read_table
 
-# A smaller drop than this is rounding.
-_TOLERANCE = 1e-9
-
 
 def _saved_models(spark: SparkSession, data_dir: str, run_dir: str | None, config: ModelConfig) -> SavedModels:
     nodes = read_table(spark, data_dir, "stored_trees") if run_dir is None else open_run(spark, run_dir).tree_nodes()
@@ -39,20 +35,5 @@ def stored_model_monotonicity(
 ) -> DataFrame:
     """Audit saved models for player-seasons whose forecast would fall if a current rating were better."""
     saved = _saved_models(spark, data_dir, run_dir, config)
-    guarded = config.settings.increasing
-    table = forecasting.model_table(Inputs.in_folder(spark, data_dir, rules), [config], guarded)
-    as_is = saved.score(saved.cases_of(table, guarded)).withColumnRenamed("forecast", "as_is")
-    layers = ({"feature": f"'{name}'", "raised": f"{name} + {raise_by}D"} for name in guarded)
-    probes = stack_values(as_is, [*SERIES, "features", "as_is"], layers).filter("raised IS NOT NULL")
-    rescored = saved.score(forecasting.with_feature_set_to(probes, config, "feature", "raised"))
-    findings = summarize(
-        rescored,
-        [*SERIES, "feature"],
-        {
-            "rows_tested": "count(*)",
-            "violations": f"count_if(as_is - forecast > {_TOLERANCE})",
-            "worst_drop": f"max(if(as_is - forecast > {_TOLERANCE}, as_is - forecast, 0D))",
-        },
-    )
-    audited = stack_values(saved.series(), SERIES, ({"feature": f"'{name}'"} for name in guarded))
-    return audited.join(findings, [*SERIES, "feature"], "left").fillna(0)
+    table = forecasting.model_table(Inputs.in_folder(spark, data_dir, rules), [config], config.settings.increasing)
+    return saved.monotonicity(table, raise_by)

@@ -1,6 +1,9 @@
 -- uses: view_rows, player_list
 WITH asked AS (
-    SELECT request_id, run_id, target, unnest(player_names) AS player_name, generate_subscripts(player_names, 1) AS place
+    SELECT
+        request_id, run_id, target,
+        unnest(player_names) AS player_name,
+        generate_subscripts(player_names, 1) AS place
     FROM compare_requests
 ),
 known AS (

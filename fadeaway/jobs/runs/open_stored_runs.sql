@@ -11,8 +11,11 @@ WITH sizes AS (
 )
 SELECT
     run_id, target,
-    CASE WHEN all_rows = 0 THEN 'no_forecasts' WHEN target = 'impact' OR has_actual THEN 'offered' ELSE 'not_offered' END
-        AS status,
+    CASE
+        WHEN all_rows = 0 THEN 'no_forecasts'
+        WHEN target = 'impact' OR has_actual THEN 'offered'
+        ELSE 'not_offered'
+    END AS status,
     current_season, current_rows,
     max(error) FILTER (horizon = 1) AS mae_1y,
     max(error) FILTER (horizon = 2) AS mae_2y,

@@ -1,6 +1,9 @@
 -- uses: open_stored_runs, player_trajectories, impact_ratings, actual_ratings
 WITH bands AS (
-    SELECT run_id, target, unnest([1, 2, 3, 4, 5]) AS horizon, unnest([mae_1y, mae_2y, mae_3y, mae_4y, mae_5y]) AS typical
+    SELECT
+        run_id, target,
+        unnest([1, 2, 3, 4, 5]) AS horizon,
+        unnest([mae_1y, mae_2y, mae_3y, mae_4y, mae_5y]) AS typical
     FROM open_stored_runs
     WHERE status = 'offered'
 ),

@@ -31,7 +31,9 @@ def row_targets(panel: DataFrame, spec: PanelSpec, series: Mapping[str, str], ho
     )
 
 
-def calendar_targets(panel: DataFrame, spec: PanelSpec, series: Mapping[str, str], horizons: Sequence[int]) -> DataFrame:
+def calendar_targets(
+    panel: DataFrame, spec: PanelSpec, series: Mapping[str, str], horizons: Sequence[int]
+) -> DataFrame:
     """Label each row with the entity's values exactly that many periods later; null if it has no such row.
 
     Copies of earlier labels that `impute_exits` kept are dropped along with those labels.

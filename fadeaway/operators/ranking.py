@@ -1,7 +1,7 @@
 """Ranks and running totals over groups that are too large for one task.
 
 A plain window sorts a whole group in a single task. Here the sort order is cut into slices at pivot rows, each
-slice is numbered by itself, and the totals of the slices before it are added on. Pivots are chosen by hash and
+slice is numbered by itself, and the totals of the slices before it are added on. Pivots are fixed up front and
 include the tie-breakers, so a retried task finds the same slices and a mass of ties is split like anything else.
 
 Orders are lists of ascending SQL expressions that together identify a row; negate a number to sort it
@@ -10,8 +10,9 @@ descending. The input is read three times, so materialize it first if it is cost
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from fadeaway.functions.numeric import count_at_most
 from fadeaway.operators.columns import derive, summarize
@@ -22,17 +23,22 @@ _MAX_PIVOTS = 8192
 _RANK_KNOTS = 256
 
 
+def _pivots(keyed: DataFrame, count: int) -> Column:
+    """A constant sorted array of at most ``count`` of the rows' keys: the lowest hash from each of that many lots."""
+    lots = derive(keyed, {"_lot": f"pmod(xxhash64(_key), {count})"})
+    drawn = summarize(lots, ["_lot"], {"_key": "min_by(_key, xxhash64(_key))"})
+    (text,) = drawn.selectExpr("to_json(sort_array(collect_list(_key)))").first()
+    return F.from_json(F.lit(text), ArrayType(keyed.schema["_key"].dataType))
+
+
 def _with_slices(rows: DataFrame, sort_key: Sequence[str]) -> DataFrame:
     """Add each row's ``_key`` and the number of the ``_slice`` of the sort order that it falls in."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     count = min(partitions * _SLICES_PER_PARTITION, _MAX_PIVOTS)
-    keyed = derive(rows, {"_key": f"struct({', '.join(sort_key)})"})
-    pivots = keyed.select("_key").orderBy(F.xxhash64("_key"), "_key").limit(count)
-    return (
-        keyed.withColumn("_pivots", pivots.selectExpr("sort_array(collect_list(_key))").scalar())
-        .withColumn("_slice", count_at_most("_pivots", "_key", count))
-        .drop("_pivots")
-    )
+    fields = ", ".join(f"{part} AS part{at}" for at, part in enumerate(sort_key))
+    keyed = derive(rows, {"_key": f"struct({fields})"})
+    with_pivots = keyed.withColumn("_pivots", _pivots(keyed, count))
+    return with_pivots.withColumn("_slice", count_at_most("_pivots", "_key", count)).drop("_pivots")
 
 
 def running_total(rows: DataFrame, groups: Sequence[str], order: Sequence[str], amount: str, name: str) -> DataFrame:

@@ -65,8 +65,8 @@ def rating_precedents(panel: DataFrame) -> DataFrame:
     current, earlier = ratings.filter(is_current), ratings.filter(~is_current)
 
     peers = ["target", "age_years"]
-    ranges = summarize(earlier, peers, {"precedents": "count(*)", "lowest": "min(now_value)", "highest": "max(now_value)"})
-    ranged = join_lookup(current, ranges, peers, ["player_id"]).fillna(0, ["precedents"])
+    extent = {"precedents": "count(*)", "lowest": "min(now_value)", "highest": "max(now_value)"}
+    ranged = join_lookup(current, summarize(earlier, peers, extent), peers, ["player_id"]).fillna(0, ["precedents"])
     placed = count_higher(ranged, earlier, peers, "now_value", ["player_id"], "at_least_as_good", or_equal=True)
     side = """
         CASE

@@ -1,27 +1,27 @@
 """Fitting a training table's models once, and drawing backtests and forecasts from the same fits."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fadeaway.boosting.models import Model, forecast, load_models, node_table
+from fadeaway.boosting.models import Model, add_forecast, node_table
 from fadeaway.boosting.training import fit_models
 from fadeaway.config import KEYS, ModelConfig, forecast_name
 from fadeaway.operators.columns import derive, summarize
 from fadeaway.plans import examples, panels
 from fadeaway.plans.examples import SERIES
+from fadeaway.plans.feature_arrays import with_features
 from fadeaway.plans.inputs import Inputs
-from fadeaway.sources.tables import NODE_COLUMNS
 from fadeaway.workspace import materialize
 
 _VARIANT_SERIES = ["variant", *SERIES]
-_MODEL_NAME = "concat_ws('/', variant, target, horizon, fold)"
-_FINAL_MODEL_NAME = "concat_ws('/', variant, target, horizon)"
-_SAVED_MODEL_NAME = "concat_ws('/', target, horizon)"
+# What identifies a model. A final model has no fold.
+_MODEL = [*_VARIANT_SERIES, "fold"]
 
 
 class Scope(Enum):
@@ -46,27 +46,15 @@ def for_scoring(table: DataFrame) -> DataFrame:
     return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores, *KEYS)
 
 
-def feature_array(features: Sequence[str]) -> str:
-    """SQL for the named columns as one array of doubles. Missing values stay null."""
-    return f"array({', '.join(f'double({name})' for name in features)})"
-
-
-def cases_with_features(table: DataFrame, config: ModelConfig, keep: Sequence[str] = ()) -> DataFrame:
-    """`examples.forecast_cases` with the ``features`` of each row's target."""
-    arrays = {f"_{target}_features": feature_array(config.features_of(target)) for target in config.targets}
-    cases = examples.forecast_cases(derive(table, arrays), config, [*keep, *arrays])
-    choice = " ".join(f"WHEN '{target}' THEN {name}" for target, name in zip(config.targets, arrays))
-    return derive(cases, {"features": f"CASE target {choice} END"}).drop(*arrays)
-
-
-def _by_variant(variants: Mapping[str, ModelConfig], build) -> DataFrame:
+def _by_variant(variants: Mapping[str, ModelConfig], build: Callable[[ModelConfig], DataFrame]) -> DataFrame:
     parts = (build(config).withColumn("variant", F.lit(name)) for name, config in variants.items())
     return reduce(DataFrame.unionByName, parts)
 
 
-def _score(cases: DataFrame, models: Mapping[str, Model], model_name: str) -> DataFrame:
-    named = derive(cases, {"model": model_name})
-    return named.withColumn("forecast", forecast(cases.sparkSession, models, "model", "features"))
+def _cases(table: DataFrame, variants: Mapping[str, ModelConfig]) -> DataFrame:
+    """`examples.forecast_cases` of every variant, with the table's columns and the array of ``features``."""
+    keep = [name for name in table.columns if name not in KEYS]
+    return _by_variant(variants, lambda config: with_features(examples.forecast_cases(table, config, keep), config))
 
 
 @dataclass(frozen=True)
@@ -77,52 +65,53 @@ class Fits:
     table: DataFrame
     cases: DataFrame
     schedule: DataFrame
-    models: Mapping[str, Model]
+    models: Mapping[tuple, Model]
 
-    def cases_of(self, table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Any rows of a training table, as cases for `final_forecasts`."""
-        return _by_variant(self.variants, lambda config: cases_with_features(table, config, keep))
+    def cases_of(self, rows: DataFrame) -> DataFrame:
+        """Some rows of the training table, as cases for `final_forecasts`."""
+        return _cases(rows, self.variants)
 
     def _fold_examples(self) -> DataFrame:
         return examples.scheduled_examples(self.cases, self.schedule.filter("fold IS NOT NULL"), _VARIANT_SERIES)
 
+    def _final_models(self) -> dict[tuple, Model]:
+        return {key[:-1]: model for key, model in self.models.items() if key[-1] is None}
+
     def backtest(self) -> DataFrame:
         """Per variant, target and horizon: the folds' sizes and their training and out-of-time errors."""
         expected = _by_variant(self.variants, lambda config: examples.all_series(self.cases.sparkSession, config))
-        scored = _score(self._fold_examples(), self.models, "model")
+        scored = add_forecast(self._fold_examples(), self.models, _MODEL)
         return examples.backtest_summary(expected, self.schedule, scored, _VARIANT_SERIES)
 
     def out_of_fold(self) -> DataFrame:
         """Every case with the ``forecast`` of a model that did not train on it; null where there is none."""
         routed = examples.route(self.cases, self.schedule, _VARIANT_SERIES)
-        return _score(routed, self.models, f"if(source = 'none', NULL, {_MODEL_NAME})")
+        sources = {(*key, "final" if key[-1] is None else "fold"): model for key, model in self.models.items()}
+        return add_forecast(routed, sources, [*_MODEL, "source"])
 
     def final_forecasts(self, cases: DataFrame) -> DataFrame:
         """``cases`` with the final models' ``forecast``; null where a model had no examples."""
-        return _score(cases, self.models, _FINAL_MODEL_NAME)
+        return add_forecast(cases, self._final_models(), _VARIANT_SERIES)
 
     def final_sizes(self) -> DataFrame:
         """The number of ``examples`` of each final model that had any."""
         return summarize(self.schedule.filter("fold IS NULL"), _VARIANT_SERIES, {"examples": "sum(examples)"})
 
     def final_nodes(self) -> DataFrame:
-        """The final models of a single variant, one row per tree node."""
-        ((variant, config),) = self.variants.items()
-        names = (f"{variant}/{target}/{horizon}" for target in config.targets for horizon in config.horizons)
-        nodes = node_table(self.cases.sparkSession, {name: self.models[name] for name in names if name in self.models})
-        series = {"target": "split_part(model, '/', -2)", "horizon": "int(split_part(model, '/', -1))"}
-        return derive(nodes, series).select(*NODE_COLUMNS)
+        """The final models, one row per tree node."""
+        keys = {"variant": "string", "target": "string", "horizon": "int"}
+        return node_table(self.cases.sparkSession, self._final_models(), keys)
 
     def learning_curve(self, step: int) -> DataFrame:
         """The fold models' errors after every ``step`` trees."""
         stages = {
-            f"{name}@{trees}": model.first_trees(trees)
-            for name, model in self.models.items()
+            (*key, trees): model.first_trees(trees)
+            for key, model in self.models.items()
             for trees in range(0, len(model.value), step)
         }
         most = max((len(model.value) - 1 for model in self.models.values()), default=0)
         staged = derive(self._fold_examples(), {"trees": f"explode(sequence(0, {most}, {step}))"})
-        errors = derive(_score(staged, stages, "model || '@' || trees"), {"error": "abs(label - forecast)"})
+        errors = derive(add_forecast(staged, stages, [*_MODEL, "trees"]), {"error": "abs(label - forecast)"})
         return summarize(
             errors,
             [*_VARIANT_SERIES, "trees", "fold"],
@@ -139,14 +128,17 @@ class Fits:
 def fit_variants(table: DataFrame, variants: Mapping[str, ModelConfig], scope: Scope) -> Fits:
     """Fit the models in ``scope`` of all variants together. ``table`` should come from `model_table`."""
     schedules = _by_variant(variants, lambda config: examples.schedule(examples.forecast_cases(table, config), config))
-    named = derive(schedules, {"model": _MODEL_NAME, "_wanted": scope.value})
-    plan = named.filter("_wanted").drop("_wanted").toArrow()
-    specs = {row["model"]: variants[row["variant"]].spec(row["target"], row["horizon"]) for row in plan.to_pylist()}
-    schedule = table.sparkSession.createDataFrame(plan)
+    wanted = derive(schedules, {"_wanted": scope.value}).filter("_wanted").drop("_wanted").toArrow()
+    keys = list(zip(*(wanted[name].to_pylist() for name in _MODEL)))
+    numbers = {key: number for number, key in enumerate(sorted(set(keys), key=repr))}
+    numbered = wanted.append_column("model", pa.array([numbers[key] for key in keys], pa.int64()))
+    schedule = table.sparkSession.createDataFrame(numbered)
 
-    cases = _by_variant(variants, lambda config: cases_with_features(table, config))
+    cases = _cases(table, variants)
     training = examples.scheduled_examples(cases, schedule.filter("role = 'train'"), _VARIANT_SERIES)
-    return Fits(variants, table, cases, schedule, fit_models(training.withColumn("key", F.xxhash64(*KEYS)), specs))
+    specs = {number: variants[variant].spec(*series) for (variant, *series, _), number in numbers.items()}
+    fitted = fit_models(training.withColumn("key", F.xxhash64(*KEYS)), specs)
+    return Fits(variants, table, cases, schedule, {key: fitted[number] for key, number in numbers.items()})
 
 
 def fit(table: DataFrame, config: ModelConfig, scope: Scope) -> Fits:
@@ -162,47 +154,3 @@ def add_forecasts(table: DataFrame, forecasts: DataFrame, config: ModelConfig, p
         for horizon in config.horizons
     }
     return table.drop(*wide).join(summarize(forecasts, KEYS, wide), KEYS, "left")
-
-
-def with_feature_set_to(cases: DataFrame, config: ModelConfig, feature: str, value: str) -> DataFrame:
-    """``cases`` with the element of ``features`` that column ``feature`` names replaced by ``value``."""
-    names = _per_target(config, lambda features: f"array({', '.join(map(repr, features))})")
-    placed = derive(cases, {"_at": f"array_position({names}, {feature}) - 1"})
-    return derive(placed, {"features": f"transform(features, (old, at) -> if(at = _at, {value}, old))"}).drop("_at")
-
-
-def _per_target(config: ModelConfig, formula) -> str:
-    """SQL that picks ``formula(features)`` for the row's target. Other targets get the first one's features."""
-    cases = " ".join(f"WHEN '{target}' THEN {formula(config.features_of(target))}" for target in config.targets)
-    return f"CASE target {cases} ELSE {formula(config.features_of(config.targets[0]))} END"
-
-
-class SavedModels:
-    """A table of tree nodes, loaded for scoring. A target that ``config`` lacks gets its first one's features."""
-
-    def __init__(self, nodes: DataFrame, config: ModelConfig):
-        self._config = config
-        self._series = nodes.select(*SERIES).distinct()
-        self._models = load_models(derive(nodes, {"model": _SAVED_MODEL_NAME}), self._features_of)
-
-    def _features_of(self, model: str) -> tuple[str, ...]:
-        target = model.rpartition("/")[0]
-        return self._config.features_of(target if target in self._config.targets else self._config.targets[0])
-
-    def series(self) -> DataFrame:
-        """The target and horizon of each model."""
-        return self._series
-
-    def cases_of(self, table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """One case per row of a training table and saved model."""
-        per_model = table.withColumn("_model", F.explode(F.lit(list(self._models)).cast("array<string>")))
-        series = {
-            "target": "regexp_replace(_model, '/[^/]*$', '')",
-            "horizon": "int(substring_index(_model, '/', -1))",
-        }
-        features = _per_target(self._config, feature_array)
-        return derive(per_model, series).selectExpr(*KEYS, *keep, *SERIES, f"{features} AS features")
-
-    def score(self, cases: DataFrame) -> DataFrame:
-        """``cases`` with their model's ``forecast``; null where none was saved."""
-        return _score(cases, self._models, _SAVED_MODEL_NAME)

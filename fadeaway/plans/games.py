@@ -47,7 +47,8 @@ def game_calendar(logs: DataFrame) -> DataFrame:
             "game_time": parse_event_time("game_date"),
         }
     )
-    return decoded.selectExpr(*texts, "season", "game_type", f"{_REGULAR_SEASON} AS is_regular", "game_time", "log_rows")
+    is_regular = f"{_REGULAR_SEASON} AS is_regular"
+    return decoded.selectExpr(*texts, "season", "game_type", is_regular, "game_time", "log_rows")
 
 
 def season_box_stats(logs: DataFrame, rules: Rules = RULES) -> DataFrame:

@@ -1,14 +1,18 @@
 """The five inputs of a build, cleaned and rolled up to seasons."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fadeaway.config import RULES, Rules
-from fadeaway.functions.dates import period_from_label
 from fadeaway.plans import games, ratings
 from fadeaway.sources.tables import read_optional_table, read_table
+from fadeaway.workspace import materialize
+
+_RATINGS = ("base", "impact", "actual")
+_ROLL_UPS = ("box_stats", "latest_teams", "win_rates")
 
 
 class Inputs:
@@ -31,15 +35,19 @@ class Inputs:
         """These inputs with some raw tables swapped for others."""
         return Inputs(lambda name: tables[name] if name in tables else self.read(name), self.rules)
 
+    def _changed(self, names: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> "Inputs":
+        other = copy(self)
+        for name in names:
+            setattr(other, name, change(getattr(self, name)))
+        return other
+
+    def rolled_up(self) -> "Inputs":
+        """These inputs with the game logs rolled up now, once, for callers that build several tables from them."""
+        return self._changed(_ROLL_UPS, materialize)
+
     def before(self, season: int) -> "Inputs":
-        """These inputs as they stood before ``season`` began. Draft picks all stay."""
-        earlier = self.replacing(
-            game_logs=self.game_logs.filter(period_from_label("season_year") < season),
-            base_ratings=self.base_ratings.filter(f"season < {season}"),
-        )
-        earlier.impact = self.impact.filter(f"season < {season}")
-        earlier.actual = self.actual.filter(f"season < {season}")
-        return earlier
+        """These inputs with the cleaned ratings and the roll-ups as they stood before ``season`` began."""
+        return self._changed([*_RATINGS, *_ROLL_UPS], lambda rows: rows.filter(f"season < {season}"))
 
     @cached_property
     def game_logs(self) -> DataFrame:

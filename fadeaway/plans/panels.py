@@ -58,8 +58,8 @@ def _add_derived_features(panel: DataFrame, inputs: Inputs) -> DataFrame:
 def training_table(inputs: Inputs, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per player and season with every feature and label.
 
-    Given ``columns``, the table is only sure to hold those, the keys, the ratings and their labels. The work and
-    the inputs that no such column needs are skipped.
+    Given ``columns``, the table is only sure to hold those, the keys, age, the ratings and their labels. The work
+    and the inputs that no such column needs are skipped.
     """
 
     def wanted(*names: str) -> bool:
@@ -70,7 +70,7 @@ def training_table(inputs: Inputs, columns: Sequence[str] | None = None) -> Data
     panel = _add_derived_features(panel, inputs)
     if wanted(*DRAFT_FEATURES, *features.YOUNG_IMPROVER_FLAGS):
         panel = features.add_young_improvers(add_draft(panel, inputs.draft_picks))
-    always = {*KEYS, "team", *CURRENT_RATING.values(), *FILLED_LABELS}
+    always = {*KEYS, "age", "team", *CURRENT_RATING.values(), *FILLED_LABELS}
     panel = panel.drop(*(name for name in panel.columns if name not in always and not wanted(name)))
 
     # Filling materializes the panel, which the team stages read again and again.

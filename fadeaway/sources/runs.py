@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fadeaway.sources.tables import SCHEMAS, read_table
+from fadeaway.sources.tables import NODE_COLUMNS, SCHEMAS, read_table
 from fadeaway.sources.versions import VersionedFolder
 from fadeaway.workspace import Folder
 
@@ -29,7 +29,7 @@ def read_metadata(folder: Folder) -> DataFrame:
 
 
 def write_tree_nodes(nodes: DataFrame, folder: Folder) -> None:
-    nodes.write.parquet(f"{folder.path}/models", partitionBy="target")
+    nodes.select(*NODE_COLUMNS).write.parquet(f"{folder.path}/models", partitionBy="target")
 
 
 def read_tree_nodes(folder: Folder) -> DataFrame:

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import replace
 from pathlib import Path
@@ -9,6 +10,9 @@ from fadeaway.config import MODELS
 from fadeaway.session import open_session
 from tests.dirty_league import write_dirty_league
 
+# The tests run many short queries, which never repay the optimizing compiler's effort.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,8 +22,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # The tests run many short queries, which never repay the optimizing compiler's effort.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
         }
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -46,6 +49,27 @@ def quick_models():
     return replace(MODELS, settings=replace(MODELS.settings, n_estimators=12)).overriding(learning_rate=0.25)
 
 
+@pytest.fixture(scope="session")
+def side_by_side(spark):
+    """Run named tasks concurrently, and return their finished futures.
+
+    On small data a job mostly waits for Spark to plan it, so several at once finish in a fraction of the time.
+    """
+
+    def run(tasks: dict) -> dict:
+        with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as pool:
+            return {name: pool.submit(task) for name, task in tasks.items()}
+
+    return run
+
+
+@pytest.fixture(scope="module")
+def selected_names(request) -> list[str]:
+    """The ``name`` parameters of this module's tests that are going to run."""
+    calls = [item.callspec for item in request.session.items if item.module is request.module and "[" in item.name]
+    return sorted({call.params["name"] for call in calls})
+
+
 @pytest.fixture
 def setting(spark):
     """Change a session setting for the length of a ``with`` block."""

@@ -10,7 +10,9 @@ import pyarrow.parquet as pq
 
 from fadeaway.sources.tables import BOX_SCORE, SCHEMAS
 
-UNTIDY_NAMES = [' Al "Q", Jr. ', "", "#first", "back\\slash", 'ends in \\"', "two\nlines", "a\rb", "ÉLAN", "ｚ", "𝐙", None]
+UNTIDY_NAMES = [' Al "Q", Jr. ', "", "#first", "back\\slash", 'ends in \\"', "two\nlines", "a\rb", "ÉLAN", None]
+# These two sort one way by code point and the other way as UTF-16.
+UNTIDY_NAMES += ["ｚ", "𝐙"]
 
 
 def game(player_id, game_id, **fields) -> dict:

@@ -8,10 +8,11 @@ import pytest
 
 from fadeaway.boosting import training
 from fadeaway.boosting.cohorts import SHARD_ROWS_SETTING, deal_examples, form_cohorts
-from fadeaway.boosting.models import forecast, load_models, node_table
+from fadeaway.boosting.models import add_forecast, load_models, node_table
 from fadeaway.boosting.settings import BoostSettings, ModelSpec
 from fadeaway.boosting.stumps import fit_stumps, stump_errors
 from fadeaway.boosting.training import fit_models
+from fadeaway.boosting.trees import new_trees
 from tests.comparing import records_of
 
 NAMES = ("rising", "wavy", "patchy", "noise")
@@ -46,7 +47,7 @@ def fit(spark, data, **settings_by_model):
 
 def predict(spark, model, features) -> np.ndarray:
     rows = spark.createDataFrame(pa.table({"model": ["only"] * len(features), "features": as_lists(features)}))
-    return rows.select(forecast(spark, {"only": model}, "model", "features")).toArrow().column(0).to_numpy()
+    return add_forecast(rows, {("only",): model}, ["model"]).toArrow()["forecast"].to_numpy()
 
 
 def assert_same_models(left, right):
@@ -84,6 +85,7 @@ def models(spark):
         sample(6000, seed=1),
         monotone=SETTINGS,
         free=replace(SETTINGS, increasing=()),
+        in_threes=replace(SETTINGS, increasing=(), parallel_trees=3),
         ceiling=replace(SETTINGS, quantile=0.9),
         reseeded=replace(SETTINGS, random_state=7),
         one_feature=replace(SETTINGS, colsample_bytree=0.25),
@@ -102,10 +104,11 @@ def test_trees_match_an_exhaustive_search(spark):
     np.testing.assert_allclose(predict(spark, fitted, features), expected, atol=1e-3)
 
 
-def test_held_out_error_approaches_the_noise(spark, models):
+@pytest.mark.parametrize("name", ["free", "in_threes"])
+def test_held_out_error_approaches_the_noise(spark, models, name):
     features, labels, _ = sample(3000, seed=9)
     noise_floor = 0.3 * np.sqrt(2 / np.pi)
-    assert np.abs(predict(spark, models["free"], features) - labels).mean() < 1.3 * noise_floor
+    assert np.abs(predict(spark, models[name], features) - labels).mean() < 1.3 * noise_floor
 
 
 def test_a_model_starts_from_the_weighted_mean(spark, models):
@@ -145,7 +148,11 @@ def test_a_model_ignores_row_order_and_the_models_fitted_beside_it(spark, models
 def test_sharded_fits_equal_single_shard_fits_bit_for_bit(spark, setting, monkeypatch):
     data = sample(3000, seed=6)
     small = replace(SETTINGS, n_estimators=5, max_depth=2)
-    variants = {"mean": small, "ceiling": replace(small, n_estimators=3, max_depth=3, quantile=0.8)}
+    variants = {
+        "mean": small,
+        "ceiling": replace(small, n_estimators=3, max_depth=3, quantile=0.8),
+        "in_threes": replace(small, n_estimators=8, parallel_trees=3),
+    }
     expected = fit(spark, data, **variants)
     monkeypatch.setattr(training, "_FAN_IN", 3)
     monkeypatch.setattr(training, "_TREES_PER_REWRITE", 2)
@@ -153,6 +160,20 @@ def test_sharded_fits_equal_single_shard_fits_bit_for_bit(spark, setting, monkey
         assert_same_models(fit(spark, data, **variants), expected)
 
 
+def test_a_sharded_fit_survives_losing_its_cached_shards(spark, setting, monkeypatch):
+    data, small = sample(2000, seed=6), replace(SETTINGS, n_estimators=3, max_depth=1)
+    expected = fit(spark, data, only=small)
+
+    def lose_cache_first(*arguments):
+        spark.catalog.clearCache()
+        return new_trees(*arguments)
+
+    monkeypatch.setattr(training, "new_trees", lose_cache_first)
+    monkeypatch.setattr(training, "_TREES_PER_REWRITE", 2)
+    with setting(SHARD_ROWS_SETTING, "700"):
+        assert_same_models(fit(spark, data, only=small), expected)
+
+
 def test_gradient_sums_do_not_overflow_in_a_large_shard(spark):
     features = np.zeros((300_000, len(NAMES)))
     features[::2, 0] = 1
@@ -181,9 +202,10 @@ def test_degenerate_examples_still_give_finite_forecasts(spark):
 
 def test_saved_nodes_forecast_like_the_model_and_like_a_plain_walk(spark, models):
     features = sample(200, seed=8)[0]
-    nodes = node_table(spark, {"only": models["monotone"]})
+    nodes = node_table(spark, {("only",): models["monotone"]}, {"model": "string"})
+    (reloaded,) = load_models(nodes, ["model"], lambda _: NAMES).values()
     expected = predict(spark, models["monotone"], features)
-    np.testing.assert_array_equal(predict(spark, load_models(nodes, lambda _: NAMES)["only"], features), expected)
+    np.testing.assert_array_equal(predict(spark, reloaded, features), expected)
 
     by_place = {(node["tree_no"], node["node_no"]): node for node in records_of(nodes)}
 

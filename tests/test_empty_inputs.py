@@ -1,5 +1,7 @@
 """Inputs without rows give empty results, not errors."""
 
+from functools import partial
+
 import pytest
 
 from fadeaway.jobs.catalog import jobs
@@ -14,6 +16,11 @@ def empty_league(data_root, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def results(spark, empty_league, side_by_side, selected_names):
+    return side_by_side({name: partial(jobs()[name], spark, empty_league) for name in selected_names})
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -30,15 +37,15 @@ def empty_league(data_root, tmp_path_factory):
         "stream_team_win_rates",
     ],
 )
-def test_job_matches_its_sql(spark, empty_league, name):
-    assert_matches_sql(jobs()[name](spark, empty_league), name, empty_league)
+def test_job_matches_its_sql(results, empty_league, name):
+    assert_matches_sql(results[name].result(), name, empty_league)
 
 
 @pytest.mark.parametrize(
     "name", ["full_rebuild", "final_models", "forecast_leaderboard", "boosted_stump_fit", "boosting_learning_curve"]
 )
-def test_nothing_is_forecast(spark, empty_league, name):
-    assert jobs()[name](spark, empty_league).isEmpty()
+def test_nothing_is_forecast(results, name):
+    assert results[name].result().isEmpty()
 
 
 def test_a_backtest_without_folds_lists_its_horizons_without_errors(spark, empty_league):

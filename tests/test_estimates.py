@@ -61,7 +61,10 @@ def test_coverage_is_exact_for_a_small_league(spark, league):
 
 def test_large_coverage_estimates_are_close_and_ignore_repeats(spark):
     logs = spark.range(200_000, numPartitions=1).selectExpr(
-        "'2024-25' AS season_year", "id AS player_id", "string(id DIV 4) AS game_id", "string(NULL) AS team_abbreviation"
+        "'2024-25' AS season_year",
+        "id AS player_id",
+        "string(id DIV 4) AS game_id",
+        "string(NULL) AS team_abbreviation",
     )
     estimates = estimated_log_coverage(logs).first()[2:]
     assert estimates == pytest.approx((200_000, 50_000, 0), rel=0.03)

@@ -1,5 +1,7 @@
 """Every job that has plain SQL beside it returns what that SQL does, on a league full of awkward rows."""
 
+from functools import partial
+
 import pytest
 
 from fadeaway.jobs.catalog import jobs, sql_files
@@ -9,9 +11,17 @@ from tests.comparing import assert_matches_sql
 JOBS = jobs()
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, league, side_by_side, selected_names):
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, league), name, league)
+
+    return side_by_side({name: partial(compare, name) for name in selected_names})
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name in sql_files()])
-def test_job_matches_its_sql(spark, league, name):
-    assert_matches_sql(JOBS[name](spark, league), name, league)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", ["team_context", "download_audit", "compare_players", "ratings_with_draft"])

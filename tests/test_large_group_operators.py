@@ -48,7 +48,8 @@ def test_exact_quantiles_match_numpy(rows, table, fraction, sort_limit):
 
 
 def test_exact_quantiles_of_few_or_no_values(spark):
-    few = spark.createDataFrame([(1, 7, None), (2, None, None), (4, None, None), (10, None, None)], "a int, b int, c int")
+    values = [(1, 7, None), (2, None, None), (4, None, None), (10, None, None)]
+    few = spark.createDataFrame(values, "a int, b int, c int")
     assert exact_quantiles(few, ["a", "b", "c"], 0.05) == {"a": pytest.approx(1.15), "b": 7, "c": None}
 
 
@@ -71,7 +72,8 @@ def test_shared_ranks_match_pandas(rows, table, groups):
 
 def test_higher_rivals_are_counted_with_or_without_ties(spark):
     rivals = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 2.0), ("a", None), (None, 5.0)], "g string, v double")
-    asked = spark.createDataFrame([(1, "a", 2.0), (2, "a", 0.0), (3, "b", 0.0), (4, None, 1.0)], "id int, g string, v double")
+    questions = [(1, "a", 2.0), (2, "a", 0.0), (3, "b", 0.0), (4, None, 1.0)]
+    asked = spark.createDataFrame(questions, "id int, g string, v double")
     for or_equal, expected in [(False, {1: 0, 2: 3, 3: 0, 4: 1}), (True, {1: 2, 2: 3, 3: 0, 4: 1})]:
         counted = ranking.count_higher(asked, rivals, ["g"], "v", ["id"], "higher", or_equal)
         assert dict(rows_of(counted.select("id", "higher"))) == expected

@@ -1,6 +1,7 @@
 """Live tables equal their batch results whatever the arrival order, the batch sizes and the restarts."""
 
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -34,18 +35,27 @@ def logs(league):
     return pq.read_table(f"{league}/game_logs.parquet").filter(pc.field("season_year") >= "2022")
 
 
+@pytest.fixture(scope="module")
+def restarts(spark, logs, tmp_path_factory, side_by_side, selected_names):
+    def deliver_in_halves(name, folder):
+        job, data_dir, half = getattr(streams, name), folder / "data", logs.num_rows // 2
+        land(logs.slice(0, half), data_dir, "game_logs")
+        assert_matches_sql(job(spark, data_dir, folder / "out"), name, data_dir)
+
+        out_dir = stopped_before_commit(folder / "out", batch=0)
+        land(logs.slice(half), data_dir, "game_logs")
+        assert_matches_sql(job(spark, data_dir, out_dir), name, data_dir)
+        assert len(list(out_dir.glob("*/table/v*"))) == 3
+
+    folders = {name: tmp_path_factory.mktemp(name) for name in selected_names}
+    return side_by_side({name: partial(deliver_in_halves, name, folder) for name, folder in folders.items()})
+
+
 @pytest.mark.parametrize(
     "name", ["stream_season_box_stats", "stream_latest_team", "stream_team_win_rates", "stream_corrected_box_stats"]
 )
-def test_shuffled_deliveries_and_a_replayed_batch_give_the_batch_result(spark, logs, tmp_path, name):
-    job, data_dir, half = getattr(streams, name), tmp_path / "data", logs.num_rows // 2
-    land(logs.slice(0, half), data_dir, "game_logs")
-    assert_matches_sql(job(spark, data_dir, tmp_path / "out"), name, data_dir)
-
-    out_dir = stopped_before_commit(tmp_path / "out", batch=0)
-    land(logs.slice(half), data_dir, "game_logs")
-    assert_matches_sql(job(spark, data_dir, out_dir), name, data_dir)
-    assert len(list(out_dir.glob("*/table/v*"))) == 3
+def test_shuffled_deliveries_and_a_replayed_batch_give_the_batch_result(restarts, name):
+    restarts[name].result()
 
 
 def test_a_correction_can_take_away_a_players_only_game(spark, logs, tmp_path):
