@@ -15,7 +15,7 @@ from fadeaway.boosting.settings import BoostSettings, ModelSpec
 from fadeaway.functions.numeric import stable_sum
 
 SHARD_ROWS_SETTING = "spark.fadeaway.shardRows"
-_DEFAULT_SHARD_ROWS = 500_000
+_DEFAULT_SHARD_ROWS = 1_000_000
 # Searching a model's splits takes about as long as adding up this many of its rows.
 _SEARCH_COST = 2_500
 

@@ -11,12 +11,12 @@ from itertools import combinations_with_replacement
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fadeaway.functions.numeric import stable_sum
 from fadeaway.operators.columns import derive, stack_values, summarize
 from fadeaway.operators.joins import join_lookup
+from fadeaway.workspace import materialize
 
 _MODEL = (
     "start double, stumps array<struct<position: int, feature: string, threshold: double, nulls_left: boolean, "
@@ -91,17 +91,25 @@ def fit_stumps(
     return pairs.groupBy(*series).applyInPandas(fit, schema)
 
 
-def stump_errors(examples: DataFrame, models: DataFrame, series: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """Per series and ``round_no``, the stump that was added and the errors over ``examples`` once it was."""
+def _step(stump: str) -> str:
+    goes_left = f"coalesce(features[{stump}.position] < {stump}.threshold, {stump}.nulls_left)"
+    return f"if({goes_left}, {stump}.left_step, {stump}.right_step)"
+
+
+def stump_errors(
+    examples: DataFrame, models: DataFrame, series: Sequence[str], features: Sequence[str], count: int
+) -> DataFrame:
+    """Per series and ``round_no`` up to ``count``: the stump that was added, and the errors once it was."""
+    models = materialize(models)
     rows = examples.selectExpr(*series, "label", "weight", f"array({', '.join(features)}) AS features")
-    step = "if(coalesce(features[s.position] < s.threshold, s.nulls_left), s.left_step, s.right_step)"
-    errors = f"aggregate(stumps, array(label - start), (e, s) -> array_append(e, element_at(e, -1) - {step}))"
-    staged = join_lookup(rows, models, series, ["label", "weight", "features"], "inner").select(
-        *series, "weight", "stumps", F.posexplode(F.expr(errors)).alias("round_no", "error")
-    )
-    split = {name: f"get(stumps, round_no - 1).{name}" for name in ("feature", "threshold", "nulls_left")}
-    return summarize(
-        derive(staged, split),
-        [*series, "round_no", *split],
-        {"weighted_mse": "sum(weight * error * error) / sum(weight)", "train_mae": "avg(abs(error))"},
-    )
+    joined = join_lookup(rows, models, series, ["label", "weight", "features"], "inner")
+    errors = derive(joined, {"error_0": "label - start"})
+    for number in range(count):
+        errors = derive(errors, {f"error_{number + 1}": f"error_{number} - {_step(f'stumps[{number}]')}"})
+
+    columns = ", ".join(f"error_{number}" for number in range(count + 1))
+    staged = errors.selectExpr(*series, "weight", f"posexplode(array({columns})) AS (round_no, error)")
+    measures = {"weighted_mse": "sum(weight * error * error) / sum(weight)", "train_mae": "avg(abs(error))"}
+    measured = summarize(staged, [*series, "round_no"], measures).join(models, list(series))
+    split = (f"get(stumps, round_no - 1).{name} AS {name}" for name in ("feature", "threshold", "nulls_left"))
+    return measured.selectExpr(*series, "round_no", *split, *measures)

@@ -78,6 +78,10 @@ def _compact(cohort: Cohort, examples: pa.RecordBatch) -> ShardRows:
     )
 
 
+def _joined(parts: Sequence[ShardRows]) -> ShardRows:
+    return ShardRows(*map(np.hstack, zip(*parts)))
+
+
 def _map_examples(examples: DataFrame, cohorts: Sequence[Cohort], work: _ShardWork) -> DataFrame:
     """Deal the examples into shards, and make one parcel of each."""
 
@@ -87,7 +91,7 @@ def _map_examples(examples: DataFrame, cohorts: Sequence[Cohort], work: _ShardWo
             number, shard = batch["cohort"][0].as_py(), batch["shard"][0].as_py()
             parts.append(_compact(cohorts[number], batch))
         if parts:
-            yield _parcel(number, shard, work(number, ShardRows(*map(np.hstack, zip(*parts)))))
+            yield _parcel(number, shard, work(number, _joined(parts)))
 
     return deal_examples(examples, cohorts).mapInArrow(task, _PARCEL)
 
@@ -127,11 +131,9 @@ def _cuts(cohort: Cohort, counts: Iterable[np.ndarray]) -> np.ndarray:
 
 
 def _binned(rows: ShardRows, cuts: np.ndarray) -> ShardRows:
-    bins = np.empty(rows.bins.shape, np.uint8)
-    for number, limits in enumerate(cuts):
-        own = rows.member == number
-        bins[:, own] = assign_bins(rows.bins[:, own], limits)
-    return rows._replace(bins=bins)
+    """The rows with bins in place of cells, and model by model, which keeps each one's totals in the cache."""
+    members = (ShardRows(*(column[..., rows.member == number] for column in rows)) for number in range(len(cuts)))
+    return _joined([own._replace(bins=assign_bins(own.bins, limits)) for own, limits in zip(members, cuts)])
 
 
 def _node_arrays(cuts: np.ndarray, grown: Sequence[Trees]) -> tuple[np.ndarray, ...]:

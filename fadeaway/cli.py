@@ -48,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder to read from")
+        command.add_argument("--where", metavar="SQL", default="true", help="keep only the rows that meet this")
         command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="otherwise print this many rows")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
@@ -59,10 +60,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
-    job, save, show = (options.pop(name) for name in ("job", "save", "show"))
+    job, where, save, show = (options.pop(name) for name in ("job", "where", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("fadeaway").setLevel(logging.INFO)
-    result = job(open_session(), **options)
+    result = job(open_session(), **options).filter(where)
     if save:
         result.write.parquet(save)
     else:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep matching linear and off the call stack, however long a line is.
 _FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+_LINE_MARKS = r"^\uFEFF|\r\z"
 _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _DECIMAL = rf"^ *+{_MANTISSA}(?:[eE][+-]?\d++)? *+\z"
 _MODEST_DECIMAL = rf"^ *+{_MANTISSA}(?:[eE][+-]?\d\d?)? *+\z"
@@ -17,7 +18,8 @@ _MODEST_DECIMAL = rf"^ *+{_MANTISSA}(?:[eE][+-]?\d\d?)? *+\z"
 
 def strip_line(line: str) -> Column:
     """A line without its leading byte-order mark and trailing carriage return."""
-    return F.regexp_replace(line, r"^\uFEFF|\r\z", "")
+    marked = f"startswith({line}, '\\uFEFF') OR endswith({line}, '\\r')"
+    return F.expr(f"if({marked}, regexp_replace({line}, r'{_LINE_MARKS}', ''), {line})")
 
 
 def split_record(line: str) -> Column:

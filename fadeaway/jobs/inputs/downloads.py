@@ -48,7 +48,9 @@ def load_impact_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = RULES
 ) -> DataFrame:
     """The newest downloaded impact rating of each player and season. Fails if all impact files are stale."""
-    return Downloads.in_folder(spark, data_dir, out_dir, rules).impact().select(*tables.IMPACT_COLUMNS, "file_path")
+    files = Downloads.in_folder(spark, data_dir, out_dir, rules)
+    files.require_impact()
+    return files.impact().select(*tables.IMPACT_COLUMNS, "file_path")
 
 
 def load_actual_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -61,6 +63,7 @@ def import_downloads(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Start a new data folder, ``out_dir``, from CSV files alone. Returns each input's number of rows and players."""
     out_dir = output_folder(spark, out_dir, "inputs")
     files = Downloads.in_folder(spark, data_dir, out_dir, rules)
+    files.require_impact()
     sizes = (
         tables.write_table(files.table_rows(name), out_dir, name).selectExpr(
             f"'{name}' AS source", "count(*) AS row_count", "count(DISTINCT player_id) AS players"

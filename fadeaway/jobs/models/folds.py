@@ -71,4 +71,4 @@ def boosted_stump_fit(
     """A boosted model of one-split trees on the three ratings and age: each split, and the errors after it."""
     weighted = materialize(examples.weighted_examples(_cases(spark, data_dir, config, rules), config))
     models = fit_stumps(weighted, SERIES, _STUMP_FEATURES, stumps, learning_rate, grid)
-    return stump_errors(weighted, models, SERIES, _STUMP_FEATURES)
+    return stump_errors(weighted, models, SERIES, _STUMP_FEATURES, stumps)

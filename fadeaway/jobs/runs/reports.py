@@ -7,6 +7,7 @@ published to.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fadeaway.config import HORIZONS, RULES, Rules
 from fadeaway.plans import reports
@@ -57,9 +58,19 @@ def player_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.trajectories(_current(spark, data_dir))
 
 
-def compare_players(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Answer the ``compare_requests`` table, from the stored runs or the run published at ``run_dir``."""
-    return reports.comparisons(_current(spark, run_dir or data_dir), read_table(spark, data_dir, "compare_requests"))
+def compare_players(
+    spark: SparkSession, data_dir: str, names: Sequence[str] | None = None, target: str = "impact"
+) -> DataFrame:
+    """Two to four players side by side, for each row of the ``compare_requests`` table.
+
+    Given ``names``, those players are compared by ``target`` instead, as one request per run under the run's id.
+    """
+    if names is None:
+        requests = read_table(spark, data_dir, "compare_requests")
+    else:
+        asked = {"request_id": F.col("run_id"), "target": F.lit(target), "player_names": F.lit(list(names))}
+        requests = read_runs(spark, data_dir)[0].withColumns(asked)
+    return reports.comparisons(_current(spark, data_dir), requests)
 
 
 def leaderboard(spark: SparkSession, data_dir: str, horizons: Sequence[int] = HORIZONS) -> DataFrame:

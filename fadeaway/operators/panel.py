@@ -38,8 +38,11 @@ def align(tables: Sequence[DataFrame], spec: PanelSpec) -> DataFrame:
 
     However many tables there are, this is a single shuffle, by entity, which all history and label windows reuse.
     """
+    names = [name for table in tables for name in table.columns if name not in spec.keys]
+    if shared := sorted({name for name in names if names.count(name) > 1}):
+        raise ValueError(f"Several of the tables have the columns {shared}.")
     together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
-    values = {f"`{name}`": f"any_value(`{name}`, true)" for name in together.columns if name not in spec.keys}
+    values = {f"`{name}`": f"any_value(`{name}`, true)" for name in names}
     return summarize(together.repartition(spec.entity), spec.keys, values)
 
 

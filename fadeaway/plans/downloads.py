@@ -53,14 +53,17 @@ class Downloads:
     def in_folder(cls, spark: SparkSession, data_dir: str, out_dir: str | None, rules: Rules = RULES) -> "Downloads":
         return cls(downloads.read_downloads(spark, data_dir), output_folder(spark, out_dir, "downloads"), rules)
 
+    def _files(self, kind: FileKind) -> DataFrame:
+        lowest_number = self._rules.min_file_number if kind is downloads.IMPACT_FILES else 0
+        return downloads.choose_files(self._lines, kind, lowest_number)
+
+    def require_impact(self) -> None:
+        """Fail if there is no impact file that is not stale. Merges do without: they have the stored ratings."""
+        ratings.require_impact_files(self._files(downloads.IMPACT_FILES), self._rules)
+
     def load(self, kind: FileKind) -> DataFrame:
-        """Every accepted line of a kind. Stale impact files are skipped, and at least one other must exist."""
-        if kind is downloads.IMPACT_FILES:
-            lines = downloads.choose_files(self._lines, kind, self._rules.min_file_number)
-            ratings.require_impact_files(lines, self._rules)
-        else:
-            lines = downloads.choose_files(self._lines, kind)
-        return load_lines(lines, kind, f"{self._out_dir}/rejected/{kind.name}")
+        """Every accepted line of a kind. Stale impact files are skipped."""
+        return load_lines(self._files(kind), kind, f"{self._out_dir}/rejected/{kind.name}")
 
     def impact(self) -> DataFrame:
         """The newest impact rating per player and season."""

@@ -1,6 +1,5 @@
 """A Spark session set up for these jobs."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -17,10 +16,8 @@ _DEFAULTS = {
 
 
 def open_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """A session with the defaults above, except where ``settings`` or the cluster's configuration differ.
+    """A session with the settings above, as amended by ``settings``.
 
-    The jobs run correctly in any session; these defaults only make them quicker and tidier.
+    The jobs run correctly in any session; these settings only make them quicker and tidier.
     """
-    configured = SparkConf()
-    defaults = {name: value for name, value in _DEFAULTS.items() if not configured.contains(name)}
-    return SparkSession.builder.config(map=defaults | (settings or {})).getOrCreate()
+    return SparkSession.builder.config(map=_DEFAULTS | (settings or {})).getOrCreate()

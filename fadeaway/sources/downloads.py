@@ -157,12 +157,15 @@ def parse_files(lines: DataFrame, kind: FileKind) -> DataFrame:
     Columns are found by header name. ``extras`` lists the filled fields under other names, as ``name=value``.
     """
     declared = ", ".join(f"'{kind.header_name(column)}'" for column in kind.columns)
-    places = f"transform(array({declared}), name -> int(array_position(header, name)) - 1)"
-    split = _data_lines(lines, derive(_headers(lines), {"places": places}))
+    places = {
+        "places": f"transform(array({declared}), name -> int(array_position(header, name)) - 1)",
+        "extra_places": f"array_compact(transform(header, (name, at) -> if(name IN ({declared}), NULL, at)))",
+    }
+    split = _data_lines(lines, derive(_headers(lines), places))
     texts = derive(split, {column: f"get(fields, places[{at}])" for at, column in enumerate(kind.columns)})
     typed = texts.withColumns({column: parse_field(column, data_type) for column, data_type in kind.columns.items()})
 
-    extra = f"(name, text) -> if(name NOT IN ({declared}) AND text != '', name || '=' || text, NULL)"
+    filled_extras = "filter(extra_places, at -> get(fields, at) != '')"
     missing = " ".join(f"WHEN {column} IS NULL THEN 'no {column}'" for column in kind.required)
     broken = "WHEN fields IS NULL THEN 'invalid quoting' WHEN size(fields) > size(header) THEN 'too many fields'"
     return typed.selectExpr(
@@ -170,6 +173,6 @@ def parse_files(lines: DataFrame, kind: FileKind) -> DataFrame:
         "line_id",
         "line",
         *kind.columns,
-        f"array_compact(zip_with(header, fields, {extra})) AS extras",
+        f"transform({filled_extras}, at -> header[at] || '=' || fields[at]) AS extras",
         f"CASE {broken} {missing} END AS reason",
     )

@@ -46,6 +46,10 @@ class VersionedFolder:
         current = self.current()
         return {current.path} if current else set()
 
+    def outdated(self) -> list[str]:
+        """The paths of the versions that no reader needs any more, for a retention job to run while no one writes."""
+        return sorted({self.root.child(name).path for name in self._names()} - self._in_use())
+
     @contextmanager
     def replace(self) -> Iterator[Folder]:
         """Yield a new folder to write into. It becomes the current version only if the block succeeds."""
@@ -53,9 +57,9 @@ class VersionedFolder:
         version = NewFolder(self.root.spark, f"{self.root.path}/v{self.next_number():08d}")
         yield version
         version.touch(_MARKER)
-        for outdated in [own for own in self._written if own.path not in being_read]:
-            outdated.discard()
-            self._written.remove(outdated)
+        for superseded in [own for own in self._written if own.path not in being_read]:
+            superseded.discard()
+            self._written.remove(superseded)
         self._written.append(version)
 
 

@@ -227,13 +227,13 @@ def test_impossible_settings_are_refused(bad):
         BoostSettings(**bad)
 
 
-def test_stumps_match_a_round_by_round_search(spark):
+def test_stumps_match_a_step_by_step_search(spark):
     features, labels, weights = sample(400, seed=3)
     varied = pd.DataFrame(features, columns=NAMES).assign(series="varied", label=labels, weight=weights)
     flat = varied.head(5).assign(series="flat", rising=0.1, wavy=np.nan, patchy=np.nan, noise=-0.1)
     examples = spark.createDataFrame(pa.Table.from_pandas(pd.concat([varied, flat], ignore_index=True)))
     fitted = fit_stumps(examples, ["series"], NAMES, count=12, rate=0.3, grid=0.5)
-    report = stump_errors(examples, fitted, ["series"], NAMES).toPandas().set_index(["series", "round_no"])
+    report = stump_errors(examples, fitted, ["series"], NAMES, count=12).toPandas().set_index(["series", "round_no"])
 
     def worth(rows):
         return (weights * residuals)[rows].sum() ** 2 / (weights[rows].sum() + 1)

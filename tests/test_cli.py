@@ -27,6 +27,12 @@ def test_a_ranked_result_is_printed_from_the_top(spark, league, capsys):
     assert line.split("|")[-2].strip() == "1"
 
 
+def test_named_players_are_compared_without_a_table_of_requests(spark, league, tmp_path):
+    names = '["ÉLAN", "nobody", "#first"]'
+    cli.main(["compare_players", league, "--names", names, "--where", "pick_no = 2", "--save", f"{tmp_path}/picks"])
+    assert [row.player_name for row in spark.read.parquet(f"{tmp_path}/picks").collect()] == ["#first"]
+
+
 def test_settings_from_the_command_line_win_over_horizon_overrides():
     config = cli.config('{"horizons": [1, 3], "features": {"actual": ["age"]}, "settings": {"learning_rate": 0.1}}')
     spec = config.spec("actual", 3)

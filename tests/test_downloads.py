@@ -8,6 +8,8 @@ import pytest
 
 from fadeaway.jobs.catalog import jobs
 from fadeaway.jobs.inputs import downloads, ratings
+from fadeaway.plans.inputs import Inputs
+from fadeaway.plans.panels import season_panel
 from fadeaway.plans.ratings import MissingInputError
 from fadeaway.sources.downloads import IMPACT_FILES, parse_files, read_downloads
 from fadeaway.sources.versions import StoredTable
@@ -80,6 +82,20 @@ def test_impact_files_are_required_and_actual_files_are_not(spark, tmp_path):
     assert ratings.actual_ratings(spark, data_dir).isEmpty()
 
 
+def test_a_week_without_impact_files_keeps_the_stored_ratings(spark, league, tmp_path):
+    data_dir = write_files(tmp_path, {"game_logs.csv": ["PLAYER_ID"]})
+    shutil.copytree(f"{league}/impact_exports.parquet", tmp_path / "impact_exports.parquet")
+    stored = [(*row[:-1], "kept") for row in run_plain_sql("impact_ratings", league)[1]]
+    assert_same_rows(jobs()["impact_download_merge"](spark, data_dir), stored)
+
+
+def test_further_base_rating_columns_pass_through_to_the_panel(spark, league):
+    inputs = Inputs.in_folder(spark, league)
+    wider = inputs.replacing(base_ratings=inputs.base_ratings.selectExpr("*", "upper(player_name) AS `jersey name`"))
+    panel = season_panel(wider)
+    assert_same_rows(panel.select("jersey name"), panel.selectExpr("upper(player_name)"))
+
+
 def test_exports_that_are_all_stale_are_an_error(spark, league, tmp_path):
     exports = spark.read.parquet(f"{league}/impact_exports.parquet")
     exports.filter("file_name = 'impact data (1).csv'").write.parquet(f"{tmp_path}/impact_exports.parquet")

@@ -105,6 +105,10 @@ def test_lookup_joins_match_plain_ones(spark, rows, setting, how, limit):
         assert_same_rows(join_lookup(facts, lookup, ["club"], ["id"], how), facts.join(lookup, "club", how))
 
 
+def test_an_empty_lookup_matches_nothing(rows):
+    assert join_lookup(rows, rows.select("club").limit(0), ["club"], ["id"], "left_anti").count() == ROWS
+
+
 def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(rows, setting):
     with (
         setting(BROADCAST_BYTES_SETTING, "10"),

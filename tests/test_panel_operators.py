@@ -47,6 +47,8 @@ def test_align_is_a_full_outer_join(spark, shops):
     regions = spark.createDataFrame([("a", 1, "north"), ("c", 1, "south")], "shop string, year int, region string")
     sales = shops(("a", 1, 2.0), ("b", 1, None))
     assert_same_rows(panel.align([sales, regions], SHOPS), sales.join(regions, SHOPS.keys, "full"))
+    with pytest.raises(ValueError, match="sales"):
+        panel.align([sales, sales], SHOPS)
 
 
 def test_peers_leave_out_the_row_itself_and_the_groupless_get_the_median(spark):

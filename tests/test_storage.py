@@ -1,6 +1,7 @@
 """Stored outputs survive stops, are replaced whole, and never cost anyone else's files."""
 
 import csv
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -63,6 +64,7 @@ def test_a_merge_rewrites_only_the_parts_it_touches(spark, tmp_path):
         table.merge(changes, lambda stored, new: replace_keys(stored, new, ["key"]))
     assert_same_rows(table.read(), [(1, "a"), (2, "z"), (3, "new"), (11, "c"), (21, "d")])
     assert len(list(Path(table.current().path).glob("rows/part=*"))) == 1
+    assert [Path(path).name for path in table.outdated()] == ["v00000004"]
 
 
 def test_the_cache_reads_its_source_only_when_missing_or_refreshed(spark, tmp_path):
@@ -79,6 +81,14 @@ def test_the_cache_reads_its_source_only_when_missing_or_refreshed(spark, tmp_pa
     assert pulls == [0, 1]
 
 
+def test_any_text_survives_the_csv_round_trip(spark, tmp_path):
+    # The texts are made up of the characters that CSV libraries tend to mangle.
+    draw, awkward = random.Random(2), 'a ,"\\#\t\r\n\0\ufeffé'
+    rows = [(n, *("".join(draw.choices(awkward, k=draw.randint(1, 4))) for _ in range(2))) for n in range(3000)]
+    schema = "id int, middle string, last string"
+    assert_same_rows(cached_csv(spark, tmp_path, schema, lambda: spark.createDataFrame(rows, schema)), rows)
+
+
 def test_repeating_and_resplitting_log_loads_changes_nothing(spark, league, tmp_path):
     game_log_upsert(spark, league, tmp_path)
     assert_matches_sql(game_log_upsert(spark, league, tmp_path, "2011-03-01"), "game_log_upsert", league)
