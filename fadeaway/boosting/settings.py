@@ -44,6 +44,11 @@ class BoostSettings:
         if unmet := [text for text, holds in requirements.items() if not holds]:
             raise ValueError("; ".join(unmet))
 
+    @property
+    def tree_size(self) -> int:
+        """The length of an array that holds a tree's nodes by their numbers, which start at 1."""
+        return 2 ** (self.max_depth + 1)
+
 
 @dataclass(frozen=True)
 class ModelSpec:

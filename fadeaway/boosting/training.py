@@ -4,10 +4,11 @@ Examples are dealt into shards of bounded size. For every level of every tree, e
 per node, feature and bin, Spark sums those totals across a model's shards, and a task picks the splits; only
 splits leave the executors. One job per level serves all models.
 
-A cohort that was counted and fits into a single shard has nothing to exchange, so its task goes through all
+A model whose counted examples fit into a single shard has nothing to exchange, so its task goes through all
 levels without a job for each. Totals are whole numbers, and both routes give the same trees bit for bit.
 """
 
+import math
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
@@ -43,7 +44,7 @@ def fit_models(examples: DataFrame, specs: Mapping[Hashable, ModelSpec]) -> dict
     An example has the name or number of its ``model``, a ``key`` (a hash of its identity, which decides the trees
     that sample it), a ``label``, a positive ``weight`` and an array of ``features`` in which nulls are allowed.
     """
-    check_node_count(sum((s.settings.n_estimators + 1) * (2 << s.settings.max_depth) for s in specs.values()))
+    check_node_count(sum((spec.settings.n_estimators + 1) * spec.settings.tree_size for spec in specs.values()))
     cohorts = form_cohorts(examples, specs)
     models = {}
     if single := [cohort for cohort in cohorts if cohort.shards == 1]:
@@ -111,14 +112,14 @@ def _sum_parcels(parcels: DataFrame, shards: int, then: Callable[[int, np.ndarra
     """Add up each cohort's parcels in a tree of bounded fan-in, and apply ``then`` to the total in the last task."""
     last = shards <= _FAN_IN
 
-    def add(group):
-        cohort, shard = group["cohort"][0].as_py(), group["shard"][0].as_py()
-        total = sum(arrays for _, _, arrays in _unpack(group))
-        return pa.Table.from_batches([_parcel(cohort, shard, then(cohort, total) if last else total)])
+    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cohort, shard = (part.as_py() for part in key)
+        total = sum(arrays for batch in batches for _, _, arrays in _unpack(batch))
+        yield _parcel(cohort, shard, then(cohort, total) if last else total)
 
     neighbours = parcels.withColumn("shard", F.expr(f"shard DIV {_FAN_IN}")).groupBy("cohort", "shard")
     summed = neighbours.applyInArrow(add, _PARCEL)
-    return summed if last else _sum_parcels(summed, -(-shards // _FAN_IN), then)
+    return summed if last else _sum_parcels(summed, math.ceil(shards / _FAN_IN), then)
 
 
 def _cell_counts(cohort: Cohort, rows: ShardRows) -> Iterator[np.ndarray]:

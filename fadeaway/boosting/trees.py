@@ -40,7 +40,7 @@ def new_trees(cohort: Cohort, number: int) -> Trees:
     """Unsplit trees, with their random draws of rows and features fixed by the seed and their number."""
     settings, width = cohort.settings, len(cohort.features)
     random = np.random.default_rng([settings.random_state, number])
-    shape = len(cohort.models), 2 << settings.max_depth
+    shape = len(cohort.models), settings.tree_size
     return Trees(
         number,
         sampler=random.integers(2**32, dtype=np.uint32) | 1,
@@ -58,7 +58,11 @@ def _increasing(cohort: Cohort) -> list[int]:
 
 
 def _search(cohort: Cohort, trees: Trees, totals: np.ndarray, penalty: np.ndarray, least: np.ndarray) -> np.ndarray:
-    """Each node's best split as a flat position by side for missing values, feature and bin; -1 without one."""
+    """Each node's best split as a flat position by side for missing values, feature and bin; -1 without one.
+
+    ``totals`` holds running sums over the bins, the last of which is for missing values. So a bin's entry is the
+    left side of a split that sends missing values right, and adding the last bin's own share sends them left.
+    """
     _, nodes, features, bins = totals.shape
     sides = np.empty((2, 2, nodes, 2, features, bins), np.float32)
     left, right = sides[:, 0], sides[:, 1]
@@ -93,6 +97,7 @@ def _split_level(cohort: Cohort, trees: Trees, depth: int, totals: np.ndarray) -
     best = np.concatenate([_search(cohort, trees, totals[:, part], penalty[part], least[part]) for part in batches])
     missing_left, feature, last_bin = np.unravel_index(np.maximum(best, 0), (2, features, bins))
 
+    # The search ran in single precision. The chosen splits are confirmed and valued from the exact totals.
     node = np.arange(nodes)
     whole = totals[:, :, 0, -1]
     left = totals[:, node, feature, last_bin] + missing_left * (whole - totals[:, node, feature, -2])

@@ -17,6 +17,13 @@ _KNOTS = 1_000
 _SORT_LIMIT = 100_000
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """``rows`` in one wave of tasks, so that the number of sketches to merge follows the cluster, not the data."""
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.coalesce(max(partitions, spark.sparkContext.defaultParallelism))
+
+
 @dataclass
 class _Search:
     """The hunt for one column's quantile, which is known to lie between ``low`` and ``high`` inclusive."""
@@ -76,7 +83,7 @@ def exact_quantiles(
     """
     searches = [_Search(column, fraction, sort_limit) for column in columns]
     while unfinished := [search for search in searches if not search.done]:
-        answers = rows.selectExpr(*(search.question() for search in unfinished)).first()
+        answers = for_sketching(rows).selectExpr(*(search.question() for search in unfinished)).first()
         for search, answer in zip(unfinished, answers):
             search.learn(answer)
     return {search.column: search.result for search in searches}
@@ -85,7 +92,7 @@ def exact_quantiles(
 def estimated_quantiles(rows: DataFrame, columns: Sequence[str], fraction: float) -> dict[str, float | None]:
     """Each column's quantile from a single pass, off by at most a ten-thousandth of the values in rank."""
     estimates = (f"percentile_approx(double({name}), {fraction}D, {_ACCURACY}) AS {name}" for name in columns)
-    return rows.selectExpr(*estimates).first().asDict()
+    return for_sketching(rows).selectExpr(*estimates).first().asDict()
 
 
 def quantiles(rows: DataFrame, columns: Sequence[str], fraction: float, exact: bool) -> dict[str, float | None]:

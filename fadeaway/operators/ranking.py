@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType
 from fadeaway.functions.numeric import count_at_most
 from fadeaway.operators.columns import derive, summarize
 from fadeaway.operators.joins import join_lookup
+from fadeaway.operators.quantiles import for_sketching
 
 _SLICES_PER_PARTITION = 4
 _MAX_PIVOTS = 8192
@@ -93,9 +94,8 @@ def estimate_rank_descending(
     Also adds ``count_name``, the exact number of values in the group.
     """
     fractions = ", ".join(f"{(knot + 0.5) / _RANK_KNOTS}D" for knot in range(_RANK_KNOTS))
-    sketches = summarize(
-        rows, groups, {count_name: f"count({value})", "_knots": f"percentile_approx({value}, array({fractions}))"}
-    )
+    measures = {count_name: f"count({value})", "_knots": f"percentile_approx({value}, array({fractions}))"}
+    sketches = summarize(for_sketching(rows), groups, measures)
     placed = join_lookup(rows, sketches, groups, row_key).withColumn(
         "_passed", count_at_most("_knots", value, _RANK_KNOTS)
     )

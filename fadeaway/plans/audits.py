@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from fadeaway.config import KEYS
 from fadeaway.operators.columns import derive, summarize, without_nan
 from fadeaway.operators.keys import repeated_keys
+from fadeaway.operators.quantiles import for_sketching
 from fadeaway.plans import ratings
 from fadeaway.plans.inputs import Inputs
 
@@ -50,7 +51,7 @@ def estimated_log_coverage(logs: DataFrame) -> DataFrame:
         name: f"theta_sketch_estimate(theta_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {_SKETCH_BITS}))"
         for name, column in counted.items()
     }
-    return summarize(logs, ["season_year"], {"log_rows": "count(*)", **estimates})
+    return summarize(for_sketching(logs), ["season_year"], {"log_rows": "count(*)", **estimates})
 
 
 def duplicate_keys(inputs: Inputs) -> DataFrame:

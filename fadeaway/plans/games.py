@@ -79,10 +79,20 @@ def latest_teams(logs: DataFrame) -> DataFrame:
     return latest.selectExpr(*KEYS, "team_abbreviation AS team", "game_id")
 
 
+def reported_results(logs: DataFrame) -> DataFrame:
+    """The season, team, game and result that each log row with a team reports."""
+    sides = _with_season(logs).selectExpr("season", "team_abbreviation AS team", "game_id", "wl")
+    return sides.filter("team IS NOT NULL")
+
+
 def team_win_rates(logs: DataFrame) -> DataFrame:
     """Per season and team, its results, wins and share won. A game without a result counts as lost."""
-    sides = derive(_with_season(logs), {"team": "team_abbreviation"}).filter("team IS NOT NULL")
-    rates = group_success_rate(sides, ["season", "team"], ["game_id", "wl"], "wl = 'W'")
+    return win_rates_of(reported_results(logs))
+
+
+def win_rates_of(results: DataFrame) -> DataFrame:
+    """`team_win_rates` from `reported_results`, repeated or not."""
+    rates = group_success_rate(results, ["season", "team"], ["game_id", "wl"], "wl = 'W'")
     names = {"outcomes": "results", "successes": "wins", "success_rate": "team_winpct"}
     return conform_columns(rates, ["season", "team"], names)
 

@@ -16,12 +16,12 @@ from fadeaway.functions.text import file_name, file_number
 from fadeaway.operators.columns import derive, summarize
 from fadeaway.operators.joins import join_lookup
 from fadeaway.sources import tables
-from fadeaway.workspace import Folder
+from fadeaway.workspace import Folder, materialize
 
 
 @dataclass(frozen=True)
 class FileKind:
-    """A kind of download: how its files are named, what they hold, and what a line cannot do without."""
+    """A kind of download: the LIKE pattern of its files' names, what they hold, and what a line cannot do without."""
 
     name: str
     name_pattern: str
@@ -68,12 +68,12 @@ def _numbered(lines: DataFrame) -> DataFrame:
     """Give lines that come straight from text files a ``line_id`` that orders each file's lines.
 
     A split has fewer lines than bytes, so its offset plus the row's number within the task keeps that order.
-    Numbering comes after `choose_files`, because it would keep that filter from pruning the files.
+    The numbers depend on how the files were split, which can change from job to job, so they are materialized.
     """
     if "line_id" in lines.columns:
         return lines
     within_task = f"monotonically_increasing_id() & {2**33 - 1}"
-    return lines.selectExpr(f"split_start + ({within_task}) AS line_id", "file_path", "line")
+    return materialize(lines.selectExpr(f"split_start + ({within_task}) AS line_id", "file_path", "line"))
 
 
 def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +115,7 @@ def choose_files(lines: DataFrame, kind: FileKind, min_file_number: int = 0) ->
 
 def _headers(lines: DataFrame) -> DataFrame:
     """Each file's first line that is not empty, as ``header_id`` and the names in ``header``."""
-    stripped = _numbered(lines).withColumn("line", strip_line("line"))
+    stripped = lines.withColumn("line", strip_line("line"))
     first = summarize(stripped, ["file_path"], {"top": "min(if(line = '', NULL, struct(line_id, line)))"})
     split = first.select("file_path", F.col("top.line_id").alias("header_id"), split_record("top.line").alias("header"))
     return derive(split, {"header": "coalesce(header, array())"})
@@ -123,13 +123,14 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The lines after the header, with their file's row of ``headers`` and their ``fields`` (null if unreadable)."""
-    stripped = _numbered(lines).withColumn("line", strip_line("line"))
+    stripped = lines.withColumn("line", strip_line("line"))
     joined = join_lookup(stripped, headers, ["file_path"], ["line_id"], "inner")
     return joined.filter("line != '' AND line_id > header_id").withColumn("fields", split_record("line"))
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file: its kind and number, its counts of columns and of data, broken and short lines, and a cut-off end."""
+    lines = _numbered(lines)
     headers = _headers(lines)
     counts = summarize(
         _data_lines(lines, headers),
@@ -156,6 +157,7 @@ def parse_files(lines: DataFrame, kind: FileKind) -> DataFrame:
 
     Columns are found by header name. ``extras`` lists the filled fields under other names, as ``name=value``.
     """
+    lines = _numbered(lines)
     declared = ", ".join(f"'{kind.header_name(column)}'" for column in kind.columns)
     places = {
         "places": f"transform(array({declared}), name -> int(array_position(header, name)) - 1)",

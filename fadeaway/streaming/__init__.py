@@ -1,5 +1,5 @@
 """Tables that are kept current while game rows and downloads arrive.
 
-Corrections can come more than a year late and must still count, so no stream has a watermark. State is keyed by
-player and season, or by team and game, and grows with the league rather than with the number of pulls.
+Corrections can come more than a year late and must still count, so no stream has a watermark. The state store
+holds one entry per player and season; whatever must be remembered game by game is kept in stored tables.
 """

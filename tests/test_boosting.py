@@ -1,3 +1,5 @@
+"""The booster on synthetic examples: against exhaustive search, on held-out rows, and across shards."""
+
 from dataclasses import replace
 from itertools import product
 

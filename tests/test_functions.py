@@ -1,3 +1,5 @@
+"""Column expressions on edge cases. The malformed dates, numbers and CSV lines are made up for the tests."""
+
 import csv
 import io
 import math
