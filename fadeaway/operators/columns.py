@@ -38,3 +38,12 @@ def stack_values(rows: DataFrame, keep: Sequence[str], layers: Iterable[Mapping[
     structs = (", ".join(f"'{name}', {formula}" for name, formula in layer.items()) for layer in layers)
     stacked = ", ".join(f"named_struct({fields})" for fields in structs)
     return rows.selectExpr(*keep, f"inline(array({stacked}))")
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name`` behind as many underscores as it takes to differ from every column of ``rows``."""
+    taken = {column.lower() for column in rows.columns}
+    name = f"_{name}"
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

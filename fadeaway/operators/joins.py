@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fadeaway.operators.columns import unused_name
 from fadeaway.workspace import materialize_and_measure
 
 BROADCAST_BYTES_SETTING = "spark.fadeaway.broadcastBytes"
@@ -24,9 +25,10 @@ def join_lookup(
     lookup, size = materialize_and_measure(lookup, "coalesce(sum(octet_length(to_json(struct(*)))), 0)")
     if size <= int(facts.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)))
-    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    salt = unused_name(facts, "salt")
+    salted = facts.withColumn(salt, F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)))
+    copies = salted.select(*keys, salt).distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, salt], how).drop(salt)
 
 
 def replace_keys(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

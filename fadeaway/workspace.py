@@ -62,10 +62,10 @@ class ScratchFolder(NewFolder):
         super().__init__(spark, f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}")
         self._files.deleteOnExit(self._location)
 
-    def hold(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` here as Parquet and return them read back."""
+    def hold(self, rows: DataFrame, options: dict[str, str] | None = None) -> DataFrame:
+        """Write ``rows`` here as Parquet, with any writer ``options``, and return them read back."""
         path = f"{self.path}/rows"
-        rows.write.parquet(path)
+        rows.write.options(**(options or {})).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
