@@ -8,31 +8,47 @@ sequence that they cost. The work depends on the sequence length only, not on th
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate, chain, repeat
 
 import numpy as np
 
 # Lengths are rounded up to at most this many classes, which are the rows of the linear program.
-_CLASSES = 512
+_CLASSES = 256
 # Patterns are generated until the program is provably this close to its optimum.
-_GAP = 5e-4
+_GAP = 1e-3
 _TOLERANCE = 1e-7
 
 Plan = list[tuple[Counter, int]]
 
 
-def price_patterns(sizes: np.ndarray, prices: np.ndarray, room: int) -> np.ndarray:
-    """Row ``i``: the most valuable pattern with a piece of ``sizes[i]``, by unbounded knapsack. Sizes ascend."""
+def price_patterns(sizes: np.ndarray, prices: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the ascending sizes, the most valuable pattern that has it and that value, by unbounded knapsack."""
     worth = np.zeros(room + 1)
     best = np.zeros((room + 1, len(sizes)))
     for space in range(sizes[0], room + 1):
-        fitting = np.searchsorted(sizes, space, "right")
+        fitting = sizes.searchsorted(space, "right")
         options = prices[:fitting] + worth[space - sizes[:fitting]]
         pick = options.argmax()
         if options[pick] > 0:
             worth[space] = options[pick]
             best[space] = best[space - sizes[pick]]
             best[space, pick] += 1
-    return best[room - sizes] + np.eye(len(sizes))
+    return best[room - sizes] + np.eye(len(sizes)), worth[room - sizes] + prices
+
+
+def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
+    """A first solution: patterns filled longest first, each used until one of its sizes runs out."""
+    patterns, uses = np.zeros((len(sizes), len(sizes))), np.zeros(len(sizes))
+    left, available = demand.copy(), list(range(len(sizes)))
+    for number, pattern in enumerate(patterns):
+        space = room
+        while at := bisect_right(available, space, key=sizes.__getitem__):
+            pattern[available[at - 1]], space = divmod(space, sizes[available[at - 1]])
+        scarcest = min(np.flatnonzero(pattern), key=lambda held: left[held] / pattern[held])
+        uses[number] = max(left[scarcest] / pattern[scarcest], 0)
+        left -= uses[number] * pattern
+        available.remove(scarcest)
+    return patterns, uses
 
 
 def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
@@ -40,17 +56,17 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, room: int) -> tuple[
 
     A pattern without one of its pieces is a pattern too, so demand can be met exactly and needs no surplus columns.
     """
-    patterns = np.diag(room // sizes).astype(float)
-    inverse = np.diag(1 / (room // sizes))
     # Slightly uneven demands keep the method from circling among equally good corners.
-    uses = inverse @ (demand * (1 + 1e-7 * np.random.default_rng(0).random(len(sizes))))
+    demand = demand * (1 + 1e-7 * np.random.default_rng(0).random(len(sizes)))
+    patterns, uses = _greedy_basis(sizes, demand, room)
+    inverse, lower_bound = np.linalg.inv(patterns.T), demand @ sizes / room
     while True:
         prices = inverse.sum(axis=0)
-        offers = price_patterns(sizes, prices, room)
-        lower_bound = max(uses.sum() / (offers @ prices).max(), demand @ sizes / room)
+        offers, values = price_patterns(sizes, prices, room)
+        lower_bound = max(lower_bound, uses.sum() / values.max())
         if uses.sum() <= lower_bound * (1 + _GAP):
             return patterns.astype(np.int64), uses
-        for offer in offers[np.argsort(-(offers @ prices), kind="stable")]:
+        for offer in offers[np.argsort(-values, kind="stable")]:
             gain = offer @ prices - 1
             if gain <= _GAP / 2:
                 continue
@@ -59,27 +75,36 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, room: int) -> tuple[
             shrinking = np.flatnonzero(direction > _TOLERANCE)
             leaving = shrinking[(uses[shrinking] / direction[shrinking]).argmin()]
             step, row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-            touched = np.flatnonzero(np.abs(direction) > _TOLERANCE**2)
-            inverse[touched] -= np.outer(direction[touched], row)
+            inverse -= np.outer(direction, row)
             uses = np.maximum(uses - step * direction, 0)
             prices -= gain * row
             patterns[leaving], inverse[leaving], uses[leaving] = offer, row, step
 
 
-def _fill_slots(slots: list[int], copies: int, stock: Counter) -> Iterator[tuple[Counter, int]]:
-    """Take pieces for ``copies`` sequences from ``stock``, giving each slot the longest piece that fits it."""
+def _fill_slots(slots: list[int], copies: int, capacity: int, stock: Counter) -> Iterator[tuple[Counter, int]]:
+    """Take pieces for ``copies`` sequences from ``stock``.
+
+    Each slot gets the longest piece that fits it together with the room that rounding left in the slots before it,
+    and room at the end is topped up. What stays in stock only gets shorter, so the other patterns still hold it.
+    """
     while copies:
-        lengths, pattern = sorted(+stock), Counter()
-        for slot in slots:
-            if at := bisect_right(lengths, slot):
+        lengths, pattern, used = sorted(stock), Counter(), 0
+        for limit in chain(accumulate(slots), repeat(capacity)):
+            if at := bisect_right(lengths, limit - used):
                 length = lengths[at - 1]
                 pattern[length] += 1
+                used += length
                 if pattern[length] == stock[length]:
                     del lengths[at - 1]
+            elif limit == capacity:
+                break
         if not pattern:
             return
         repeats = min(copies, *(stock[length] // count for length, count in pattern.items()))
-        stock.subtract({length: count * repeats for length, count in pattern.items()})
+        for length, count in pattern.items():
+            stock[length] -= count * repeats
+            if not stock[length]:
+                del stock[length]
         copies -= repeats
         yield pattern, repeats
 
@@ -112,5 +137,5 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> Plan:
     patterns, uses = solve_relaxation(sizes, np.array([demand[size] for size in sizes], float), room)
     slot_lengths = np.where(sizes == room, capacity, sizes * unit)
     for pattern, copies in zip(patterns, uses.astype(np.int64).tolist()):
-        plan.extend(_fill_slots(np.repeat(slot_lengths, pattern)[::-1].tolist(), copies, stock))
+        plan.extend(_fill_slots(np.repeat(slot_lengths, pattern)[::-1].tolist(), copies, capacity, stock))
     return plan + _best_fit(stock, capacity)

@@ -3,16 +3,19 @@
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fadeaway.llm.arrays import balanced_slices, byte_lengths
+from fadeaway.llm.arrays import balanced_slices, byte_lengths, offsets_of, run_heads
 from fadeaway.operators.columns import unused_name
 from fadeaway.operators.joins import join_lookup
 from fadeaway.workspace import ScratchFolder
 
 BATCH_BYTES = 2**20
+# What a row counts for besides its text, so that a batch of empty texts is bounded too.
+_ROW_BYTES = 64
 
 Hold = Callable[..., DataFrame]
 
@@ -26,11 +29,53 @@ def map_texts(
     """
 
     def in_batches(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in balanced_slices(byte_lengths(texts), batch_bytes)])
+        parts = balanced_slices(byte_lengths(texts) + _ROW_BYTES, batch_bytes)
+        return pa.concat_arrays([compute(texts[part]) for part in parts])
 
     return F.arrow_udf(in_batches, returns)(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
 
+def rebatch(
+    batches: Iterator[pa.RecordBatch], column: str, limit: int, key: str | None = None
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that end once they hold ``limit`` bytes of ``column``, but not within a run of ``key``."""
+    waiting, size, last_key = [], 0, None
+    for batch in filter(len, batches):
+        before = offsets_of(byte_lengths(batch[column]) + _ROW_BYTES)
+        cuts = np.arange(len(batch))
+        if key is not None:
+            keys = batch[key].to_numpy()
+            cuts, last_key = np.flatnonzero(run_heads(keys))[int(keys[0] == last_key) :], keys[-1]
+        start, before_cuts = 0, before[cuts]
+        while (at := np.searchsorted(before_cuts, before[start] + limit - size)) < len(cuts):
+            yield pa.concat_batches([*waiting, batch[start : cuts[at]]])
+            waiting, size, start = [], 0, cuts[at]
+        waiting.append(batch[start:])
+        size += before[-1] - before[start]
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def map_groups(
+    rows: DataFrame,
+    key: str,
+    column: str,
+    compute: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
+    schema: str,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """Call ``compute`` with whole groups by the number ``key``, as many at a time as fill ``batch_bytes`` of ``column``.
+
+    For many small groups this is far cheaper than a call for each. The caller must bound the size of a group.
+    """
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for groups in rebatch(batches, column, batch_bytes, key):
+            yield from compute(groups)
+
+    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(in_batches, schema)
+
+
 def digest(text: Column | str) -> Column:
     """128 bits that stand for a text in groups and joins. A null is the empty text."""
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))

@@ -3,11 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fadeaway.llm.decontamination import find_leaks
 from fadeaway.llm.frames import attach
 from fadeaway.llm.html_text import main_text
 from fadeaway.llm.languages import fit_languages
 from fadeaway.llm.line_frequency import remove_frequent_lines
+from fadeaway.llm.lm_scoring import score_documents
+from fadeaway.llm.near_duplicates import group_near_duplicates
 from fadeaway.llm.packing import cut_pieces, pack_pieces
+from fadeaway.llm.repeats import find_repeats, remaining_bytes
+from fadeaway.llm.shingle_sets import Similarity
 from fadeaway.llm.tables import read_corpus_table
 from fadeaway.llm.text_statistics import text_statistics
 from fadeaway.llm.token_counts import count_tokens
@@ -23,6 +28,18 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it contains benchmark items, how many, and the most similar one."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_leaks(docs, benchmark).selectExpr(
+        "doc_id",
+        "size(leaks) > 0 AS contaminated",
+        "bigint(size(leaks)) AS n_items",
+        "get(leaks, 0).item_id AS item_id",
+        "coalesce(get(leaks, 0).similarity, 0) AS similarity",
+    )
+
+
 def token_counts(
     spark: SparkSession, data_dir: str, tokenizer: str = COUNTING_TOKENIZER, limit: int = 4096
 ) -> DataFrame:
@@ -48,6 +65,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates by four-word shingles, and whether it is the one to keep."""
+    grouped = group_near_duplicates(read_corpus_table(spark, data_dir, "documents"), Similarity(shingle_words=4))
+    return grouped.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     texts = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", main_text("html").alias("text"))
@@ -72,6 +95,24 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats 100 bytes that came before, with a digest of what remains."""
+    marked = find_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return marked.select(
+        "doc_id",
+        F.expr("bigint(coalesce(octet_length(text), 0)) AS n_bytes"),
+        F.expr("aggregate(repeats, 0L, (total, span) -> total + span.stop - span.start) AS n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2(F.coalesce(remaining_bytes("text", "repeats"), F.lit(b"")), 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability by word counts and by a context tree, learned outside a held-out seventh."""
+    docs = read_corpus_table(spark, data_dir, "documents").withColumn("train", ~_in_fold(2, 7))
+    return score_documents(docs, "train").withColumn("train", ~F.col("train")).withColumnRenamed("train", "held_out")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's main language, learned from the documents outside a held-out quarter."""
     docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, 4))

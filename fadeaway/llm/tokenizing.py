@@ -29,7 +29,7 @@ _ENTRY_OVERHEAD_BYTES = 130
 # How texts are split before the merges of a rank file apply.
 _RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A tokenizer must give the same ids for this text whole and split, or that kind of boundary is not used.
-_PROBE = " It's one of the  best,\nin a café.\n\n 12 345\r\nx = (y) \n\tZ ▁ 日本 語 . . end "
+_PROBE = " It's one of the  best,\nis it? Yes!! e.g., a.b in a café.\n\n 12 345\r\nx = (y) \n\tZ ▁ 日本 語 . . end "
 
 _Encode = Callable[[list[str]], list[list[int]]]
 
@@ -51,11 +51,17 @@ def _open_tokenizer(suffix: str, model: bytes) -> tuple[_Encode, str]:
 
 
 def split_at_safe_boundaries(texts: pa.Array, separators: bytes) -> tuple[pa.Array, np.ndarray]:
-    """Segments that begin at each separator that follows a visible character, and each text's offsets among them."""
+    """The texts' segments, and each text's offsets among them.
+
+    A segment begins at a separator: white space after a visible character, or punctuation after a letter.
+    """
     data, offsets = bytes_of(texts)
+    is_separator = np.zeros(256, bool)
+    is_separator[list(separators)] = True
+    places = np.flatnonzero(is_separator[data[1:]]) + 1
+    before = data[places - 1]
     begins = np.zeros(len(data) + 1, bool)
-    for separator in separators:
-        begins[1:-1] |= (data[1:] == separator) & (data[:-1] > 0x20)
+    begins[places] = np.where(data[places] > 0x20, (before | 0x20) - ord("a") < 26, before > 0x20)
     # Characters with these first bytes include the non-ASCII spaces and the word marker of sentence pieces.
     begins[np.flatnonzero(data == 0xC2) + 2] = False
     begins[np.flatnonzero((data >= 0xE1) & (data <= 0xE3)) + 3] = False
@@ -92,7 +98,7 @@ class Encoder:
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         if self._encode is None:
             self._encode, self._prefix = _open_tokenizer(self._suffix, self._model)
-            self._separators = next(filter(self._is_safe, (b" \n", b" ")), b"")
+            self._separators = next(filter(self._is_safe, (b" \n.,!?", b" \n", b" ")), b"")
         if self._prefix:
             texts = pc.if_else(byte_lengths(texts) > 0, pc.binary_replace_slice(texts, 0, 0, self._prefix), texts)
         return split_at_safe_boundaries(texts, self._separators)
