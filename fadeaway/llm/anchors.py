@@ -11,12 +11,16 @@ _PASS_BYTES = 2**17
 
 
 class Anchors(NamedTuple):
-    """Runs of consecutive windows with one ``key``: their ``text``, and the ``start`` and ``count`` of the windows."""
+    """Runs of consecutive windows with one ``key``: their ``text``, and the ``start`` and ``count`` of the windows.
+
+    A run can have equal windows only if its smallest gram ``recurs`` within it.
+    """
 
     key: np.ndarray
     text: np.ndarray
     start: np.ndarray
     count: np.ndarray
+    recurs: np.ndarray
 
     @property
     def page(self) -> np.ndarray:
@@ -24,8 +28,8 @@ class Anchors(NamedTuple):
         return self.start // _PAGE_WINDOWS
 
 
-def _smallest_gram_hashes(data: np.ndarray, window: int) -> np.ndarray:
-    """For each window, the smallest hash of the grams in it, which are two fifths of its length."""
+def _smallest_gram_hashes(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each window, the smallest hash of its grams, two fifths of its length, and whether its last gram has it."""
     gram = max(window * 2 // 5, 1)
     span = min(gram, 8)
     words = np.ndarray(len(data) - span + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
@@ -35,11 +39,12 @@ def _smallest_gram_hashes(data: np.ndarray, window: int) -> np.ndarray:
         hashes = (hashes[:-step] + (hashes[step:] ^ hashes[step:] >> 29)) * GOLDEN
         span += step
     span, choices = 1, window - gram + 1
+    last = hashes[choices - 1 :]
     while span < choices:
         step = min(span, choices - span)
         hashes = np.minimum(hashes[:-step], hashes[step:])
         span += step
-    return hashes
+    return hashes, hashes == last
 
 
 def find_anchors(data: np.ndarray, offsets: np.ndarray, window: int) -> Anchors:
@@ -49,15 +54,16 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray, window: int) -> Anchors:
     text = owners_of(pages)
     firsts = offsets[text] + (np.arange(len(text)) - pages[text]) * _PAGE_WINDOWS
     ends = np.minimum(firsts + _PAGE_WINDOWS, offsets[text] + windows[text])
-    found = [(np.empty(0, np.uint64), *np.empty((3, 0), np.int64))]
+    found = [(np.empty(0, np.uint64), *np.empty((3, 0), np.int64), np.empty(0, bool))]
     for part in balanced_slices(ends - firsts, _PASS_BYTES):
         base = firsts[part.start]
-        keys = _smallest_gram_hashes(data[base : ends[part.stop - 1] + window - 1], window)
+        keys, entering = _smallest_gram_hashes(data[base : ends[part.stop - 1] + window - 1], window)
         begins = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
         begins[firsts[part] - base] = begins[ends[part] - base] = True
         bounds = np.flatnonzero(begins) + base
         page = np.searchsorted(firsts[part], bounds[:-1], "right") - 1
         inside = bounds[:-1] < ends[part][page]
         starts, owner = bounds[:-1][inside], text[part][page[inside]]
-        found.append((mix(keys[starts - base]), owner, starts - offsets[owner], np.diff(bounds)[inside]))
+        recurs = np.logical_or.reduceat(entering & ~begins[:-1], bounds[:-1] - base)[inside]
+        found.append((mix(keys[starts - base]), owner, starts - offsets[owner], np.diff(bounds)[inside], recurs))
     return Anchors(*map(np.concatenate, zip(*found)))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fadeaway.llm.anchors import Anchors, find_anchors
-from fadeaway.llm.arrays import GOLDEN, binaries, bytes_of, mix, run_heads, run_offsets
+from fadeaway.llm.arrays import GOLDEN, binaries, bytes_of, list_sums, mix, run_heads, run_offsets
 from fadeaway.llm.blocks import BLOCK_BYTES, Blocks, Replies, answer, reply, unpack_records
 from fadeaway.llm.frames import Hold, attach, map_groups, scratch_tables
 from fadeaway.llm.suffix_arrays import common_prefixes, merge_runs, strings_at, suffix_array
@@ -54,7 +54,8 @@ def _sightings(rows: pa.RecordBatch, anchors: Anchors) -> np.ndarray:
     order = np.argsort(anchors.key)
     bounds = run_offsets(anchors.key[order])
     pages = mix(_document_hashes(rows)[anchors.text] + anchors.page.astype(np.uint64)).astype(np.uint32)
-    columns = anchors.key[order[bounds[:-1]]], np.minimum.reduceat(pages[order], bounds[:-1]), np.diff(bounds)
+    runs = list_sums(anchors.recurs[order] + 1, bounds)
+    columns = anchors.key[order[bounds[:-1]]], np.minimum.reduceat(pages[order], bounds[:-1]), runs
     return np.rec.fromarrays(columns, dtype=_SIGHTING)
 
 

@@ -8,6 +8,8 @@
 | ``labels`` | ``doc_id``, ``toxic`` |
 """
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 
 _TEXT_TABLES = ("documents", "pages")
@@ -23,3 +25,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     """The table ``<data_dir>/<name>.parquet``, a file or a folder of files."""
     rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
     return use_all_cores(rows) if name in _TEXT_TABLES else rows
+
+
+def plain_sql(name: str) -> str:
+    """The text of a ``.sql`` file of this package, which states a result over these tables in the plainest way."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text("utf-8")
