@@ -14,8 +14,10 @@ import numpy as np
 
 # Lengths are rounded up to at most this many classes, which are the rows of the linear program.
 _CLASSES = 256
-# Patterns are generated until the program is provably this close to its optimum.
+# Patterns are generated until the program is provably this close to its optimum, or for this many rounds. Every
+# solution on the way holds all pieces.
 _GAP = 1e-3
+_PRICING_ROUNDS = 500
 _TOLERANCE = 1e-7
 
 Plan = list[tuple[Counter, int]]
@@ -60,12 +62,12 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, room: int) -> tuple[
     demand = demand * (1 + 1e-7 * np.random.default_rng(0).random(len(sizes)))
     patterns, uses = _greedy_basis(sizes, demand, room)
     inverse, lower_bound = np.linalg.inv(patterns.T), demand @ sizes / room
-    while True:
+    for _ in range(_PRICING_ROUNDS):
         prices = inverse.sum(axis=0)
         offers, values = price_patterns(sizes, prices, room)
         lower_bound = max(lower_bound, uses.sum() / values.max())
         if uses.sum() <= lower_bound * (1 + _GAP):
-            return patterns.astype(np.int64), uses
+            break
         for offer in offers[np.argsort(-values, kind="stable")]:
             gain = offer @ prices - 1
             if gain <= _GAP / 2:
@@ -79,6 +81,7 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, room: int) -> tuple[
             uses = np.maximum(uses - step * direction, 0)
             prices -= gain * row
             patterns[leaving], inverse[leaving], uses[leaving] = offer, row, step
+    return patterns.astype(np.int64), uses
 
 
 def _fill_slots(slots: list[int], copies: int, capacity: int, stock: Counter) -> Iterator[tuple[Counter, int]]:
