@@ -6,10 +6,11 @@ to broadcast, and scoring needs no shuffle.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from fadeaway.llm.words import folded_words, shingles
 
 # The words that make up each kind of feature: single words, bigrams, trigrams and pairs that skip a word.
 _PATTERNS = ((0,), (0, 1), (0, 1, 2), (0, 2))
+# A single word also counts by its stem, so that what is learned of one inflection carries over to the others.
+_STEM_LETTERS = 5
 _FEATURE_BITS = 32
 _SIEVE_BITS = 20
 _BIAS = -1
@@ -30,13 +33,15 @@ _MAX_WEIGHTS = 4_000_000
 class Training:
     """``alpha`` and ``beta`` set the per-coordinate learning rates, and ``l1`` is the penalty for each epoch.
 
+    A toxic example counts ``toxic_weight`` times as much as a clean one.
     Beyond ``max_examples`` labelled rows, a sample of about that many is drawn by a hash of the text.
     """
 
-    alpha: float = 1.0
+    alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 1.0
+    l1: float = 0.7
     l2: float = 0.0
+    toxic_weight: float = 2.0
     epochs: int = 8
     max_examples: int = 100_000
     shard_bytes: int = 8 * 2**20
@@ -46,8 +51,9 @@ def _features(texts: pa.Array, sieve: np.ndarray | None = None) -> tuple[np.ndar
     """The distinct pairs of text and feature, in that order; with ``sieve``, those whose leading bits it marks."""
     words = folded_words(texts)
     hashes, pairs = words.hashes(), []
-    for places in _PATTERNS:
-        found, offsets = shingles(hashes, words.offsets, places)
+    stems = ~replace(words, vocabulary=pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_LETTERS)).hashes()
+    for units, places in [*((hashes, places) for places in _PATTERNS), (stems, (0,))]:
+        found, offsets = shingles(units, words.offsets, places)
         features = (found >> (64 - _FEATURE_BITS)).view(np.int64)
         wanted = slice(None) if sieve is None else sieve[features >> (_FEATURE_BITS - _SIEVE_BITS)]
         pairs.append(owners_of(offsets)[wanted] << _FEATURE_BITS | features[wanted])
@@ -76,7 +82,7 @@ def follow_the_leader(examples: list[np.ndarray], labels: np.ndarray, size: int,
             pulls, seen = pull[active], squares[active]
             roots = np.sqrt(seen)
             weights = weigh(pulls, roots, training.l1 * (epoch + 1))
-            gradient = _sigmoid(weights.sum()) - labels[at]
+            gradient = (_sigmoid(weights.sum()) - labels[at]) / (1 if labels[at] else training.toxic_weight)
             squares[active] = seen = seen + gradient**2
             pull[active] = pulls + gradient - (np.sqrt(seen) - roots) / training.alpha * weights
     return weigh(pull, np.sqrt(squares), training.l1 * training.epochs)
@@ -89,8 +95,8 @@ def _learn_shard(shard: pa.Table, training: Training) -> pa.Table:
         text, features = _features(texts[part])
         examples += np.split(features, np.searchsorted(text, np.arange(1, part.stop - part.start)))
     uses = np.sort(np.concatenate(examples))
-    # A gradient is below 1, so a feature of a single example can never outweigh a penalty of 1 or more.
-    uses = uses[~run_heads(uses)] if training.l1 >= 1 else uses
+    # A feature of a single example could only memorise it.
+    uses = uses[~run_heads(uses)]
     known = uses[run_heads(uses)]
     numbered = [find_all(known, features)[1] for features in examples]
     weights = follow_the_leader(numbered, shard["label"].to_numpy(), len(known), training)
