@@ -2,7 +2,8 @@
 
 Each language is a distribution over hashed byte n-grams of words. A text is cut into short phrases, each taken to
 be in one language. Expectation-maximisation estimates the languages' shares of the phrases, and a further language
-joins the text's set only while the likelihood gains more than a penalty.
+joins the text's set only while the likelihood gains more than a penalty. A last, uniform distribution stands for
+whatever is in no learned language.
 """
 
 from collections.abc import Iterator
@@ -114,8 +115,8 @@ def _identify(texts: pa.Array, languages: list[str], log_probabilities: np.ndarr
     log_likelihoods, offsets = _phrase_likelihoods(folded_words(texts, digits=False), log_probabilities)
     has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
     mixtures = select_mixtures(log_likelihoods, offsets, penalty)
-    main = mixtures.argmax(axis=1)
-    whole = list_sums(log_likelihoods, offsets)
+    whole, share = list_sums(log_likelihoods, offsets), mixtures[:, :-1].max(axis=1) * has_letter
+    main = np.where(share > 0, mixtures[:, :-1].argmax(axis=1), whole[:, :-1].argmax(axis=1))
     odds = np.exp(np.minimum(whole - np.take_along_axis(whole, main[:, None], 1), 0))
     confidence = 1 / (1 + np.where(mixtures == 0, odds, 0).sum(axis=1))
     mixtures *= has_letter[:, None]
@@ -125,7 +126,7 @@ def _identify(texts: pa.Array, languages: list[str], log_probabilities: np.ndarr
     members = structs(lang=names.take(language[order]), share=mixtures[text, language][order])
     return structs(
         lang=names.take(np.where(has_letter, main, len(languages))),
-        score=np.minimum(mixtures.max(axis=1) * confidence, 1),
+        score=np.minimum(share * confidence, 1),
         mixture=pa.ListArray.from_arrays(offsets_of(np.count_nonzero(mixtures, axis=1)), members),
     )
 
@@ -141,9 +142,10 @@ class LanguageModel:
         """A struct of the main ``lang``, a ``score`` from 0 to 1, and the ``mixture``, largest share first.
 
         The score is the main language's share times its probability against the languages left out, so it is
-        low for mixed texts and for scripts that were never seen. A further language must raise the log likelihood
-        by ``penalty`` times the logarithm of the text's length. Ties go to the language that sorts first. A text
-        that is null or has no letter is ``und`` with score 0, and so is every text if nothing was learned.
+        low for mixed texts and for scripts that were never seen, which the mixture lists as ``und``. A further
+        language must raise the log likelihood by ``penalty`` times the logarithm of the text's length. Ties go to
+        the language that sorts first. A text that is null or has no letter is ``und`` with score 0, and so is every
+        text if nothing was learned.
         """
         languages, table = self.languages, self.log_probabilities
         if not languages:
@@ -165,5 +167,6 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     learned = np.flatnonzero(counts.any(axis=1))
     own = counts[learned] / counts[learned].sum(axis=1, keepdims=True)
     common = (own.sum(axis=0) + 2.0**-_BUCKET_BITS) / (len(learned) + 1)
-    table = np.ascontiguousarray(np.log((1 - _SMOOTHING) * own + _SMOOTHING * common).T)
+    unknown = np.full_like(common, 2.0**-_BUCKET_BITS)
+    table = np.log(np.column_stack([*((1 - _SMOOTHING) * own + _SMOOTHING * common), unknown]))
     return LanguageModel([names[at] for at in learned], docs.sparkSession.sparkContext.broadcast(table))
