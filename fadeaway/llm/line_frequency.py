@@ -69,7 +69,7 @@ def remove_frequent_lines(docs: DataFrame, host: str = "source", limits: LineLim
         lines = hold(_hashed_lines(docs.select("text", *(key.alias(name) for name, key in keys.items()))))
         marked = join_lookup(lines, _frequent_lines(lines, limits), ["host", "line_hash"], ["digest"])
         losses = marked.groupBy("host", "digest").agg(
-            F.expr("sort_array(collect_list(line_no) FILTER (WHERE frequent)) AS removed_lines"),
+            F.expr("sort_array(collect_set(line_no) FILTER (WHERE frequent)) AS removed_lines"),
             (F.expr("sum(if(frequent, 0, chars)) / sum(chars)") < limits.min_kept_share).alias("depleted"),
         )
         docs = attach(docs, losses.filter(F.size("removed_lines") > 0), keys)
