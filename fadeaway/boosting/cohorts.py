@@ -17,14 +17,17 @@ from fadeaway.functions.numeric import stable_sum
 SHARD_ROWS_SETTING = "spark.fadeaway.shardRows"
 _DEFAULT_SHARD_ROWS = 1_000_000
 # Searching a model's splits takes about as long as adding up this many of its rows.
-_SEARCH_COST = 2_500
+_SEARCH_COST = 8_000
+# A model's weight is split into up to this many steps. Doubles add whole numbers exactly up to four times as many.
+_WEIGHT_STEPS = 2**51
 
 
 @dataclass(frozen=True)
 class Cohort:
     """Models with the same features and settings that grow their trees in step, over ``shards`` tasks.
 
-    The arrays hold, per model, the facts about its examples that all shards must agree on.
+    The arrays hold, per model, the facts about its examples that all shards must agree on. Weights are counted in
+    whole ``weight_step``, and gradients in that times ``label_scale``, which is as fine as summing doubles.
     """
 
     features: tuple[str, ...]
@@ -32,8 +35,8 @@ class Cohort:
     models: tuple[Hashable, ...]
     shards: int
     label_mean: np.ndarray
-    label_spread: np.ndarray
-    top_weight: np.ndarray
+    label_scale: np.ndarray
+    weight_step: np.ndarray
 
     def stages(self) -> list[tuple[int, ...]]:
         """The numbers of the trees, in the groups that are grown from the same residuals."""
@@ -48,6 +51,10 @@ class Cohort:
         return self.depth(tree_no) + (self.settings.quantile is not None)
 
 
+def _power_of_two_above(values: Sequence[float]) -> np.ndarray:
+    return np.ldexp(1.0, np.frexp(values)[1])
+
+
 def _cohort(spec: ModelSpec, members: Sequence[Row], shards: int) -> Cohort:
     return Cohort(
         spec.features,
@@ -55,8 +62,8 @@ def _cohort(spec: ModelSpec, members: Sequence[Row], shards: int) -> Cohort:
         tuple(member.model for member in members),
         shards,
         label_mean=np.array([member.weighted_labels / member.weights for member in members]),
-        label_spread=np.array([member.spread or 1.0 for member in members]),
-        top_weight=np.array([member.top_weight for member in members]),
+        label_scale=_power_of_two_above([math.pi * (member.deviation or 1.0) for member in members]),
+        weight_step=_power_of_two_above([member.weights for member in members]) / _WEIGHT_STEPS,
     )
 
 
@@ -81,8 +88,7 @@ def form_cohorts(examples: DataFrame, specs: Mapping[Hashable, ModelSpec]) -> li
     shard_rows = int(spark.conf.get(SHARD_ROWS_SETTING, str(_DEFAULT_SHARD_ROWS)))
     profiles = examples.groupBy("model").agg(
         F.expr("count(*) AS rows"),
-        F.expr("max(label) - min(label) AS spread"),
-        F.expr("max(weight) AS top_weight"),
+        F.expr("stddev_pop(label) AS deviation"),
         stable_sum("weight").alias("weights"),
         stable_sum("weight * label").alias("weighted_labels"),
     )

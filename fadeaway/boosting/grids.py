@@ -1,11 +1,18 @@
-"""Distributions counted on fixed logarithmic grids.
+"""Mergeable summaries of distributions: of features, to choose their bins, and of residuals, to find quantiles.
 
-Counts on a fixed grid simply add up across shards. Unlike a quantile sketch they do not depend on the order of
-the rows, so neither do the cut points and quantiles taken from them.
+Unlike a streaming sketch they do not depend on the order of the rows, so neither does anything taken from them.
 """
 
+from collections.abc import Iterable, Sequence
+
 import numpy as np
 
+# A summary of a feature is exact up to this many distinct values, and keeps evenly spaced ranks beyond.
+_SUMMARY_VALUES = 8192
+
+# Ascending values, each with the number of rows above the value before it and up to itself.
+Summary = tuple[np.ndarray, np.ndarray]
+
 
 def _signed_grid(lowest_power: int, highest_power: int, steps: int) -> np.ndarray:
     """Zero and, on both sides of it, ``steps`` even steps between each power of two and the next."""
@@ -13,54 +20,54 @@ def _signed_grid(lowest_power: int, highest_power: int, steps: int) -> np.ndarra
     return np.concatenate([-positive[::-1], [0.0], positive])
 
 
-def _cell_floors() -> np.ndarray:
-    """The lowest value of each feature cell. Cells are at most 0.4% wide, and the last one holds missing values."""
-    return np.concatenate([[-np.inf], _signed_grid(-24, 40, 256), [np.nan]])
+_RESIDUAL_GRID = _signed_grid(-36, 20, 8)
 
 
-_RESIDUAL_GRID = _signed_grid(-20, 2, 8)
+def _thinned(values: np.ndarray, counts: np.ndarray) -> Summary:
+    if len(values) <= _SUMMARY_VALUES:
+        return values, counts
+    running = counts.cumsum()
+    kept = np.unique(running.searchsorted(np.linspace(0, running[-1], _SUMMARY_VALUES)))
+    return values[kept], np.diff(running[kept], prepend=0)
 
 
-def feature_cells(features: np.ndarray) -> np.ndarray:
-    """The cell of every value in a matrix of examples, with one row per feature."""
-    return np.searchsorted(_cell_floors()[1:], features.T, side="right").astype(np.uint16)
+def summarize_feature(column: np.ndarray) -> Summary:
+    return _thinned(*np.unique(column[~np.isnan(column)], return_counts=True))
 
 
-def count_cells(cells: np.ndarray) -> np.ndarray:
-    """Per feature, how many known values lie in each cell."""
-    size = len(_cell_floors())
-    return np.stack([np.bincount(column, minlength=size)[:-1] for column in cells])
+def merge_summaries(summaries: Iterable[Summary]) -> Summary:
+    values, counts = map(np.concatenate, zip(*summaries))
+    distinct, which = np.unique(values, return_inverse=True)
+    return _thinned(distinct, np.bincount(which, counts).astype(np.int64))
 
 
-def choose_cuts(counts: np.ndarray, bins: int) -> np.ndarray:
+def choose_cuts(summaries: Sequence[Summary], bins: int) -> np.ndarray:
     """Per feature, the upper limits of ``bins - 1`` bins; unused ones are infinite.
 
-    Bins hold fewer rows toward both ends, where values lie far apart and the exceptional ones must stay distinct.
+    A feature with fewer distinct values than bins keeps them all apart. Otherwise bins hold fewer rows toward both
+    ends, where values lie far apart and the exceptional ones must stay distinct.
     """
-    floors = _cell_floors()
     even = np.arange(1, bins - 1) / (bins - 1)
     shares = even * even * (3 - 2 * even)
-    cuts = np.full((len(counts), bins - 1), np.inf)
-    for feature, tally in enumerate(counts):
-        occupied = np.flatnonzero(tally)
-        ends = np.arange(len(occupied))
-        if len(occupied) >= bins:
-            running = np.cumsum(tally[occupied])
-            ends = np.unique(np.searchsorted(running, running[-1] * shares))
-        ends = ends[ends < len(occupied) - 1]
-        cuts[feature, : len(ends)] = (floors[occupied[ends] + 1] + floors[occupied[ends + 1]]) / 2
+    cuts = np.full((len(summaries), bins - 1), np.inf)
+    for feature, (values, counts) in enumerate(summaries):
+        ends = np.arange(len(values))
+        if len(values) >= bins:
+            ends = np.unique(counts.cumsum().searchsorted(counts.sum() * shares))
+        ends = ends[ends < len(values) - 1]
+        below, above = (np.nan_to_num(values[at]) for at in (ends, ends + 1))
+        cuts[feature, : len(ends)] = np.maximum(below / 2 + above / 2, np.nextafter(below, np.inf))
     return cuts
 
 
-def assign_bins(cells: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """The bin of each of `feature_cells`. Missing values get the bin after the last cut."""
-    floors = _cell_floors()
-    bins_by_cell = (limits.searchsorted(floors, side="right").astype(np.uint8) for limits in cuts)
-    return np.stack([bins[column] for bins, column in zip(bins_by_cell, cells)])
+def assign_bins(features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The bin of each value, with one row per feature. Missing values get the bin after the last cut."""
+    finite = (np.minimum(column, np.finfo(float).max) for column in features)
+    return np.stack([limits.searchsorted(column, "right").astype(np.uint8) for limits, column in zip(cuts, finite)])
 
 
 def weigh_residuals(residuals: np.ndarray, weights: np.ndarray, groups: np.ndarray, group_count: int) -> np.ndarray:
-    """Per group, the whole-numbered weight just below each grid point, for residuals scaled to about -1 to 1."""
+    """Per group, the whole-numbered weight just below each grid point, for residuals in units of the label scale."""
     size = len(_RESIDUAL_GRID)
     cells = np.searchsorted(_RESIDUAL_GRID, residuals).clip(1, size - 1) + groups.astype(np.intp) * size
     return np.bincount(cells, weights, group_count * size).astype(np.int64).reshape(group_count, size)

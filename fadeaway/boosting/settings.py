@@ -25,7 +25,7 @@ class BoostSettings:
     quantile: float | None = None
     l2_penalty: float = 1.0
     min_leaf_weight: float = 1.0
-    max_bins: int = 64
+    max_bins: int = 256
     parallel_trees: int = 1
 
     def __post_init__(self):

@@ -6,11 +6,7 @@ import numpy as np
 
 from fadeaway.boosting.cohorts import Cohort
 from fadeaway.boosting.grids import weigh_residuals
-from fadeaway.boosting.trees import STEPS, Trees, level
-
-# A row's gradient and weight share one 64-bit integer, so that one addition serves both. This many rows can be
-# added before either half could overflow.
-_PACKED_ROWS = 2**31 // STEPS - 1
+from fadeaway.boosting.trees import Trees, level
 
 
 class ShardRows(NamedTuple):
@@ -34,6 +30,9 @@ def _pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
 class Shard:
     """Measures the totals that growing trees need. The totals of a cohort's shards simply add up.
 
+    A total is a complex number, the gradient and then the weight, so that one addition serves both. Both parts are
+    whole numbers, which add up exactly, so a tree is the same however its rows are ordered.
+
     A level's nodes are numbered across the cohort: those of the first model, then those of the second, and so on.
     """
 
@@ -43,8 +42,8 @@ class Shard:
         # Missing values have the last bin. Splits that send them left compare a copy where they have the first.
         self._bins = np.concatenate([rows.bins, rows.bins * (rows.bins != cohort.settings.max_bins - 1)]).ravel()
         self._positions = np.arange(len(rows.member))
-        self._weight = rows.weight.astype(float)
-        self._spread = _pick(cohort.label_spread, rows.member)
+        self._scale = _pick(cohort.label_scale, rows.member)
+        self._amounts = rows.weight * 1j
         self._tree_no = None
 
     def measure(self, trees: Trees, pass_no: int) -> np.ndarray:
@@ -57,7 +56,7 @@ class Shard:
             return self._levels[pass_no]
         (rows,) = self._sampled.nonzero()
         residual = self.rows.residual if trees.number else self.rows.residual - self.cohort.label_mean[self._node]
-        columns = (_pick(column, rows) for column in (residual / self._spread, self._weight, self._node))
+        columns = (_pick(column, rows) for column in (residual / self._scale, self.rows.weight, self._node))
         return weigh_residuals(*columns, len(self.cohort.models) << pass_no)
 
     def apply(self, trees: Trees) -> None:
@@ -86,10 +85,10 @@ class Shard:
         share = settings.subsample if trees.number else 1
         self._sampled = self.rows.key * trees.sampler <= int(share * (2**32 - 1))
         if settings.quantile is None:
-            gradient = (residual / self._spread).clip(-1, 1)
+            gradient = residual / self._scale
         else:
             gradient = settings.quantile - (residual <= 0)
-        self._packed = (np.rint(gradient * self._weight) * 2**32 + self._weight).astype(np.int64)
+        self._amounts.real = np.rint(gradient * self.rows.weight)
 
     def _level_totals(self, trees: Trees, depth: int) -> np.ndarray:
         """Gradient and weight by node and feature, as running sums over the bins."""
@@ -102,21 +101,15 @@ class Shard:
         lighter = np.arange(0, nodes, 2) + level(trees.right_is_lighter, depth - 1).ravel()
         is_lighter = np.bincount(lighter, minlength=nodes) > 0
         (rows,) = (_pick(is_lighter, self._node) & self._sampled).nonzero()
-        totals = np.empty((2, nodes, *parents.shape[2:]), np.int64)
-        totals[:, lighter] = measured = self._add_up(rows, _pick(self._node, rows) >> 1, nodes // 2)
-        totals[:, lighter ^ 1] = parents - measured
+        totals = np.empty((nodes, *parents.shape[1:]), complex)
+        totals[lighter] = measured = self._add_up(rows, _pick(self._node, rows) >> 1, nodes // 2)
+        totals[lighter ^ 1] = np.subtract(parents, measured, out=measured)
         return totals
 
     def _add_up(self, rows: np.ndarray, groups: np.ndarray, group_count: int) -> np.ndarray:
         features, bins = len(self.rows.bins), self.cohort.settings.max_bins
-        totals = np.zeros((2, group_count, features, bins), np.int64)
-        for first in range(0, len(rows), _PACKED_ROWS):
-            part = slice(first, first + _PACKED_ROWS)
-            chunk, starts = rows[part], groups[part] * (features * bins)
-            amounts, packed = _pick(self._packed, chunk), np.zeros(totals[0].size, np.int64)
-            for feature, column in enumerate(self.rows.bins):
-                np.add.at(packed[feature * bins :], starts + _pick(column, chunk), amounts)
-            running = packed.reshape(totals[0].shape).cumsum(axis=2)
-            totals[0] += running >> 32
-            totals[1] += running & 0xFFFFFFFF
-        return totals
+        totals = np.zeros((group_count, features, bins), complex)
+        amounts, starts, flat = _pick(self._amounts, rows), groups * (features * bins), totals.ravel()
+        for feature, column in enumerate(self.rows.bins):
+            np.add.at(flat[feature * bins :], starts + _pick(column, rows), amounts)
+        return totals.cumsum(axis=2, out=totals)

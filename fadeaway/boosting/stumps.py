@@ -2,7 +2,7 @@
 
 A sum of stumps is a sum of one step function per feature. The residual total of any grid cell then follows from
 the weight that each pair of cells shares, so one aggregation over the examples is enough for any number of
-stumps. Its size depends on the features' ranges and not on the number of examples.
+stumps. Its size depends on the features' ranges, and is checked before a task gets it.
 """
 
 from collections.abc import Sequence
@@ -16,8 +16,9 @@ from pyspark.sql.types import StructType
 from fadeaway.functions.numeric import stable_sum
 from fadeaway.operators.columns import derive, stack_values, summarize
 from fadeaway.operators.joins import join_lookup
-from fadeaway.workspace import materialize
+from fadeaway.workspace import materialize, materialize_and_measure
 
+MAX_CELL_PAIRS = 5_000_000
 _MODEL = (
     "start double, stumps array<struct<position: int, feature: string, threshold: double, nulls_left: boolean, "
     "left_step: double, right_step: double>>"
@@ -83,6 +84,9 @@ def fit_stumps(
         .groupBy(*series, "one", "one_cell", "other", "other_cell")
         .agg(stable_sum("weight").alias("weight"), stable_sum("weight * label").alias("weighted_labels"))
     )
+    pairs, size = materialize_and_measure(pairs, "count(*)")
+    if size > MAX_CELL_PAIRS:
+        raise ValueError(f"A grid of {grid} gives {size:,} pairs of cells, over {MAX_CELL_PAIRS:,}; take a coarser one.")
 
     def fit(key, table):
         return pd.DataFrame([dict(zip(series, key)) | _fit(table, features, count, rate, grid)])

@@ -5,7 +5,7 @@ per node, feature and bin, Spark sums those totals across a model's shards, and
 splits leave the executors. One job per level serves all models.
 
 A model whose counted examples fit into a single shard has nothing to exchange, so its task goes through all
-levels without a job for each. Totals are whole numbers, and both routes give the same trees bit for bit.
+levels without a job for each. Totals are whole numbers, so from the same bins both give the same trees bit for bit.
 """
 
 import math
@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadeaway.boosting.cohorts import Cohort, deal_examples, form_cohorts
-from fadeaway.boosting.grids import assign_bins, choose_cuts, count_cells, feature_cells
+from fadeaway.boosting.grids import Summary, assign_bins, choose_cuts, merge_summaries, summarize_feature
 from fadeaway.boosting.models import Model, check_node_count, feature_matrix
 from fadeaway.boosting.settings import ModelSpec
 from fadeaway.boosting.shards import Shard, ShardRows
-from fadeaway.boosting.trees import LEAF, STEPS, Trees, finish_trees, learn_from, new_trees
+from fadeaway.boosting.trees import LEAF, Trees, finish_trees, learn_from, new_trees
 from fadeaway.workspace import ScratchFolder
 
 # Shards and their totals travel between tasks as parcels: one row that holds a few arrays.
@@ -67,15 +67,15 @@ def _collect(parcels: DataFrame) -> dict:
     return {cohort: arrays for cohort, _, arrays in _unpack(parcels.toArrow())}
 
 
-def _compact(cohort: Cohort, examples: pa.RecordBatch) -> ShardRows:
-    """A batch of dealt examples in as few bytes as possible, with the features' grid cells standing in for bins."""
+def _unbinned(cohort: Cohort, examples: pa.RecordBatch) -> ShardRows:
+    """A batch of dealt examples, with the features' values standing in for their bins."""
     member, key, label, weight = (examples[name].to_numpy() for name in ("member", "key", "label", "weight"))
     return ShardRows(
         member.astype(np.uint16),
         key.astype(np.uint32),
         residual=label.copy(),
-        weight=np.rint(weight / cohort.top_weight[member] * STEPS).astype(np.uint16),
-        bins=feature_cells(feature_matrix(examples["features"])),
+        weight=np.ceil(weight / cohort.weight_step[member]),
+        bins=feature_matrix(examples["features"]).T,
     )
 
 
@@ -90,7 +90,7 @@ def _map_examples(examples: DataFrame, cohorts: Sequence[Cohort], work: _ShardWo
         parts = []
         for batch in batches:
             number, shard = batch["cohort"][0].as_py(), batch["shard"][0].as_py()
-            parts.append(_compact(cohorts[number], batch))
+            parts.append(_unbinned(cohorts[number], batch))
         if parts:
             yield _parcel(number, shard, work(number, _joined(parts)))
 
@@ -108,27 +108,33 @@ def _map_shards(parcels: DataFrame, work: _ShardWork) -> DataFrame:
     return parcels.mapInArrow(task, _PARCEL)
 
 
-def _sum_parcels(parcels: DataFrame, shards: int, then: Callable[[int, np.ndarray], object]) -> DataFrame:
+def _sum_parcels(parcels: DataFrame, shards: int, then: Callable, add_up: Callable = sum) -> DataFrame:
     """Add up each cohort's parcels in a tree of bounded fan-in, and apply ``then`` to the total in the last task."""
     last = shards <= _FAN_IN
 
     def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cohort, shard = (part.as_py() for part in key)
-        total = sum(arrays for batch in batches for _, _, arrays in _unpack(batch))
+        total = add_up(arrays for batch in batches for _, _, arrays in _unpack(batch))
         yield _parcel(cohort, shard, then(cohort, total) if last else total)
 
     neighbours = parcels.withColumn("shard", F.expr(f"shard DIV {_FAN_IN}")).groupBy("cohort", "shard")
     summed = neighbours.applyInArrow(add, _PARCEL)
-    return summed if last else _sum_parcels(summed, math.ceil(shards / _FAN_IN), then)
+    return summed if last else _sum_parcels(summed, math.ceil(shards / _FAN_IN), then, add_up)
 
 
-def _cell_counts(cohort: Cohort, rows: ShardRows) -> Iterator[np.ndarray]:
-    return (count_cells(rows.bins[:, rows.member == number]) for number in range(len(cohort.models)))
+def _summaries(cohort: Cohort, rows: ShardRows) -> list[list[Summary]]:
+    """The distribution of each feature, by model."""
+    members = (rows.member == number for number in range(len(cohort.models)))
+    return [[summarize_feature(column[own]) for column in rows.bins] for own in members]
 
 
-def _cuts(cohort: Cohort, counts: Iterable[np.ndarray]) -> np.ndarray:
+def _merged_summaries(shards: Iterable[list[list[Summary]]]) -> list[list[Summary]]:
+    return [[merge_summaries(feature) for feature in zip(*model)] for model in zip(*shards)]
+
+
+def _cuts(cohort: Cohort, summaries: list[list[Summary]]) -> np.ndarray:
     """Every model gets its bins from its own training rows, so nothing leaks in from the rows it is tested on."""
-    return np.stack([choose_cuts(tally, cohort.settings.max_bins) for tally in counts])
+    return np.stack([choose_cuts(own, cohort.settings.max_bins) for own in summaries])
 
 
 def _binned(rows: ShardRows, cuts: np.ndarray) -> ShardRows:
@@ -160,7 +166,7 @@ def _named_models(cohorts: Sequence[Cohort], node_arrays: Mapping[int, tuple]) -
 def _fit_within_shards(examples: DataFrame, cohorts: Sequence[Cohort]) -> dict[Hashable, Model]:
     def grow(number, rows):
         cohort = cohorts[number]
-        cuts = _cuts(cohort, _cell_counts(cohort, rows))
+        cuts = _cuts(cohort, _summaries(cohort, rows))
         shard, grown = Shard(cohort, _binned(rows, cuts)), []
         for stage in cohort.stages():
             growing = [new_trees(cohort, tree_no) for tree_no in stage]
@@ -230,15 +236,12 @@ class _StoredShards:
 
 
 def _bin_across_shards(examples: DataFrame, cohorts: Sequence[Cohort]) -> tuple[dict[int, np.ndarray], _StoredShards]:
-    """Each cohort's cut points, from the counts of all its shards, and the shards binned by them."""
-    folder = ScratchFolder(examples.sparkSession, "examples")
-    stored = folder.hold(_map_examples(examples, cohorts, lambda _, rows: tuple(rows)))
-    counted = _map_shards(stored, lambda number, rows: np.stack(list(_cell_counts(cohorts[number], rows))))
-    most_shards = max(cohort.shards for cohort in cohorts)
-    cuts = _collect(_sum_parcels(counted, most_shards, lambda number, counts: _cuts(cohorts[number], counts)))
-    shards = _StoredShards(_map_shards(stored, lambda number, rows: tuple(_binned(rows, cuts[number]))), cohorts)
-    folder.discard()
-    return cuts, shards
+    """Each cohort's cut points, from the summaries of all its shards, and the shards binned by them."""
+    summaries = _map_examples(examples, cohorts, lambda number, rows: _summaries(cohorts[number], rows))
+    shards = max(cohort.shards for cohort in cohorts)
+    cuts = _collect(_sum_parcels(summaries, shards, lambda number, own: _cuts(cohorts[number], own), _merged_summaries))
+    binned = _map_examples(examples, cohorts, lambda number, rows: tuple(_binned(rows, cuts[number])))
+    return cuts, _StoredShards(binned, cohorts)
 
 
 def _fit_across_shards(examples: DataFrame, cohorts: Sequence[Cohort]) -> dict[Hashable, Model]:

@@ -8,11 +8,8 @@ from fadeaway.boosting.cohorts import Cohort
 from fadeaway.boosting.grids import residual_quantiles
 
 LEAF = -1
-# Gradients and weights are rounded to this many steps. Whole numbers add up exactly, so a tree is the same
-# however its rows are ordered or sharded.
-STEPS = 2**15
 # Nodes searched at once; more would fall out of the processor's cache.
-_SEARCH_BATCH = 16
+_SEARCH_BATCH = 4
 
 
 class Trees(NamedTuple):
@@ -63,14 +60,16 @@ def _search(cohort: Cohort, trees: Trees, totals: np.ndarray, penalty: np.ndarra
     ``totals`` holds running sums over the bins, the last of which is for missing values. So a bin's entry is the
     left side of a split that sends missing values right, and adding the last bin's own share sends them left.
     """
-    _, nodes, features, bins = totals.shape
+    nodes, features, bins = totals.shape
     sides = np.empty((2, 2, nodes, 2, features, bins), np.float32)
     left, right = sides[:, 0], sides[:, 1]
-    running = totals.astype(np.float32)
-    left[:, :, 0] = running
-    np.add(running, running[..., -1:] - running[..., -2:-1], out=left[:, :, 1])
+    running = left[:, :, 0]
+    running[0], running[1] = totals.real, totals.imag
+    whole, missing = running[:, :, None, :1, -1:].copy(), totals[..., -1:] - totals[..., -2:-1]
+    np.add(running, np.array([missing.real, missing.imag], np.float32), out=left[:, :, 1])
+    np.minimum(left[1, :, 1], whole[1, :, 0], out=left[1, :, 1])
     left[..., -1] = 0
-    np.subtract(running[:, :, None, :1, -1:], left, out=right)
+    np.subtract(whole, left, out=right)
 
     gradients, weights = sides
     heavy = weights >= least.astype(np.float32).reshape(-1, 1, 1, 1)
@@ -89,19 +88,20 @@ def _search(cohort: Cohort, trees: Trees, totals: np.ndarray, penalty: np.ndarra
 
 def _split_level(cohort: Cohort, trees: Trees, depth: int, totals: np.ndarray) -> None:
     """Give each node of a level the split that most raises its sides' gradient² / (weight + penalty)."""
-    _, nodes, features, bins = totals.shape
-    unit = (STEPS / cohort.top_weight).repeat(1 << depth)
+    nodes, features, bins = totals.shape
+    unit = (1 / cohort.weight_step).repeat(1 << depth)
     penalty = np.maximum(cohort.settings.l2_penalty * unit, 1)
     least = np.maximum(cohort.settings.min_leaf_weight * unit, 1)
     batches = (slice(first, first + _SEARCH_BATCH) for first in range(0, nodes, _SEARCH_BATCH))
-    best = np.concatenate([_search(cohort, trees, totals[:, part], penalty[part], least[part]) for part in batches])
+    best = np.concatenate([_search(cohort, trees, totals[part], penalty[part], least[part]) for part in batches])
     missing_left, feature, last_bin = np.unravel_index(np.maximum(best, 0), (2, features, bins))
 
     # The search ran in single precision. The chosen splits are confirmed and valued from the exact totals.
     node = np.arange(nodes)
-    whole = totals[:, :, 0, -1]
-    left = totals[:, node, feature, last_bin] + missing_left * (whole - totals[:, node, feature, -2])
-    gradient, weight = np.stack([left, whole - left, whole], axis=1)
+    whole = totals[:, 0, -1]
+    left = totals[node, feature, last_bin] + missing_left * (whole - totals[node, feature, -2])
+    sides = np.stack([left, whole - left, whole])
+    gradient, weight = sides.real, sides.imag
     step = gradient / (weight + penalty)
     score = gradient * step
     split = (best >= 0) & (np.minimum(weight[0], weight[1]) >= least) & (score[0] + score[1] > score[2])
@@ -141,7 +141,7 @@ def finish_trees(cohort: Cohort, trees: Trees) -> None:
         np.copyto(high[:, 0::2], middle, where=level(constrained, depth))
         np.copyto(low[:, 1::2], middle, where=level(constrained, depth))
         np.minimum(np.maximum(children, low), high, out=level(trees.value, depth + 1))
-    trees.value[:] *= cohort.label_spread[:, None]
+    trees.value[:] *= cohort.label_scale[:, None]
     if trees.number:
         trees.value[:] *= cohort.settings.learning_rate
     else:

@@ -8,8 +8,9 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from fadeaway.boosting import training
+from fadeaway.boosting import stumps, training
 from fadeaway.boosting.cohorts import SHARD_ROWS_SETTING, deal_examples, form_cohorts
+from fadeaway.boosting.grids import assign_bins, choose_cuts, merge_summaries, summarize_feature
 from fadeaway.boosting.models import add_forecast, load_models, node_table
 from fadeaway.boosting.settings import BoostSettings, ModelSpec
 from fadeaway.boosting.stumps import fit_stumps, stump_errors
@@ -184,6 +185,52 @@ def test_gradient_sums_do_not_overflow_in_a_large_shard(spark):
     np.testing.assert_allclose(predict(spark, fitted, features[:2]), [1e6, 0], atol=10)
 
 
+def test_examples_with_tiny_weights_still_count(spark):
+    features = np.zeros((2000, len(NAMES)))
+    features[::2, 0] = 1
+    weights = np.where(features[:, 0], 0.5**26, 1)
+    settings = BoostSettings(n_estimators=1, learning_rate=1, subsample=1, l2_penalty=0, min_leaf_weight=0)
+    fitted = fit(spark, (1 - features, 5 * features[:, 0], weights), only=settings)["only"]
+    np.testing.assert_allclose(predict(spark, fitted, 1 - features[:2]), [5, 0], atol=1e-4)
+
+
+def test_isolated_extreme_labels_do_not_drown_the_other_rows(spark):
+    features, labels, weights = sample(6000, seed=1)
+    features[:, 3], weights[:2] = 0, 1
+    marked, extreme = features.copy(), labels.copy()
+    marked[:2, 3], extreme[:2] = (1, 2), (1e6, -1e6)
+    held_out, truth, _ = sample(3000, seed=9)
+    held_out[:, 3] = 0
+    clean, disturbed = (
+        np.abs(predict(spark, fit(spark, (*data, weights), only=BoostSettings())["only"], held_out) - truth).mean()
+        for data in ((features, labels), (marked, extreme))
+    )
+    assert disturbed < 1.05 * clean
+
+
+def test_shifting_a_whole_numbered_feature_changes_no_forecast(spark):
+    features, _, weights = sample(3000, seed=1)
+    features[:, 1] = np.arange(3000) % 24
+    labels, shifted = features[:, 1] % 2, features + [0, 2000, 0, 0]
+    settings = BoostSettings(n_estimators=80, learning_rate=0.5)
+    plain, moved = (predict(spark, fit(spark, (x, labels, weights), m=settings)["m"], x) for x in (features, shifted))
+    np.testing.assert_array_equal(plain, moved)
+    assert np.abs(moved - labels).mean() < 0.02
+
+
+def test_by_default_255_distinct_values_stay_apart_however_close():
+    values = 1e9 + np.arange(255) * np.spacing(1e9)
+    cuts = choose_cuts([summarize_feature(values)], BoostSettings().max_bins)
+    assert assign_bins(np.append(values, np.nan)[None], cuts).tolist() == [list(range(256))]
+
+
+def test_merged_summaries_keep_every_row_and_nearly_exact_ranks():
+    shards = np.random.default_rng(0).lognormal(size=(5, 40_000))
+    values, counts = merge_summaries(map(summarize_feature, shards))
+    assert counts.sum() == shards.size
+    assert np.abs(np.searchsorted(np.sort(shards, axis=None), values, "right") - counts.cumsum()).max() < 30
+
+
 def test_no_task_gets_much_more_than_a_shard(spark, setting):
     large = as_examples(spark, ["large"], *sample(10_000, seed=1))
     small = as_examples(spark, [str(number) for number in range(40)], *sample(400, seed=1))
@@ -255,3 +302,10 @@ def test_stumps_match_a_step_by_step_search(spark):
     assert report.loc["flat"].feature.isna().all()
     assert np.ptp(report.loc["flat"].train_mae) < 1e-12
     assert len(report) == 26
+
+
+def test_a_stump_grid_that_is_too_fine_for_one_task_is_refused(spark, monkeypatch):
+    examples = spark.range(100).selectExpr("0 AS series", "double(id) AS wide", "1D AS label", "1D AS weight")
+    monkeypatch.setattr(stumps, "MAX_CELL_PAIRS", 99)
+    with pytest.raises(ValueError, match="100 pairs of cells"):
+        fit_stumps(examples, ["series"], ["wide"], count=1, rate=0.3, grid=0.5)
