@@ -14,6 +14,7 @@ _LINE_MARKS = r"^\uFEFF|\r\z"
 _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _DECIMAL = rf"^ *+{_MANTISSA}(?:[eE][+-]?\d++)? *+\z"
 _MODEST_DECIMAL = rf"^ *+{_MANTISSA}(?:[eE][+-]?\d\d?)? *+\z"
+_PLAIN_WHOLE = r"^ *+[+-]?\d++(?:\.0*+)? *+\z"
 
 
 def strip_line(line: str) -> Column:
@@ -36,6 +37,14 @@ def split_record(line: str) -> Column:
     )
 
 
+def _is_whole(decimal: str) -> str:
+    """SQL that judges a decimal by its digits, because a cast would first round a tiny fraction away."""
+    leading = rf"length(regexp_extract({decimal}, r'^[ +-]*(\d*)'))"
+    exponent = rf"coalesce(try_cast(regexp_extract({decimal}, r'[eE]([+-]?\d+)') AS INT), 0)"
+    significant = rf"length(trim(TRAILING '0' FROM regexp_replace({decimal}, r'[eE].*|\D', '')))"
+    return f"{significant} <= greatest({leading} + {exponent}, 0)"
+
+
 def parse_field(text: str, data_type: str) -> Column:
     """A field as ``string``, ``double``, ``int`` or ``bigint``; null if it is empty or no such value."""
     if data_type == "string":
@@ -46,5 +55,5 @@ def parse_field(text: str, data_type: str) -> Column:
         return F.expr(f"CASE WHEN {valid} THEN {number} END")
     # Exports write ids as 203999.0. Going through a decimal keeps ids above 2^53 exact.
     number = f"try_cast({text} AS DECIMAL(38, 18))"
-    valid = f"{text} RLIKE r'{_MODEST_DECIMAL}' AND {number} % 1 = 0"
+    valid = f"{text} RLIKE r'{_PLAIN_WHOLE}' OR {text} RLIKE r'{_MODEST_DECIMAL}' AND {_is_whole(text)}"
     return F.expr(f"CASE WHEN {valid} THEN try_cast({number} AS {data_type}) END")

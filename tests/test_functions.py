@@ -92,7 +92,8 @@ def test_only_finite_decimals_are_numbers(apply):
 
 
 def test_integers_may_end_in_point_zero_and_stay_exact(apply):
-    expected = {"7.0": 7, " -3 ": -3, "7e3": 7000, f"{2**53 + 1}.0": 2**53 + 1}
+    expected = {"7.0": 7, " -3 ": -3, "7e3": 7000, "0.70e1": 7, "1200e-2": 12, "0e-30": 0, f"{2**53 + 1}.0": 2**53 + 1}
+    expected |= dict.fromkeys(["1e-30", "7.0000000000000000001", "1201e-2"])
     expected |= dict.fromkeys(["7.5", "1e-999999999", str(2**63), "x", ""])
     assert apply(parse_field("x", "bigint"), expected) == expected
 
