@@ -97,6 +97,6 @@ def feature_matrix(
 ) -> DataFrame:
     """A target's model features as one array in their fixed order, and how many of them are missing."""
     names = config.features_of(target)
-    table = panels.training_table(Inputs.in_folder(spark, data_dir, rules), names)
+    table = panels.training_table(Inputs.in_folder(spark, data_dir, rules), names, labels=False)
     matrix = table.selectExpr(*KEYS, f"{feature_array(names)} AS features")
     return matrix.selectExpr("*", "size(features) - size(array_compact(features)) AS missing_count")

@@ -21,7 +21,7 @@ def score_stored_models(
 ) -> DataFrame:
     """Score every player-season with each saved model, or with those of the run published at ``run_dir``."""
     saved = _saved_models(spark, data_dir, run_dir, config)
-    table = forecasting.model_table(Inputs.in_folder(spark, data_dir, rules), [config])
+    table = forecasting.model_table(Inputs.in_folder(spark, data_dir, rules), [config], labels=False)
     return saved.score(saved.cases_of(table)).select(*KEYS, *SERIES, "forecast")
 
 
@@ -35,5 +35,6 @@ def stored_model_monotonicity(
 ) -> DataFrame:
     """Audit saved models for player-seasons whose forecast would fall if a current rating were better."""
     saved = _saved_models(spark, data_dir, run_dir, config)
-    table = forecasting.model_table(Inputs.in_folder(spark, data_dir, rules), [config], config.settings.increasing)
+    inputs = Inputs.in_folder(spark, data_dir, rules)
+    table = forecasting.model_table(inputs, [config], config.settings.increasing, labels=False)
     return saved.monotonicity(table, raise_by)

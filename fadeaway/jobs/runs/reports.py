@@ -21,8 +21,7 @@ _EXAMPLE_PATTERNS = ("RA", "^[b-m].*(th|d)$", "É|Ö", "")
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    runs, forecasts = read_runs(spark, data_dir)
-    return reports.current_rows(reports.views(runs, forecasts), forecasts)
+    return reports.current_rows(*read_runs(spark, data_dir))
 
 
 def open_stored_runs(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
@@ -108,4 +107,4 @@ def stored_forecast_errors(
     runs, forecasts = read_runs(spark, run_dir or data_dir)
     offered = reports.views(runs, forecasts)
     inputs = Inputs.in_folder(spark, data_dir, rules)
-    return reports.forecast_errors(offered, reports.current_rows(offered, forecasts), inputs.impact, inputs.actual)
+    return reports.forecast_errors(offered, reports.current_rows(runs, forecasts), inputs.impact, inputs.actual)

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from fadeaway.config import KEYS
 from fadeaway.operators.columns import derive, summarize, without_nan
 from fadeaway.operators.keys import repeated_keys
-from fadeaway.operators.quantiles import for_sketching
 from fadeaway.plans import ratings
 from fadeaway.plans.inputs import Inputs
 
 _INPUT_COUNTS = ("box_players", "base_players", "impact_players", "actual_players")
 # 2^14 hashes give a standard error of 0.8%, and exact counts below that many.
 _SKETCH_BITS = 14
+_MERGE_GROUPS = 1024
 
 
 def season_coverage(inputs: Inputs) -> DataFrame:
@@ -43,15 +43,20 @@ def season_coverage(inputs: Inputs) -> DataFrame:
 def estimated_log_coverage(logs: DataFrame) -> DataFrame:
     """Per season label: its rows, and estimates of its distinct players, games and teams from a single scan.
 
-    The sketch keeps the smallest hashes, so neither repeats nor row order move an estimate.
+    The sketch keeps the smallest hashes, so neither repeats nor row order move an estimate. The tasks' sketches are
+    merged in two levels, so the scan can have any number of tasks.
     """
     counted = {"players": "player_id", "games": "game_id", "teams": "team_abbreviation"}
-    estimates = {
+    sketches = {
         # Hashing first makes the empty text count, which the sketch itself would skip.
-        name: f"theta_sketch_estimate(theta_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {_SKETCH_BITS}))"
+        name: f"theta_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {_SKETCH_BITS})"
         for name, column in counted.items()
     }
-    return summarize(for_sketching(logs), ["season_year"], {"log_rows": "count(*)", **estimates})
+    narrow = logs.select("season_year", *counted.values())
+    grouped = derive(narrow, {"merge_group": f"spark_partition_id() % {_MERGE_GROUPS}"})
+    partial = summarize(grouped, ["season_year", "merge_group"], {"log_rows": "count(*)", **sketches})
+    estimates = {name: f"theta_sketch_estimate(theta_union_agg({name}, {_SKETCH_BITS}))" for name in counted}
+    return summarize(partial, ["season_year"], {"log_rows": "sum(log_rows)", **estimates})
 
 
 def duplicate_keys(inputs: Inputs) -> DataFrame:

@@ -33,10 +33,12 @@ class Scope(Enum):
     FINAL = "fold IS NULL"
 
 
-def model_table(inputs: Inputs, configs: Iterable[ModelConfig], extra: Sequence[str] = ()) -> DataFrame:
+def model_table(
+    inputs: Inputs, configs: Iterable[ModelConfig], extra: Sequence[str] = (), labels: bool = True
+) -> DataFrame:
     """The part of the training table that ``configs`` need, ready to be read many times."""
     features = [name for config in configs for target in config.targets for name in config.features_of(target)]
-    return for_scoring(panels.training_table(inputs, [*features, *extra]))
+    return for_scoring(panels.training_table(inputs, [*features, *extra], labels))
 
 
 def for_scoring(table: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from fadeaway.plans import features
 from fadeaway.plans.draft import DRAFT_FEATURES, add_draft
 from fadeaway.plans.inputs import Inputs
 from fadeaway.plans.ratings import add_base_history
+from fadeaway.workspace import materialize
 
 FILLED_LABELS = tuple(label_name(rating, horizon) for rating in CURRENT_RATING for horizon in HORIZONS)
 RAW_LABELS = tuple(raw_label_name(rating, horizon) for rating in CURRENT_RATING for horizon in HORIZONS)
@@ -55,11 +56,11 @@ def _add_derived_features(panel: DataFrame, inputs: Inputs) -> DataFrame:
     )
 
 
-def training_table(inputs: Inputs, columns: Sequence[str] | None = None) -> DataFrame:
+def training_table(inputs: Inputs, columns: Sequence[str] | None = None, labels: bool = True) -> DataFrame:
     """One row per player and season with every feature and label.
 
     Given ``columns``, the table is only sure to hold those, the keys, age, the ratings and their labels. The work
-    and the inputs that no such column needs are skipped.
+    and the inputs that no such column needs are skipped, and without ``labels`` so is all work on those.
     """
 
     def wanted(*names: str) -> bool:
@@ -70,12 +71,16 @@ def training_table(inputs: Inputs, columns: Sequence[str] | None = None) -> Data
     panel = _add_derived_features(panel, inputs)
     if wanted(*DRAFT_FEATURES, *features.YOUNG_IMPROVER_FLAGS):
         panel = features.add_young_improvers(add_draft(panel, inputs.draft_picks))
-    always = {*KEYS, "age", "team", *CURRENT_RATING.values(), *FILLED_LABELS}
+    always = {*KEYS, "age", "team", *CURRENT_RATING.values(), *(FILLED_LABELS if labels else ())}
     panel = panel.drop(*(name for name in panel.columns if name not in always and not wanted(name)))
 
-    # Filling materializes the panel, which the team stages read again and again.
-    table = features.fill_departures(panel, inputs.rules)
-    if summed := [rating for rating in ("dpm", "impact") if wanted(f"teammate_{rating}")]:
+    summed = [rating for rating in ("dpm", "impact") if wanted(f"teammate_{rating}")]
+    # The teammate sums read the panel again and again. Filling the labels materializes it anyway.
+    if labels:
+        table = features.fill_departures(panel, inputs.rules)
+    else:
+        table = materialize(panel) if summed else panel
+    if summed:
         table = features.add_teammates(table, summed, inputs.rules)
     return features.add_win_rate(table, inputs.win_rates) if wanted("team_winpct") else table
 

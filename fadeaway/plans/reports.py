@@ -3,7 +3,8 @@
 A view is a run together with a target that it offers. Every report covers all views at once.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from fadeaway.operators.columns import derive, stack_values, summarize, without_
 from fadeaway.operators.joins import join_lookup
 from fadeaway.operators.ranking import number_rows, rank_descending
 from fadeaway.sources.tables import ERROR_REPORTS
+from fadeaway.workspace import materialize_and_measure
 
 VIEW = ["run_id", "target"]
 PLAYER = ["row_id", "player_id", "player_name", "team", "age"]
@@ -69,10 +71,29 @@ def _by_target(forecasts: DataFrame) -> DataFrame:
     return stack_values(without_nan(forecasts), ["run_id", "season", *PLAYER], layers)
 
 
-def current_rows(offered: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Each view's rows of its run's current season, with the view's typical errors."""
-    seasons = offered.withColumnRenamed("current_season", "season")
-    return join_lookup(_by_target(forecasts), seasons, [*VIEW, "season"], ["row_id"], "inner")
+def current_slice(forecasts: DataFrame, seasons: Mapping[int, int]) -> DataFrame:
+    """The stored rows of one season per run, by a filter of constants that reaches the scan."""
+    wanted = F.lit(False)
+    for season in set(seasons.values()):
+        run_ids = [run_id for run_id in seasons if seasons[run_id] == season]
+        wanted |= (F.col("season") == season) & F.col("run_id").isin(run_ids)
+    return forecasts.filter(wanted)
+
+
+def current_rows(runs: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Each view's rows of its run's current season, with the view's typical errors. That season is read once.
+
+    Other seasons are opened only for a run that has errors of ``actual`` but no such forecast in its current one.
+    """
+    builds = runs.selectExpr("run_id", "current_season", "cv_mae_actual IS NOT NULL AS backtested").collect()
+    current, with_actual = materialize_and_measure(
+        without_nan(current_slice(forecasts, {build.run_id: build.current_season for build in builds})),
+        "to_json(collect_set(nvl2(pred_actual_1y, run_id, NULL)))",
+    )
+    unsure = {build.run_id for build in builds if build.backtested} - set(json.loads(with_actual))
+    earlier = forecasts.filter(F.col("run_id").isin(unsure) & F.col("pred_actual_1y").isNotNull())
+    seasons = views(runs, current.unionByName(earlier)).withColumnRenamed("current_season", "season")
+    return join_lookup(_by_target(current), seasons, [*VIEW, "season"], ["row_id"], "inner")
 
 
 def league_ranks(current: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from fadeaway.jobs.catalog import jobs
-from fadeaway.plans import panels
+from fadeaway.plans import panels, reports
 from fadeaway.plans.features import add_impact_history
 from fadeaway.plans.inputs import Inputs
 
@@ -49,3 +49,24 @@ def test_no_report_pairs_all_rows_or_gathers_a_whole_group(spark, league, plan_o
     plan = plan_of(jobs()[name](spark, league))
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition", plan)
     assert not [keys for keys in exchanges(plan) if set(keys) <= {"run_id", "target", "horizon", "season", "team"}]
+
+
+@pytest.mark.parametrize("name", ["leaderboard", "league_rank", "player_cards", "player_list", "player_search"])
+def test_a_ranked_report_scans_the_current_season_once(spark, league, plan_of, monkeypatch, name):
+    stored, store = [], reports.materialize_and_measure
+    monkeypatch.setattr(reports, "materialize_and_measure", lambda rows, sql: stored.append(rows) or store(rows, sql))
+    final = plan_of(jobs()[name](spark, league))
+    (pushed,) = (found for rows in stored for found in re.findall("PushedFilters: .*", plan_of(rows)))
+    assert "EqualTo(season," in pushed and "run_id" in pushed
+    assert not re.search("ReadSchema: .*player_id", final)
+
+
+def test_the_feature_matrix_computes_no_labels(spark, league, plan_of):
+    plan = plan_of(jobs()["feature_matrix"](spark, league))
+    assert "game_logs" in plan and "target_" not in plan
+
+
+def test_estimated_coverage_keeps_the_scans_parallelism(spark, league, plan_of):
+    plan = plan_of(jobs()["season_coverage_approx"](spark, league))
+    assert "Coalesce" not in plan
+    assert exchanges(plan) == [["season_year", "merge_group"], ["season_year"]]
