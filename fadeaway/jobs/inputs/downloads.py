@@ -60,12 +60,18 @@ def load_actual_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def import_downloads(spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = RULES) -> DataFrame:
-    """Start a new data folder, ``out_dir``, from CSV files alone. Returns each input's number of rows and players."""
+    """Make ``out_dir`` a data folder from CSV files alone. Returns each input's number of rows and players.
+
+    Importing again replaces all five tables at once.
+    """
     out_dir = output_folder(spark, out_dir, "inputs")
     files = Downloads.in_folder(spark, data_dir, out_dir, rules)
     files.require_impact()
+    with tables.imports(spark, out_dir).replace() as version:
+        for name in tables.RAW_INPUTS:
+            files.table_rows(name).write.parquet(f"{version.path}/{name}.parquet")
     sizes = (
-        tables.write_table(files.table_rows(name), out_dir, name).selectExpr(
+        tables.read_table(spark, version.path, name).selectExpr(
             f"'{name}' AS source", "count(*) AS row_count", "count(DISTINCT player_id) AS players"
         )
         for name in tables.RAW_INPUTS

@@ -9,7 +9,6 @@ from fadeaway.plans import games
 from fadeaway.plans.downloads import Downloads, ImpactStore, merge_actions
 from fadeaway.plans.inputs import Inputs
 from fadeaway.sources.tables import IMPACT_COLUMNS, read_table
-from fadeaway.sources.versions import MergedTable
 from fadeaway.workspace import output_folder
 
 
@@ -31,8 +30,8 @@ def game_log_upsert(
 ) -> DataFrame:
     """Keep a stored game log with the latest pull of each game, loading first the backlog and then recent pulls."""
     pulls = games.as_pulls(read_table(spark, data_dir, "game_logs"))
-    log = MergedTable(spark, f"{output_folder(spark, out_dir, 'log')}/game_log", pulls.schema, games.game_era())
+    log = games.stored_log(spark, f"{output_folder(spark, out_dir, 'log')}/game_log")
     cutoff = f"TIMESTAMP_NTZ '{datetime.fromisoformat(second_load_from)}'"
-    log.merge(pulls.filter(f"pulled_at < {cutoff}"), games.latest_pulls)
-    log.merge(pulls.filter(f"pulled_at >= {cutoff}"), games.latest_pulls)
+    log.append(pulls.filter(f"pulled_at < {cutoff}"))
+    log.append(pulls.filter(f"pulled_at >= {cutoff}"))
     return log.read()

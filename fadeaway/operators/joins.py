@@ -19,12 +19,21 @@ def join_lookup(
     """Join ``lookup`` onto ``facts``, whose keys may be badly skewed.
 
     A lookup that is under ``spark.fadeaway.broadcastBytes`` as JSON text is broadcast, and the facts stay where
-    they are. Otherwise the facts are salted by a hash of ``spread_by``, and each lookup row is copied only to
-    the salts that its key really has: a hot key is split thousands of ways while a rare one is not multiplied.
+    they are. A larger one is joined by `join_salted`.
     """
     lookup, size = materialize_and_measure(lookup, "coalesce(sum(octet_length(to_json(struct(*)))), 0)")
     if size <= int(facts.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))):
         return facts.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(facts, lookup, keys, spread_by, how)
+
+
+def join_salted(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Salt the facts by a hash of ``spread_by``, and copy each lookup row only to the salts that its key really has.
+
+    A hot key is split thousands of ways while a rare one is not multiplied.
+    """
     salt = unused_name(facts, "salt")
     salted = facts.withColumn(salt, F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)))
     copies = salted.select(*keys, salt).distinct().join(lookup, list(keys))
@@ -32,6 +41,8 @@ def join_lookup(
 
 
 def replace_keys(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``stored`` with all rows of each changed key replaced by the change, and new keys added."""
-    untouched = join_lookup(stored, changes.select(*keys), keys, stored.columns, "left_anti")
-    return untouched.select(*stored.columns).unionByName(changes.select(*stored.columns))
+    """``stored`` with all rows of each changed key replaced by the change, and new keys and columns added."""
+    shared = (field for field in stored.schema if field.name.lower() in map(str.lower, changes.columns))
+    typed = changes.withColumns({field.name: F.col(f"`{field.name}`").try_cast(field.dataType) for field in shared})
+    untouched = stored.join(changes.select(*keys), list(keys), "left_anti")
+    return untouched.select(*(f"`{name}`" for name in stored.columns)).unionByName(typed, allowMissingColumns=True)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,7 +11,7 @@ from fadeaway.functions.text import file_name
 from fadeaway.operators.columns import derive
 from fadeaway.operators.joins import replace_keys
 from fadeaway.operators.keys import last_per_key
-from fadeaway.plans import ratings
+from fadeaway.plans import games, ratings
 from fadeaway.plans.inputs import Inputs
 from fadeaway.sources import downloads, tables
 from fadeaway.sources.downloads import FileKind
@@ -22,11 +22,12 @@ REJECT_COLUMNS = ["file_path", "line_id", "line", "reason"]
 
 # The inputs that downloads revise, with the key whose stored rows a downloaded line replaces.
 _REVISED_BY = {
-    "game_logs": ["player_id", "game_id"],
+    "game_logs": games.GAME_KEYS,
     "base_ratings": KEYS,
     "impact_exports": KEYS,
     "actual_exports": [*KEYS, "seasontype"],
 }
+_MAX_EXTRA_COLUMNS = 1000
 
 
 def load_lines(lines: DataFrame, kind: FileKind, rejects_dir: str) -> DataFrame:
@@ -38,7 +39,38 @@ def load_lines(lines: DataFrame, kind: FileKind, rejects_dir: str) -> DataFrame:
 
 def newest_lines(accepted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the first line of the newest download that has it. Paths start with the date, so they sort by age."""
-    return last_per_key(accepted.drop("extras"), keys, ["file_path", "~line_id"])
+    return last_per_key(accepted, keys, ["file_path", "~line_id"])
+
+
+def _extra_columns(lines: DataFrame) -> list[Column]:
+    """The undeclared fields of parsed lines as text columns, named in lower case with underscores."""
+
+    def name_of(extra: Column) -> Column:
+        return F.regexp_replace(F.lower(F.substring_index(extra, "=", 1)), r"[^\pL\pN]+", "_")
+
+    def value_of(name: str) -> Column:
+        extra = F.get(F.filter("extras", lambda each: name_of(each) == name), 0)
+        return F.substr(extra, F.instr(extra, "=") + 1).alias(name)
+
+    found = lines.select(F.explode(F.transform("extras", name_of))).distinct().limit(_MAX_EXTRA_COLUMNS + 1).collect()
+    if len(found) > _MAX_EXTRA_COLUMNS:
+        raise ValueError(f"The downloads have more than {_MAX_EXTRA_COLUMNS} undeclared columns.")
+    return [value_of(name) for (name,) in sorted(found) if name and name not in lines.columns]
+
+
+def _revised(stored: DataFrame, changes: DataFrame, table: str) -> DataFrame:
+    """A raw input with each change in place of all stored rows of its key. Only the log's changed eras are joined."""
+    if table != "game_logs":
+        return replace_keys(stored, changes, _REVISED_BY[table])
+    touched = games.game_era().isin([era for (era,) in changes.select(games.game_era()).distinct().collect()])
+    return stored.filter(~touched).union(replace_keys(stored.filter(touched), changes, _REVISED_BY[table]))
+
+
+def _keep_newest(stored: DataFrame, changes: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Per key, the row with the newest ``file_path``. A file that was downloaded again wins over its stored rows."""
+    stored, changes = derive(stored, {"_incoming": "false"}), derive(changes, {"_incoming": "true"})
+    both = stored.unionByName(changes, allowMissingColumns=True)
+    return last_per_key(both, keys, ["file_path", "_incoming"]).drop("_incoming")
 
 
 class Downloads:
@@ -73,8 +105,8 @@ class Downloads:
         """The newest regular-season actual rating per player and season."""
         return newest_lines(self.load(downloads.ACTUAL_FILES).filter(ratings.REGULAR_SEASON), KEYS)
 
-    def table_rows(self, table: str) -> DataFrame:
-        """The newest downloaded line of each key, as rows of the raw input ``table``.
+    def table_rows(self, table: str, keep: Sequence[str] = ()) -> DataFrame:
+        """The newest downloaded line of each key, as rows of the raw input ``table`` with the columns ``keep``.
 
         Game rows count as pulled on the date that their path starts with. Other rows get negative ids, which no
         exported row has.
@@ -91,17 +123,41 @@ class Downloads:
             "file_name": file_name("file_path"),
             "pulled_at": F.expr("coalesce(try_cast(left(file_path, 10) AS TIMESTAMP_NTZ), TIMESTAMP_NTZ '1970')"),
         }
-        return newest.withColumns(origin).select(*tables.COLUMNS[table])
+        rows = newest.withColumns(origin)
+        extras = _extra_columns(rows) if table == "base_ratings" else []
+        return rows.select(*tables.COLUMNS[table], *extras, *keep)
 
     def merged(self, inputs: Inputs, table: str) -> DataFrame:
         """A raw input table with each downloaded line in place of all stored rows of its key."""
-        return replace_keys(inputs.read(table), self.table_rows(table), _REVISED_BY[table])
+        return _revised(inputs.read(table), self.table_rows(table), table)
 
-    def merge_into(self, inputs: Inputs, location: VersionedFolder) -> Inputs:
-        """Store the four inputs that downloads revise, merged, at ``location``, and return the inputs with those."""
-        with location.replace() as version:
-            stored = {name: tables.write_table(self.merged(inputs, name), version.path, name) for name in _REVISED_BY}
-        return inputs.replacing(**stored)
+
+class MergedInputs:
+    """The four inputs that downloads revise, stored as a layer of all downloaded rows so far over a data folder.
+
+    A merge so costs what was downloaded, however large the tables under it are.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._location = spark, VersionedFolder(spark, path)
+
+    def _layers(self) -> dict[str, DataFrame]:
+        version = self._location.current()
+        return {table: self._spark.read.parquet(f"{version.path}/{table}") for table in _REVISED_BY} if version else {}
+
+    def merge(self, files: Downloads) -> None:
+        """Take in downloads, except where a newer download of a key has already been merged."""
+        earlier = self._layers()
+        with self._location.replace() as version:
+            for table, keys in _REVISED_BY.items():
+                rows = files.table_rows(table, ["file_path"])
+                merged = _keep_newest(earlier[table], rows, keys) if earlier else rows
+                merged.write.parquet(f"{version.path}/{table}")
+
+    def over(self, inputs: Inputs) -> Inputs:
+        """``inputs`` with everything that has been merged."""
+        layers = {table: rows.drop("file_path") for table, rows in self._layers().items()}
+        return inputs.replacing(**{table: _revised(inputs.read(table), layers[table], table) for table in layers})
 
 
 class ImpactStore:
@@ -119,12 +175,7 @@ class ImpactStore:
 
     def merge(self, newest: DataFrame) -> None:
         """Take in downloaded ratings, except where a newer download has already been merged."""
-
-        def keep_newest(stored, changes):
-            both = derive(stored, {"_incoming": "false"}).unionByName(derive(changes, {"_incoming": "true"}))
-            return last_per_key(both, KEYS, ["file_path", "_incoming"]).drop("_incoming")
-
-        self._table.merge(newest.select(*tables.IMPACT_COLUMNS, "file_path"), keep_newest)
+        self._table.merge(newest.select(*tables.IMPACT_COLUMNS, "file_path"), _keep_newest)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from fadeaway.config import KEYS, RULES, Rules
 from fadeaway.functions.dates import id_digits, id_type_digit, parse_event_time, period_from_label
@@ -15,7 +15,10 @@ from fadeaway.operators.events import (
     period_means,
     safe_ratios,
 )
+from fadeaway.sources.tables import empty_table
+from fadeaway.sources.versions import AppendedTable
 
+GAME_KEYS = ["player_id", "game_id"]
 _REGULAR_SEASON = "game_type = '2'"
 _RATE_MINUTES = 36
 _RATES = {f"{stat}_36": stat for stat in ("pts", "ast", "oreb", "dreb", "stl", "blk", "tov", "fga", "fg3a", "fta")}
@@ -107,13 +110,18 @@ def as_pulls(logs: DataFrame) -> DataFrame:
     return derive(without_nan(logs), {"first_pulled_at": "pulled_at"})
 
 
-def latest_pulls(stored: DataFrame, pulls: DataFrame) -> DataFrame:
+def latest_pulls(pulls: DataFrame) -> DataFrame:
     """One row per player and game: the last one pulled, with the time of the first. Order and repeats don't matter."""
-    keys = ["player_id", "game_id"]
-    values = [name for name in stored.columns if name not in (*keys, "first_pulled_at")]
+    values = [name for name in pulls.columns if name not in (*GAME_KEYS, "first_pulled_at")]
     merged = summarize(
-        stored.unionByName(pulls),
-        keys,
+        pulls,
+        GAME_KEYS,
         {"latest": f"max_by(struct({', '.join(values)}), pulled_at)", "first_pulled_at": "min(first_pulled_at)"},
     )
-    return merged.selectExpr(*(f"latest.{name}" if name in values else name for name in stored.columns))
+    return merged.selectExpr(*(f"latest.{name}" if name in values else name for name in pulls.columns))
+
+
+def stored_log(spark: SparkSession, path: str) -> AppendedTable:
+    """The game log at ``path``, which takes rows `as_pulls` and shows the latest pull of each game."""
+    schema = as_pulls(empty_table(spark, "game_logs")).schema
+    return AppendedTable(spark, path, schema, game_era(), GAME_KEYS, latest_pulls)

@@ -7,12 +7,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from fadeaway.config import RULES, Rules
-from fadeaway.plans import games, ratings
+from fadeaway.plans import draft, features, games, ratings
 from fadeaway.sources.tables import read_optional_table, read_table
 from fadeaway.workspace import materialize
 
 _RATINGS = ("base", "impact", "actual")
 _ROLL_UPS = ("box_stats", "latest_teams", "win_rates")
+_TAKEN = {*games.SEASON_MEANS, "games", "team", *features.IMPACT_NOW, *ratings.ACTUAL_VALUES, *draft.DRAFT_FEATURES}
 
 
 class Inputs:
@@ -35,12 +36,16 @@ class Inputs:
         """These inputs with some raw tables swapped for others."""
         return Inputs(lambda name: tables[name] if name in tables else self.read(name), self.rules)
 
-    def _changed(self, names: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> "Inputs":
+    def with_results(self, **results: DataFrame) -> "Inputs":
+        """These inputs with some cleaned ratings or roll-ups given, rather than worked out from the raw tables."""
         other = copy(self)
-        for name in names:
-            setattr(other, name, change(getattr(self, name)))
+        for name, rows in results.items():
+            setattr(other, name, rows)
         return other
 
+    def _changed(self, names: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> "Inputs":
+        return self.with_results(**{name: change(getattr(self, name)) for name in names})
+
     def rolled_up(self) -> "Inputs":
         """These inputs with the game logs rolled up now, once, for callers that build several tables from them."""
         return self._changed(_ROLL_UPS, materialize)
@@ -55,7 +60,9 @@ class Inputs:
 
     @cached_property
     def base_ratings(self) -> DataFrame:
-        return self.read("base_ratings")
+        """The raw base ratings. A further column that is named like one of another input gets the prefix ``base_``."""
+        rows = self.read("base_ratings")
+        return rows.withColumnsRenamed({name: f"base_{name}" for name in rows.columns if name.lower() in _TAKEN})
 
     @cached_property
     def draft_picks(self) -> DataFrame:

@@ -1,8 +1,10 @@
 """The Parquet tables of a data folder, read with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fadeaway.config import HORIZONS, TARGETS, forecast_name
+from fadeaway.sources.versions import VersionedFolder
 from fadeaway.workspace import Folder
 
 BOX_SCORE = ("min", "pts", "ast", "oreb", "dreb", "stl", "blk", "tov", "fga", "fg3a", "fta", "ftm", "fg3m")
@@ -103,15 +105,28 @@ SCHEMAS = {name: ddl(columns) for name, columns in COLUMNS.items()}
 RAW_INPUTS = ("game_logs", "base_ratings", "draft_picks", "impact_exports", "actual_exports")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, a file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def imports(spark: SparkSession, data_dir: str) -> VersionedFolder:
+    """Where a data folder keeps the tables that were imported from CSV files."""
+    return VersionedFolder(spark, f"{data_dir}/imported")
+
+
+def _locate(spark: SparkSession, data_dir: str, name: str) -> Folder:
+    table = Folder(spark, f"{data_dir}/{name}.parquet")
+    imported = None if table.exists() else imports(spark, data_dir).current()
+    return imported.child(f"{name}.parquet") if imported else table
 
 
-def write_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Add a table to a data folder that does not have it yet, and return it read back."""
-    rows.write.parquet(f"{data_dir}/{name}.parquet")
-    return read_table(rows.sparkSession, data_dir, name)
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``<data_dir>/<name>.parquet``, a file or a folder of files, or else the last import of that name.
+
+    Base ratings keep any further columns that their files have.
+    """
+    path = _locate(spark, data_dir, name).path
+    if name != "base_ratings":
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    found = spark.read.parquet(path, mergeSchema=True).schema
+    extras = [field for field in found if field.name.lower() not in COLUMNS[name]]
+    return spark.read.schema(StructType([*StructType.fromDDL(SCHEMAS[name]), *extras])).parquet(path)
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
@@ -121,7 +136,7 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like `read_table`, but a table that is not there has no rows."""
-    if Folder(spark, f"{data_dir}/{name}.parquet").exists():
+    if _locate(spark, data_dir, name).exists():
         return read_table(spark, data_dir, name)
     return empty_table(spark, name)
 

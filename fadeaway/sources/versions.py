@@ -6,7 +6,8 @@ versions; those of earlier runs are left to the operator's retention policy. A l
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,8 @@ from fadeaway.workspace import Folder, NewFolder
 _MARKER = "_COMPLETE"
 _VERSION = re.compile(r"v(\d{8})")
 _MAX_PARTS = 256
+# A part of an appended table is rewritten once it has this many layers.
+_MAX_LAYERS = 32
 
 
 class VersionedFolder:
@@ -57,10 +60,15 @@ class VersionedFolder:
         version = NewFolder(self.root.spark, f"{self.root.path}/v{self.next_number():08d}")
         yield version
         version.touch(_MARKER)
-        for superseded in [own for own in self._written if own.path not in being_read]:
+        self.drop_superseded(being_read)
+        self._written.append(version)
+
+    def drop_superseded(self, being_read: Collection[str] = ()) -> None:
+        """Remove the versions that this object wrote and that are outdated, unless they are still ``being_read``."""
+        needed = {*self._in_use(), *being_read} if self._written else ()
+        for superseded in [own for own in self._written if own.path not in needed]:
             superseded.discard()
             self._written.remove(superseded)
-        self._written.append(version)
 
 
 class StoredTable(VersionedFolder):
@@ -80,11 +88,11 @@ class StoredTable(VersionedFolder):
         return (reader if schema is None else reader.schema(schema)).parquet(f"{version.path}/rows")
 
 
-class MergedTable(VersionedFolder):
-    """A Parquet table that takes in changes by rewriting only the parts that they touch.
+class _PartedTable(VersionedFolder):
+    """A Parquet table in at most 256 parts, which each version stores only some of.
 
-    ``locality`` assigns rows to at most 256 parts. It must depend on a row's key alone, and should be shared by
-    rows that tend to change together, such as those of one season.
+    ``locality`` assigns rows to parts. It must depend on a row's key alone, and should be shared by rows that tend
+    to change together, such as those of one season.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, locality: Column):
@@ -92,6 +100,18 @@ class MergedTable(VersionedFolder):
         self._schema = schema.toNullable()
         self._part = F.pmod(F.xxhash64(locality), F.lit(_MAX_PARTS))
 
+    def _parts_of(self, rows: DataFrame) -> list[int]:
+        return [part for (part,) in rows.select(self._part).distinct().collect()]
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return self.root.spark.createDataFrame([], self._schema).limit(0)
+        return self.root.spark.read.schema(self._schema).parquet(*paths)
+
+
+class MergedTable(_PartedTable):
+    """A table that takes in changes by rewriting the parts that they touch. Reading it is a plain scan."""
+
     def _homes(self) -> dict[str, str]:
         """For each part, the newest version that wrote it."""
         homes = {}
@@ -103,9 +123,7 @@ class MergedTable(VersionedFolder):
         return set(self._homes().values())
 
     def _read(self, homes: dict[str, str]) -> DataFrame:
-        if not homes:
-            return self.root.spark.createDataFrame([], self._schema).limit(0)
-        return self.root.spark.read.schema(self._schema).parquet(*(f"{homes[part]}/rows/{part}" for part in homes))
+        return self._scan([f"{homes[part]}/rows/{part}" for part in homes])
 
     def read(self) -> DataFrame:
         return self._read(self._homes())
@@ -113,7 +131,7 @@ class MergedTable(VersionedFolder):
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the parts that ``rows`` belong to."""
         homes = self._homes()
-        touched = [f"part={part}" for (part,) in rows.select(self._part).distinct().collect()] if homes else []
+        touched = [f"part={part}" for part in self._parts_of(rows)] if homes else []
         return self._read({part: homes[part] for part in touched if part in homes})
 
     def replace_parts(self, rows: DataFrame) -> None:
@@ -125,3 +143,68 @@ class MergedTable(VersionedFolder):
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the touched parts by ``combine(their stored rows, changes)``."""
         self.replace_parts(combine(self.read_around(changes), changes))
+
+
+class AppendedTable(_PartedTable):
+    """A large table that takes in changes at the cost of writing just them, as a new layer over the parts they touch.
+
+    ``resolve`` reduces rows to one per value of ``keys``, whatever their order and repeats, so appending the same
+    changes twice does no harm. Reading applies it to the changed keys only.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        locality: Column,
+        keys: Sequence[str],
+        resolve: Callable[[DataFrame], DataFrame],
+    ):
+        super().__init__(spark, path, schema, locality)
+        self._keys, self._resolve = list(keys), resolve
+
+    def _layers(self) -> dict[int, list[str]]:
+        """Each part's folders, newest first. The last holds the whole part as of its version."""
+        layers, complete = defaultdict(list), set()
+        for version in self.history():
+            for kind in ("whole=false", "whole=true"):
+                for name in set(version.child(f"rows/{kind}").names()) - complete:
+                    layers[int(name.removeprefix("part="))].append(f"{version.path}/rows/{kind}/{name}")
+                    complete |= {name} if kind == "whole=true" else set()
+        return layers
+
+    def _in_use(self) -> set[str]:
+        return {path.rpartition("/rows/")[0] for paths in self._layers().values() for path in paths}
+
+    def _scan_parts(self, layers: dict[int, list[str]], parts: Iterable[int]) -> DataFrame:
+        return self._scan([path for part in parts for path in layers.get(part, [])])
+
+    def read(self) -> DataFrame:
+        stacks = self._layers().values()
+        settled = self._scan([paths[0] for paths in stacks if len(paths) == 1])
+        base = self._scan([paths[-1] for paths in stacks if len(paths) > 1])
+        changes = self._scan([path for paths in stacks for path in paths[:-1]])
+        changed = self._resolve(_matching(base, changes, self._keys, "left_semi").union(changes))
+        return settled.union(_matching(base, changes, self._keys, "left_anti")).unionByName(changed)
+
+    def read_matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The current rows that share both their part and these key ``columns`` with any of ``rows``."""
+        stored = self._scan_parts(self._layers(), self._parts_of(rows))
+        stored, rows = (each.withColumn("part", self._part) for each in (stored, rows))
+        return self._resolve(_matching(stored, rows, [*columns, "part"], "left_semi").drop("part"))
+
+    def append(self, changes: DataFrame) -> None:
+        """Take in ``changes``, which are read once. Parts that have too many layers are rewritten on the way."""
+        layers = self._layers()
+        crowded = [part for part, paths in layers.items() if len(paths) >= _MAX_LAYERS]
+        placed = self._resolve(self._scan_parts(layers, crowded).unionByName(changes)).withColumn("part", self._part)
+        layered = placed.hint("rebalance", "part").withColumn("whole", ~F.col("part").isin(layers.keys() - crowded))
+        with self.replace() as version:
+            layered.write.parquet(f"{version.path}/rows", partitionBy=["whole", "part"])
+
+
+def _matching(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join on ``columns``, in which null equals null."""
+    wanted = others.select(F.struct(*columns).alias("_wanted")).distinct()
+    return rows.join(wanted, [F.col(name).eqNullSafe(F.col("_wanted")[name]) for name in columns], how)

@@ -12,10 +12,12 @@ from fadeaway.jobs.inputs.upserts import game_log_upsert, impact_download_merge
 from fadeaway.jobs.runs.builds import forecast_publish
 from fadeaway.jobs.runs.reports import leaderboard_export, open_stored_runs
 from fadeaway.operators.joins import replace_keys
+from fadeaway.plans.games import stored_log
+from fadeaway.sources import versions
 from fadeaway.sources.csv_store import cached_csv
 from fadeaway.sources.runs import open_run
 from fadeaway.sources.tables import read_table
-from fadeaway.sources.versions import MergedTable, StoredTable
+from fadeaway.sources.versions import AppendedTable, MergedTable, StoredTable
 from fadeaway.workspace import NewFolder, ScratchFolder, shared_root
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
@@ -67,6 +69,31 @@ def test_a_merge_rewrites_only_the_parts_it_touches(spark, tmp_path):
     assert [Path(path).name for path in table.outdated()] == ["v00000004"]
 
 
+def test_one_corrected_game_is_written_as_one_row(spark, league, tmp_path):
+    before = game_log_upsert(spark, league, tmp_path).count()
+    log = stored_log(spark, f"{tmp_path}/game_log")
+    later = {"pts": F.lit(99.0), "pulled_at": F.expr("TIMESTAMP_NTZ '2030-01-01'")}
+    log.append(log.read().filter("player_id = 8").withColumns(later))
+    assert spark.read.parquet(f"{log.current().path}/rows").count() == 1
+    assert (log.read().count(), rows_of(log.read().filter("player_id = 8").select("pts"))) == (before, [(99.0,)])
+
+
+def test_a_part_with_too_many_layers_is_rewritten_alone(spark, tmp_path, monkeypatch):
+    def rows(*values):
+        return spark.createDataFrame(values, "key int, value int")
+
+    def highest(stored):
+        return stored.groupBy("key").agg(F.max("value").alias("value"))
+
+    monkeypatch.setattr(versions, "_MAX_LAYERS", 2)
+    table = AppendedTable(spark, tmp_path, rows().schema, F.expr("key DIV 10"), ["key"], highest)
+    for changes in [rows((1, 1), (2, 1), (11, 1), (None, 1)), rows((2, 5), (None, 2)), rows((2, 3), (3, 1))]:
+        table.append(changes)
+    assert_same_rows(table.read(), [(1, 1), (2, 5), (3, 1), (11, 1), (None, 2)])
+    assert_same_rows(table.read_matching(rows((2, 0), (None, 0)), ["key"]), [(2, 5), (None, 2)])
+    assert spark.read.parquet(f"{table.current().path}/rows/whole=true").count() == 4
+
+
 def test_the_cache_reads_its_source_only_when_missing_or_refreshed(spark, tmp_path):
     pulls = []
 
@@ -104,6 +131,7 @@ def test_merging_the_same_downloads_again_changes_no_rating(spark, league, tmp_p
 def test_readers_get_the_last_published_run_with_its_metadata(spark, league, tmp_path):
     forecast_publish(spark, league, tmp_path)
     run = open_run(spark, tmp_path)
+    assert [str(path) for path in tmp_path.iterdir()] == [run.folder.path]
     assert_matches_sql(run.forecasts(), "forecast_publish", league)
     latest = read_table(spark, league, "stored_runs").orderBy(F.desc("built_at")).limit(1)
     assert run.metadata().exceptAll(latest).isEmpty() and run.metadata().count() == 1
