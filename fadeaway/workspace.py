@@ -4,7 +4,6 @@ Everything temporary goes below the folder named by ``spark.checkpoint.dir``, wh
 a job outlives the loss of any of them.
 """
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -58,8 +57,8 @@ class NewFolder(Folder):
 class ScratchFolder(NewFolder):
     """A uniquely named folder in shared storage that goes away with the application, if not discarded earlier."""
 
-    def __init__(self, spark: SparkSession, label: str):
-        super().__init__(spark, f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, label: str, parent: str | None = None):
+        super().__init__(spark, f"{parent or shared_root(spark)}/{label}-{uuid.uuid4().hex}")
         self._files.deleteOnExit(self._location)
 
     def hold(self, rows: DataFrame, options: dict[str, str] | None = None) -> DataFrame:
@@ -70,13 +69,17 @@ class ScratchFolder(NewFolder):
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may go without naming one."""
+    """The session's checkpoint folder.
+
+    Only a single-machine session may go without naming one. It gets a folder on its default file system, which goes
+    away with the application.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        root = tempfile.mkdtemp(prefix="fadeaway-")
+        root = ScratchFolder(spark, "fadeaway", spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")).path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
