@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
 from fadeaway.config import MODELS, RULES, ModelConfig, Rules
@@ -39,10 +39,10 @@ def _option_type(parameter: inspect.Parameter) -> Callable[[str], object]:
     return {Rules: rules, ModelConfig: config}.get(parameter.annotation, json.loads)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="fadeaway", description="Forecast basketball players' ratings with Spark.")
+def _parser(offered: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="fadeaway", description="Run a job on a data folder with Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted(offered.items()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -58,8 +58,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
+    """Run one of the ``offered`` jobs, by default the forecasting ones."""
+    options = vars(_parser(offered or jobs()).parse_args(arguments))
     job, where, save, show = (options.pop(name) for name in ("job", "where", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("fadeaway").setLevel(logging.INFO)

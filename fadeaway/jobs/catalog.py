@@ -7,6 +7,7 @@ from collections.abc import Callable
 from functools import cache
 from graphlib import TopologicalSorter
 from importlib import import_module, resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,16 +15,19 @@ _AREAS = ("inputs", "features", "models", "runs")
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a module defines, by name."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: job for name, job in functions if job.__module__ == module.__name__ and not name.startswith("_")}
+
+
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of this package's areas."""
     found = {}
     for area in _AREAS:
         package = import_module(f"{__package__}.{area}")
         for entry in pkgutil.iter_modules(package.__path__):
-            module = import_module(f"{package.__name__}.{entry.name}")
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == module.__name__ and not name.startswith("_"):
-                    found[name] = function
+            found |= jobs_of(import_module(f"{package.__name__}.{entry.name}"))
     return found
 
 
