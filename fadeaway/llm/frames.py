@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from fadeaway.llm.arrays import balanced_slices, byte_lengths, offsets_of, run_heads
 from fadeaway.operators.columns import unused_name
-from fadeaway.operators.joins import join_lookup
-from fadeaway.workspace import ScratchFolder
+from fadeaway.operators.joins import join_lookup, join_salted
+from fadeaway.workspace import ScratchFolder, materialize
 
 BATCH_BYTES = 2**20
 # What a row counts for besides its text, so that a batch of empty texts is bounded too.
@@ -81,14 +81,16 @@ def digest(text: Column | str) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
-def attach(docs: DataFrame, facts: DataFrame, keys: dict[str, Column]) -> DataFrame:
+def attach(docs: DataFrame, facts: DataFrame, keys: dict[str, Column], about_all: bool = False) -> DataFrame:
     """Add the other columns of ``facts`` to the documents whose expressions ``keys`` equal its columns of those names.
 
     ``facts`` has one row per key, and is computed before this returns. Documents without a match get nulls.
+    Facts ``about_all`` documents are always joined by a shuffle; others are broadcast if they measure small.
     """
     hidden = {name: unused_name(docs, name) for name in facts.columns}
     keyed = docs.withColumns({hidden[name]: key for name, key in keys.items()})
-    joined = join_lookup(keyed, facts.toDF(*hidden.values()), [hidden[name] for name in keys], ["doc_id"])
+    join, facts = (join_salted, materialize(facts)) if about_all else (join_lookup, facts)
+    joined = join(keyed, facts.toDF(*hidden.values()), [hidden[name] for name in keys], ["doc_id"])
     added = {name: F.col(hidden[name]) for name in facts.columns if name not in keys}
     return joined.withColumns(added).drop(*hidden.values())
 

@@ -146,7 +146,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     """
     with scratch_tables("near-duplicates") as hold:
         groups = _group_texts(docs, similarity, hold).select("digest", "n_shingles", "component_id")
-        grouped = attach(docs, groups, {"digest": digest("text")})
+        grouped = attach(docs, groups, {"digest": digest("text")}, about_all=True)
     return grouped.withColumn("component_id", F.expr("if(n_shingles = 0, doc_id, component_id)"))
 
 
