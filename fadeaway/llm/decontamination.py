@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fadeaway.llm.arrays import find_all, offsets_of, owners_of, ranges, run_heads, run_offsets, structs
-from fadeaway.llm.frames import map_texts
+from fadeaway.llm.frames import map_texts, share
 from fadeaway.llm.simhash import HammingIndex, window_fingerprints
 from fadeaway.llm.words import folded_words, shingles
 from fadeaway.workspace import materialize
@@ -121,7 +121,7 @@ class BenchmarkIndex:
 
 def _leaks_of(items: DataFrame, search: LeakSearch) -> Column:
     item_ids, texts = (column.combine_chunks() for column in items.toArrow().columns)
-    index = items.sparkSession.sparkContext.broadcast(BenchmarkIndex(item_ids, texts, search))
+    index = share(items.sparkSession, BenchmarkIndex(item_ids, texts, search))
     return map_texts("text", lambda batch: index.value.leaks(batch), _LEAKS)
 
 

@@ -5,7 +5,8 @@ from contextlib import ExitStack, contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fadeaway.llm.arrays import balanced_slices, byte_lengths, offsets_of, run_heads
@@ -38,7 +39,7 @@ def map_texts(
 def rebatch(
     batches: Iterator[pa.RecordBatch], column: str, limit: int, key: str | None = None
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that end once they hold ``limit`` bytes of ``column``, but not within a run of ``key``."""
+    """The same rows in batches that end at ``limit`` bytes of ``column``, but not within a run of ``key``."""
     waiting, size, last_key = [], 0, None
     for batch in filter(len, batches):
         before = offsets_of(byte_lengths(batch[column]) + _ROW_BYTES)
@@ -64,7 +65,7 @@ def map_groups(
     schema: str,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Call ``compute`` with whole groups by the number ``key``, as many at a time as fill ``batch_bytes`` of ``column``.
+    """Call ``compute`` with whole groups by the number ``key``, about ``batch_bytes`` of ``column`` at a time.
 
     For many small groups this is far cheaper than a call for each. The caller must bound the size of a group.
     """
@@ -106,3 +107,18 @@ def scratch_tables(label: str) -> Iterator[Hold]:
             return folder.hold(rows, options)
 
         yield hold
+
+
+class _WithCode:
+    """Unpickles as the value itself. Broadcasts use plain pickling, which would only name this package's classes."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size to workers that need not have this package."""
+    return spark.sparkContext.broadcast(_WithCode(value))

@@ -174,7 +174,8 @@ def _content_regions(dense_chars: Counter, regions: set[_Element]) -> list[_Elem
     rivals = [region for region, chars in candidates.items() if chars >= _RIVAL_SHARE * most]
     if not best.kind and best.tag != "section":
         return rivals
-    return rivals + [each for each in regions if (each.tag, each.kind, each.parent) == (best.tag, best.kind, best.parent)]
+    siblings = (each for each in regions if each.parent is best.parent)
+    return rivals + [each for each in siblings if (each.tag, each.kind) == (best.tag, best.kind)]
 
 
 def extract_page(html: str, sigma: float = 1.0) -> str:

@@ -27,7 +27,7 @@ from fadeaway.llm.blocks import (
     reply,
     unpack_records,
 )
-from fadeaway.llm.frames import Hold, map_groups, scratch_tables
+from fadeaway.llm.frames import Hold, map_groups, scratch_tables, share
 from fadeaway.llm.words import Words, split_words
 from fadeaway.workspace import materialize
 
@@ -127,7 +127,7 @@ def _gram_costs(blocks: Blocks, depth: int, hold: Hold) -> DataFrame:
     buckets = blocks.buckets
     questions = hold(blocks.ask(lambda rows: _tally(rows, *_byte_grams(_words(rows), depth))), {"compression": "zstd"})
     subtrees = hold(questions.groupBy("bucket").applyInArrow(lambda asked: _to_subtrees(asked, 8 * buckets), _PACKED))
-    top = questions.sparkSession.sparkContext.broadcast(_top_levels(subtrees, depth))
+    top = share(questions.sparkSession, _top_levels(subtrees, depth))
 
     def price(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         grams, levels = _fit_subtrees(rows, depth)

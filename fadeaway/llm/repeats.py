@@ -169,7 +169,7 @@ def _merge_shards(runs: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]
 
 
 def _document_order() -> dict[str, Column]:
-    """Two numbers that identify a document and put it in order: by id with nulls last, and then by a hash of the text."""
+    """Two numbers that identify and order documents: the id, with nulls last, and a hash of the text."""
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     return {"rank": rank, "tie": F.xxhash64("text", F.col("doc_id").isNull())}
 

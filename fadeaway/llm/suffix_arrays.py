@@ -7,8 +7,6 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from fadeaway.llm.arrays import run_heads
 
-_COMPARE_BATCH = 2**15
-
 
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     """The positions of ``data`` in the order of the ``depth`` bytes from each, reading zeros beyond its end.

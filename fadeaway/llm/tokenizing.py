@@ -20,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 from fadeaway.llm.arrays import balanced_slices, binaries, byte_lengths, bytes_of, list_sums, offsets_of
+from fadeaway.llm.frames import share
 
 TOKEN_TYPE = np.dtype("<u4")
 TEXT_BATCH_BYTES = 4 * 2**20
@@ -134,4 +135,4 @@ class Encoder:
 def share_tokenizer(spark: SparkSession, tokenizer: str) -> Broadcast:
     """Send a tokenizer to the executors. A bare file name is looked up in the folder ``TOKENIZER_DIR``."""
     folder = "" if os.path.dirname(tokenizer) else os.environ.get("TOKENIZER_DIR", "")
-    return spark.sparkContext.broadcast(Encoder(os.path.join(folder, tokenizer)))
+    return share(spark, Encoder(os.path.join(folder, tokenizer)))

@@ -1,7 +1,11 @@
 """Every corpus job on awkward rows with clashing columns, on empty tables, and against its plain SQL."""
 
+import os
+import subprocess
+import sys
 from collections import Counter
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -30,7 +34,8 @@ def results(spark, awkward, write_corpus, side_by_side, selected_names):
         return records_of(getattr(queries, name)(spark, folder))
 
     folders = {"awkward": awkward, "empty": write_corpus([])}
-    return side_by_side({(name, kind): partial(run, name, folders[kind]) for name in selected_names for kind in folders})
+    tasks = {(name, kind): partial(run, name, folders[kind]) for name in selected_names for kind in folders}
+    return side_by_side(tasks)
 
 
 @pytest.mark.parametrize("name", FOR_NULL_TEXT)
@@ -61,3 +66,11 @@ def test_empty_tables_give_no_rows(results, name):
 def test_job_matches_its_sql(spark, request, name, sql, corpus):
     folder = request.getfixturevalue(corpus)
     assert_matches_sql(getattr(queries, name)(spark, folder), sql, folder)
+
+
+def test_a_job_runs_where_workers_cannot_import_the_library(small_corpus, tmp_path):
+    root = str(Path(queries.__file__).parents[2])
+    script = f"import runpy, sys; sys.path.append({root!r}); runpy.run_module('fadeaway.llm')"
+    command = [sys.executable, "-c", script, "benchmark_leaks", small_corpus, "--save", "leaks"]
+    subprocess.run(command, cwd=tmp_path, env=os.environ | {"PYTHONPATH": ""}, check=True, timeout=600)
+    assert (tmp_path / "leaks" / "_SUCCESS").exists()
