@@ -86,7 +86,7 @@ def fit_stumps(
     )
     pairs, size = materialize_and_measure(pairs, "count(*)")
     if size > MAX_CELL_PAIRS:
-        raise ValueError(f"A grid of {grid} gives {size:,} pairs of cells, over {MAX_CELL_PAIRS:,}; take a coarser one.")
+        raise ValueError(f"A grid of {grid} gives {size:,} pairs of cells, over {MAX_CELL_PAIRS:,}; coarsen it.")
 
     def fit(key, table):
         return pd.DataFrame([dict(zip(series, key)) | _fit(table, features, count, rate, grid)])
