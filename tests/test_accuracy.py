@@ -1,11 +1,14 @@
 """The models at their standard settings, on a league large enough to learn from."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from fadeaway.config import MODELS
-from fadeaway.jobs.models.experiments import survivorship_ablation
+from fadeaway.jobs.models import experiments
+from fadeaway.jobs.models.forecasts import forecast_leaderboard, monotone_response
 from fadeaway.plans import forecasting
 from fadeaway.plans.forecasting import Scope
 from fadeaway.plans.inputs import Inputs
@@ -77,5 +80,27 @@ def test_ceilings_cover_most_labels_and_beat_the_best_constant(table):
 
 
 def test_training_on_survivors_alone_flatters_players(spark, data_dir):
-    bias = survivorship_ablation(spark, data_dir).toPandas().groupby("horizon").bias.mean()
+    bias = experiments.survivorship_ablation(spark, data_dir).toPandas().groupby("horizon").bias.mean()
     assert (bias[[3, 4, 5]] > 0).all()
+
+
+@pytest.mark.parametrize("name", ["feature_set_backtest", "purged_backtest", "half_life_comparison", "horizon_tuning"])
+def test_every_variant_of_an_experiment_beats_the_mean_near_and_far(spark, data_dir, name):
+    target = "actual" if name == "feature_set_backtest" else "impact"
+    baselines = plain_sql_frame("baseline_backtest", data_dir).set_index(["method", *SERIES]).sort_index()
+    errors = getattr(experiments, name)(spark, data_dir, config=replace(MODELS, horizons=(1, 5))).toPandas()
+    assert set(errors.horizon) == {1, 5}
+    assert (errors.cv_mae < errors.horizon.map(baselines.cv_mae["mean", target])).all()
+
+
+def test_the_leaderboards_forecasts_follow_current_impact(spark, data_dir):
+    board = forecast_leaderboard(spark, data_dir).toPandas()
+    assert len(board) >= 50
+    assert board.forecast.corr(board.impact_now) > 0.6
+
+
+def test_a_better_rating_raises_the_mean_forecast_of_its_own_target(spark, data_dir):
+    own = monotone_response(spark, data_dir).filter("feature = target || '_now'").toPandas()
+    means = own.pivot_table("forecast", SERIES, "probe")
+    assert len(means) == 10
+    assert (means[8] > means[-6]).all()
