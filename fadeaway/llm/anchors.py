@@ -6,7 +6,7 @@ import numpy as np
 
 from fadeaway.llm.arrays import GOLDEN, balanced_slices, mix, offsets_of, owners_of
 
-_PAGE_WINDOWS = 2**13
+_PAGE_WINDOWS = 2**12
 _PASS_BYTES = 2**17
 
 

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadeaway.llm.arrays import binaries, byte_lengths, bytes_of, mix, offsets_of, run_offsets
-from fadeaway.llm.frames import Hold, rebatch
+from fadeaway.llm.frames import Hold, bound_transfers, rebatch, release_memory
 
-BLOCK_BYTES = 8 * 2**20
+BLOCK_BYTES = 4 * 2**20
 # A row is a whole block, so row groups must be allowed to close after any row.
 _BLOCK_FILES = {
     "compression": "none",
@@ -86,6 +86,7 @@ class Blocks:
             for block in rebatch(batches, "text", block_bytes):
                 yield pa.record_batch({"payload": [_pack(block)]})
 
+        bound_transfers(rows.sparkSession)
         packed = rows.mapInArrow(pack, "payload binary")
         self.stored = hold(packed.select(F.monotonically_increasing_id().alias("block"), "payload"), _BLOCK_FILES)
         self.buckets = max(self.stored.count(), 1)
@@ -100,6 +101,7 @@ class Blocks:
                     records = tally(_unpack(payload))
                     messages = pack_records(records, bucket_of(records["key"], buckets))
                     yield pa.record_batch({"block": pa.repeat(block, len(messages["bucket"])), **messages})
+            release_memory()
 
         return self.stored.mapInArrow(send, _MESSAGE)
 

@@ -1,5 +1,7 @@
 """The few DataFrame patterns that the corpus operators share."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
@@ -17,10 +19,28 @@ from fadeaway.workspace import ScratchFolder, materialize
 BATCH_BYTES = 2**20
 # What a row counts for besides its text, so that a batch of empty texts is bounded too.
 _ROW_BYTES = 64
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 4 * 2**20
 
 Hold = Callable[..., DataFrame]
 
 
+def bound_transfers(spark: SparkSession) -> None:
+    """Send texts to Python a few MB at a time, unless the session has chosen a size.
+
+    Spark's default of 64 MB is held several times over outside the heap, by every task and by its worker.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, str(_TRANSFER_BYTES))
+
+
+def release_memory() -> None:
+    """Hand freed memory back at the end of a task. A worker lives on, and would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
+
+
 def map_texts(
     text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str, batch_bytes: int = BATCH_BYTES
 ) -> Column:
@@ -29,10 +49,13 @@ def map_texts(
     The function sees a null as the empty text, and the replacement character for bytes that are not UTF-8.
     """
 
-    def in_batches(texts: pa.Array) -> pa.Array:
-        parts = balanced_slices(byte_lengths(texts) + _ROW_BYTES, batch_bytes)
-        return pa.concat_arrays([compute(texts[part]) for part in parts])
+    def in_batches(transfers: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in transfers:
+            parts = balanced_slices(byte_lengths(texts) + _ROW_BYTES, batch_bytes)
+            yield pa.concat_arrays([compute(texts[part]) for part in parts])
+        release_memory()
 
+    bound_transfers(SparkSession.active())
     return F.arrow_udf(in_batches, returns)(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
 
@@ -73,6 +96,7 @@ def map_groups(
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for groups in rebatch(batches, column, batch_bytes, key):
             yield from compute(groups)
+        release_memory()
 
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(in_batches, schema)
 

@@ -26,7 +26,7 @@ from fadeaway.llm.arrays import (
     ranges,
     structs,
 )
-from fadeaway.llm.frames import map_texts
+from fadeaway.llm.frames import BATCH_BYTES, bound_transfers, map_texts
 from fadeaway.llm.words import Words, folded_words, shingles
 
 UNDETERMINED = "und"
@@ -36,7 +36,6 @@ _BUCKET_BITS = 16
 _ORDERS = (2, 3, 4)
 _PHRASE_WORDS = 5
 _EM_STEPS = 12
-_BATCH_BYTES = 2 * 2**20
 # The share of each language's distribution that is the mean of all, so that no n-gram rules a language out.
 _SMOOTHING = 0.02
 _RESULT = "lang string, score double, mixture array<struct<lang string, share double>>"
@@ -58,7 +57,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch], languages: list[str]) -> It
         labels = pc.index_in(batch["lang"], pa.array(languages, batch["lang"].type)).to_numpy()
         for language in np.unique(labels).tolist():
             texts = batch["text"].filter(labels == language)
-            for part in balanced_slices(byte_lengths(texts), _BATCH_BYTES):
+            for part in balanced_slices(byte_lengths(texts), BATCH_BYTES):
                 words = folded_words(texts[part], digits=False)
                 uses = np.bincount(words.codes, minlength=len(words.vocabulary))
                 for buckets, bounds in _word_ngrams(words.vocabulary):
@@ -150,7 +149,7 @@ class LanguageModel:
         languages, table = self.languages, self.log_probabilities
         if not languages:
             return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(f"struct<{_RESULT}>")
-        batch_bytes = _BATCH_BYTES // -(-len(languages) // 4)
+        batch_bytes = BATCH_BYTES // -(-len(languages) // 4)
         return map_texts(text, lambda texts: _identify(texts, languages, table.value, penalty), _RESULT, batch_bytes)
 
 
@@ -160,6 +159,7 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     names = sorted(row.lang for row in labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
     if len(names) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values.")
+    bound_transfers(docs.sparkSession)
     counted = labelled.fillna({"text": ""}).mapInArrow(lambda rows: _count_ngrams(rows, names), "cell long, count long")
     cells = counted.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros((len(names), 2**_BUCKET_BITS), np.float32)

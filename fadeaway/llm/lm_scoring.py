@@ -16,17 +16,7 @@ from pyspark.sql import functions as F
 
 from fadeaway.llm import context_trees
 from fadeaway.llm.arrays import bytes_of, list_sums, mix, offsets_of
-from fadeaway.llm.blocks import (
-    BLOCK_BYTES,
-    Blocks,
-    Replies,
-    answer,
-    answer_from,
-    bucket_of,
-    pack_records,
-    reply,
-    unpack_records,
-)
+from fadeaway.llm.blocks import Blocks, Replies, answer, answer_from, bucket_of, pack_records, reply, unpack_records
 from fadeaway.llm.frames import Hold, map_groups, scratch_tables, share
 from fadeaway.llm.words import Words, split_words
 from fadeaway.workspace import materialize
@@ -34,7 +24,9 @@ from fadeaway.workspace import materialize
 # A byte that UTF-8 never uses ends every text, and stands for the context before its beginning.
 END = 0xFF
 _SUBTREE_DEPTH = 2
-_PASS_BYTES = 2**21
+# The larger a block, the fewer distinct words and grams it asks about per byte.
+_BLOCK_BYTES = 8 * 2**20
+_PASS_BYTES = 2**20
 _TALLY = np.dtype([("key", "<u8"), ("count", "<u4")])
 _TOTAL = np.dtype([("key", "<u8"), ("count", "<f8")])
 _COST = np.dtype([("key", "<u8"), ("bits", "<f4")])
@@ -155,7 +147,7 @@ def _measure(rows: pa.RecordBatch, word_counts: Replies, gram_costs: Replies, de
     )
 
 
-def score_documents(docs: DataFrame, train: str, depth: int = 4, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_documents(docs: DataFrame, train: str, depth: int = 4, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
     """Score every row with models learned from those whose boolean column ``train`` is true.
 
     A text is its words, with A-Z in lower case, and then an end. Returns ``doc_id``, ``train`` and:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fadeaway.llm.arrays import balanced_slices, binaries, byte_lengths, offsets_of, owners_of
 from fadeaway.llm.cutting_stock import Plan, plan_sequences
+from fadeaway.llm.frames import bound_transfers, release_memory
 from fadeaway.llm.tokenizing import TEXT_BATCH_BYTES, TOKEN_TYPE, share_tokenizer
 from fadeaway.operators.ranking import number_rows
 from fadeaway.workspace import ScratchFolder
@@ -43,7 +44,9 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = SEQ
                 ended = binaries(np.insert(ids, offsets[1:], end_id), offsets_of(length))
                 columns = [batch["doc_id"][part].take(doc), start, length, totals[doc], ended]
                 yield pa.record_batch(columns, names=["doc_id", "start", "length", "doc_tokens", "ids"])
+        release_memory()
 
+    bound_transfers(docs.sparkSession)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(coalesce(text, '')) AS text")
     return texts.mapInArrow(cut, _PIECE)
 

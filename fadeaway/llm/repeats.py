@@ -40,7 +40,7 @@ class RepeatSearch:
     """A repeat is ``window`` bytes long at least. The other values size the work, and change no result."""
 
     window: int = 100
-    lane_runs: int = 512
+    lane_runs: int = 192
     shard_bytes: int = 2**18
     block_bytes: int = BLOCK_BYTES
 
