@@ -85,8 +85,8 @@ def _excerpts(rows: pa.RecordBatch, replies: Replies, window: int) -> pa.Table:
     text, start, routes = anchors.text[first], anchors.start[first], routes[first]
     stop = anchors.start[last] + anchors.count[last] + window - 1
     lane = mix(_document_hashes(rows)[text] + start.astype(np.uint64)) % routes["lanes"]
-    view = memoryview(data)
-    cut = [view[begin:end] for begin, end in zip((offsets[text] + start).tolist(), (offsets[text] + stop).tolist())]
+    # Arrow never lets go of a memory view that it has converted, so the excerpts are copied as bytes.
+    cut = [data[begin:end].tobytes() for begin, end in zip(offsets[text] + start, offsets[text] + stop)]
     return pa.table(
         {
             "shard": (lane << 32 | routes["page"]).view(np.int64),
@@ -226,17 +226,13 @@ def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch(), name: s
     return marked.withColumn(name, F.coalesce(name, F.array()))
 
 
-def _cut_out(text: bytes, spans: list[dict], whole_characters: bool) -> bytes:
-    kept, resume = [], 0
-    for span in spans:
-        start, stop = span["start"], span["stop"]
-        while whole_characters and start < stop and text[start] & 0xC0 == 0x80:
-            start += 1
-        while whole_characters and start < stop < len(text) and text[stop] & 0xC0 == 0x80:
-            stop -= 1
-        kept.append(text[resume:start])
-        resume = stop
-    return b"".join([*kept, text[resume:]])
+def _character_edge(data: Column, offset: Column, direction: int) -> Column:
+    """The nearest offset in ``direction`` that does not lie inside a UTF-8 character."""
+    edge = offset + 3 * direction
+    for steps in (2, 1, 0):
+        inside = F.substr(data, offset + steps * direction + 1, F.lit(1)).between(b"\x80", b"\xbf")
+        edge = F.when(inside, edge).otherwise(offset + steps * direction)
+    return edge
 
 
 def remaining_bytes(text: str, repeats: str, whole_characters: bool = False) -> Column:
@@ -245,10 +241,17 @@ def remaining_bytes(text: str, repeats: str, whole_characters: bool = False) ->
     With ``whole_characters``, a character that is only partly repeated stays, so the result is still UTF-8.
     """
 
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        pairs = zip(texts, spans)
-        return pa.array([_cut_out(text.as_py(), each.as_py(), whole_characters) for text, each in pairs], pa.binary())
+    def join_gaps(data: Column) -> Column:
+        def narrowed(span: Column) -> Column:
+            edges = (_character_edge(data, span[name], way).alias(name) for name, way in (("start", 1), ("stop", -1)))
+            return F.struct(*edges)
 
-    data, affected = F.col(text).cast("binary"), F.size(repeats) > 0
-    shortened = F.arrow_udf(cut, "binary")(F.when(affected, data).otherwise(F.lit(b"")), repeats)
-    return F.when(affected, shortened).otherwise(data)
+        spans = F.col(repeats)
+        if whole_characters:
+            spans = F.filter(F.transform(spans, narrowed), lambda span: span["start"] < span["stop"])
+        begins, ends = F.array_prepend(spans["stop"], 0), F.array_append(spans["start"], F.length(data))
+        gaps = F.zip_with(begins, ends, lambda begin, end: F.substr(data, begin + 1, end - begin).cast("string"))
+        return F.when(data.isNotNull(), F.array_join(gaps, "").cast("binary"))
+
+    # Passing the bytes through a one-element array copies the text once, rather than once for each span.
+    return F.transform(F.array(F.col(text).cast("binary")), join_gaps)[0]
