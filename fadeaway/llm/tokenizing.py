@@ -23,10 +23,10 @@ from fadeaway.llm.arrays import balanced_slices, binaries, byte_lengths, bytes_o
 from fadeaway.llm.frames import share
 
 TOKEN_TYPE = np.dtype("<u4")
-TEXT_BATCH_BYTES = 4 * 2**20
+TEXT_BATCH_BYTES = 2 * 2**20
 _ENCODE_BATCH_BYTES = 2**14
-_MEMORY_BYTES = 128 * 2**20
-_ENTRY_OVERHEAD_BYTES = 130
+_MEMORY_BYTES = 32 * 2**20
+_KNOWN = pa.schema({"segment": pa.string(), "ids": pa.binary()})
 # How texts are split before the merges of a rank file apply.
 _RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A tokenizer must give the same ids for this text whole and split, or that kind of boundary is not used.
@@ -81,7 +81,7 @@ class Encoder:
             raise ValueError(f"{path} is not a .model, .json or .tiktoken file.")
         self._model = Path(path).read_bytes()
         self._encode, self._prefix, self._separators = None, "", b""
-        self._known, self._known_bytes = {}, 0
+        self._known: list[pa.RecordBatch] = []
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
@@ -92,7 +92,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts, and each text's offsets among them."""
         segments, offsets = self._split(texts)
-        encoded = pa.chunked_array([ids.take(codes) for ids, codes in self._look_up(segments)], pa.large_binary())
+        encoded = pa.chunked_array([ids.take(codes) for ids, codes in self._look_up(segments)], pa.binary())
         data, bounds = bytes_of(encoded.combine_chunks())
         return data.view(TOKEN_TYPE), bounds[offsets] // TOKEN_TYPE.itemsize
 
@@ -114,22 +114,24 @@ class Encoder:
     def _look_up(self, segments: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
         """For each batch of segments, the ids of the distinct ones as bytes, and which of them each segment is."""
         for batch in balanced_slices(byte_lengths(segments), TEXT_BATCH_BYTES):
-            if self._known_bytes > _MEMORY_BYTES:
-                self._known, self._known_bytes = {}, 0
             numbered = segments[batch].dictionary_encode()
-            distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-            self._learn([segment for segment in distinct if segment not in self._known])
-            ids = pa.array([self._known[segment] for segment in distinct], pa.large_binary())
-            yield ids, numbered.indices.to_numpy()
-
-    def _learn(self, segments: list[str]) -> None:
-        sizes = np.fromiter(map(len, segments), np.int64, len(segments))
-        for batch in balanced_slices(sizes, _ENCODE_BATCH_BYTES):
-            encoded = self._encode_segments(segments[batch])
+            known = pa.Table.from_batches(self._known, _KNOWN)
+            places = pc.index_in(known["segment"], numbered.dictionary)
+            recalled, places = known.filter(places.is_valid()).to_batches(), places.drop_null().to_numpy()
+            missing = np.flatnonzero(np.bincount(places, minlength=len(numbered.dictionary)) == 0)
+            learned = self._learn(numbered.dictionary.take(missing))
+            # A full memory starts again from the segments of this batch, which include all the common ones.
+            self._known = [*(self._known if known.nbytes < _MEMORY_BYTES else recalled), learned]
+            ids = pa.concat_batches([*recalled, learned])["ids"]
+            yield ids, np.argsort(np.concatenate([places, missing]))[numbered.indices.to_numpy()]
+
+    def _learn(self, segments: pa.Array) -> pa.RecordBatch:
+        packed = [pa.array([], pa.binary())]
+        for batch in balanced_slices(byte_lengths(segments), _ENCODE_BATCH_BYTES):
+            encoded = self._encode_segments(segments[batch].to_numpy(zero_copy_only=False).tolist())
             ids = np.fromiter(chain.from_iterable(encoded), TOKEN_TYPE)
-            packed = binaries(ids, offsets_of(np.fromiter(map(len, encoded), np.int64)))
-            self._known.update(zip(segments[batch], packed.to_numpy(zero_copy_only=False)))
-            self._known_bytes += ids.nbytes + int(sizes[batch].sum()) + _ENTRY_OVERHEAD_BYTES * len(encoded)
+            packed.append(binaries(ids, offsets_of(np.fromiter(map(len, encoded), np.int64))))
+        return pa.record_batch([segments, pa.concat_arrays(packed)], schema=_KNOWN)
 
 
 def share_tokenizer(spark: SparkSession, tokenizer: str) -> Broadcast:
