@@ -53,15 +53,15 @@ def _sides(load: str) -> str:
 
 
 def _pivot_tiles(members: DataFrame) -> DataFrame:
-    """Seats that put each pivot opposite all who share a bucket with it."""
+    """Seats that put each pivot with all who share a bucket with it. Those in one tile meet each other too."""
     partners = members.filter("node != pivot").select("pivot", "node", "load").distinct()
     pivots = partners.groupBy("pivot").agg(F.expr(f"{_sides('sum(load)')} AS sides"))
-    offered = join_lookup(partners, pivots, ["pivot"], ["node"]).selectExpr(
+    dealt = join_lookup(partners, pivots, ["pivot"], ["node"]).selectExpr(
         "pivot", "node", "int(pmod(xxhash64(node), sides)) AS side"
     )
-    asking = pivots.selectExpr("pivot", "pivot AS node", "explode(sequence(0, sides - 1)) AS side")
-    return asking.unionByName(offered).selectExpr(
-        "xxhash64(pivot, side) AS tile", "node", "node AS label", "node = pivot AS asking", "node != pivot AS offered"
+    copies = pivots.selectExpr("pivot", "pivot AS node", "explode(sequence(0, sides - 1)) AS side")
+    return copies.unionByName(dealt).selectExpr(
+        "xxhash64(pivot, side) AS tile", "node", "node AS label", "true AS asking", "true AS offered"
     )
 
 
