@@ -3,10 +3,14 @@
 Examples are dealt into shards of bounded size. Each shard is learned online in a task of its own, and the shards'
 weights are averaged. The L1 penalty leaves all but a few weights at exactly zero, so the model is small enough
 to broadcast, and scoring needs no shuffle.
+
+A pattern counts by how densely it is used, so a stray word does not condemn a long text. A text is as toxic as its
+worst passage, so length does not hide abuse either.
 """
 
 import math
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,19 +19,25 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fadeaway.llm.arrays import balanced_slices, byte_lengths, find_all, owners_of, run_heads
+from fadeaway.llm.arrays import balanced_slices, byte_lengths, find_all, offsets_of, ranges, run_heads, run_offsets
 from fadeaway.llm.frames import BATCH_BYTES, map_texts, scratch_tables
-from fadeaway.llm.words import folded_words, shingles
+from fadeaway.llm.words import Words, folded_words, shingles
 
 # The words that make up each kind of feature: single words, bigrams, trigrams and pairs that skip a word.
 _PATTERNS = ((0,), (0, 1), (0, 1, 2), (0, 2))
-# A single word also counts by its stem, so that what is learned of one inflection carries over to the others.
-_STEM_LETTERS = 5
+# A single word also counts by its stems, so that what is learned of one inflection carries over to the others.
+_STEM_LETTERS = (4, 6)
+# A pattern has its full value of 1 if it is used at least once in this many words.
+_DENSE_WORDS = 100
+_PASSAGE_WORDS = 500
 _FEATURE_BITS = 32
 _SIEVE_BITS = 20
 _BIAS = -1
 _MAX_WEIGHTS = 4_000_000
 
+# The features that an example has, and their values.
+Example = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Training:
@@ -47,29 +57,45 @@ class Training:
     shard_bytes: int = 8 * 2**20
 
 
-def _features(texts: pa.Array, sieve: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of text and feature, in that order; with ``sieve``, those whose leading bits it marks."""
-    words = folded_words(texts)
-    hashes, pairs = words.hashes(), []
-    stems = ~replace(words, vocabulary=pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_LETTERS)).hashes()
-    for units, places in [*((hashes, places) for places in _PATTERNS), (stems, (0,))]:
+def _stems(words: Words, letters: int) -> np.ndarray:
+    """A hash of each word's first ``letters``, which differs from that of the word even if it is no longer."""
+    return replace(words, vocabulary=pc.utf8_slice_codeunits(words.vocabulary, 0, letters)).hashes() + letters
+
+
+def _features(words: Words, bounds: np.ndarray, sieve: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The passage, number and value of each feature that begins in one of the passages between ``bounds``, in order.
+
+    With ``sieve``, only the features whose leading bits it marks.
+    """
+    hashes, lengths, pairs = words.hashes(), np.diff(bounds), []
+    stems = ((_stems(words, letters), (0,)) for letters in _STEM_LETTERS)
+    for units, places in chain(((hashes, places) for places in _PATTERNS), stems):
         found, offsets = shingles(units, words.offsets, places)
         features = (found >> (64 - _FEATURE_BITS)).view(np.int64)
         wanted = slice(None) if sieve is None else sieve[features >> (_FEATURE_BITS - _SIEVE_BITS)]
-        pairs.append(owners_of(offsets)[wanted] << _FEATURE_BITS | features[wanted])
+        first_words = ranges(words.offsets[:-1], np.diff(offsets))[wanted]
+        pairs.append(np.searchsorted(bounds[1:], first_words, "right") << _FEATURE_BITS | features[wanted])
     pairs = np.sort(np.concatenate(pairs))
-    pairs = pairs[run_heads(pairs)]
-    return pairs >> _FEATURE_BITS, pairs.astype(np.uint32)
+    runs = run_offsets(pairs)
+    passage, feature = np.divmod(pairs[runs[:-1]], 2**_FEATURE_BITS)
+    return passage, feature.astype(np.uint32), np.minimum(np.diff(runs) * _DENSE_WORDS / lengths[passage], 1)
+
+
+def _passages(offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds of even passages of at most ``size`` words, and each text's first passage. An empty text has one."""
+    lengths = np.diff(offsets)
+    counts = np.maximum(-(-lengths // size), 1)
+    within = ranges(np.zeros_like(counts), counts) * lengths.repeat(counts) // counts.repeat(counts)
+    return np.append(offsets[:-1].repeat(counts) + within, offsets[-1]), offsets_of(counts)[:-1]
 
 
 def _sigmoid(margin: np.ndarray | float) -> np.ndarray | float:
     return 0.5 + 0.5 * np.tanh(margin / 2)
 
 
-def follow_the_leader(examples: list[np.ndarray], labels: np.ndarray, size: int, training: Training) -> np.ndarray:
-    """The weights of ``size`` binary features and, last, of an unpenalised bias. An example lists its features."""
+def follow_the_leader(examples: list[Example], labels: np.ndarray, size: int, training: Training) -> np.ndarray:
+    """The weights of ``size`` features and, last, of an unpenalised bias."""
     pull, squares = np.zeros(size + 1), np.zeros(size + 1)
-    examples = [np.append(features, size) for features in examples]
 
     def weigh(pulls: np.ndarray, roots: np.ndarray, l1: float) -> np.ndarray:
         excess = np.clip(pulls, -l1, l1) - pulls
@@ -78,11 +104,12 @@ def follow_the_leader(examples: list[np.ndarray], labels: np.ndarray, size: int,
 
     for epoch in range(training.epochs):
         for at in np.random.default_rng(epoch).permutation(len(examples)):
-            active = examples[at]
+            active, values = map(np.append, examples[at], (size, 1))
             pulls, seen = pull[active], squares[active]
             roots = np.sqrt(seen)
             weights = weigh(pulls, roots, training.l1 * (epoch + 1))
-            gradient = (_sigmoid(weights.sum()) - labels[at]) / (1 if labels[at] else training.toxic_weight)
+            margin = (weights * values).sum()
+            gradient = (_sigmoid(margin) - labels[at]) / (1 if labels[at] else training.toxic_weight) * values
             squares[active] = seen = seen + gradient**2
             pull[active] = pulls + gradient - (np.sqrt(seen) - roots) / training.alpha * weights
     return weigh(pull, np.sqrt(squares), training.l1 * training.epochs)
@@ -92,24 +119,32 @@ def _learn_shard(shard: pa.Table, training: Training) -> pa.Table:
     shard = shard.sort_by([("draw", "ascending"), ("label", "ascending")])
     texts, examples = shard["text"].combine_chunks(), []
     for part in balanced_slices(byte_lengths(texts), BATCH_BYTES):
-        text, features = _features(texts[part])
-        examples += np.split(features, np.searchsorted(text, np.arange(1, part.stop - part.start)))
-    uses = np.sort(np.concatenate(examples))
+        words = folded_words(texts[part])
+        text, features, values = _features(words, words.offsets)
+        ends = np.searchsorted(text, np.arange(1, part.stop - part.start))
+        examples += zip(np.split(features, ends), np.split(values.astype(np.float32), ends))
+    uses = np.concatenate([features for features, _ in examples])
+    uses.sort()
     # A feature of a single example could only memorise it.
     uses = uses[~run_heads(uses)]
     known = uses[run_heads(uses)]
-    numbered = [find_all(known, features)[1] for features in examples]
-    weights = follow_the_leader(numbered, shard["label"].to_numpy(), len(known), training)
+    for at, (features, values) in enumerate(examples):
+        found, numbers = find_all(known, features)
+        examples[at] = numbers.astype(np.int32), values[found]
+    weights = follow_the_leader(examples, shard["label"].to_numpy(), len(known), training)
     used = np.flatnonzero(weights)
     return pa.table({"feature": np.append(known.astype(np.int64), _BIAS)[used], "weight": weights[used] * len(shard)})
 
 
-def _score(texts: pa.Array, features: np.ndarray, weights: np.ndarray, bias: float) -> pa.Array:
+def _score(texts: pa.Array, features: np.ndarray, weights: np.ndarray, bias: float, passage_words: int) -> pa.Array:
     sieve = np.zeros(2**_SIEVE_BITS, bool)
     sieve[features >> (_FEATURE_BITS - _SIEVE_BITS)] = True
-    text, present = _features(texts, sieve)
+    words = folded_words(texts)
+    bounds, firsts = _passages(words.offsets, passage_words)
+    passage, present, values = _features(words, bounds, sieve)
     found, at = find_all(features, present)
-    return pa.array(_sigmoid(bias + np.bincount(text[found], weights[at], len(texts))))
+    margins = np.bincount(passage[found], weights[at] * values[found], len(bounds) - 1)
+    return pa.array(_sigmoid(bias + np.maximum.reduceat(margins, firsts)))
 
 
 @dataclass(frozen=True)
@@ -119,10 +154,13 @@ class ToxicityModel:
     bias: float
     weights: Broadcast
 
-    def score(self, text: Column | str) -> Column:
-        """The probability that the whole text is toxic. A null or empty text gets that of the bias alone."""
+    def score(self, text: Column | str, passage_words: int = _PASSAGE_WORDS) -> Column:
+        """The probability that the text is toxic: the highest among all its passages of at most ``passage_words``.
+
+        A null or empty text gets that of the bias alone.
+        """
         bias, weights = self.bias, self.weights
-        return map_texts(text, lambda texts: _score(texts, *weights.value, bias), "double")
+        return map_texts(text, lambda texts: _score(texts, *weights.value, bias, passage_words), "double")
 
 
 def fit_toxicity(examples: DataFrame, label: str = "toxic", training: Training = Training()) -> ToxicityModel:

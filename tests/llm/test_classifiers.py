@@ -57,8 +57,9 @@ def test_languages_and_mixtures_of_held_out_text(spark):
 
 def test_the_learner_follows_the_published_update_coordinate_by_coordinate():
     draw, training = np.random.default_rng(0), Training(alpha=0.5, beta=1, l1=0.4, l2=0.2, toxic_weight=1, epochs=1)
-    examples = [np.flatnonzero(draw.random(12) < 0.3) for _ in range(80)]
-    labels = np.array([int(3 in example) for example in examples])
+    present = [np.flatnonzero(draw.random(12) < 0.3) for _ in range(80)]
+    examples = [(features, np.minimum(2 * draw.random(len(features)), 1)) for features in present]
+    labels = np.array([int(3 in features) for features in present])
     z, n = [0.0] * 13, [0.0] * 13
 
     def weight(at):
@@ -66,9 +67,11 @@ def test_the_learner_follows_the_published_update_coordinate_by_coordinate():
         return 0 if abs(z[at]) <= l1 else -(z[at] - math.copysign(l1, z[at])) / ((1 + math.sqrt(n[at])) / 0.5 + 0.2)
 
     for number in np.random.default_rng(0).permutation(80):
-        weights = {at: weight(at) for at in [*examples[number], 12]}
-        gradient = 1 / (1 + math.exp(-sum(weights.values()))) - labels[number]
+        values = dict(zip(*examples[number])) | {12: 1}
+        weights = {at: weight(at) for at in values}
+        error = 1 / (1 + math.exp(-sum(weights[at] * values[at] for at in values))) - labels[number]
         for at, value in weights.items():
+            gradient = error * values[at]
             z[at] += gradient - (math.sqrt(n[at] + gradient**2) - math.sqrt(n[at])) / 0.5 * value
             n[at] += gradient**2
     np.testing.assert_allclose(follow_the_leader(examples, labels, 12, training), [*map(weight, range(13))], atol=1e-9)
@@ -85,6 +88,17 @@ def test_toxicity_of_held_out_text_from_few_weights_in_any_row_order(spark):
     np.testing.assert_array_equal(reordered.weights.value, model.weights.value)
 
 
+def test_a_long_text_is_toxic_for_an_abusive_passage_anywhere_but_not_for_a_stray_word(spark):
+    model = fit_toxicity(documents(spark, remarks(range(600))).withColumn("toxic", F.col("doc_id") % 4 == 0))
+    before, after = prose(20_000, 7001), prose(9_000, 7002)
+    abuse = " ".join(f"{prose(9, seed)} {INSULTS[seed % 2]}" for seed in range(12))
+    toxic = [f"{abuse} {before}", f"{before} {abuse} {after}", f"{before} {abuse}"]
+    clean = [None, before, "", f"{before} {INSULTS[0]} {after}", "..."]
+    docs = documents(spark, list(enumerate([*clean, *toxic, None]))).coalesce(1)
+    verdicts = dict(rows_of(docs.select("text", model.score("text") >= 0.5)))
+    assert verdicts == dict.fromkeys(toxic, True) | dict.fromkeys(clean, False)
+
+
 def test_without_examples_nothing_is_toxic_and_no_language_is_known(spark):
     docs = documents(spark, [(1, "some text", None)]).withColumn("toxic", F.lit(None))
     judged = docs.select(fit_toxicity(docs).score("text"), fit_languages(docs).identify("text")["lang"])
