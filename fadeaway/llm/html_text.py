@@ -8,8 +8,10 @@ text that the markup itself declares to be page furniture, do not count as text.
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,8 @@ _FURNITURE_NAMES = frozenset(
     "reply search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-sidebar" and "tag-social" say what an element has or is about, not what it is.
+_DESCRIPTIONS = re.compile(r"(?<![^\s_-])(?:has|no|with|without)[-_]\S+|(?<!\S)(?:category|tag)-\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _FEED_CHARS = 2**16
 # A region is kept beside the best one if it has this share of the best one's dense text.
@@ -64,6 +68,10 @@ class _Line:
     tags: int
     region: _Element
 
+    @property
+    def mostly_links(self) -> bool:
+        return 3 * self.plain_chars <= len(self.text)
+
 
 class _LineReader(HTMLParser):
     """Turns parser events into lines. It builds no tree, and forgives missing and stray end tags."""
@@ -88,7 +96,8 @@ class _LineReader(HTMLParser):
             return
         parent, values = self._top, {name: value or "" for name, value in attrs}
         element = _Element(tag, values.get("class", ""), parent, len(self.lines))
-        names = _NAME_PARTS.findall(" ".join(values[name] for name in ("class", "id", "role") if name in values))
+        labels = " ".join(values[name] for name in ("class", "id", "role") if name in values)
+        names = _NAME_PARTS.findall(_DESCRIPTIONS.sub("", labels)) if labels else ()
         marks = _FURNITURE_NAMES.intersection(map(str.lower, names)) | (_FURNITURE & {tag})
         in_article = parent.region.tag == "article"
         furniture = bool(marks - {"header"} if in_article else marks) and tag not in ("html", "body", "main")
@@ -178,6 +187,30 @@ def _content_regions(dense_chars: Counter, regions: set[_Element]) -> list[_Elem
     return rivals + [each for each in siblings if (each.tag, each.kind) == (best.tag, best.kind)]
 
 
+def _adjoining_paragraphs(lines: list[_Line], eligible: np.ndarray, selected: np.ndarray) -> Iterator[int]:
+    """Where each paragraph is a container of its own, the lines of every run of such siblings with a selected one."""
+
+    def kind(at: int) -> tuple | None:
+        region = lines[at].region
+        alone = (region.first, region.end) == (at, at + 1) and region.tag == "div" and not lines[at].mostly_links
+        return (region.parent, region.kind) if alone else None
+
+    for shared, members in groupby(np.flatnonzero(eligible).tolist(), kind):
+        if shared and selected[run := list(members)].any():
+            yield from run
+
+
+def _opening(page: _LineReader, eligible: np.ndarray, selected: np.ndarray) -> range:
+    """The lines from the headline down to content that lacks one, if the headline's element holds that content."""
+    content = np.flatnonzero(selected & eligible)
+    headlines = [at for at in page.headlines if len(content) and at <= content[-1] and eligible[at]]
+    opening = range(headlines[-1], content[0]) if headlines else range(0)
+    if not opening or any(eligible[at] and page.lines[at].mostly_links for at in opening):
+        return range(0)
+    end = page.lines[opening.start].region.end
+    return opening if end is None or end > opening.stop else range(0)
+
+
 def extract_page(html: str, sigma: float = 1.0) -> str:
     """The main text of one page, a line for each block."""
     page = _LineReader()
@@ -198,7 +231,9 @@ def extract_page(html: str, sigma: float = 1.0) -> str:
     for region in _content_regions(dense_chars, {line.region for line in page.lines}):
         inside = slice(region.first, region.end)
         # Outside a marked article, lines that are mostly links are menus that nothing names as such.
-        selected[inside] = [region.tag == "article" or 3 * x.plain_chars > len(x.text) for x in page.lines[inside]]
+        selected[inside] = [region.tag == "article" or not line.mostly_links for line in page.lines[inside]]
+    selected[list(_adjoining_paragraphs(page.lines, eligible, selected))] = True
+    selected[list(_opening(page, eligible, selected))] = True
     return "\n".join(page.lines[at].text for at in np.flatnonzero(selected & eligible))
 
 

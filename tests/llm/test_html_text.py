@@ -27,6 +27,12 @@ LAYOUTS = {
     "one form": f'<body><form id="page">{MENU}<div>{ARTICLE}</div></form>',
     "unclosed": f"<nav>{MENU}</nav></div></span><article>{ARTICLE.replace('</p>', '').replace('<p>', '<p><b>')}",
     "sections": "<article><header>{}</header><section>{}<div>{}</div></section>{}<br>{}<blockquote>{}".format(*BLOCKS),
+    "paragraphs in divs": f"""<div>{MENU}</div><div>{ARTICLE.replace("p>", "div>")}<div>{MENU}</div><div>{ASIDE}</div>
+        </div><div>{ASIDE}</div>""",
+    "headline above the body": f"""<div><h1>{ASIDE}</h1></div>{MENU}<div class="post">
+        {ARTICLE.replace("</h1>", "</h1><div class='share'>Share</div><div class='body'>")}</div></div><p>{ASIDE}""",
+    "descriptive classes": f"""<div class="page no-ads"><article class="tag-social has-comments">{ARTICLE}</article>
+        </div><div class="comments no-avatars"><p>{LONG_ASIDE}</p></div>""",
 }
 
 
@@ -35,6 +41,12 @@ def test_the_article_is_kept_whole_and_nothing_else(layout):
     assert extract_page(LAYOUTS[layout]) == "\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize("top", ["<div><h1>Site</h1></div>", f"<h1>Site</h1>{MENU}", "<header><h1>Site</h1></header>"])
+def test_the_name_of_the_site_is_not_taken_for_a_missing_headline(top):
+    body = "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+    assert extract_page(f"{top}<div>{body}</div>") == "\n".join(BLOCKS[1:])
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> Fish &amp;\n\t<i>ch</i>ips&#33; <a href='x'>&lt;here&gt;</a><script>no</script> &eacute; </p>"
     assert extract_page(page) == "Fish & chips! <here> é"
