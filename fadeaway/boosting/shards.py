@@ -91,25 +91,25 @@ class Shard:
         self._amounts.real = np.rint(gradient * self.rows.weight)
 
     def _level_totals(self, trees: Trees, depth: int) -> np.ndarray:
-        """Gradient and weight by node and feature, as running sums over the bins."""
+        """Gradient and weight by node and drawn feature, as running sums over the bins."""
         nodes = len(self.cohort.models) << depth
         parents = self._levels.pop(depth - 1, None)
         if parents is None:
             (rows,) = self._sampled.nonzero()
-            return self._add_up(rows, _pick(self._node, rows), nodes)
+            return self._add_up(trees, rows, _pick(self._node, rows), nodes)
         # With the level above at hand only the lighter child is added up, and its sibling is the remainder.
         lighter = np.arange(0, nodes, 2) + level(trees.right_is_lighter, depth - 1).ravel()
         is_lighter = np.bincount(lighter, minlength=nodes) > 0
         (rows,) = (_pick(is_lighter, self._node) & self._sampled).nonzero()
         totals = np.empty((nodes, *parents.shape[1:]), complex)
-        totals[lighter] = measured = self._add_up(rows, _pick(self._node, rows) >> 1, nodes // 2)
+        totals[lighter] = measured = self._add_up(trees, rows, _pick(self._node, rows) >> 1, nodes // 2)
         totals[lighter ^ 1] = np.subtract(parents, measured, out=measured)
         return totals
 
-    def _add_up(self, rows: np.ndarray, groups: np.ndarray, group_count: int) -> np.ndarray:
-        features, bins = len(self.rows.bins), self.cohort.settings.max_bins
+    def _add_up(self, trees: Trees, rows: np.ndarray, groups: np.ndarray, group_count: int) -> np.ndarray:
+        features, bins = len(trees.drawn_features), self.cohort.settings.max_bins
         totals = np.zeros((group_count, features, bins), complex)
         amounts, starts, flat = _pick(self._amounts, rows), groups * (features * bins), totals.ravel()
-        for feature, column in enumerate(self.rows.bins):
-            np.add.at(flat[feature * bins :], starts + _pick(column, rows), amounts)
+        for place, feature in enumerate(trees.drawn_features.tolist()):
+            np.add.at(flat[place * bins :], starts + _pick(self.rows.bins[feature], rows), amounts)
         return totals.cumsum(axis=2, out=totals)

@@ -9,18 +9,19 @@ from fadeaway.boosting.grids import residual_quantiles
 
 LEAF = -1
 # Nodes searched at once; more would fall out of the processor's cache.
-_SEARCH_BATCH = 4
+_SEARCH_BATCH = 8
 
 
 class Trees(NamedTuple):
     """Tree ``number`` of each model in a cohort, by model and node.
 
     Node 1 is the root and node n has children 2n (left) and 2n + 1. A leaf passes all its rows to its left child.
+    Only the ``drawn_features``, in ascending order, are measured and split on.
     """
 
     number: int
     sampler: np.uint32
-    hidden_features: np.ndarray
+    drawn_features: np.ndarray
     feature: np.ndarray
     last_left_bin: np.ndarray
     missing_left: np.ndarray
@@ -41,7 +42,7 @@ def new_trees(cohort: Cohort, number: int) -> Trees:
     return Trees(
         number,
         sampler=random.integers(2**32, dtype=np.uint32) | 1,
-        hidden_features=random.permutation(width)[max(1, int(settings.colsample_bytree * width)) :],
+        drawn_features=np.sort(random.permutation(width)[: max(1, int(settings.colsample_bytree * width))]),
         feature=np.full(shape, LEAF, np.int32),
         last_left_bin=np.zeros(shape, np.uint8),
         missing_left=np.zeros(shape, bool),
@@ -50,40 +51,44 @@ def new_trees(cohort: Cohort, number: int) -> Trees:
     )
 
 
-def _increasing(cohort: Cohort) -> list[int]:
-    return [cohort.features.index(name) for name in cohort.settings.increasing if name in cohort.features]
+def _increasing(cohort: Cohort) -> np.ndarray:
+    """For each feature, whether forecasts may only rise with it."""
+    return np.array([name in cohort.settings.increasing for name in cohort.features])
 
 
-def _search(cohort: Cohort, trees: Trees, totals: np.ndarray, penalty: np.ndarray, least: np.ndarray) -> np.ndarray:
+def _search(totals: np.ndarray, increasing: np.ndarray, penalty: np.ndarray, least: np.ndarray) -> np.ndarray:
     """Each node's best split as a flat position by side for missing values, feature and bin; -1 without one.
 
     ``totals`` holds running sums over the bins, the last of which is for missing values. So a bin's entry is the
     left side of a split that sends missing values right, and adding the last bin's own share sends them left.
+    That is only tried for the features that have any.
     """
     nodes, features, bins = totals.shape
-    sides = np.empty((2, 2, nodes, 2, features, bins), np.float32)
+    missing = totals[..., -1:] - totals[..., -2:-1]
+    incomplete = np.flatnonzero(missing.any(axis=0))
+    tried, missing = np.concatenate([np.arange(features), features + incomplete]), missing[:, incomplete]
+    sides = np.empty((2, 2, nodes, len(tried), bins), np.float32)
     left, right = sides[:, 0], sides[:, 1]
-    running = left[:, :, 0]
+    running, with_missing = left[:, :, :features], left[:, :, features:]
     running[0], running[1] = totals.real, totals.imag
-    whole, missing = running[:, :, None, :1, -1:].copy(), totals[..., -1:] - totals[..., -2:-1]
-    np.add(running, np.array([missing.real, missing.imag], np.float32), out=left[:, :, 1])
-    np.minimum(left[1, :, 1], whole[1, :, 0], out=left[1, :, 1])
+    whole = running[:, :, :1, -1:].copy()
+    np.add(running.take(incomplete, axis=2), np.array([missing.real, missing.imag], np.float32), out=with_missing)
+    np.minimum(with_missing[1], whole[1], out=with_missing[1])
     left[..., -1] = 0
     np.subtract(whole, left, out=right)
 
     gradients, weights = sides
-    heavy = weights >= least.astype(np.float32).reshape(-1, 1, 1, 1)
+    heavy = weights >= least.astype(np.float32).reshape(-1, 1, 1)
     allowed = heavy[0] & heavy[1]
-    allowed[:, :, trees.hidden_features] = False
-    weights += penalty.astype(np.float32).reshape(-1, 1, 1, 1)
+    weights += penalty.astype(np.float32).reshape(-1, 1, 1)
     steps = np.divide(gradients, weights, out=weights)
-    for feature in _increasing(cohort):
-        allowed[:, :, feature] &= steps[0, :, :, feature] <= steps[1, :, :, feature]
+    for row in np.flatnonzero(increasing[tried % features]):
+        allowed[:, row] &= steps[0, :, row] <= steps[1, :, row]
     gradients *= steps
     scores = np.add(gradients[0], gradients[1], out=gradients[0]).reshape(nodes, -1)
     scores *= allowed.reshape(nodes, -1)
     best = scores.argmax(axis=1)
-    return np.where(scores[np.arange(nodes), best] > 0, best, -1)
+    return np.where(scores[np.arange(nodes), best] > 0, tried[best // bins] * bins + best % bins, -1)
 
 
 def _split_level(cohort: Cohort, trees: Trees, depth: int, totals: np.ndarray) -> None:
@@ -93,7 +98,8 @@ def _split_level(cohort: Cohort, trees: Trees, depth: int, totals: np.ndarray) -
     penalty = np.maximum(cohort.settings.l2_penalty * unit, 1)
     least = np.maximum(cohort.settings.min_leaf_weight * unit, 1)
     batches = (slice(first, first + _SEARCH_BATCH) for first in range(0, nodes, _SEARCH_BATCH))
-    best = np.concatenate([_search(cohort, trees, totals[part], penalty[part], least[part]) for part in batches])
+    increasing = _increasing(cohort)[trees.drawn_features]
+    best = np.concatenate([_search(totals[part], increasing, penalty[part], least[part]) for part in batches])
     missing_left, feature, last_bin = np.unravel_index(np.maximum(best, 0), (2, features, bins))
 
     # The search ran in single precision. The chosen splits are confirmed and valued from the exact totals.
@@ -106,7 +112,7 @@ def _split_level(cohort: Cohort, trees: Trees, depth: int, totals: np.ndarray) -
     score = gradient * step
     split = (best >= 0) & (np.minimum(weight[0], weight[1]) >= least) & (score[0] + score[1] > score[2])
 
-    level(trees.feature, depth).flat = np.where(split, feature, LEAF)
+    level(trees.feature, depth).flat = np.where(split, trees.drawn_features[feature], LEAF)
     level(trees.last_left_bin, depth).flat = np.where(split, last_bin, bins - 1)
     level(trees.missing_left, depth).flat = split & (missing_left == 1)
     level(trees.right_is_lighter, depth).flat = ~split | (weight[1] < weight[0])
@@ -132,7 +138,7 @@ def finish_trees(cohort: Cohort, trees: Trees) -> None:
     Under a split on an increasing feature, everything on the left is held at or below the midpoint of the two
     children, and everything on the right at or above it. That makes the whole tree monotone in the feature.
     """
-    constrained = np.isin(trees.feature, _increasing(cohort))
+    constrained = _increasing(cohort)[trees.feature] & (trees.feature != LEAF)
     low, high = (np.full((len(cohort.models), 1), limit) for limit in (-np.inf, np.inf))
     for depth in range(cohort.depth(trees.number)):
         low, high = low.repeat(2, axis=1), high.repeat(2, axis=1)
