@@ -4,8 +4,8 @@ Examples are dealt into shards of bounded size. Each shard is learned online in
 weights are averaged. The L1 penalty leaves all but a few weights at exactly zero, so the model is small enough
 to broadcast, and scoring needs no shuffle.
 
-A pattern counts by how densely it is used, so a stray word does not condemn a long text. A text is as toxic as its
-worst passage, so length does not hide abuse either.
+A pattern counts by how densely it is used, so a stray word does not condemn a long text. A text's odds are the mean
+of its passages' odds, which one abusive passage dominates, but which do not grow with their mere number.
 """
 
 import math
@@ -82,11 +82,11 @@ def _features(words: Words, bounds: np.ndarray, sieve: np.ndarray | None = None)
 
 
 def _passages(offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bounds of even passages of at most ``size`` words, and each text's first passage. An empty text has one."""
+    """The bounds of even passages of at most ``size`` words, and each text's offsets among them; one at least."""
     lengths = np.diff(offsets)
     counts = np.maximum(-(-lengths // size), 1)
     within = ranges(np.zeros_like(counts), counts) * lengths.repeat(counts) // counts.repeat(counts)
-    return np.append(offsets[:-1].repeat(counts) + within, offsets[-1]), offsets_of(counts)[:-1]
+    return np.append(offsets[:-1].repeat(counts) + within, offsets[-1]), offsets_of(counts)
 
 
 def _sigmoid(margin: np.ndarray | float) -> np.ndarray | float:
@@ -140,11 +140,11 @@ def _score(texts: pa.Array, features: np.ndarray, weights: np.ndarray, bias: flo
     sieve = np.zeros(2**_SIEVE_BITS, bool)
     sieve[features >> (_FEATURE_BITS - _SIEVE_BITS)] = True
     words = folded_words(texts)
-    bounds, firsts = _passages(words.offsets, passage_words)
+    bounds, offsets = _passages(words.offsets, passage_words)
     passage, present, values = _features(words, bounds, sieve)
     found, at = find_all(features, present)
-    margins = np.bincount(passage[found], weights[at] * values[found], len(bounds) - 1)
-    return pa.array(_sigmoid(bias + np.maximum.reduceat(margins, firsts)))
+    margins = bias + np.bincount(passage[found], weights[at] * values[found], len(bounds) - 1)
+    return pa.array(_sigmoid(np.logaddexp.reduceat(margins, offsets[:-1]) - np.log(np.diff(offsets))))
 
 
 @dataclass(frozen=True)
@@ -155,7 +155,7 @@ class ToxicityModel:
     weights: Broadcast
 
     def score(self, text: Column | str, passage_words: int = _PASSAGE_WORDS) -> Column:
-        """The probability that the text is toxic: the highest among all its passages of at most ``passage_words``.
+        """The probability that the text is toxic, from all its passages of at most ``passage_words``.
 
         A null or empty text gets that of the bias alone.
         """
