@@ -53,6 +53,19 @@ def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, room: int) -> tuple[np.
     return patterns, uses
 
 
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """By Gauss-Jordan elimination. NumPy's own can deadlock in threaded OpenBLAS after a fork, as starts the JVM."""
+    rows = np.hstack([matrix, np.eye(len(matrix))])
+    for column in range(len(matrix)):
+        pivot = column + np.abs(rows[column:, column]).argmax()
+        rows[[column, pivot]] = rows[[pivot, column]]
+        unit = rows[column] / rows[column, column]
+        holding = np.flatnonzero(rows[:, column])
+        rows[holding] -= np.outer(rows[holding, column], unit)
+        rows[column] = unit
+    return rows[:, len(matrix) :].copy()
+
+
 def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, and the fractional number of sequences of each, that meet ``demand``: the revised simplex method.
 
@@ -61,7 +74,7 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, room: int) -> tuple[
     # Slightly uneven demands keep the method from circling among equally good corners.
     demand = demand * (1 + 1e-7 * np.random.default_rng(0).random(len(sizes)))
     patterns, uses = _greedy_basis(sizes, demand, room)
-    inverse, lower_bound = np.linalg.inv(patterns.T), demand @ sizes / room
+    inverse, lower_bound = _inverse(patterns.T), demand @ sizes / room
     for _ in range(_PRICING_ROUNDS):
         prices = inverse.sum(axis=0)
         offers, values = price_patterns(sizes, prices, room)

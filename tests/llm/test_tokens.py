@@ -1,6 +1,8 @@
 """Token counts and packing, against the tokenizers' own libraries and by a round trip."""
 
 import os
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -97,6 +99,18 @@ def test_a_plan_holds_every_piece_with_little_padding(pieces, scale, capacity):
     assert lengths.sum() * scale > 0.995 * capacity * (sum(copies for _, copies in plan) - scale)
 
 
+def test_planning_finishes_in_a_process_that_has_started_spark():
+    script = (
+        "from fadeaway.llm.cutting_stock import plan_sequences\n"
+        "from fadeaway.session import open_session\n"
+        "open_session({'spark.master': 'local[1]'})\n"
+        "assert plan_sequences(dict.fromkeys(range(1, 2049), 3), 2048)"
+    )
+    threaded = {name: value for name, value in os.environ.items() if not name.endswith("_NUM_THREADS")}
+    root = Path(queries.__file__).parents[2]
+    subprocess.run([sys.executable, "-c", script], cwd=root, env=threaded, check=True, timeout=180)
+
+
 def test_sequences_give_back_every_document(spark):
     rows = [(seed, prose(seed * 7 % 60, seed)) for seed in range(80)] + [(80, None)] * 70
     name = queries.PACKING_TOKENIZER
