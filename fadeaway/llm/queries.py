@@ -3,14 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fadeaway.llm.chat import CHATML, ChatTemplate, format_conversations
 from fadeaway.llm.decontamination import find_leaks
 from fadeaway.llm.frames import attach
+from fadeaway.llm.hard_negatives import mine_hard_negatives
 from fadeaway.llm.html_text import main_text
 from fadeaway.llm.languages import fit_languages
 from fadeaway.llm.line_frequency import remove_frequent_lines
 from fadeaway.llm.lm_scoring import score_documents
 from fadeaway.llm.near_duplicates import group_near_duplicates
 from fadeaway.llm.packing import cut_pieces, pack_pieces
+from fadeaway.llm.periodic_runs import find_runs
 from fadeaway.llm.repeats import find_repeats, remaining_bytes
 from fadeaway.llm.shingle_sets import Similarity
 from fadeaway.llm.tables import read_corpus_table
@@ -120,3 +123,23 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.withColumn("found", model.identify("text")).selectExpr(
         "doc_id", "held_out", "found.lang AS lang_pred", "found.score", "size(found.mixture) AS n_languages"
     )
+
+
+def chat_transcripts(spark: SparkSession, data_dir: str, template: dict | None = None) -> DataFrame:
+    """Every conversation as one training text, with the spans that the loss is taken on.
+
+    ``template`` holds the ``source``, ``controls`` and ``variables`` of a chat template; the default is ChatML.
+    """
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return format_conversations(turns, ChatTemplate(**template) if template else CHATML)
+
+
+def collapsed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's runs of repeating words, and its text with each run said only once."""
+    found = read_corpus_table(spark, data_dir, "documents").select("doc_id", find_runs("text").alias("found"))
+    return found.selectExpr("doc_id", "found.runs", "found.collapsed AS text")
+
+
+def training_triples(spark: SparkSession, data_dir: str, anchors: str = "true") -> DataFrame:
+    """Positives and hard negatives for the embeddings that meet the SQL condition ``anchors``."""
+    return mine_hard_negatives(read_corpus_table(spark, data_dir, "embeddings"), F.expr(anchors))

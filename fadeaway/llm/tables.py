@@ -6,6 +6,8 @@
 | ``pages`` | ``page_id``, ``url``, ``html`` |
 | ``benchmark`` | ``item_id``, ``text`` |
 | ``labels`` | ``doc_id``, ``toxic`` |
+| ``conversations`` | ``conv_id``, ``turn``, ``role``, ``text`` |
+| ``embeddings`` | ``vec_id``, ``embedding``, ``label`` |
 """
 
 from importlib import resources

@@ -25,6 +25,7 @@ FOR_NULL_TEXT = {
     "repeated_passages": {"n_bytes": 0, "n_removed": 0, "n_spans": 0},
     "language_model_scores": {"n_tokens": 1, "n_known": 1},
     "document_languages": {"lang_pred": "und", "score": 0.0},
+    "collapsed_documents": {"runs": [], "text": ""},
 }
 
 
