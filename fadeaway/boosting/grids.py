@@ -1,17 +1,17 @@
 """Mergeable summaries of distributions: of features, to choose their bins, and of residuals, to find quantiles.
 
-Unlike a streaming sketch they do not depend on the order of the rows, so neither does anything taken from them.
+Unlike a streaming sketch they depend neither on the order of the rows nor on how those are dealt out.
 """
 
 from collections.abc import Iterable, Sequence
 
 import numpy as np
 
-# A summary of a feature is exact up to this many distinct values, and keeps evenly spaced ranks beyond.
-_SUMMARY_VALUES = 8192
+# A summary of a feature has at most this many cells, so up to this many distinct values it is exact.
+_SUMMARY_CELLS = 8192
 
-# Ascending values, each with the number of rows above the value before it and up to itself.
-Summary = tuple[np.ndarray, np.ndarray]
+# How many trailing bits the values of one cell may differ in, and the cells' least values, greatest values and counts.
+Summary = tuple[int, np.ndarray, np.ndarray, np.ndarray]
 
 
 def _signed_grid(lowest_power: int, highest_power: int, steps: int) -> np.ndarray:
@@ -21,24 +21,31 @@ def _signed_grid(lowest_power: int, highest_power: int, steps: int) -> np.ndarra
 
 
 _RESIDUAL_GRID = _signed_grid(-36, 20, 8)
+RESIDUAL_CELLS = len(_RESIDUAL_GRID)
 
 
-def _thinned(values: np.ndarray, counts: np.ndarray) -> Summary:
-    if len(values) <= _SUMMARY_VALUES:
-        return values, counts
-    running = counts.cumsum()
-    kept = np.unique(running.searchsorted(np.linspace(0, running[-1], _SUMMARY_VALUES)))
-    return values[kept], np.diff(running[kept], prepend=0)
+def _coarsened(ignored_bits: int, least: np.ndarray, greatest: np.ndarray, counts: np.ndarray) -> Summary:
+    """Join ascending cells by ignoring as few more bits as make them few enough.
+
+    Some of the rows never need more bits ignored than all of them do, so every way of merging ends alike.
+    """
+    differences = least[1:].view(np.uint64) ^ least[:-1].view(np.uint64)
+    if len(differences) >= _SUMMARY_CELLS:
+        ignored_bits = max(ignored_bits, int(np.partition(differences, -_SUMMARY_CELLS)[-_SUMMARY_CELLS]).bit_length())
+    firsts = np.flatnonzero(np.append(len(least) > 0, differences >> ignored_bits > 0))
+    return ignored_bits, least[firsts], np.maximum.reduceat(greatest, firsts), np.add.reduceat(counts, firsts)
 
 
 def summarize_feature(column: np.ndarray) -> Summary:
-    return _thinned(*np.unique(column[~np.isnan(column)], return_counts=True))
+    values, counts = np.unique(column[~np.isnan(column)] + 0.0, return_counts=True)
+    return _coarsened(0, values, values, counts)
 
 
 def merge_summaries(summaries: Iterable[Summary]) -> Summary:
-    values, counts = map(np.concatenate, zip(*summaries))
-    distinct, which = np.unique(values, return_inverse=True)
-    return _thinned(distinct, np.bincount(which, counts).astype(np.int64))
+    ignored_bits, *cells = zip(*summaries)
+    least, greatest, counts = map(np.concatenate, cells)
+    order = least.argsort(kind="stable")
+    return _coarsened(max(ignored_bits), least[order], greatest[order], counts[order])
 
 
 def choose_cuts(summaries: Sequence[Summary], bins: int) -> np.ndarray:
@@ -50,12 +57,12 @@ def choose_cuts(summaries: Sequence[Summary], bins: int) -> np.ndarray:
     even = np.arange(1, bins - 1) / (bins - 1)
     shares = even * even * (3 - 2 * even)
     cuts = np.full((len(summaries), bins - 1), np.inf)
-    for feature, (values, counts) in enumerate(summaries):
-        ends = np.arange(len(values))
-        if len(values) >= bins:
+    for feature, (_, least, greatest, counts) in enumerate(summaries):
+        ends = np.arange(len(counts))
+        if len(counts) >= bins:
             ends = np.unique(counts.cumsum().searchsorted(counts.sum() * shares))
-        ends = ends[ends < len(values) - 1]
-        below, above = (np.nan_to_num(values[at]) for at in (ends, ends + 1))
+        ends = ends[ends < len(counts) - 1]
+        below, above = np.nan_to_num(greatest[ends]), np.nan_to_num(least[ends + 1])
         cuts[feature, : len(ends)] = np.maximum(below / 2 + above / 2, np.nextafter(below, np.inf))
     return cuts
 
@@ -66,15 +73,13 @@ def assign_bins(features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return np.stack([limits.searchsorted(column, "right").astype(np.uint8) for limits, column in zip(cuts, finite)])
 
 
-def weigh_residuals(residuals: np.ndarray, weights: np.ndarray, groups: np.ndarray, group_count: int) -> np.ndarray:
-    """Per group, the whole-numbered weight just below each grid point, for residuals in units of the label scale."""
-    size = len(_RESIDUAL_GRID)
-    cells = np.searchsorted(_RESIDUAL_GRID, residuals).clip(1, size - 1) + groups.astype(np.intp) * size
-    return np.bincount(cells, weights, group_count * size).astype(np.int64).reshape(group_count, size)
+def residual_cells(residuals: np.ndarray) -> np.ndarray:
+    """The grid point at or just above each residual, which is in units of the label scale."""
+    return np.searchsorted(_RESIDUAL_GRID, residuals).clip(1, RESIDUAL_CELLS - 1)
 
 
 def residual_quantiles(weights: np.ndarray, fraction: float) -> np.ndarray:
-    """Each group's quantile from `weigh_residuals`, interpolated within its cell; 0 for an empty group."""
+    """Each group's quantile from its weights by `residual_cells`, interpolated within a cell; 0 for an empty group."""
     running = weights.cumsum(axis=1)
     wanted = fraction * running[:, -1]
     cell = (running < wanted[:, None]).sum(axis=1)

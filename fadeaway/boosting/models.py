@@ -1,14 +1,15 @@
 """Fitted models: scoring rows with them, and converting them to and from a table of tree nodes."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Container, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fadeaway.boosting.trees import LEAF, level
+from fadeaway.boosting.trees import LEAF, descend, level
 
 # A model's size is set by its settings and not by the data. A set is broadcast whole, so it is held to this many
 # nodes, about 400 MB; a full build has a thirteenth of that.
@@ -29,6 +30,18 @@ class Model(NamedTuple):
     value: np.ndarray
     missing_left: np.ndarray
 
+    @property
+    def depth(self) -> int:
+        return self.feature.shape[1].bit_length() - 2
+
+    def reachable(self) -> np.ndarray:
+        """Which places of the arrays are nodes: the roots, and the children of splits that are."""
+        reached = np.zeros(self.feature.shape, bool)
+        reached[:, 1] = True
+        for depth in range(self.depth):
+            level(reached, depth + 1)[:] = (level(reached, depth) & (level(self.feature, depth) != LEAF)).repeat(2, 1)
+        return reached
+
     def first_trees(self, count: int) -> "Model":
         """The model as it stood after ``count`` trees, not counting the one that holds the starting value."""
         return Model(self.features, *(nodes[: count + 1] for nodes in self[1:]))
@@ -46,8 +59,7 @@ def feature_matrix(features: pa.Array) -> np.ndarray:
 
 def _compile(model: Model) -> tuple:
     """Restate splits as ranks among each feature's thresholds, and hand leaf values down to the last level."""
-    depth = model.feature.shape[1].bit_length() - 2
-    width = len(model.features) + 1
+    depth, width = model.depth, len(model.features) + 1
     thresholds, rank = [], np.zeros(model.feature.shape, np.int64)
     for position in range(width):
         splits = model.feature == position
@@ -66,23 +78,42 @@ def _compile(model: Model) -> tuple:
     return thresholds, rank_type, splits, level(value, depth).copy()
 
 
-def _predict(compiled: tuple, features: np.ndarray) -> np.ndarray:
+def find_leaves(compiled: tuple, features: np.ndarray) -> np.ndarray:
+    """By row and tree, the leaf that the row reaches, as a flat position in the last level of all trees."""
     thresholds, rank_type, splits, leaves = compiled
     columns = np.concatenate([features.T, np.full((1, len(features)), np.nan)])
     ranks = np.stack([cuts.searchsorted(column, side="right") for cuts, column in zip(thresholds, columns)])
     ranks = np.concatenate([ranks, ranks * ~np.isnan(columns)]).astype(rank_type)
-    turns = []
-    leaf = np.zeros((len(leaves), len(features)), np.min_scalar_type(leaves.size))
-    for column, rank in splits:
-        # Decide every node of the level for every row, then keep the decision of the node that the row is in.
-        right = ranks[column] > rank
-        for turn in turns:
-            half = len(right) // 2
-            right = right[:half] ^ ((right[:half] ^ right[half:]) & turn)
-        turns.append(right[0])
-        leaf += leaf + right[0]
-    leaf += np.arange(0, leaves.size, leaves.shape[1], dtype=leaf.dtype)[:, None]
-    return leaves.take(np.ascontiguousarray(leaf.T)).sum(axis=1)
+    firsts = np.arange(0, leaves.size, leaves.shape[1], dtype=np.min_scalar_type(leaves.size))
+    return np.ascontiguousarray((descend(ranks, splits, len(leaves)) + firsts[:, None]).T)
+
+
+def by_name[T](values: Mapping[tuple, T]) -> dict[str, T]:
+    """Values by their models' keys, under the names that `name_column` gives those keys."""
+    return {"/".join(str(part) for part in key if part is not None): value for key, value in values.items()}
+
+
+def name_column(keys: Sequence[str]) -> Column:
+    return F.expr(f"concat_ws('/', {', '.join(f'string({key})' for key in keys)})").alias("model_name")
+
+
+def share_compiled(spark: SparkSession, models: Mapping[tuple, Model]) -> Broadcast:
+    """The models by name, as `find_leaves` takes them. Each ends in the values of its leaves."""
+    check_node_count(sum(model.feature.size for model in models.values()))
+    return spark.sparkContext.broadcast({name: _compile(model) for name, model in by_name(models).items()})
+
+
+def rows_by_model(
+    names: pa.Array, features: pa.Array, known: Container[str], at_once: int = _ROWS_AT_ONCE
+) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """The rows of a batch whose model is ``known``, a few at a time: its name, their positions and their features."""
+    coded = names.dictionary_encode()
+    codes = coded.indices.to_numpy()
+    for code, name in enumerate(coded.dictionary.to_pylist()):
+        own = np.flatnonzero(codes == code) if name in known else ()
+        for first in range(0, len(own), at_once):
+            part = own[first : first + at_once]
+            yield name, part, feature_matrix(features.take(part))
 
 
 def add_forecast(rows: DataFrame, models: Mapping[tuple, Model], keys: Sequence[str]) -> DataFrame:
@@ -90,30 +121,21 @@ def add_forecast(rows: DataFrame, models: Mapping[tuple, Model], keys: Sequence[
 
     The forecast is null where there is no such model. Rows are scored where they are, without a shuffle.
     """
-    check_node_count(sum(model.feature.size for model in models.values()))
-    by_name = {"/".join(str(part) for part in key if part is not None): model for key, model in models.items()}
-    shared = rows.sparkSession.sparkContext.broadcast({name: _compile(model) for name, model in by_name.items()})
+    compiled = share_compiled(rows.sparkSession, models)
 
     @F.arrow_udf("double")
     def apply_trees(names: pa.Array, features: pa.Array) -> pa.Array:
         result = np.full(len(names), np.nan)
-        coded = names.dictionary_encode()
-        codes = coded.indices.to_numpy()
-        for code, name in enumerate(coded.dictionary.to_pylist()):
-            if name in shared.value:
-                own = np.flatnonzero(codes == code)
-                for part in np.array_split(own, 1 + len(own) // _ROWS_AT_ONCE):
-                    result[part] = _predict(shared.value[name], feature_matrix(features.take(part)))
+        for name, at, matrix in rows_by_model(names, features, compiled.value):
+            model = compiled.value[name]
+            result[at] = model[-1].take(find_leaves(model, matrix)).sum(axis=1)
         return pa.array(result, mask=np.isnan(result))
 
-    return rows.withColumn("forecast", apply_trees(F.expr(f"concat_ws('/', {', '.join(keys)})"), "features"))
+    return rows.withColumn("forecast", apply_trees(name_column(keys), "features"))
 
 
 def _node_lists(model: Model) -> dict:
-    reached = np.zeros(model.feature.shape, bool)
-    reached[:, 1] = True
-    for node in range(2, reached.shape[1]):
-        reached[:, node] = reached[:, node // 2] & (model.feature[:, node // 2] != LEAF)
+    reached = model.reachable()
     tree_no, node_no = reached.nonzero()
     return {
         "names": list(model.features),

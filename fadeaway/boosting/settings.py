@@ -1,7 +1,11 @@
 """What a model is fitted with."""
 
+import math
 from dataclasses import dataclass
 
+# The learning rates of the trees that one pass completes add up to this at most, unless ``parallel_trees`` is given.
+_STEP_PER_PASS = 0.24
+
 
 @dataclass(frozen=True)
 class BoostSettings:
@@ -10,9 +14,9 @@ class BoostSettings:
     With a ``quantile`` the model minimises pinball loss at it, otherwise squared loss. Raising a feature named
     in ``increasing``, with all others fixed, never lowers the forecast.
 
-    ``parallel_trees`` above 1 grows that many trees at a time from the same residuals, each on its own sample of
-    rows. A sharded fit then needs that many times fewer passes, at little cost in accuracy as long as the product
-    with ``learning_rate`` stays small.
+    ``parallel_trees`` grow at a time, each on its own sample of rows and a little behind the one before, which takes
+    that many times fewer passes over the examples. With 1 every tree waits for the last. By default it is as many as
+    the ``learning_rate`` allows without costing accuracy.
     """
 
     n_estimators: int = 800
@@ -26,7 +30,7 @@ class BoostSettings:
     l2_penalty: float = 1.0
     min_leaf_weight: float = 1.0
     max_bins: int = 256
-    parallel_trees: int = 1
+    parallel_trees: int | None = None
 
     def __post_init__(self):
         requirements = {
@@ -39,7 +43,7 @@ class BoostSettings:
             "quantile must lie between 0 and 1": self.quantile is None or 0 < self.quantile < 1,
             "l2_penalty must not be negative": self.l2_penalty >= 0,
             "max_bins must be between 3 and 256": 3 <= self.max_bins <= 256,
-            "parallel_trees must be at least 1": self.parallel_trees >= 1,
+            "parallel_trees must be at least 1": self.parallel_trees is None or self.parallel_trees >= 1,
         }
         if unmet := [text for text, holds in requirements.items() if not holds]:
             raise ValueError("; ".join(unmet))
@@ -49,6 +53,20 @@ class BoostSettings:
         """The length of an array that holds a tree's nodes by their numbers, which start at 1."""
         return 2 ** (self.max_depth + 1)
 
+    @property
+    def passes_per_tree(self) -> int:
+        """One per level, and one more for the leaves under a quantile loss."""
+        return self.max_depth + (self.quantile is not None)
+
+    @property
+    def trees_at_once(self) -> int:
+        return self.parallel_trees or max(int(_STEP_PER_PASS / self.learning_rate * self.passes_per_tree), 1)
+
+    @property
+    def trees_per_pass(self) -> int:
+        """The most trees that one pass begins."""
+        return max(min(math.ceil(self.trees_at_once / self.passes_per_tree), self.n_estimators), 1)
+
 
 @dataclass(frozen=True)
 class ModelSpec:

@@ -1,115 +1,87 @@
-"""What one task does with its bounded share of the examples: add up gradients and apply finished trees."""
+"""What one task does with its bounded share of the examples: apply finished trees and add up gradients."""
 
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 
-from fadeaway.boosting.cohorts import Cohort
-from fadeaway.boosting.grids import weigh_residuals
-from fadeaway.boosting.trees import Trees, level
+from fadeaway.boosting.fits import Fit
+from fadeaway.boosting.grids import RESIDUAL_CELLS, residual_cells
+from fadeaway.boosting.trees import LOTS, Trees, descend, full_depth, level
+
+# Rows and trees that are routed at once; more would fall out of the processor's cache.
+_BLOCK_ROWS = 4096
+_BLOCK_TREES = 16
 
 
 class ShardRows(NamedTuple):
     """Binned examples with what the trees so far leave unexplained.
 
-    ``member`` is the model's place in its cohort, ``weight`` is in steps, and ``bins`` has one row per feature.
+    ``weight`` is in steps, and ``bins`` has one row per feature.
     """
 
-    member: np.ndarray
-    key: np.ndarray
+    lot: np.ndarray
     residual: np.ndarray
     weight: np.ndarray
     bins: np.ndarray
 
 
-def _pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """``values[positions]`` without the bounds check, which would take a third of the time."""
-    return values.take(positions, mode="wrap")
+def _add_up(cells: np.ndarray, amounts: np.ndarray, rows: np.ndarray, groups: np.ndarray, shape: tuple) -> np.ndarray:
+    """The ``amounts`` of some ``rows`` by their group, line of ``cells`` and cell."""
+    totals = np.zeros(shape, amounts.dtype)
+    amounts, starts, flat = amounts.take(rows), groups.astype(np.intp) * totals[0].size, totals.ravel()
+    for place, line in enumerate(cells):
+        np.add.at(flat[place * shape[-1] :], starts + line.take(rows, mode="wrap"), amounts)
+    return totals
 
 
 class Shard:
-    """Measures the totals that growing trees need. The totals of a cohort's shards simply add up.
-
-    A total is a complex number, the gradient and then the weight, so that one addition serves both. Both parts are
-    whole numbers, which add up exactly, so a tree is the same however its rows are ordered.
+    """Measures the totals that growing trees need, once the ``finished`` trees are taken off the residuals.
 
-    A level's nodes are numbered across the cohort: those of the first model, then those of the second, and so on.
+    The totals of a model's shards simply add up. A total is a complex number, the gradient and then the weight, so
+    that one addition serves both. Both parts are whole numbers, which add up exactly, so a tree is the same however
+    its rows are ordered or dealt.
     """
 
-    def __init__(self, cohort: Cohort, rows: ShardRows):
-        self.cohort = cohort
-        self.rows = rows
+    def __init__(self, fit: Fit, rows: ShardRows, finished: Trees):
+        self._fit, self.rows = fit, rows._replace(residual=rows.residual.copy())
         # Missing values have the last bin. Splits that send them left compare a copy where they have the first.
-        self._bins = np.concatenate([rows.bins, rows.bins * (rows.bins != cohort.settings.max_bins - 1)]).ravel()
-        self._positions = np.arange(len(rows.member))
-        self._scale = _pick(cohort.label_scale, rows.member)
-        self._amounts = rows.weight * 1j
-        self._tree_no = None
-
-    def measure(self, trees: Trees, pass_no: int) -> np.ndarray:
-        """Totals over the trees' sampled rows: gradients per bin for a level, or residuals for quantile leaves."""
-        self._descend(trees, pass_no)
-        if self._sampled is None:
-            self._sample(trees)
-        if pass_no < self.cohort.depth(trees.number):
-            self._levels[pass_no] = self._level_totals(trees, pass_no)
-            return self._levels[pass_no]
-        (rows,) = self._sampled.nonzero()
-        residual = self.rows.residual if trees.number else self.rows.residual - self.cohort.label_mean[self._node]
-        columns = (_pick(column, rows) for column in (residual / self._scale, self.rows.weight, self._node))
-        return weigh_residuals(*columns, len(self.cohort.models) << pass_no)
-
-    def apply(self, trees: Trees) -> None:
-        """Take the finished trees' forecasts off the residuals."""
-        depth = self.cohort.depth(trees.number)
-        self._descend(trees, depth)
-        self.rows = self.rows._replace(residual=self.rows.residual - _pick(level(trees.value, depth), self._node))
-
-    def _descend(self, trees: Trees, depth: int) -> None:
-        """Move every row down to its node ``depth`` splits below the root."""
-        if trees.number != self._tree_no:
-            self._node = self.rows.member.astype(np.intp)
-            self._tree_no, self._depth, self._sampled, self._levels = trees.number, 0, None, {}
-        features, size = self.rows.bins.shape
-        for above in range(self._depth, depth):
-            column = np.maximum(level(trees.feature, above), 0) + features * level(trees.missing_left, above)
-            place = _pick(column * size, self._node)
-            place += self._positions
-            right = _pick(self._bins, place) > _pick(level(trees.last_left_bin, above), self._node)
-            self._node += self._node
-            self._node += right
-        self._depth = depth
-
-    def _sample(self, trees: Trees) -> None:
-        settings, residual = self.cohort.settings, self.rows.residual
-        share = settings.subsample if trees.number else 1
-        self._sampled = self.rows.key * trees.sampler <= int(share * (2**32 - 1))
-        if settings.quantile is None:
-            gradient = residual / self._scale
-        else:
-            gradient = settings.quantile - (residual <= 0)
-        self._amounts.real = np.rint(gradient * self.rows.weight)
-
-    def _level_totals(self, trees: Trees, depth: int) -> np.ndarray:
-        """Gradient and weight by node and drawn feature, as running sums over the bins."""
-        nodes = len(self.cohort.models) << depth
-        parents = self._levels.pop(depth - 1, None)
-        if parents is None:
-            (rows,) = self._sampled.nonzero()
-            return self._add_up(trees, rows, _pick(self._node, rows), nodes)
-        # With the level above at hand only the lighter child is added up, and its sibling is the remainder.
-        lighter = np.arange(0, nodes, 2) + level(trees.right_is_lighter, depth - 1).ravel()
-        is_lighter = np.bincount(lighter, minlength=nodes) > 0
-        (rows,) = (_pick(is_lighter, self._node) & self._sampled).nonzero()
-        totals = np.empty((nodes, *parents.shape[1:]), complex)
-        totals[lighter] = measured = self._add_up(trees, rows, _pick(self._node, rows) >> 1, nodes // 2)
-        totals[lighter ^ 1] = np.subtract(parents, measured, out=measured)
-        return totals
-
-    def _add_up(self, trees: Trees, rows: np.ndarray, groups: np.ndarray, group_count: int) -> np.ndarray:
-        features, bins = len(trees.drawn_features), self.cohort.settings.max_bins
-        totals = np.zeros((group_count, features, bins), complex)
-        amounts, starts, flat = _pick(self._amounts, rows), groups * (features * bins), totals.ravel()
-        for place, feature in enumerate(trees.drawn_features.tolist()):
-            np.add.at(flat[place * bins :], starts + _pick(self.rows.bins[feature], rows), amounts)
+        self._columns = np.concatenate([rows.bins, rows.bins * (rows.bins != fit.settings.max_bins - 1)])
+        residual, depth = self.rows.residual, fit.settings.max_depth
+        for trees in map(finished.numbered, batched(finished.number, _BLOCK_TREES)):
+            for values, leaves in zip(level(trees.value, depth), self._nodes(trees, depth)):
+                residual -= values.take(leaves, mode="wrap")
+        quantile = fit.settings.quantile
+        gradient = residual / fit.label_scale if quantile is None else quantile - (residual <= 0)
+        self._amounts = np.rint(gradient * rows.weight) + rows.weight * 1j
+        self._lot_totals = None
+
+    def _nodes(self, trees: Trees, depth: int) -> np.ndarray:
+        """By tree and row, the node that the row is in ``depth`` splits below the root."""
+        column = np.maximum(trees.feature, 0) + len(self.rows.bins) * trees.missing_left
+        splits = [(level(column, above).T, level(trees.last_left_bin, above).T[..., None]) for above in range(depth)]
+        blocks = np.array_split(self._columns, len(self.rows.lot) // _BLOCK_ROWS + 1, axis=1)
+        return np.hstack([descend(block, splits, len(trees.number)) for block in blocks])
+
+    def measure(self, trees: Trees, depth: int) -> np.ndarray:
+        """A level's gradients and weights as running sums over the bins, or the leaves' weights by residual."""
+        nodes, sampled = self._nodes(trees, depth), trees.drawn_lots.take(self.rows.lot, axis=1)
+        if depth < full_depth(self._fit, trees):
+            return self._level_totals(trees, depth, nodes, sampled)
+        cells = residual_cells((self.rows.residual - (0 if depth else self._fit.label_mean)) / self._fit.label_scale)
+        (tree, rows), shape = sampled.nonzero(), (len(trees.number) << depth, 1, RESIDUAL_CELLS)
+        return _add_up(cells[None], self.rows.weight, rows, (tree << depth) + nodes[sampled], shape)[:, 0]
+
+    def _level_totals(self, trees: Trees, depth: int, nodes: np.ndarray, sampled: np.ndarray) -> np.ndarray:
+        """A tree's fullest node is never added up: it is what the other nodes leave of the totals of its lots."""
+        bins, count = self.rows.bins, len(trees.number)
+        grid = len(bins), self._fit.settings.max_bins
+        if self._lot_totals is None:
+            self._lot_totals = _add_up(bins, self._amounts, np.arange(bins.shape[1]), self.rows.lot, (LOTS, *grid))
+        fullest = np.array([np.bincount(own).argmax() for own in nodes], nodes.dtype)
+        tree, rows = (sampled & (nodes != fullest[:, None])).nonzero()
+        totals = _add_up(bins, self._amounts, rows, (tree << depth) + nodes[tree, rows], (count << depth, *grid))
+        by_tree = totals.view(float).reshape(count, 1 << depth, -1)
+        samples = trees.drawn_lots.astype(float) @ self._lot_totals.view(float).reshape(LOTS, -1)
+        by_tree[np.arange(count), fullest] = samples - by_tree.sum(axis=1)
         return totals.cumsum(axis=2, out=totals)

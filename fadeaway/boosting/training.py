@@ -1,41 +1,46 @@
 """Fit many boosted models in one go.
 
-Examples are dealt into shards of bounded size. For every level of every tree, each shard adds up its gradients
-per node, feature and bin, Spark sums those totals across a model's shards, and a task picks the splits; only
-splits leave the executors. One job per level serves all models.
-
-A model whose counted examples fit into a single shard has nothing to exchange, so its task goes through all
-levels without a job for each. Totals are whole numbers, so from the same bins both give the same trees bit for bit.
+Examples are dealt into shards of bounded size. In every pass each shard adds up its gradients per tree, node, feature
+and bin, Spark sums those totals across a model's shards, and the task that has the sum picks the splits; only splits
+leave the executors. One job per pass serves all models.
+
+Trees grow as on an assembly line. A pass begins a few new trees and takes all unfinished ones a level further, each
+from the residuals of all trees that are complete by then. So 800 trees of depth 4 take 37 passes rather than 3,200.
+The line's pace follows from the settings alone and totals are whole numbers, so the trees are the same, bit for bit,
+for any number of shards.
 """
 
 import math
 import pickle
+from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
-from itertools import zip_longest
+from functools import reduce
+from itertools import count, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fadeaway.boosting.cohorts import Cohort, deal_examples, form_cohorts
-from fadeaway.boosting.grids import Summary, assign_bins, choose_cuts, merge_summaries, summarize_feature
+from fadeaway.boosting.fits import Fit, deal_examples, plan_fits
+from fadeaway.boosting.grids import assign_bins, choose_cuts, merge_summaries, summarize_feature
 from fadeaway.boosting.models import Model, check_node_count, feature_matrix
 from fadeaway.boosting.settings import ModelSpec
 from fadeaway.boosting.shards import Shard, ShardRows
-from fadeaway.boosting.trees import LEAF, Trees, finish_trees, learn_from, new_trees
-from fadeaway.workspace import ScratchFolder
+from fadeaway.boosting.trees import LEAF, LOTS, Trees, learn_from, unsplit_trees
+from fadeaway.workspace import materialize
 
-# Shards and their totals travel between tasks as parcels: one row that holds a few arrays.
-_PARCEL = "cohort bigint, shard bigint, arrays binary"
+# Arrays travel between tasks as parcels, one to a row. ``item`` tells a fit's parcels from one shard apart.
+_PARCEL = "fit bigint, item bigint, shard bigint, arrays binary"
+_Parcel = tuple[int, int, int, object]
 # No task sums more totals than this, however many shards a model has.
 _FAN_IN = 64
 # Stored shards take in the finished trees this often; until then every pass applies them anew.
-_TREES_PER_REWRITE = 8
+_TREES_PER_REWRITE = 160
 
-# From the number of a cohort and one of its shards to the arrays of a parcel.
-_ShardWork = Callable[[int, ShardRows], object]
+_Step = Callable[[Iterable], Iterator[_Parcel]]
 
 
 def fit_models(examples: DataFrame, specs: Mapping[Hashable, ModelSpec]) -> dict[Hashable, Model]:
@@ -45,218 +50,161 @@ def fit_models(examples: DataFrame, specs: Mapping[Hashable, ModelSpec]) -> dict
     that sample it), a ``label``, a positive ``weight`` and an array of ``features`` in which nulls are allowed.
     """
     check_node_count(sum((spec.settings.n_estimators + 1) * spec.settings.tree_size for spec in specs.values()))
-    cohorts = form_cohorts(examples, specs)
-    models = {}
-    if single := [cohort for cohort in cohorts if cohort.shards == 1]:
-        models |= _fit_within_shards(examples, single)
-    if spread := [cohort for cohort in cohorts if cohort.shards > 1]:
-        models |= _fit_across_shards(examples, spread)
-    return models
-
-
-def _parcel(cohort: int, shard: int, arrays) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({"cohort": [cohort], "shard": [shard], "arrays": [pickle.dumps(arrays)]})
-
-
-def _unpack(parcels: pa.RecordBatch | pa.Table) -> Iterator[tuple]:
-    for cohort, shard, arrays in zip(*parcels.columns):
-        yield cohort.as_py(), shard.as_py(), pickle.loads(arrays.as_buffer())
-
-
-def _collect(parcels: DataFrame) -> dict:
-    return {cohort: arrays for cohort, _, arrays in _unpack(parcels.toArrow())}
-
-
-def _unbinned(cohort: Cohort, examples: pa.RecordBatch) -> ShardRows:
-    """A batch of dealt examples, with the features' values standing in for their bins."""
-    member, key, label, weight = (examples[name].to_numpy() for name in ("member", "key", "label", "weight"))
-    return ShardRows(
-        member.astype(np.uint16),
-        key.astype(np.uint32),
-        residual=label.copy(),
-        weight=np.ceil(weight / cohort.weight_step[member]),
-        bins=feature_matrix(examples["features"]).T,
-    )
-
-
-def _joined(parts: Sequence[ShardRows]) -> ShardRows:
-    return ShardRows(*map(np.hstack, zip(*parts)))
-
-
-def _map_examples(examples: DataFrame, cohorts: Sequence[Cohort], work: _ShardWork) -> DataFrame:
-    """Deal the examples into shards, and make one parcel of each."""
-
-    def task(batches):
-        parts = []
-        for batch in batches:
-            number, shard = batch["cohort"][0].as_py(), batch["shard"][0].as_py()
-            parts.append(_unbinned(cohorts[number], batch))
-        if parts:
-            yield _parcel(number, shard, work(number, _joined(parts)))
-
-    return deal_examples(examples, cohorts).mapInArrow(task, _PARCEL)
-
+    if not (fits := plan_fits(examples, specs)):
+        return {}
+    dealt = deal_examples(examples, fits)
+    cuts = _cut_points(dealt, fits)
+    with closing(_Growth(fits, _binned(dealt, fits, cuts))) as growth:
+        for pass_no in count():
+            if all(fit.is_complete(pass_no) for fit in fits):
+                return {fit.name: _model(fit, growth.forests[at], cuts[at]) for at, fit in enumerate(fits)}
+            growth.run_pass(pass_no)
+
+
+def _packed(parcels: Iterable[_Parcel]) -> Iterator[pa.RecordBatch]:
+    for fit, item, shard, arrays in parcels:
+        yield pa.record_batch({"fit": [fit], "item": [item], "shard": [shard], "arrays": [pickle.dumps(arrays)]})
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[_Parcel]:
+    for batch in batches:
+        for *address, arrays in zip(*batch.columns):
+            yield *(part.as_py() for part in address), pickle.loads(arrays.as_buffer())
+
+
+def _merged(parcels: DataFrame, add: Callable, then: _Step) -> DataFrame:
+    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = reduce(add, (arrays for *_, arrays in _unpacked(batches)))
+        yield from _packed(then([(*(part.as_py() for part in key), total)]))
+
+    neighbours = parcels.withColumn("shard", F.expr(f"shard DIV {_FAN_IN}")).groupBy("fit", "item", "shard")
+    return neighbours.applyInArrow(merge, _PARCEL)
+
+
+def _aggregate(rows: DataFrame, fits: Sequence[Fit], measure: _Step, add: Callable, decide: _Step) -> Iterator[_Parcel]:
+    """Measure each partition, add the shards' parcels up in a tree of bounded fan-in, and decide at its root."""
+    shards = max(fit.shards for fit in fits)
+    then = decide if shards == 1 else iter
+    parcels = rows.mapInArrow(lambda batches: _packed(then(measure(batches))), _PARCEL)
+    while shards > 1:
+        shards = math.ceil(shards / _FAN_IN)
+        parcels = _merged(parcels, add, decide if shards == 1 else iter)
+    return _unpacked(parcels.toArrow().to_batches())
+
+
+def _gathered(fits: Sequence[Fit], examples: Iterable[pa.RecordBatch]) -> Iterator[_Parcel]:
+    """A task's dealt examples as its shards, with the features' values standing in for their bins."""
+    parts = defaultdict(list)
+    for batch in examples:
+        fit, lane, shard, key, label, weight = (column.to_numpy() for column in batch.columns[:-1])
+        features = feature_matrix(batch["features"])
+        for number, first in zip(*np.unique(fit, return_index=True)):
+            own = fit == number
+            rows = (key[own] % LOTS).astype(np.uint8), label[own], np.ceil(weight[own] / fits[number].weight_step)
+            parts[int(number), int(lane[first]), int(shard[first])].append((*rows, features[own].T))
+    for address in list(parts):
+        yield *address, ShardRows(*map(np.hstack, zip(*parts.pop(address))))
+
+
+def _cut_points(dealt: DataFrame, fits: Sequence[Fit]) -> dict[int, np.ndarray]:
+    """Every model gets its bins from its own training rows, so nothing leaks in from the rows it is tested on."""
 
-def _map_shards(parcels: DataFrame, work: _ShardWork) -> DataFrame:
-    """One parcel per shard, made from the parcel that holds its rows."""
+    def summarize(examples):
+        for *address, rows in _gathered(fits, examples):
+            yield *address, [summarize_feature(column) for column in rows.bins]
 
-    def task(batches):
-        for batch in batches:
-            for cohort, shard, arrays in _unpack(batch):
-                yield _parcel(cohort, shard, work(cohort, ShardRows(*arrays)))
+    def add(left, right):
+        return [merge_summaries(pair) for pair in zip(left, right)]
 
-    return parcels.mapInArrow(task, _PARCEL)
+    def choose(parcels):
+        for number, item, shard, summaries in parcels:
+            yield number, item, shard, choose_cuts(summaries, fits[number].settings.max_bins)
 
+    return {number: cuts for number, *_, cuts in _aggregate(dealt.filter("lane = 0"), fits, summarize, add, choose)}
 
-def _sum_parcels(parcels: DataFrame, shards: int, then: Callable, add_up: Callable = sum) -> DataFrame:
-    """Add up each cohort's parcels in a tree of bounded fan-in, and apply ``then`` to the total in the last task."""
-    last = shards <= _FAN_IN
 
-    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cohort, shard = (part.as_py() for part in key)
-        total = add_up(arrays for batch in batches for _, _, arrays in _unpack(batch))
-        yield _parcel(cohort, shard, then(cohort, total) if last else total)
+def _binned(dealt: DataFrame, fits: Sequence[Fit], cuts: Mapping[int, np.ndarray]) -> DataFrame:
+    def bin_shards(examples):
+        for number, lane, shard, rows in _gathered(fits, examples):
+            yield number, lane, shard, tuple(rows._replace(bins=assign_bins(rows.bins, cuts[number])))
 
-    neighbours = parcels.withColumn("shard", F.expr(f"shard DIV {_FAN_IN}")).groupBy("cohort", "shard")
-    summed = neighbours.applyInArrow(add, _PARCEL)
-    return summed if last else _sum_parcels(summed, math.ceil(shards / _FAN_IN), then, add_up)
+    return dealt.mapInArrow(lambda examples: _packed(bin_shards(examples)), _PARCEL)
 
 
-def _summaries(cohort: Cohort, rows: ShardRows) -> list[list[Summary]]:
-    """The distribution of each feature, by model."""
-    members = (rows.member == number for number in range(len(cohort.models)))
-    return [[summarize_feature(column[own]) for column in rows.bins] for own in members]
+class _Growth:
+    """The trees so far, and the binned shards that they are grown from.
 
+    Shards are cached on the executors and backed by shared storage, so a lost executor costs one re-read.
+    """
 
-def _merged_summaries(shards: Iterable[list[list[Summary]]]) -> list[list[Summary]]:
-    return [[merge_summaries(feature) for feature in zip(*model)] for model in zip(*shards)]
+    def __init__(self, fits: Sequence[Fit], shards: DataFrame):
+        self._fits, self._applied = fits, [0] * len(fits)
+        self._shards = materialize(shards).cache()
+        self.forests = [unsplit_trees(fit) for fit in fits]
+
+    def _recent_trees(self, pass_no: int) -> dict[int, Trees]:
+        """Of each fit that is still growing, the trees that its stored shards lack, up to the last one begun."""
+        return {
+            number: Trees(*(field[applied : fit.finished(pass_no + fit.settings.passes_per_tree)] for field in forest))
+            for number, (fit, forest, applied) in enumerate(zip(self._fits, self.forests, self._applied))
+            if not fit.is_complete(pass_no)
+        }
+
+    def _opener(self, recent: Mapping[int, Trees], pass_no: int) -> _Step:
+        """From stored parcels to the shards of the growing fits, with every finished tree applied."""
+        fits, applied = self._fits, self._applied
+
+        def open_shards(batches):
+            for number, lane, shard, arrays in _unpacked(batches):
+                if number in recent:
+                    finished = recent[number].numbered(range(applied[number], fits[number].finished(pass_no)))
+                    yield number, lane, shard, Shard(fits[number], ShardRows(*arrays), finished)
+
+        return open_shards
+
+    def _rewrite(self, pass_no: int) -> None:
+        open_shards, outdated = self._opener(self._recent_trees(pass_no), pass_no), self._shards
+
+        def catch_up(batches):
+            return _packed((*address, tuple(shard.rows)) for *address, shard in open_shards(batches))
+
+        self._shards = materialize(outdated.mapInArrow(catch_up, _PARCEL)).cache()
+        self._applied = [fit.finished(pass_no) for fit in self._fits]
+        outdated.unpersist()
+
+    def run_pass(self, pass_no: int) -> None:
+        """Take every tree that is due one level further."""
+        fits = self._fits
+        if any(fit.finished(pass_no) - applied >= _TREES_PER_REWRITE for fit, applied in zip(fits, self._applied)):
+            self._rewrite(pass_no)
+        recent = self._recent_trees(pass_no)
+        open_shards = self._opener(recent, pass_no)
+
+        def measure(batches):
+            for number, lane, shard_no, shard in open_shards(batches):
+                for depth, numbers in fits[number].due(pass_no, lane):
+                    totals = shard.measure(recent[number].numbered(numbers), depth)
+                    yield number, numbers[0], shard_no, (numbers, depth, totals)
+
+        def add(left, right):
+            return *left[:-1], left[-1] + right[-1]
+
+        def decide(parcels):
+            for number, own in groupby(parcels, itemgetter(0)):
+                fit, trees = fits[number], recent[number]
+                grown = [learn_from(fit, trees.numbered(numbers), *measured) for *_, (numbers, *measured) in own]
+                yield number, 0, 0, tuple(map(np.concatenate, zip(*grown)))
+
+        for number, *_, grown in _aggregate(self._shards, fits, measure, add, decide):
+            for field, values in zip(self.forests[number], grown):
+                field[Trees(*grown).number] = values
 
+    def close(self) -> None:
+        self._shards.unpersist()
 
-def _cuts(cohort: Cohort, summaries: list[list[Summary]]) -> np.ndarray:
-    """Every model gets its bins from its own training rows, so nothing leaks in from the rows it is tested on."""
-    return np.stack([choose_cuts(own, cohort.settings.max_bins) for own in summaries])
-
-
-def _binned(rows: ShardRows, cuts: np.ndarray) -> ShardRows:
-    """The rows with bins in place of cells, and model by model, which keeps each one's totals in the cache."""
-    members = (ShardRows(*(column[..., rows.member == number] for column in rows)) for number in range(len(cuts)))
-    return _joined([own._replace(bins=assign_bins(own.bins, limits)) for own, limits in zip(members, cuts)])
-
-
-def _node_arrays(cuts: np.ndarray, grown: Sequence[Trees]) -> tuple[np.ndarray, ...]:
-    """The grown trees by model, tree and node, with thresholds in place of bins."""
-    feature, last_left_bin, value, missing_left = (
-        np.stack([getattr(trees, name) for trees in grown], axis=1)
-        for name in ("feature", "last_left_bin", "value", "missing_left")
-    )
-    splits = feature != LEAF
-    thresholds = cuts[splits.nonzero()[0], feature[splits], last_left_bin[splits]]
-    value[splits] = np.minimum(thresholds, np.finfo(float).max)
-    return feature, value, missing_left
-
-
-def _named_models(cohorts: Sequence[Cohort], node_arrays: Mapping[int, tuple]) -> dict[Hashable, Model]:
-    return {
-        name: Model(cohorts[number].features, *nodes)
-        for number, arrays in node_arrays.items()
-        for name, *nodes in zip(cohorts[number].models, *arrays)
-    }
-
-
-def _fit_within_shards(examples: DataFrame, cohorts: Sequence[Cohort]) -> dict[Hashable, Model]:
-    def grow(number, rows):
-        cohort = cohorts[number]
-        cuts = _cuts(cohort, _summaries(cohort, rows))
-        shard, grown = Shard(cohort, _binned(rows, cuts)), []
-        for stage in cohort.stages():
-            growing = [new_trees(cohort, tree_no) for tree_no in stage]
-            for trees in growing:
-                for pass_no in range(cohort.passes(trees.number)):
-                    learn_from(cohort, trees, pass_no, shard.measure(trees, pass_no))
-                finish_trees(cohort, trees)
-            for trees in growing:
-                shard.apply(trees)
-            grown.extend(growing)
-        return _node_arrays(cuts, grown)
-
-    return _named_models(cohorts, _collect(_map_examples(examples, cohorts, grow)))
-
-
-class _StoredShards:
-    """Binned shards, cached on the executors and backed by shared storage, so a lost executor costs one re-read."""
-
-    def __init__(self, parcels: DataFrame, cohorts: Sequence[Cohort]):
-        self._cohorts = cohorts
-        self._store(parcels)
-
-    def _store(self, parcels: DataFrame) -> None:
-        self._folder = ScratchFolder(parcels.sparkSession, "shards")
-        self._parcels = self._folder.hold(parcels).cache()
-        self._unapplied = {number: [] for number in range(len(self._cohorts))}
-
-    def _visit(self, numbers: Iterable[int], work: Callable[[int, Shard], object]) -> DataFrame:
-        cohorts, unapplied = self._cohorts, self._unapplied
-
-        def caught_up(number, rows):
-            shard = Shard(cohorts[number], rows)
-            for trees in unapplied[number]:
-                shard.apply(trees)
-            return work(number, shard)
-
-        return _map_shards(self._parcels.filter(f"cohort IN ({', '.join(map(str, numbers))})"), caught_up)
-
-    def learn(self, growing: Mapping[int, list[Trees]], pass_no: int) -> dict[int, list[Trees]]:
-        """Run one pass over the shards of the cohorts in ``growing``, and return their extended trees."""
-        cohorts = self._cohorts
-
-        def measure(number, shard):
-            return np.stack([shard.measure(trees, pass_no) for trees in growing[number]])
-
-        def decide(number, totals):
-            for trees, own in zip(growing[number], totals):
-                learn_from(cohorts[number], trees, pass_no, own)
-            return [tuple(trees) for trees in growing[number]]
-
-        decided = _sum_parcels(self._visit(growing, measure), max(cohort.shards for cohort in cohorts), decide)
-        return {number: [Trees(*fields) for fields in stage] for number, stage in _collect(decided).items()}
-
-    def apply(self, finished: Mapping[int, list[Trees]]) -> None:
-        """Take finished trees off the residuals. Cohorts that have stopped growing are let go."""
-        for number, stage in finished.items():
-            self._unapplied[number].extend(stage)
-        if max(map(len, self._unapplied.values())) >= _TREES_PER_REWRITE:
-            folder, parcels = self._folder, self._parcels
-            self._store(self._visit(finished, lambda _, shard: tuple(shard.rows)))
-            parcels.unpersist()
-            folder.discard()
 
-    def close(self) -> None:
-        self._parcels.unpersist()
-        self._folder.discard()
-
-
-def _bin_across_shards(examples: DataFrame, cohorts: Sequence[Cohort]) -> tuple[dict[int, np.ndarray], _StoredShards]:
-    """Each cohort's cut points, from the summaries of all its shards, and the shards binned by them."""
-    summaries = _map_examples(examples, cohorts, lambda number, rows: _summaries(cohorts[number], rows))
-    shards = max(cohort.shards for cohort in cohorts)
-    cuts = _collect(_sum_parcels(summaries, shards, lambda number, own: _cuts(cohorts[number], own), _merged_summaries))
-    binned = _map_examples(examples, cohorts, lambda number, rows: tuple(_binned(rows, cuts[number])))
-    return cuts, _StoredShards(binned, cohorts)
-
-
-def _fit_across_shards(examples: DataFrame, cohorts: Sequence[Cohort]) -> dict[Hashable, Model]:
-    cuts, shards = _bin_across_shards(examples, cohorts)
-    grown = {number: [] for number in cuts}
-    with closing(shards):
-        for stages in zip_longest(*(cohort.stages() for cohort in cohorts)):
-            due = {number: stage for number, stage in enumerate(stages) if stage}
-            growing = {number: [new_trees(cohorts[number], tree_no) for tree_no in due[number]] for number in due}
-            passes = {number: cohorts[number].passes(due[number][0]) for number in due}
-            for pass_no in range(max(passes.values())):
-                growing |= shards.learn({n: growing[n] for n in due if pass_no < passes[n]}, pass_no)
-            for number, stage in growing.items():
-                for trees in stage:
-                    finish_trees(cohorts[number], trees)
-                grown[number].extend(stage)
-            shards.apply(growing)
-    return _named_models(cohorts, {number: _node_arrays(cuts[number], grown[number]) for number in grown})
+def _model(fit: Fit, forest: Trees, cuts: np.ndarray) -> Model:
+    """The grown trees with thresholds in place of bins."""
+    splits, value = forest.feature != LEAF, forest.value.copy()
+    value[splits] = np.minimum(cuts[forest.feature[splits], forest.last_left_bin[splits]], np.finfo(float).max)
+    return Model(fit.features, forest.feature.astype(np.int32), value, forest.missing_left)

@@ -1,62 +1,92 @@
-"""Deciding splits and leaf values from totals over all of a cohort's shards."""
+"""Growing trees: routing rows, and deciding splits and leaf values from totals over all of a model's shards."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from fadeaway.boosting.cohorts import Cohort
+from fadeaway.boosting.fits import Fit
 from fadeaway.boosting.grids import residual_quantiles
+from fadeaway.boosting.settings import BoostSettings
 
 LEAF = -1
+# Rows are dealt into this many lots by their keys, and a tree's sample is some of the lots.
+LOTS = 20
 # Nodes searched at once; more would fall out of the processor's cache.
 _SEARCH_BATCH = 8
 
 
 class Trees(NamedTuple):
-    """Tree ``number`` of each model in a cohort, by model and node.
+    """Some trees of one model, by tree and node.
 
     Node 1 is the root and node n has children 2n (left) and 2n + 1. A leaf passes all its rows to its left child.
-    Only the ``drawn_features``, in ascending order, are measured and split on.
     """
 
-    number: int
-    sampler: np.uint32
+    number: np.ndarray
+    drawn_lots: np.ndarray
     drawn_features: np.ndarray
     feature: np.ndarray
     last_left_bin: np.ndarray
     missing_left: np.ndarray
-    right_is_lighter: np.ndarray
     value: np.ndarray
 
+    def numbered(self, numbers: Sequence[int]) -> "Trees":
+        """A copy of the trees with these numbers."""
+        at = self.number.searchsorted(numbers)
+        return Trees(*(field[at] for field in self))
+
 
 def level(nodes: np.ndarray, depth: int) -> np.ndarray:
     """The columns of a `Trees` array that lie ``depth`` splits below the root."""
     return nodes[:, 1 << depth : 2 << depth]
 
 
-def new_trees(cohort: Cohort, number: int) -> Trees:
-    """Unsplit trees, with their random draws of rows and features fixed by the seed and their number."""
-    settings, width = cohort.settings, len(cohort.features)
-    random = np.random.default_rng([settings.random_state, number])
-    shape = len(cohort.models), settings.tree_size
-    return Trees(
-        number,
-        sampler=random.integers(2**32, dtype=np.uint32) | 1,
-        drawn_features=np.sort(random.permutation(width)[: max(1, int(settings.colsample_bytree * width))]),
-        feature=np.full(shape, LEAF, np.int32),
-        last_left_bin=np.zeros(shape, np.uint8),
-        missing_left=np.zeros(shape, bool),
-        right_is_lighter=np.zeros(shape, bool),
-        value=np.zeros(shape),
-    )
-
-
-def _increasing(cohort: Cohort) -> np.ndarray:
+def descend(columns: np.ndarray, splits: Sequence[tuple[np.ndarray, np.ndarray]], trees: int) -> np.ndarray:
+    """By tree and row, the row's place in the level below the last of ``splits``.
+
+    A level's splits are, by node and tree, the one of ``columns`` to look at and the highest value that goes left.
+    """
+    turns, place = [], np.zeros((trees, columns.shape[1]), np.min_scalar_type((1 << len(splits)) - 1))
+    for column, highest_left in splits:
+        # Decide every node of the level for every row, then keep the decision of the node that the row is in.
+        right = columns[column] > highest_left
+        for turn in turns:
+            half = len(right) // 2
+            right = right[:half] ^ ((right[:half] ^ right[half:]) & turn)
+        turns.append(right[0])
+        place += place + right[0]
+    return place
+
+
+def unsplit_trees(fit: Fit) -> Trees:
+    """All of a model's trees before any has grown. Tree 0 holds the starting value."""
+    shape = fit.settings.n_estimators + 1, fit.settings.tree_size
+    value = np.zeros(shape)
+    value[0] = fit.label_mean
+    splits = np.full(shape, LEAF, np.int16), np.zeros(shape, np.uint8), np.zeros(shape, bool)
+    return Trees(np.arange(shape[0]), *_draw_samples(fit.settings, len(fit.features)), *splits, value)
+
+
+def full_depth(fit: Fit, trees: Trees) -> int:
+    """Tree 0, which grows alone, stays a single leaf."""
+    return fit.settings.max_depth if trees.number[0] else 0
+
+
+def _draw_samples(settings: BoostSettings, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """By tree, which lots of rows and which of ``width`` features it sees. Tree 0 sees every row."""
+    draws = np.random.default_rng(settings.random_state).random((settings.n_estimators + 1, 1 + LOTS + width))
+    rounding, lots, features = np.split(draws, [1, 1 + LOTS], axis=1)
+    sizes = np.maximum(np.floor(settings.subsample * LOTS + rounding), 1)
+    sizes[0] = LOTS
+    return lots.argsort(axis=1) < sizes, features.argsort(axis=1) < max(int(settings.colsample_bytree * width), 1)
+
+
+def _increasing(fit: Fit) -> np.ndarray:
     """For each feature, whether forecasts may only rise with it."""
-    return np.array([name in cohort.settings.increasing for name in cohort.features])
+    return np.array([name in fit.settings.increasing for name in fit.features])
 
 
-def _search(totals: np.ndarray, increasing: np.ndarray, penalty: np.ndarray, least: np.ndarray) -> np.ndarray:
+def _search(totals: np.ndarray, drawn: np.ndarray, increasing: np.ndarray, penalty: float, least: float) -> np.ndarray:
     """Each node's best split as a flat position by side for missing values, feature and bin; -1 without one.
 
     ``totals`` holds running sums over the bins, the last of which is for missing values. So a bin's entry is the
@@ -78,9 +108,10 @@ def _search(totals: np.ndarray, increasing: np.ndarray, penalty: np.ndarray, lea
     np.subtract(whole, left, out=right)
 
     gradients, weights = sides
-    heavy = weights >= least.astype(np.float32).reshape(-1, 1, 1)
+    heavy = weights >= np.float32(least)
     allowed = heavy[0] & heavy[1]
-    weights += penalty.astype(np.float32).reshape(-1, 1, 1)
+    allowed[~drawn[:, tried % features]] = False
+    weights += np.float32(penalty)
     steps = np.divide(gradients, weights, out=weights)
     for row in np.flatnonzero(increasing[tried % features]):
         allowed[:, row] &= steps[0, :, row] <= steps[1, :, row]
@@ -91,15 +122,14 @@ def _search(totals: np.ndarray, increasing: np.ndarray, penalty: np.ndarray, lea
     return np.where(scores[np.arange(nodes), best] > 0, tried[best // bins] * bins + best % bins, -1)
 
 
-def _split_level(cohort: Cohort, trees: Trees, depth: int, totals: np.ndarray) -> None:
+def _split_level(fit: Fit, trees: Trees, depth: int, totals: np.ndarray) -> None:
     """Give each node of a level the split that most raises its sides' gradient² / (weight + penalty)."""
     nodes, features, bins = totals.shape
-    unit = (1 / cohort.weight_step).repeat(1 << depth)
-    penalty = np.maximum(cohort.settings.l2_penalty * unit, 1)
-    least = np.maximum(cohort.settings.min_leaf_weight * unit, 1)
+    penalty = max(fit.settings.l2_penalty / fit.weight_step, 1)
+    least = max(fit.settings.min_leaf_weight / fit.weight_step, 1)
+    drawn, increasing = trees.drawn_features.repeat(1 << depth, axis=0), _increasing(fit)
     batches = (slice(first, first + _SEARCH_BATCH) for first in range(0, nodes, _SEARCH_BATCH))
-    increasing = _increasing(cohort)[trees.drawn_features]
-    best = np.concatenate([_search(totals[part], increasing, penalty[part], least[part]) for part in batches])
+    best = np.concatenate([_search(totals[part], drawn[part], increasing, penalty, least) for part in batches])
     missing_left, feature, last_bin = np.unravel_index(np.maximum(best, 0), (2, features, bins))
 
     # The search ran in single precision. The chosen splits are confirmed and valued from the exact totals.
@@ -112,43 +142,44 @@ def _split_level(cohort: Cohort, trees: Trees, depth: int, totals: np.ndarray) -
     score = gradient * step
     split = (best >= 0) & (np.minimum(weight[0], weight[1]) >= least) & (score[0] + score[1] > score[2])
 
-    level(trees.feature, depth).flat = np.where(split, trees.drawn_features[feature], LEAF)
+    level(trees.feature, depth).flat = np.where(split, feature, LEAF)
     level(trees.last_left_bin, depth).flat = np.where(split, last_bin, bins - 1)
     level(trees.missing_left, depth).flat = split & (missing_left == 1)
-    level(trees.right_is_lighter, depth).flat = ~split | (weight[1] < weight[0])
     level(trees.value, depth).flat = step[2]
     level(trees.value, depth + 1).flat = np.where(split, step[:2], step[2]).T
 
 
-def learn_from(cohort: Cohort, trees: Trees, pass_no: int, totals: np.ndarray) -> None:
-    """Extend ``trees`` with the summed `Shard.measure` results of one pass."""
-    depth = cohort.depth(trees.number)
-    if pass_no < depth:
-        _split_level(cohort, trees, pass_no, totals)
-        return
-    for above in range(depth, -1, -1):
-        level(trees.value, above).flat = residual_quantiles(totals, cohort.settings.quantile)
-        if above:
-            totals = totals[0::2] + totals[1::2]
+def learn_from(fit: Fit, trees: Trees, depth: int, totals: np.ndarray) -> Trees:
+    """Extend ``trees`` with what all shards measured at ``depth``, and finish them if that was their last pass."""
+    at_leaves = depth == full_depth(fit, trees)
+    if at_leaves:
+        for above in range(depth + 1):
+            below = totals.reshape(-1, 1 << depth - above, totals.shape[1]).sum(axis=1)
+            level(trees.value, above).flat = residual_quantiles(below, fit.settings.quantile)
+    else:
+        _split_level(fit, trees, depth, totals)
+    if at_leaves or depth + 1 == fit.settings.passes_per_tree:
+        _finish(fit, trees)
+    return trees
 
 
-def finish_trees(cohort: Cohort, trees: Trees) -> None:
+def _finish(fit: Fit, trees: Trees) -> None:
     """Turn the nodes' steps into what they add to a forecast.
 
     Under a split on an increasing feature, everything on the left is held at or below the midpoint of the two
     children, and everything on the right at or above it. That makes the whole tree monotone in the feature.
     """
-    constrained = _increasing(cohort)[trees.feature] & (trees.feature != LEAF)
-    low, high = (np.full((len(cohort.models), 1), limit) for limit in (-np.inf, np.inf))
-    for depth in range(cohort.depth(trees.number)):
+    constrained = _increasing(fit)[trees.feature] & (trees.feature != LEAF)
+    low, high = (np.full((len(trees.number), 1), limit) for limit in (-np.inf, np.inf))
+    for depth in range(full_depth(fit, trees)):
         low, high = low.repeat(2, axis=1), high.repeat(2, axis=1)
         children = np.minimum(np.maximum(level(trees.value, depth + 1), low), high)
         middle = (children[:, 0::2] + children[:, 1::2]) / 2
         np.copyto(high[:, 0::2], middle, where=level(constrained, depth))
         np.copyto(low[:, 1::2], middle, where=level(constrained, depth))
         np.minimum(np.maximum(children, low), high, out=level(trees.value, depth + 1))
-    trees.value[:] *= cohort.label_scale[:, None]
-    if trees.number:
-        trees.value[:] *= cohort.settings.learning_rate
+    trees.value[:] *= fit.label_scale
+    if trees.number[0]:
+        trees.value[:] *= fit.settings.learning_rate
     else:
-        trees.value[:] += cohort.label_mean[:, None]
+        trees.value[:] = level(trees.value, 0) + fit.label_mean

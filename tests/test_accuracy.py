@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from fadeaway.boosting.fits import SHARD_ROWS_SETTING
 from fadeaway.config import MODELS
 from fadeaway.jobs.models import experiments
 from fadeaway.jobs.models.forecasts import forecast_leaderboard, monotone_response
@@ -43,6 +44,13 @@ def test_standard_models_have_800_trees_of_depth_4(fits, report):
     assert {MODELS.spec("impact", horizon).settings.learning_rate for horizon in MODELS.horizons} == {0.01}
 
 
+def test_800_trees_are_the_same_when_a_model_is_fitted_alone_on_several_shards(fits, table, setting):
+    with setting(SHARD_ROWS_SETTING, "800"):
+        alone = forecasting.fit(table, replace(MODELS.only("impact"), horizons=(3,)), Scope.FINAL)
+    ((key, model),) = alone.models.items()
+    np.testing.assert_equal(tuple(model), tuple(fits.models[key]))
+
+
 def test_every_backtest_beats_both_baselines(report, data_dir):
     baselines = plain_sql_frame("baseline_backtest", data_dir).groupby(SERIES).cv_mae.min()
     assert (report.cv_mae < 0.9 * baselines).all()

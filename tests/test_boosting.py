@@ -9,13 +9,12 @@ import pyarrow as pa
 import pytest
 
 from fadeaway.boosting import stumps, training
-from fadeaway.boosting.cohorts import SHARD_ROWS_SETTING, deal_examples, form_cohorts
+from fadeaway.boosting.fits import SHARD_ROWS_SETTING, deal_examples, plan_fits
 from fadeaway.boosting.grids import assign_bins, choose_cuts, merge_summaries, summarize_feature
 from fadeaway.boosting.models import add_forecast, load_models, node_table
 from fadeaway.boosting.settings import BoostSettings, ModelSpec
 from fadeaway.boosting.stumps import fit_stumps, stump_errors
 from fadeaway.boosting.training import fit_models
-from fadeaway.boosting.trees import new_trees
 from tests.comparing import records_of
 
 NAMES = ("rising", "wavy", "patchy", "noise")
@@ -149,7 +148,7 @@ def test_a_model_ignores_row_order_and_the_models_fitted_beside_it(spark, models
 
 
 def test_sharded_fits_equal_single_shard_fits_bit_for_bit(spark, setting, monkeypatch):
-    data = sample(3000, seed=6)
+    data = sample(12_000, seed=6)
     small = replace(SETTINGS, n_estimators=5, max_depth=2)
     variants = {
         "mean": small,
@@ -159,19 +158,30 @@ def test_sharded_fits_equal_single_shard_fits_bit_for_bit(spark, setting, monkey
     expected = fit(spark, data, **variants)
     monkeypatch.setattr(training, "_FAN_IN", 3)
     monkeypatch.setattr(training, "_TREES_PER_REWRITE", 2)
-    with setting(SHARD_ROWS_SETTING, "700"):
+    with setting(SHARD_ROWS_SETTING, "2500"):
         assert_same_models(fit(spark, data, **variants), expected)
 
 
+def test_a_standard_model_is_spread_over_tasks_and_takes_few_passes(spark):
+    spec = ModelSpec(NAMES, BoostSettings(learning_rate=0.01))
+    (planned,) = plan_fits(as_examples(spark, ["only"], *sample(100, seed=1)), {"only": spec})
+    assert planned.lanes == min(spark.sparkContext.defaultParallelism, 24)
+    assert planned.is_complete(37) and not planned.is_complete(36)
+    work = [(at, *due) for at in range(37) for lane in range(planned.lanes) for due in planned.due(at, lane)]
+    steps = sorted((tree, at, depth) for at, depth, trees in work for tree in trees)
+    assert [(tree, depth) for tree, _, depth in steps] == list(product(range(1, 801), range(4)))
+    assert all(planned.finished(at) <= tree < planned.finished(at) + 96 for tree, at, _ in steps)
+
+
 def test_a_sharded_fit_survives_losing_its_cached_shards(spark, setting, monkeypatch):
     data, small = sample(2000, seed=6), replace(SETTINGS, n_estimators=3, max_depth=1)
-    expected = fit(spark, data, only=small)
+    expected, run_pass = fit(spark, data, only=small), training._Growth.run_pass
 
     def lose_cache_first(*arguments):
         spark.catalog.clearCache()
-        return new_trees(*arguments)
+        run_pass(*arguments)
 
-    monkeypatch.setattr(training, "new_trees", lose_cache_first)
+    monkeypatch.setattr(training._Growth, "run_pass", lose_cache_first)
     monkeypatch.setattr(training, "_TREES_PER_REWRITE", 2)
     with setting(SHARD_ROWS_SETTING, "700"):
         assert_same_models(fit(spark, data, only=small), expected)
@@ -212,8 +222,11 @@ def test_shifting_a_whole_numbered_feature_changes_no_forecast(spark):
     features, _, weights = sample(3000, seed=1)
     features[:, 1] = np.arange(3000) % 24
     labels, shifted = features[:, 1] % 2, features + [0, 2000, 0, 0]
-    settings = BoostSettings(n_estimators=80, learning_rate=0.5)
-    plain, moved = (predict(spark, fit(spark, (x, labels, weights), m=settings)["m"], x) for x in (features, shifted))
+    settings = BoostSettings(n_estimators=14, learning_rate=1)
+    both = {"plain": features, "moved": shifted}
+    first, second = (as_examples(spark, [name], values, labels, weights) for name, values in both.items())
+    fitted = fit_models(first.union(second), dict.fromkeys(both, ModelSpec(NAMES, settings)))
+    plain, moved = (predict(spark, fitted[name], values) for name, values in both.items())
     np.testing.assert_array_equal(plain, moved)
     assert np.abs(moved - labels).mean() < 0.02
 
@@ -224,11 +237,12 @@ def test_by_default_255_distinct_values_stay_apart_however_close():
     assert assign_bins(np.append(values, np.nan)[None], cuts).tolist() == [list(range(256))]
 
 
-def test_merged_summaries_keep_every_row_and_nearly_exact_ranks():
+def test_merged_summaries_keep_exact_ranks_and_equal_that_of_all_rows():
     shards = np.random.default_rng(0).lognormal(size=(5, 40_000))
-    values, counts = merge_summaries(map(summarize_feature, shards))
-    assert counts.sum() == shards.size
-    assert np.abs(np.searchsorted(np.sort(shards, axis=None), values, "right") - counts.cumsum()).max() < 30
+    _, _, greatest, counts = merged = merge_summaries(map(summarize_feature, shards))
+    np.testing.assert_equal(merged, summarize_feature(shards.ravel()))
+    np.testing.assert_array_equal(np.searchsorted(np.sort(shards, axis=None), greatest, "right"), counts.cumsum())
+    assert counts.sum() == shards.size and counts.max() < shards.size / 1000
 
 
 def test_no_task_gets_much_more_than_a_shard(spark, setting):
@@ -236,8 +250,8 @@ def test_no_task_gets_much_more_than_a_shard(spark, setting):
     small = as_examples(spark, [str(number) for number in range(40)], *sample(400, seed=1))
     examples = large.union(small)
     with setting(SHARD_ROWS_SETTING, "1000"):
-        cohorts = form_cohorts(examples, dict.fromkeys(["large", *map(str, range(40))], ModelSpec(NAMES, SETTINGS)))
-    sizes = deal_examples(examples, cohorts).selectExpr("spark_partition_id() AS task").toPandas().value_counts()
+        fits = plan_fits(examples, dict.fromkeys(["large", *map(str, range(40))], ModelSpec(NAMES, SETTINGS)))
+    sizes = deal_examples(examples, fits).selectExpr("spark_partition_id() AS task").toPandas().value_counts()
     assert sizes.sum() == 26_000
     assert sizes.max() < 1100
 
