@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column's name as Spark must be given it if it may hold dots, spaces or backticks."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def derive(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
     """Add or replace columns, each given as a SQL expression over the existing ones."""
     return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})

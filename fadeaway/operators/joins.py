@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fadeaway.operators.columns import unused_name
+from fadeaway.operators.columns import quoted, unused_name
 from fadeaway.workspace import materialize_and_measure
 
 BROADCAST_BYTES_SETTING = "spark.fadeaway.broadcastBytes"
@@ -13,6 +13,18 @@ _DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _SALTS = 4096
 
 
+def _measure(lookup: DataFrame) -> tuple[DataFrame, bool]:
+    """``lookup`` materialized, and whether it is small enough to broadcast."""
+    lookup, size = materialize_and_measure(lookup, "coalesce(sum(octet_length(to_json(struct(*)))), 0)")
+    return lookup, size <= int(lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
+def measured(lookup: DataFrame) -> DataFrame:
+    """``lookup`` computed once for several joins, which broadcast it if it is under the limit of `join_lookup`."""
+    lookup, small = _measure(lookup)
+    return F.broadcast(lookup) if small else lookup
+
+
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -21,8 +33,8 @@ def join_lookup(
     A lookup that is under ``spark.fadeaway.broadcastBytes`` as JSON text is broadcast, and the facts stay where
     they are. A larger one is joined by `join_salted`.
     """
-    lookup, size = materialize_and_measure(lookup, "coalesce(sum(octet_length(to_json(struct(*)))), 0)")
-    if size <= int(facts.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))):
+    lookup, small = _measure(lookup)
+    if small:
         return facts.join(F.broadcast(lookup), list(keys), how)
     return join_salted(facts, lookup, keys, spread_by, how)
 
@@ -43,6 +55,6 @@ def join_salted(
 def replace_keys(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored`` with all rows of each changed key replaced by the change, and new keys and columns added."""
     shared = (field for field in stored.schema if field.name.lower() in map(str.lower, changes.columns))
-    typed = changes.withColumns({field.name: F.col(f"`{field.name}`").try_cast(field.dataType) for field in shared})
+    typed = changes.withColumns({field.name: F.col(quoted(field.name)).try_cast(field.dataType) for field in shared})
     untouched = stored.join(changes.select(*keys), list(keys), "left_anti")
-    return untouched.select(*(f"`{name}`" for name in stored.columns)).unionByName(typed, allowMissingColumns=True)
+    return untouched.select(*map(quoted, stored.columns)).unionByName(typed, allowMissingColumns=True)

@@ -8,13 +8,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fadeaway.operators.columns import summarize
+from fadeaway.operators.columns import quoted, summarize
 
 
 def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
     """Columns are picked one by one, so that unused ones are pruned. ``order`` must therefore have no ties."""
-    picks = {f"`{name}`": f"{pick}(`{name}`, ({', '.join(order)}))" for name in rows.columns if name not in keys}
-    return summarize(rows, keys, picks)
+    names = (quoted(name) for name in rows.columns if name not in keys)
+    return summarize(rows, keys, {name: f"{pick}({name}, ({', '.join(order)}))" for name in names})
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

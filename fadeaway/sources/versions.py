@@ -5,22 +5,29 @@ folder, which a marker file completes, and readers take the newest complete one.
 versions; those of earlier runs are left to the operator's retention policy. A location takes one writer at a time.
 """
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from copy import copy
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fadeaway.workspace import Folder, NewFolder
+from fadeaway.operators.joins import measured
+from fadeaway.workspace import Folder, NewFolder, materialize
 
 _MARKER = "_COMPLETE"
 _VERSION = re.compile(r"v(\d{8})")
 _MAX_PARTS = 256
 # A part of an appended table is rewritten once it has this many layers.
 _MAX_LAYERS = 32
+# Deletion vectors are broadcast up to this size on disk, about two million words, and appends keep them below it.
+_MAX_VECTOR_BYTES = 8 * 2**20
+_VECTORS = "_of_file bigint, _word bigint, _bits bigint"
 
 
 class VersionedFolder:
@@ -29,18 +36,27 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.root = Folder(spark, path)
         self._written: list[NewFolder] = []
+        self._last_visible = math.inf
 
     def _names(self) -> list[str]:
         return [name for name in self.root.names() if _VERSION.fullmatch(name)]
 
     def history(self) -> Iterator[Folder]:
         """The complete versions, newest first."""
-        versions = (self.root.child(name) for name in reversed(self._names()))
+        versions = (self.root.child(name) for name in reversed(self._names()) if int(name[1:]) <= self._last_visible)
         return (version for version in versions if version.child(_MARKER).exists())
 
     def current(self) -> Folder | None:
         return next(self.history(), None)
 
+    def pinned(self) -> tuple[int, Self]:
+        """The number of the current version, and a reader that goes on showing it whatever is written later."""
+        if (version := self.current()) is None:
+            raise FileNotFoundError(f"Nothing has been stored at {self.root.path}.")
+        reader = copy(self)
+        reader._last_visible = int(version.path.rpartition("/v")[2])
+        return reader._last_visible, reader
+
     def next_number(self) -> int:
         return max((int(name[1:]) for name in self._names()), default=0) + 1
 
@@ -71,6 +87,17 @@ class VersionedFolder:
             self._written.remove(superseded)
 
 
+class Archive(VersionedFolder):
+    """A location in which each version adds to those before it, so that none is ever outdated."""
+
+    def _in_use(self) -> set[str]:
+        return {version.path for version in self.history()}
+
+    def paths_of(self, name: str) -> list[str]:
+        """The entries of this name in all versions."""
+        return [entry.path for version in self.history() if (entry := version.child(name)).exists()]
+
+
 class StoredTable(VersionedFolder):
     """A Parquet table that is rewritten as a whole."""
 
@@ -145,11 +172,19 @@ class MergedTable(_PartedTable):
         self.replace_parts(combine(self.read_around(changes), changes))
 
 
+def _is_vectors(path: str) -> bool:
+    return path.split("/")[-2] == "layer=deleted"
+
+
 class AppendedTable(_PartedTable):
-    """A large table that takes in changes at the cost of writing just them, as a new layer over the parts they touch.
+    """A large table with one row per value of ``keys``, which takes in changes at the cost of writing just them.
+
+    New rows go into a new layer over the parts that they touch, with deletion vectors: one bit for each row of an older
+    file that they supersede. Reading is therefore a single scan that skips the marked rows, and shuffles nothing.
 
-    ``resolve`` reduces rows to one per value of ``keys``, whatever their order and repeats, so appending the same
-    changes twice does no harm. Reading applies it to the changed keys only.
+    ``resolve`` reduces the stored rows and the changes of some keys to one row per key, whatever their order and
+    repeats. Without it, changes must have one row per key, and replace what is stored. Either way, appending the same
+    changes again writes no row.
     """
 
     def __init__(
@@ -159,7 +194,7 @@ class AppendedTable(_PartedTable):
         schema: StructType,
         locality: Column,
         keys: Sequence[str],
-        resolve: Callable[[DataFrame], DataFrame],
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
     ):
         super().__init__(spark, path, schema, locality)
         self._keys, self._resolve = list(keys), resolve
@@ -168,43 +203,92 @@ class AppendedTable(_PartedTable):
         """Each part's folders, newest first. The last holds the whole part as of its version."""
         layers, complete = defaultdict(list), set()
         for version in self.history():
-            for kind in ("whole=false", "whole=true"):
-                for name in set(version.child(f"rows/{kind}").names()) - complete:
-                    layers[int(name.removeprefix("part="))].append(f"{version.path}/rows/{kind}/{name}")
-                    complete |= {name} if kind == "whole=true" else set()
-        return layers
+            for layer in ("layer=deleted", "layer=added", "layer=whole"):
+                for name in set(version.child(f"rows/{layer}").names()) - complete:
+                    layers[int(name.removeprefix("part="))].append(f"{version.path}/rows/{layer}/{name}")
+                    complete |= {name} if layer == "layer=whole" else set()
+        return dict(layers)
 
     def _in_use(self) -> set[str]:
         return {path.rpartition("/rows/")[0] for paths in self._layers().values() for path in paths}
 
-    def _scan_parts(self, layers: dict[int, list[str]], parts: Iterable[int]) -> DataFrame:
-        return self._scan([path for part in parts for path in layers.get(part, [])])
+    def _vector_bytes(self, paths: Iterable[str]) -> int:
+        return sum(Folder(self.root.spark, path).size() for path in filter(_is_vectors, paths))
+
+    def _placed_scan(self, paths: Sequence[str]) -> DataFrame:
+        """Rows with the ``_file`` that they are in and their ``_position`` there. Files keep their names if moved."""
+        file, position = "xxhash64(substring_index(_metadata.file_path, '/', -2))", "_metadata.row_index"
+        file, position = (file, position) if paths else ("0L", "0L")
+        return self._scan(paths).selectExpr("*", f"{file} AS _file", f"{position} AS _position")
+
+    def _placed_rows(self, layers: dict[int, list[str]], parts: Iterable[int]) -> DataFrame:
+        """The current rows of some parts, with their places."""
+        stacks = [layers[part] for part in parts if part in layers]
+        settled = self._placed_scan([path for paths in stacks if not any(map(_is_vectors, paths)) for path in paths])
+        if not (revised := [path for paths in stacks if any(map(_is_vectors, paths)) for path in paths]):
+            return settled
+        vectors = self.root.spark.read.schema(_VECTORS).parquet(*filter(_is_vectors, revised))
+        if self._vector_bytes(revised) <= _MAX_VECTOR_BYTES:
+            vectors = F.broadcast(vectors)
+        marked = F.expr("_file = _of_file AND _position DIV 64 = _word AND getbit(_bits, int(_position % 64)) = 1")
+        rows = self._placed_scan([path for path in revised if not _is_vectors(path)])
+        return settled.union(rows.join(vectors, marked, "left_anti"))
 
     def read(self) -> DataFrame:
-        stacks = self._layers().values()
-        settled = self._scan([paths[0] for paths in stacks if len(paths) == 1])
-        base = self._scan([paths[-1] for paths in stacks if len(paths) > 1])
-        changes = self._scan([path for paths in stacks for path in paths[:-1]])
-        changed = self._resolve(_matching(base, changes, self._keys, "left_semi").union(changes))
-        return settled.union(_matching(base, changes, self._keys, "left_anti")).unionByName(changed)
+        layers = self._layers()
+        return self._placed_rows(layers, layers).select(*self._schema.names)
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the parts that ``rows`` belong to."""
+        return self._placed_rows(self._layers(), self._parts_of(rows)).select(*self._schema.names)
 
     def read_matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The current rows that share both their part and these key ``columns`` with any of ``rows``."""
-        stored = self._scan_parts(self._layers(), self._parts_of(rows))
-        stored, rows = (each.withColumn("part", self._part) for each in (stored, rows))
-        return self._resolve(_matching(stored, rows, [*columns, "part"], "left_semi").drop("part"))
+        stored, rows = (each.withColumn("part", self._part) for each in (self.read_around(rows), rows))
+        return _matching(stored, rows, [*columns, "part"]).drop("part")
+
+    def _crowded(self, layers: dict[int, list[str]]) -> set[int]:
+        """The parts with too many layers, and those with the largest deletion vectors while all have too many."""
+        crowded = {part for part, paths in layers.items() if len(paths) - sum(map(_is_vectors, paths)) >= _MAX_LAYERS}
+        sizes = sorted((self._vector_bytes(layers[part]), part) for part in layers.keys() - crowded)
+        while sum(size for size, _ in sizes) > _MAX_VECTOR_BYTES / 2:
+            crowded.add(sizes.pop()[1])
+        return crowded
+
+    def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        stored = stored.select(*self._schema.names)
+        if self._resolve is None:
+            return stored.join(changes, self._keys, "left_anti").unionByName(changes).select(*self._schema.names)
+        return self._resolve(stored.unionByName(changes)).select(*self._schema.names)
+
+    def _differences(self, layers: dict[int, list[str]], changes: DataFrame) -> DataFrame:
+        """The rows that ``changes`` add to their parts, and the deletion vectors of the rows that they supersede."""
+        met = materialize(_matching(self._placed_rows(layers, self._parts_of(changes)), changes, self._keys))
+        row, part = F.struct(*self._schema.names).alias("_row"), self._part.alias("part")
+        wanted = self._combine(met, changes).select(row, part, F.lit(True).alias("_stays"))
+        both = met.select(row, part, "_file", "_position").join(wanted, ["_row", "part"], "full")
+        added = both.filter("_file IS NULL").selectExpr("_row.*", "part", "'added' AS layer")
+        marks = both.filter("_stays IS NULL").selectExpr(
+            "part", "'deleted' AS layer", "_file AS _of_file", "_position DIV 64 AS _word", "int(_position % 64) AS bit"
+        )
+        deleted = marks.groupBy("part", "layer", "_of_file", "_word").agg(F.expr("bit_or(shiftleft(1L, bit)) AS _bits"))
+        return added.unionByName(deleted, allowMissingColumns=True)
 
     def append(self, changes: DataFrame) -> None:
-        """Take in ``changes``, which are read once. Parts that have too many layers are rewritten on the way."""
+        """Take in ``changes``, which are read once. Crowded parts are rewritten on the way."""
         layers = self._layers()
-        crowded = [part for part, paths in layers.items() if len(paths) >= _MAX_LAYERS]
-        placed = self._resolve(self._scan_parts(layers, crowded).unionByName(changes)).withColumn("part", self._part)
-        layered = placed.hint("rebalance", "part").withColumn("whole", ~F.col("part").isin(layers.keys() - crowded))
+        crowded, changes = self._crowded(layers), materialize(changes) if layers else changes
+        layered = self._part.isin(layers.keys() - crowded)
+        whole = self._combine(self._placed_rows(layers, crowded), changes.filter(~layered))
+        written = whole.withColumns({"part": self._part, "layer": F.lit("whole")})
+        if layers:
+            written = written.unionByName(self._differences(layers, changes.filter(layered)), allowMissingColumns=True)
+        placed = written.hint("rebalance", "layer", "part")
         with self.replace() as version:
-            layered.write.parquet(f"{version.path}/rows", partitionBy=["whole", "part"])
+            placed.write.parquet(f"{version.path}/rows", partitionBy=["layer", "part"])
 
 
-def _matching(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
-    """A semi or anti join on ``columns``, in which null equals null."""
-    wanted = others.select(F.struct(*columns).alias("_wanted")).distinct()
-    return rows.join(wanted, [F.col(name).eqNullSafe(F.col("_wanted")[name]) for name in columns], how)
+def _matching(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A semi join on ``columns``, in which null equals null."""
+    wanted = measured(others.select(F.struct(*columns).alias("_wanted")).distinct())
+    return rows.join(wanted, [F.col(name).eqNullSafe(F.col("_wanted")[name]) for name in columns], "left_semi")

@@ -5,6 +5,7 @@ a job outlives the loss of any of them.
 """
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,19 @@ class Folder:
         """Create an empty file in the folder."""
         self._files.createNewFile(self.child(name)._location)
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file in the folder. It is an error if there is one of that name."""
+        with closing(self._files.create(self.child(name)._location, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self.child(name)._location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
 
 class NewFolder(Folder):
     """A folder that this object creates. No other kind can be deleted."""

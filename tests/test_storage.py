@@ -69,12 +69,16 @@ def test_a_merge_rewrites_only_the_parts_it_touches(spark, tmp_path):
     assert [Path(path).name for path in table.outdated()] == ["v00000004"]
 
 
-def test_one_corrected_game_is_written_as_one_row(spark, league, tmp_path):
+def test_one_corrected_game_is_one_row_and_one_bit_and_is_read_without_a_shuffle(spark, league, tmp_path, capsys):
     before = game_log_upsert(spark, league, tmp_path).count()
     log = stored_log(spark, f"{tmp_path}/game_log")
     later = {"pts": F.lit(99.0), "pulled_at": F.expr("TIMESTAMP_NTZ '2030-01-01'")}
     log.append(log.read().filter("player_id = 8").withColumns(later))
-    assert spark.read.parquet(f"{log.current().path}/rows").count() == 1
+    written = spark.read.parquet(f"{log.current().path}/rows").selectExpr("layer", "bit_count(_bits)")
+    assert_same_rows(written, [("added", None), ("deleted", 1)])
+    log.read().explain("formatted")
+    plan = capsys.readouterr().out
+    assert "partitioning" not in plan and "Aggregate" not in plan and "BroadcastHashJoin LeftAnti" in plan
     assert (log.read().count(), rows_of(log.read().filter("player_id = 8").select("pts"))) == (before, [(99.0,)])
 
 
@@ -91,7 +95,22 @@ def test_a_part_with_too_many_layers_is_rewritten_alone(spark, tmp_path, monkeyp
         table.append(changes)
     assert_same_rows(table.read(), [(1, 1), (2, 5), (3, 1), (11, 1), (None, 2)])
     assert_same_rows(table.read_matching(rows((2, 0), (None, 0)), ["key"]), [(2, 5), (None, 2)])
-    assert spark.read.parquet(f"{table.current().path}/rows/whole=true").count() == 4
+    assert spark.read.parquet(f"{table.current().path}/rows/layer=whole").count() == 4
+
+
+def test_deletion_vectors_too_large_to_broadcast_still_apply_and_are_then_compacted(spark, tmp_path, monkeypatch):
+    def rows(step, value):
+        return spark.range(0, 300, step).selectExpr("id", f"{value} AS value")
+
+    monkeypatch.setattr(versions, "_MAX_VECTOR_BYTES", 0)
+    table = AppendedTable(spark, tmp_path, rows(1, 0).schema, F.lit(0), ["id"])
+    table.append(rows(1, 1))
+    _, pinned = table.pinned()
+    table.append(rows(3, 2))
+    assert_same_rows(table.read(), [(key, 1 if key % 3 else 2) for key in range(300)])
+    assert_same_rows(pinned.read(), rows(1, 1))
+    table.append(rows(3, 1))
+    assert_same_rows(spark.read.parquet(f"{table.current().path}/rows/layer=whole").select("id", "value"), rows(1, 1))
 
 
 def test_the_cache_reads_its_source_only_when_missing_or_refreshed(spark, tmp_path):
