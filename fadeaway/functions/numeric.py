@@ -5,11 +5,23 @@ from pyspark.sql import functions as F
 
 _COARSE = f"{2**16}D"
 _FINE = f"{2**32}D"
+# An aggregate that changes when the content of a table without repeated rows does.
+CONTENT_HASH = "bit_xor(xxhash64(to_json(struct(*))))"
 
 
-def _stable_sum(value: str) -> str:
+def stable_parts(value: str) -> tuple[str, str]:
+    """SQL for the coarse and the fine whole number that `stable_sum` cuts a value into."""
     scaled = f"({value}) * {_COARSE}"
-    return f"(sum(rint({scaled})) + sum(rint(({scaled} - rint({scaled})) * {_FINE})) / {_FINE}) / {_COARSE}"
+    return f"rint({scaled})", f"rint(({scaled} - rint({scaled})) * {_FINE})"
+
+
+def sum_of_parts(coarse: str, fine: str) -> str:
+    """SQL for the sum of values, given their `stable_parts` or any subtotals of those."""
+    return f"(sum({coarse}) + sum({fine}) / {_FINE}) / {_COARSE}"
+
+
+def _stable_sum(value: str) -> str:
+    return sum_of_parts(*stable_parts(value))
 
 
 def stable_sum(value: str) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fadeaway.config import HORIZONS, KEYS, PLAYER_SEASONS, RULES, Rules
+from fadeaway.operators.columns import quoted
 from fadeaway.operators.labels import label_name, raw_label_name
 from fadeaway.operators.panel import current_period
 from fadeaway.plans import panels, ratings
@@ -19,7 +20,7 @@ _IMPACT_LABELS = [label_name("impact", horizon) for horizon in HORIZONS]
 def training_table(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Every feature and label of every player-season: the table that the models learn from."""
     table = panels.training_table(Inputs.in_folder(spark, data_dir, rules))
-    return table.select(*KEYS, *(name for name in table.columns if name not in KEYS))
+    return table.select(*KEYS, *(quoted(name) for name in table.columns if name not in KEYS))
 
 
 def training_table_without_actuals(

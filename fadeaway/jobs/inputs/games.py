@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fadeaway.config import RULES, Rules
-from fadeaway.plans import games
+from fadeaway.plans import games, log_totals
 from fadeaway.sources.tables import read_table
 
 
@@ -25,7 +25,7 @@ def season_box_stats(spark: SparkSession, data_dir: str, rules: Rules = RULES) -
 
 def latest_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team that each player ended a season with."""
-    return games.latest_teams(read_table(spark, data_dir, "game_logs"))
+    return log_totals.latest_teams(log_totals.group_log(read_table(spark, data_dir, "game_logs")))
 
 
 def team_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:

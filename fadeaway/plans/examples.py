@@ -37,21 +37,19 @@ def examples(cases: DataFrame) -> DataFrame:
     return cases.filter("label IS NOT NULL")
 
 
+def season_totals(cases: DataFrame, series: Sequence[str] = tuple(SERIES)) -> DataFrame:
+    """Per series and season: its numbers of ``examples`` and ``imputed_examples``, and their ``label_sum``."""
+    counts = F.expr("count(*) AS examples"), F.expr("count_if(imputed) AS imputed_examples")
+    return examples(cases).groupBy(*series, "season").agg(*counts, stable_sum("label").alias("label_sum"))
+
+
 def schedule(cases: DataFrame, config: ModelConfig = MODELS) -> DataFrame:
     """One row per model and season that it uses, with the season's ``role``, ``weight`` and ``examples``.
 
     A model is a target, a horizon and a ``fold``; the final model has a null fold and trains on every season.
     Season labels have two digits, so a panel has at most 100 seasons and a schedule is always small.
     """
-    seasons = (
-        examples(cases)
-        .groupBy(*SERIES, "season")
-        .agg(
-            F.expr("count(*) AS examples"),
-            F.expr("count_if(imputed) AS imputed_examples"),
-            stable_sum("label").alias("label_sum"),
-        )
-    )
+    seasons = season_totals(cases)
     folds = fold_roles(seasons, SERIES, "season", config.test_seasons, config.min_train_seasons)
     if config.purge:
         folds = folds.filter("role = 'test' OR season + horizon <= test_from")

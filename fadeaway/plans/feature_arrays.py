@@ -5,29 +5,38 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from fadeaway.config import ModelConfig
-from fadeaway.operators.columns import derive
+from fadeaway.operators.columns import derive, quoted
 
 
 def feature_array(features: Sequence[str]) -> str:
     """SQL for the named columns as one array of doubles. Missing values stay null."""
-    return f"array({', '.join(f'double({name})' for name in features)})"
+    return f"array({', '.join(f'double({quoted(name)})' for name in features)})"
 
 
-def _by_target(config: ModelConfig, formula: Callable[[Sequence[str]], str]) -> str:
-    """SQL that gives ``formula`` of the feature list of the row's ``target``."""
-    usual = config.features_of(config.targets[0])
-    others = [target for target in config.targets if config.features_of(target) != usual]
-    cases = " ".join(f"WHEN '{target}' THEN {formula(config.features_of(target))}" for target in others)
+def _by_target(config: ModelConfig, formula: Callable[[str], str]) -> str:
+    """SQL that gives ``formula`` of the first configured target that has the feature list of the row's ``target``."""
+    usual = config.targets[0]
+    others = [target for target in config.targets if config.features_of(target) != config.features_of(usual)]
+    cases = " ".join(f"WHEN '{target}' THEN {formula(target)}" for target in others)
     return f"CASE target {cases} ELSE {formula(usual)} END" if others else formula(usual)
 
 
-def with_features(cases: DataFrame, config: ModelConfig) -> DataFrame:
-    """Add the array ``features`` to rows that have a ``target`` and the training table's columns."""
-    return derive(cases, {"features": _by_target(config, feature_array)})
+def feature_names(config: ModelConfig) -> str:
+    """SQL for the names of the features of the row's ``target``."""
+    return _by_target(config, lambda target: f"array({', '.join(map(repr, config.features_of(target)))})")
+
+
+def with_features(table: DataFrame, config: ModelConfig, stack: Callable[[DataFrame, list], DataFrame]) -> DataFrame:
+    """The cases that ``stack`` makes of a training table, each with the array of its ``target``'s ``features``.
+
+    ``stack`` is told which columns to keep. Features are gathered before it names any, so they may be called anything.
+    """
+    arrays = {f"_features_{target}": feature_array(config.features_of(target)) for target in config.targets}
+    cases = stack(derive(table, arrays), list(arrays))
+    return derive(cases, {"features": _by_target(config, "_features_{}".format)}).drop(*arrays)
 
 
 def with_feature_set_to(cases: DataFrame, config: ModelConfig, feature: str, value: str) -> DataFrame:
     """Replace the element of ``features`` that column ``feature`` names by ``value``. Derived features stay."""
-    names = _by_target(config, lambda features: f"array({', '.join(map(repr, features))})")
-    placed = derive(cases, {"_at": f"array_position({names}, {feature}) - 1"})
+    placed = derive(cases, {"_at": f"array_position({feature_names(config)}, {feature}) - 1"})
     return derive(placed, {"features": f"transform(features, (old, at) -> if(at = _at, {value}, old))"}).drop("_at")

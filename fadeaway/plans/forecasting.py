@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadeaway.boosting.models import Model, add_forecast, node_table
+from fadeaway.boosting.settings import ModelSpec
 from fadeaway.boosting.training import fit_models
-from fadeaway.config import KEYS, ModelConfig, forecast_name
-from fadeaway.operators.columns import derive, summarize
+from fadeaway.config import CURRENT_RATING, KEYS, ModelConfig, forecast_name
+from fadeaway.operators.columns import derive, quoted, summarize
 from fadeaway.plans import examples, panels
 from fadeaway.plans.examples import SERIES
 from fadeaway.plans.feature_arrays import with_features
@@ -41,6 +42,13 @@ def model_table(
     return for_scoring(panels.training_table(inputs, [*features, *extra], labels))
 
 
+def model_part(table: DataFrame, config: ModelConfig) -> DataFrame:
+    """Like `model_table`, but from a whole training table that is at hand."""
+    features = (name for target in config.targets for name in config.features_of(target))
+    names = dict.fromkeys([*KEYS, *CURRENT_RATING.values(), *panels.FILLED_LABELS, *panels.RAW_LABELS, *features])
+    return for_scoring(table.select(*map(quoted, names)))
+
+
 def for_scoring(table: DataFrame) -> DataFrame:
     """``table`` materialized and on every core: scoring costs far more per byte than Spark's partitioning assumes."""
     stored = materialize(table)
@@ -53,10 +61,9 @@ def _by_variant(variants: Mapping[str, ModelConfig], build: Callable[[ModelConfi
     return reduce(DataFrame.unionByName, parts)
 
 
-def _cases(table: DataFrame, variants: Mapping[str, ModelConfig]) -> DataFrame:
-    """`examples.forecast_cases` of every variant, with the table's columns and the array of ``features``."""
-    keep = [name for name in table.columns if name not in KEYS]
-    return _by_variant(variants, lambda config: with_features(examples.forecast_cases(table, config, keep), config))
+def feature_cases(table: DataFrame, config: ModelConfig, keep: Sequence[str] = ()) -> DataFrame:
+    """`examples.forecast_cases` with the array of ``features``."""
+    return with_features(table, config, lambda rows, arrays: examples.forecast_cases(rows, config, [*keep, *arrays]))
 
 
 @dataclass(frozen=True)
@@ -69,9 +76,9 @@ class Fits:
     schedule: DataFrame
     models: Mapping[tuple, Model]
 
-    def cases_of(self, rows: DataFrame) -> DataFrame:
-        """Some rows of the training table, as cases for `final_forecasts`."""
-        return _cases(rows, self.variants)
+    def cases_of(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Some rows of the training table, with the columns ``keep``, as cases for `final_forecasts`."""
+        return _by_variant(self.variants, lambda config: feature_cases(rows, config, keep))
 
     def _fold_examples(self) -> DataFrame:
         return examples.scheduled_examples(self.cases, self.schedule.filter("fold IS NOT NULL"), _VARIANT_SERIES)
@@ -127,20 +134,36 @@ class Fits:
         ).filter("test_mae IS NOT NULL")
 
 
-def fit_variants(table: DataFrame, variants: Mapping[str, ModelConfig], scope: Scope) -> Fits:
-    """Fit the models in ``scope`` of all variants together. ``table`` should come from `model_table`."""
-    schedules = _by_variant(variants, lambda config: examples.schedule(examples.forecast_cases(table, config), config))
-    wanted = derive(schedules, {"_wanted": scope.value}).filter("_wanted").drop("_wanted").toArrow()
-    keys = list(zip(*(wanted[name].to_pylist() for name in _MODEL)))
+def fit_schedule(
+    cases: DataFrame,
+    schedule: DataFrame,
+    series: Sequence[str],
+    model: Sequence[str],
+    spec_of: Callable[..., ModelSpec],
+) -> tuple[DataFrame, dict[tuple, Model]]:
+    """Fit a model for each value of a schedule's columns ``model``. Returns the schedule, computed, and the models."""
+    planned = schedule.toArrow()
+    keys = list(zip(*(planned[name].to_pylist() for name in model)))
     numbers = {key: number for number, key in enumerate(sorted(set(keys), key=repr))}
-    numbered = wanted.append_column("model", pa.array([numbers[key] for key in keys], pa.int64()))
-    schedule = table.sparkSession.createDataFrame(numbered)
+    numbered = planned.append_column("model", pa.array([numbers[key] for key in keys], pa.int64()))
+    schedule = cases.sparkSession.createDataFrame(numbered)
 
-    cases = _cases(table, variants)
-    training = examples.scheduled_examples(cases, schedule.filter("role = 'train'"), _VARIANT_SERIES)
-    specs = {number: variants[variant].spec(*series) for (variant, *series, _), number in numbers.items()}
+    training = examples.scheduled_examples(cases, schedule.filter("role = 'train'"), series)
+    specs = {number: spec_of(*key) for key, number in numbers.items()}
     fitted = fit_models(training.withColumn("key", F.xxhash64(*KEYS)), specs)
-    return Fits(variants, table, cases, schedule, {key: fitted[number] for key, number in numbers.items()})
+    return schedule, {key: fitted[number] for key, number in numbers.items()}
+
+
+def fit_variants(table: DataFrame, variants: Mapping[str, ModelConfig], scope: Scope) -> Fits:
+    """Fit the models in ``scope`` of all variants together. ``table`` should come from `model_table`."""
+
+    def spec_of(variant, target, horizon, fold):
+        return variants[variant].spec(target, horizon)
+
+    schedules = _by_variant(variants, lambda config: examples.schedule(examples.forecast_cases(table, config), config))
+    wanted = derive(schedules, {"_wanted": scope.value}).filter("_wanted").drop("_wanted")
+    cases = _by_variant(variants, lambda config: feature_cases(table, config))
+    return Fits(variants, table, cases, *fit_schedule(cases, wanted, _VARIANT_SERIES, _MODEL, spec_of))
 
 
 def fit(table: DataFrame, config: ModelConfig, scope: Scope) -> Fits:

@@ -19,7 +19,7 @@ from fadeaway.sources.tables import empty_table
 from fadeaway.sources.versions import AppendedTable
 
 GAME_KEYS = ["player_id", "game_id"]
-_REGULAR_SEASON = "game_type = '2'"
+REGULAR_SEASON = "game_type = '2'"
 _RATE_MINUTES = 36
 _RATES = {f"{stat}_36": stat for stat in ("pts", "ast", "oreb", "dreb", "stl", "blk", "tov", "fga", "fg3a", "fta")}
 # True shooting counts a free throw as 0.44 of a shot.
@@ -29,15 +29,19 @@ GAME_MEASURES = (*_RATES, *_RATIOS)
 SEASON_MEANS = {"min_pg": "min"} | {measure: measure for measure in GAME_MEASURES if measure != "fga_36"}
 
 
-def _with_season(logs: DataFrame) -> DataFrame:
+def with_season(logs: DataFrame) -> DataFrame:
     """The rows whose season label can be read, with their ``season``."""
     return logs.withColumn("season", period_from_label("season_year")).filter("season IS NOT NULL")
 
 
+def add_measures(logs: DataFrame) -> DataFrame:
+    """Add `GAME_MEASURES` to log rows without NaN."""
+    return safe_ratios(exposure_rates(logs, _RATES, "min", _RATE_MINUTES), _RATIOS)
+
+
 def game_rates(logs: DataFrame, rules: Rules = RULES) -> DataFrame:
     """The games with enough minutes, with their per-36-minute rates and shooting ratios."""
-    played = without_nan(filter_exposure(logs, "min", rules.min_minutes))
-    return safe_ratios(exposure_rates(played, _RATES, "min", _RATE_MINUTES), _RATIOS)
+    return add_measures(without_nan(filter_exposure(logs, "min", rules.min_minutes)))
 
 
 def game_calendar(logs: DataFrame) -> DataFrame:
@@ -50,7 +54,7 @@ def game_calendar(logs: DataFrame) -> DataFrame:
             "game_time": parse_event_time("game_date"),
         }
     )
-    is_regular = f"{_REGULAR_SEASON} AS is_regular"
+    is_regular = f"{REGULAR_SEASON} AS is_regular"
     return decoded.selectExpr(*texts, "season", "game_type", is_regular, "game_time", "log_rows")
 
 
@@ -60,8 +64,8 @@ def season_box_stats(logs: DataFrame, rules: Rules = RULES) -> DataFrame:
 
 
 def _box_stats(logs: DataFrame, rules: Rules, keys: Sequence[str], counts: dict[str, str]) -> DataFrame:
-    games = _with_season(game_rates(logs, rules)).withColumn("game_type", id_type_digit("game_id"))
-    return period_means(games, keys, SEASON_MEANS, {"games": _REGULAR_SEASON, **counts})
+    games = with_season(game_rates(logs, rules)).withColumn("game_type", id_type_digit("game_id"))
+    return period_means(games, keys, SEASON_MEANS, {"games": REGULAR_SEASON, **counts})
 
 
 def partial_box_stats(logs: DataFrame, part: str, rules: Rules = RULES) -> DataFrame:
@@ -77,14 +81,14 @@ def combine_box_stats(partials: DataFrame) -> DataFrame:
 
 def latest_teams(logs: DataFrame) -> DataFrame:
     """Per player and season, the ``team`` and ``game_id`` of the last game, which settles mid-season moves."""
-    timed = _with_season(logs).withColumn("game_time", parse_event_time("game_date"))
+    timed = with_season(logs).withColumn("game_time", parse_event_time("game_date"))
     latest = latest_event(timed, KEYS, "game_time", ["game_id", "team_abbreviation"])
     return latest.selectExpr(*KEYS, "team_abbreviation AS team", "game_id")
 
 
 def reported_results(logs: DataFrame) -> DataFrame:
     """The season, team, game and result that each log row with a team reports."""
-    sides = _with_season(logs).selectExpr("season", "team_abbreviation AS team", "game_id", "wl")
+    sides = with_season(logs).selectExpr("season", "team_abbreviation AS team", "game_id", "wl")
     return sides.filter("team IS NOT NULL")
 
 

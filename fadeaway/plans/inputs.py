@@ -1,19 +1,23 @@
 """The five inputs of a build, cleaned and rolled up to seasons."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fadeaway.config import RULES, Rules
-from fadeaway.plans import draft, features, games, ratings
+from fadeaway.plans import games, log_totals, ratings
+from fadeaway.plans.extra_columns import pack_extras
 from fadeaway.sources.tables import read_optional_table, read_table
 from fadeaway.workspace import materialize
 
 _RATINGS = ("base", "impact", "actual")
-_ROLL_UPS = ("box_stats", "latest_teams", "win_rates")
-_TAKEN = {*games.SEASON_MEANS, "games", "team", *features.IMPACT_NOW, *ratings.ACTUAL_VALUES, *draft.DRAFT_FEATURES}
+_ROLL_UPS = {
+    "box_stats": log_totals.box_stats,
+    "latest_teams": log_totals.latest_teams,
+    "win_rates": log_totals.win_rates,
+}
 
 
 class Inputs:
@@ -22,6 +26,7 @@ class Inputs:
     def __init__(self, read: Callable[[str], DataFrame], rules: Rules = RULES):
         self.read = read
         self.rules = rules
+        self._given = frozenset()
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str, rules: Rules = RULES) -> "Inputs":
@@ -39,20 +44,22 @@ class Inputs:
     def with_results(self, **results: DataFrame) -> "Inputs":
         """These inputs with some cleaned ratings or roll-ups given, rather than worked out from the raw tables."""
         other = copy(self)
+        other._given = self._given.union(results)
         for name, rows in results.items():
             setattr(other, name, rows)
         return other
 
-    def _changed(self, names: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> "Inputs":
-        return self.with_results(**{name: change(getattr(self, name)) for name in names})
-
     def rolled_up(self) -> "Inputs":
-        """These inputs with the game logs rolled up now, once, for callers that build several tables from them."""
-        return self._changed(_ROLL_UPS, materialize)
+        """These inputs with the game log scanned now, once, for all the roll-ups that are not given already."""
+        if not (wanted := _ROLL_UPS.keys() - self._given):
+            return self
+        totals = materialize(log_totals.log_totals(self.game_logs, self.rules))
+        return self.with_results(**{name: _ROLL_UPS[name](totals) for name in wanted})
 
     def before(self, season: int) -> "Inputs":
         """These inputs with the cleaned ratings and the roll-ups as they stood before ``season`` began."""
-        return self._changed([*_RATINGS, *_ROLL_UPS], lambda rows: rows.filter(f"season < {season}"))
+        earlier = {name: getattr(self, name).filter(f"season < {season}") for name in (*_RATINGS, *_ROLL_UPS)}
+        return self.with_results(**earlier)
 
     @cached_property
     def game_logs(self) -> DataFrame:
@@ -60,9 +67,8 @@ class Inputs:
 
     @cached_property
     def base_ratings(self) -> DataFrame:
-        """The raw base ratings. A further column that is named like one of another input gets the prefix ``base_``."""
-        rows = self.read("base_ratings")
-        return rows.withColumnsRenamed({name: f"base_{name}" for name in rows.columns if name.lower() in _TAKEN})
+        """The raw base ratings, with any further columns packed into one."""
+        return pack_extras(self.read("base_ratings"))
 
     @cached_property
     def draft_picks(self) -> DataFrame:
@@ -86,7 +92,7 @@ class Inputs:
 
     @cached_property
     def latest_teams(self) -> DataFrame:
-        return games.latest_teams(self.game_logs)
+        return log_totals.latest_teams(log_totals.group_log(self.game_logs, self.rules))
 
     @cached_property
     def win_rates(self) -> DataFrame:

@@ -10,6 +10,7 @@ from fadeaway.operators.labels import label_name, raw_label_name
 from fadeaway.operators.panel import align
 from fadeaway.plans import features
 from fadeaway.plans.draft import DRAFT_FEATURES, add_draft
+from fadeaway.plans.extra_columns import PACKED, extra_names, unpack_extras
 from fadeaway.plans.inputs import Inputs
 from fadeaway.plans.ratings import add_base_history
 from fadeaway.workspace import materialize
@@ -24,6 +25,7 @@ def season_panel(inputs: Inputs, *, impact: bool = False, actual: bool = False,
     On request it also has the ``impact`` or ``actual`` ratings with their labels, and the ``team``. Labels and the
     base rating's history are taken before the rows are narrowed, so they also see seasons that the panel leaves out.
     """
+    inputs = inputs.rolled_up() if team else inputs
     tables = [derive(inputs.base, {"_rated": "true"}), inputs.box_stats]
     if impact:
         tables.append(features.impact_columns(inputs.impact))
@@ -57,7 +59,7 @@ def _add_derived_features(panel: DataFrame, inputs: Inputs) -> DataFrame:
 
 
 def training_table(inputs: Inputs, columns: Sequence[str] | None = None, labels: bool = True) -> DataFrame:
-    """One row per player and season with every feature and label.
+    """One row per player and season with every feature and label, and any further columns of the base ratings.
 
     Given ``columns``, the table is only sure to hold those, the keys, age, the ratings and their labels. The work
     and the inputs that no such column needs are skipped, and without ``labels`` so is all work on those.
@@ -67,12 +69,16 @@ def training_table(inputs: Inputs, columns: Sequence[str] | None = None, labels:
         return columns is None or any(name in columns for name in names)
 
     team = wanted("team", "team_winpct", "teammate_dpm", "teammate_impact")
+    inputs = inputs.rolled_up() if team else inputs
     panel = features.add_actual_history(season_panel(inputs, impact=True, actual=True, team=team))
     panel = _add_derived_features(panel, inputs)
     if wanted(*DRAFT_FEATURES, *features.YOUNG_IMPROVER_FLAGS):
         panel = features.add_young_improvers(add_draft(panel, inputs.draft_picks))
     always = {*KEYS, "age", "team", *CURRENT_RATING.values(), *(FILLED_LABELS if labels else ())}
-    panel = panel.drop(*(name for name in panel.columns if name not in always and not wanted(name)))
+    if wanted(*extra_names(panel), *(f"base_{name}" for name in extra_names(panel))):
+        always.add(PACKED)
+    unwanted = [name for name in panel.columns if name not in always and not wanted(name)]
+    panel = panel.drop(*unwanted)
 
     summed = [rating for rating in ("dpm", "impact") if wanted(f"teammate_{rating}")]
     # The teammate sums read the panel again and again. Filling the labels materializes it anyway.
@@ -82,7 +88,9 @@ def training_table(inputs: Inputs, columns: Sequence[str] | None = None, labels:
         table = materialize(panel) if summed else panel
     if summed:
         table = features.add_teammates(table, summed, inputs.rules)
-    return features.add_win_rate(table, inputs.win_rates) if wanted("team_winpct") else table
+    if wanted("team_winpct"):
+        table = features.add_win_rate(table, inputs.win_rates)
+    return unpack_extras(table, taken=unwanted)
 
 
 def refresh_impact(table: DataFrame, inputs: Inputs) -> DataFrame:

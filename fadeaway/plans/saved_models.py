@@ -1,15 +1,17 @@
-"""Scoring and auditing models that were saved as a table of tree nodes."""
+"""Scoring, explaining and auditing models that were saved as a table of tree nodes."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fadeaway.boosting.contributions import add_contributions, count_covers
 from fadeaway.boosting.models import add_forecast, load_models
 from fadeaway.config import KEYS, ModelConfig
+from fadeaway.functions.numeric import CONTENT_HASH
 from fadeaway.operators.columns import stack_values, summarize
 from fadeaway.plans.examples import SERIES
-from fadeaway.plans.feature_arrays import with_feature_set_to, with_features
+from fadeaway.plans.feature_arrays import feature_names, with_feature_set_to, with_features
 
 # A smaller drop than this is rounding.
 _TOLERANCE = 1e-9
@@ -23,16 +25,42 @@ class SavedModels:
         self._config = config
         self._models = load_models(nodes, SERIES, lambda target, _: config.features_of(target))
 
+    @property
+    def features(self) -> list[str]:
+        """The features that rows must bring."""
+        return list(dict.fromkeys(name for target in self._config.targets for name in self._config.features_of(target)))
+
+    def content_hash(self) -> tuple:
+        """A value that changes when the models or their features do."""
+        return self._nodes.selectExpr(CONTENT_HASH).first()[0], self.features
+
     def cases_of(self, table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """One case per row of a training table and saved model."""
         series = F.array(*(F.struct(F.lit(target), F.lit(horizon)) for target, horizon in self._models))
-        cases = table.select("*", F.inline(series.cast("array<struct<target: string, horizon: int>>")))
-        return with_features(cases, self._config).select(*KEYS, *keep, *SERIES, "features")
+        each = F.inline(series.cast("array<struct<target: string, horizon: int>>"))
+        return with_features(table, self._config, lambda rows, arrays: rows.select(*KEYS, *keep, *arrays, each))
 
     def score(self, cases: DataFrame) -> DataFrame:
         """``cases`` with their model's ``forecast``; null where none was saved."""
         return add_forecast(cases, self._models, SERIES)
 
+    def explain(self, rows: DataFrame, background: DataFrame) -> DataFrame:
+        """Per row, model and feature: the ``feature_value``, and its ``contribution`` to the ``forecast``.
+
+        Contributions are measured from the ``base_value``, the model's mean forecast over the rows of ``background``.
+        """
+        covers = count_covers(self.cases_of(background), self._models, SERIES)
+        explained = add_contributions(self.score(self.cases_of(rows)), self._models, covers, SERIES)
+        return explained.selectExpr("*", f"posexplode({feature_names(self._config)}) AS (at, feature)").selectExpr(
+            *KEYS,
+            *SERIES,
+            "feature",
+            "features[at] AS feature_value",
+            "contributions[at] AS contribution",
+            "base_value",
+            "forecast",
+        )
+
     def monotonicity(self, table: DataFrame, raise_by: float) -> DataFrame:
         """Per model and feature that should be increasing: the rows whose forecast falls when it alone is raised."""
         guarded = self._config.settings.increasing

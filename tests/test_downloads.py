@@ -9,7 +9,7 @@ import pytest
 from fadeaway.jobs.catalog import jobs
 from fadeaway.jobs.inputs import downloads, ratings
 from fadeaway.plans.inputs import Inputs
-from fadeaway.plans.panels import season_panel
+from fadeaway.plans.panels import training_table
 from fadeaway.plans.ratings import MissingInputError
 from fadeaway.sources.downloads import IMPACT_FILES, parse_files, read_downloads
 from fadeaway.sources.versions import StoredTable
@@ -92,7 +92,7 @@ def test_a_week_without_impact_files_keeps_the_stored_ratings(spark, league, tmp
 def test_further_base_rating_columns_pass_through_to_the_panel(spark, league):
     inputs = Inputs.in_folder(spark, league)
     wider = inputs.replacing(base_ratings=inputs.base_ratings.selectExpr("*", "upper(player_name) AS `jersey name`"))
-    panel = season_panel(wider)
+    panel = training_table(wider, ["player_name", "jersey name"], labels=False)
     assert_same_rows(panel.select("jersey name"), panel.selectExpr("upper(player_name)"))
 
 

@@ -5,9 +5,10 @@ import re
 import pytest
 
 from fadeaway.jobs.catalog import jobs
-from fadeaway.plans import panels, reports
+from fadeaway.plans import games, inputs, panels, reports
 from fadeaway.plans.features import add_impact_history
 from fadeaway.plans.inputs import Inputs
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -61,9 +62,24 @@ def test_a_ranked_report_scans_the_current_season_once(spark, league, plan_of, m
     assert not re.search("ReadSchema: .*player_id", final)
 
 
-def test_the_feature_matrix_computes_no_labels(spark, league, plan_of):
-    plan = plan_of(jobs()["feature_matrix"](spark, league))
-    assert "game_logs" in plan and "target_" not in plan
+def test_the_feature_matrix_scans_the_log_once_sorts_none_of_it_and_computes_no_labels(
+    spark, league, plan_of, monkeypatch
+):
+    stored, store, reads = [], inputs.materialize, []
+    monkeypatch.setattr(inputs, "materialize", lambda rows: stored.append(rows) or store(rows))
+    monkeypatch.setattr(Inputs, "game_logs", property(lambda own: reads.append(1) or own.read("game_logs")))
+    final = plan_of(jobs()["feature_matrix"](spark, league))
+    assert "base_ratings" in final and "game_logs" not in final and "target_" not in final
+    (roll_up,) = map(plan_of, stored)
+    assert len(reads) == roll_up.count("ReadSchema") == 1
+    assert not re.search("Sort|ObjectHash|Window|Python", roll_up)
+
+
+def test_the_shared_scan_gives_exactly_what_separate_ones_do(spark, league):
+    rolled = Inputs.in_folder(spark, league).rolled_up()
+    assert_same_rows(rolled.box_stats, games.season_box_stats(rolled.game_logs), tolerance=0)
+    assert_same_rows(rolled.latest_teams, games.latest_teams(rolled.game_logs))
+    assert_same_rows(rolled.win_rates, games.team_win_rates(rolled.game_logs), tolerance=0)
 
 
 def test_estimated_coverage_keeps_the_scans_parallelism(spark, league, plan_of):
