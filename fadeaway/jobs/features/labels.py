@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fadeaway.config import HORIZONS, KEYS, RULES, Rules
 from fadeaway.operators.labels import label_name
-from fadeaway.plans import careers, features, panels
+from fadeaway.plans import careers, features, hindsight, panels
 from fadeaway.plans.inputs import Inputs
 
 
@@ -40,3 +40,11 @@ def survivorship_reapply(spark: SparkSession, data_dir: str, decay: float = 0.7,
     filled = panels.labelled_panel(Inputs.in_folder(spark, data_dir, rules))
     refilled = features.fill_departures(filled, replace(rules, decay=decay))
     return refilled.select(*KEYS, *panels.FILLED_LABELS, *panels.RAW_LABELS)
+
+
+def point_in_time_labels(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
+    """The labels as they were known after each season, with that time's replacement levels and departures.
+
+    A later rating is never a label, and a player who only came back later counts as departed.
+    """
+    return hindsight.labels_as_known(Inputs.in_folder(spark, data_dir, rules))

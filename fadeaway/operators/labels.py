@@ -49,6 +49,11 @@ def calendar_targets(
     return derive(panel.drop(*(raw_label_name(name, horizon) for name in series for horizon in horizons)), labels)
 
 
+def faded_label(value: str, floor: str, decay: float, horizon: int) -> str:
+    """SQL for a value that has faded toward a floor for ``horizon`` periods; the floor itself if it is null."""
+    return f"{floor} + (coalesce({value}, {floor}) - {floor}) * {decay**horizon!r}D"
+
+
 def impute_exits(
     panel: DataFrame,
     spec: PanelSpec,
@@ -77,8 +82,7 @@ def impute_exits(
             label, raw = label_name(name, horizon), raw_label_name(name, horizon)
             observed[raw] = filled[label] = raw if raw in present else label
             if floors[column] is not None:
-                floor = f"{floors[column]!r}D"
                 gone = f"{spec.period} + {horizon} BETWEEN _last_seen + 1 AND {latest}"
-                faded = f"{floor} + (coalesce({column}, {floor}) - {floor}) * {decay**horizon!r}D"
+                faded = faded_label(column, f"{floors[column]!r}D", decay, horizon)
                 filled[label] = f"coalesce({observed[raw]}, if({gone}, {faded}, NULL))"
     return derive(panel, filled | observed).drop("_last_seen")

@@ -32,7 +32,7 @@ def _pivots(keyed: DataFrame, count: int) -> Column:
     return F.from_json(F.lit(text), ArrayType(keyed.schema["_key"].dataType))
 
 
-def _with_slices(rows: DataFrame, sort_key: Sequence[str]) -> DataFrame:
+def with_slices(rows: DataFrame, sort_key: Sequence[str]) -> DataFrame:
     """Add each row's ``_key`` and the number of the ``_slice`` of the sort order that it falls in."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     count = min(partitions * _SLICES_PER_PARTITION, _MAX_PIVOTS)
@@ -45,7 +45,7 @@ def _with_slices(rows: DataFrame, sort_key: Sequence[str]) -> DataFrame:
 def running_total(rows: DataFrame, groups: Sequence[str], order: Sequence[str], amount: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the group's rows up to and including this one."""
     group = f"struct({', '.join(groups) or '0'})"
-    sliced = derive(_with_slices(rows, [*groups, *order]), {"_group": group})
+    sliced = derive(with_slices(rows, [*groups, *order]), {"_group": group})
     place = ["_group", "_slice"]
     offsets = summarize(sliced, place, {"_total": f"sum({amount})"}).selectExpr(
         *place, "sum(_total) OVER (PARTITION BY _group ORDER BY _slice) - _total AS _offset"
