@@ -2,18 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fadeaway.config import KEYS, MODELS, RULES, ModelConfig, Rules
+from fadeaway.config import KEYS, MODELS, PLAYER_SEASONS, RULES, ModelConfig, Rules
+from fadeaway.operators.panel import current_rows
 from fadeaway.plans import forecasting
 from fadeaway.plans.examples import SERIES
 from fadeaway.plans.inputs import Inputs
 from fadeaway.plans.saved_models import SavedModels
-from fadeaway.sources.runs import open_run
-from fadeaway.sources.tables import read_table
+from fadeaway.sources.runs import read_saved_nodes
 
 
 def _saved_models(spark: SparkSession, data_dir: str, run_dir: str | None, config: ModelConfig) -> SavedModels:
-    nodes = read_table(spark, data_dir, "stored_trees") if run_dir is None else open_run(spark, run_dir).tree_nodes()
-    return SavedModels(nodes, config)
+    return SavedModels(read_saved_nodes(spark, data_dir, run_dir), config)
 
 
 def score_stored_models(
@@ -38,3 +37,16 @@ def stored_model_monotonicity(
     inputs = Inputs.in_folder(spark, data_dir, rules)
     table = forecasting.model_table(inputs, [config], config.settings.increasing, labels=False)
     return saved.monotonicity(table, raise_by)
+
+
+def forecast_contributions(
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, config: ModelConfig = MODELS, rules: Rules = RULES
+) -> DataFrame:
+    """Explain each current player's forecasts by how much every feature raises or lowers them.
+
+    Contributions are exact Shapley values. With the model's mean forecast over all seasons, its ``base_value``, they
+    add up to the forecast. A missing feature contributes too, by the way that missing values take through the trees.
+    """
+    saved = _saved_models(spark, data_dir, run_dir, config)
+    table = forecasting.model_table(Inputs.in_folder(spark, data_dir, rules), [config], labels=False)
+    return saved.explain(current_rows(table, PLAYER_SEASONS), background=table).drop("season")

@@ -1,10 +1,13 @@
 """The folder that builds publish to and reports read from.
 
-A published run holds ``forecasts`` (Parquet, by season), ``metadata`` (one JSON object) and ``models`` (Parquet,
-one row per tree node, by target).
+A published run holds ``forecasts`` (Parquet, by season), ``metadata`` (one JSON object), a folder for each family of
+models (Parquet, one row per tree node, by target) and ``manifest.json``, which lists the scored table's columns, those
+families, and what the run was built from. So a run may have any further columns and families, and readers find them.
 """
 
-from dataclasses import dataclass
+import json
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,7 @@ from fadeaway.sources.tables import NODE_COLUMNS, SCHEMAS, read_table
 from fadeaway.sources.versions import VersionedFolder
 from fadeaway.workspace import Folder
 
+_MANIFEST = "manifest.json"
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -28,12 +32,24 @@ def read_metadata(folder: Folder) -> DataFrame:
     return reader.json(f"{folder.path}/metadata")
 
 
-def write_tree_nodes(nodes: DataFrame, folder: Folder) -> None:
-    nodes.select(*NODE_COLUMNS).write.parquet(f"{folder.path}/models", partitionBy="target")
+@dataclass(frozen=True)
+class ModelFamily:
+    """The models in ``folder``, which fill the columns ``<prefix>_<target>_<horizon>y`` with means or a quantile."""
+
+    prefix: str
+    folder: str
+    quantile: float | None = None
+
+
+MEANS = ModelFamily("pred", "models")
 
 
-def read_tree_nodes(folder: Folder) -> DataFrame:
-    return folder.spark.read.schema(SCHEMAS["stored_trees"]).parquet(f"{folder.path}/models")
+def write_tree_nodes(nodes: DataFrame, folder: Folder, family: ModelFamily = MEANS) -> None:
+    nodes.select(*NODE_COLUMNS).write.parquet(f"{folder.path}/{family.folder}", partitionBy="target")
+
+
+def read_tree_nodes(folder: Folder, family: ModelFamily = MEANS) -> DataFrame:
+    return folder.spark.read.schema(SCHEMAS["stored_trees"]).parquet(f"{folder.path}/{family.folder}")
 
 
 @dataclass(frozen=True)
@@ -42,6 +58,17 @@ class PublishedRun:
 
     folder: Folder
     schema: StructType | str = SCHEMAS["stored_forecasts"]
+    families: tuple[ModelFamily, ...] = (MEANS,)
+    sources: Mapping[str, object] = field(default_factory=dict)
+
+    @classmethod
+    def at(cls, folder: Folder) -> "PublishedRun":
+        """The run in one version's folder. One without a manifest has the usual columns and mean models."""
+        if not folder.child(_MANIFEST).exists():
+            return cls(folder)
+        manifest = json.loads(folder.read_text(_MANIFEST))
+        families = tuple(ModelFamily(**family) for family in manifest["families"])
+        return cls(folder, StructType.fromJson(manifest["schema"]), families, manifest["sources"])
 
     def forecasts(self) -> DataFrame:
         return self.folder.spark.read.schema(self.schema).parquet(f"{self.folder.path}/forecasts")
@@ -53,21 +80,31 @@ class PublishedRun:
     def metadata(self) -> DataFrame:
         return read_metadata(self.folder)
 
-    def tree_nodes(self) -> DataFrame:
-        return read_tree_nodes(self.folder)
+    def tree_nodes(self, prefix: str = MEANS.prefix) -> DataFrame:
+        """The final models of the family that fills the columns with this prefix."""
+        for family in self.families:
+            if family.prefix == prefix:
+                return read_tree_nodes(self.folder, family)
+        raise FileNotFoundError(f"The run at {self.folder.path} has no {prefix} models.")
 
 
 def publish_run(
-    location: VersionedFolder, forecasts: DataFrame, metadata: DataFrame, nodes: DataFrame | None = None
+    location: VersionedFolder,
+    forecasts: DataFrame,
+    metadata: DataFrame,
+    models: Mapping[ModelFamily, DataFrame] | None = None,
+    sources: Mapping[str, object] | None = None,
 ) -> PublishedRun:
     """Replace the run at ``location``. Readers get all outputs of the old run or all of the new one, never a mix."""
-    ordered = forecasts.hint("rebalance", "season").sortWithinPartitions("season", "player_id")
+    ordered, models = forecasts.hint("rebalance", "season").sortWithinPartitions("season", "player_id"), models or {}
+    manifest = {"sources": sources or {}, "families": list(map(asdict, models)), "schema": forecasts.schema.jsonValue()}
     with location.replace() as version:
         ordered.write.parquet(f"{version.path}/forecasts", partitionBy="season")
         write_metadata(metadata, version)
-        if nodes is not None:
-            write_tree_nodes(nodes, version)
-    return PublishedRun(version, forecasts.schema)
+        for family, nodes in models.items():
+            write_tree_nodes(nodes, version, family)
+        version.write_text(_MANIFEST, json.dumps(manifest, indent=2))
+    return PublishedRun.at(version)
 
 
 def open_run(spark: SparkSession, path: str) -> PublishedRun:
@@ -75,24 +112,29 @@ def open_run(spark: SparkSession, path: str) -> PublishedRun:
     version = VersionedFolder(spark, path).current()
     if version is None or not any(name.startswith("season=") for name in version.child("forecasts").names()):
         raise FileNotFoundError(f"No forecasts have been published to {path}. Run full_rebuild first.")
-    return PublishedRun(version)
+    return PublishedRun.at(version)
+
+
+def read_saved_nodes(spark: SparkSession, data_dir: str, run_dir: str | None) -> DataFrame:
+    """The mean models of the run published at ``run_dir``, or without one the data folder's ``stored_trees``."""
+    return read_table(spark, data_dir, "stored_trees") if run_dir is None else open_run(spark, run_dir).tree_nodes()
 
 
-def _as_stored_forecasts(run: PublishedRun) -> DataFrame:
+def _as_stored_forecasts(run_id: int, run: PublishedRun) -> DataFrame:
     """A build has one row per player and season, so within a season the player's id serves as the row's."""
-    run_id = F.lit(run.metadata().first().run_id).cast("bigint")
-    return run.forecasts().withColumns({"run_id": run_id, "row_id": F.coalesce("row_id", "player_id")})
+    usual = replace(run, schema=SCHEMAS["stored_forecasts"]).forecasts()
+    return usual.withColumns({"run_id": F.lit(run_id).cast("bigint"), "row_id": F.coalesce("row_id", "player_id")})
 
 
 def read_runs(spark: SparkSession, folder: str, history: bool = False) -> tuple[DataFrame, DataFrame]:
     """The metadata and forecasts of the runs in ``folder``.
 
     These are its ``stored_runs`` and ``stored_forecasts`` tables if it has them. Otherwise it is the run that was
-    last published there, or with ``history`` all that have been kept.
+    last published there, or with ``history`` all that have been kept, each as it was last amended.
     """
     if Folder(spark, f"{folder}/stored_runs.parquet").exists():
         return read_table(spark, folder, "stored_runs"), read_table(spark, folder, "stored_forecasts")
-    kept = [PublishedRun(version) for version in VersionedFolder(spark, folder).history()] if history else []
-    published = kept or [open_run(spark, folder)]
-    metadata = reduce(DataFrame.unionByName, (run.metadata() for run in published))
-    return metadata, reduce(DataFrame.unionByName, map(_as_stored_forecasts, published))
+    kept = [PublishedRun.at(version) for version in VersionedFolder(spark, folder).history()] if history else []
+    by_id = {run.metadata().first().run_id: run for run in reversed(kept or [open_run(spark, folder)])}
+    metadata = reduce(DataFrame.unionByName, (run.metadata() for run in by_id.values()))
+    return metadata, reduce(DataFrame.unionByName, map(_as_stored_forecasts, by_id, by_id.values()))
