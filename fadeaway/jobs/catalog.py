@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 _AREAS = ("inputs", "features", "models", "runs")
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_INPUTS = re.compile(r"^-- input: (\w+) is (\w+)$", re.MULTILINE)
 
 
 def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
@@ -41,7 +42,8 @@ def sql_files() -> dict[str, str]:
 def plain_sql(name: str) -> str:
     """One DuckDB query over the input tables that gives the result of the job or step ``name``.
 
-    A file names the files that it reads from in a ``-- uses:`` line; they are put before it as common tables.
+    A file names the files that it reads from in a ``-- uses:`` line; they are put before it as common tables. With
+    ``-- input: TABLE is STEP`` lines, all of those read the results of other steps in place of input tables.
     """
     files, uses, waiting = sql_files(), {}, [name]
     while waiting:
@@ -49,4 +51,9 @@ def plain_sql(name: str) -> str:
         uses[step] = [used for line in _USES.findall(files[step]) for used in line.split(", ")]
         waiting.extend(used for used in uses[step] if used not in uses)
     steps = ",\n".join(f"{step} AS MATERIALIZED (\n{files[step]})" for step in TopologicalSorter(uses).static_order())
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    query = f"WITH {steps}\nSELECT * FROM {name}"
+    if swaps := _INPUTS.findall(files[name]):
+        made = ",\n".join(f"new_{table} AS MATERIALIZED (\n{plain_sql(step)})" for table, step in swaps)
+        named = ", ".join(f"{table} AS (FROM new_{table})" for table, _ in swaps)
+        return f"WITH {made}\nSELECT * FROM (WITH {named} SELECT * FROM ({query}))"
+    return query

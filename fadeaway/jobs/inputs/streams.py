@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fadeaway.config import RULES, Rules
+from fadeaway.config import MODELS, RULES, ModelConfig, Rules
 from fadeaway.plans.inputs import Inputs
+from fadeaway.plans.saved_models import SavedModels
 from fadeaway.sources.downloads import stream_downloads
+from fadeaway.sources.runs import read_saved_nodes
 from fadeaway.sources.tables import stream_table
-from fadeaway.streaming import downloads, games
+from fadeaway.streaming import downloads, forecasts, games
 from fadeaway.workspace import output_folder
 
 # A long backlog is taken in steps, so that a stop loses one step and not all the work.
@@ -52,3 +54,21 @@ def stream_impact_downloads(
     lines = stream_downloads(spark, data_dir)
     inputs = Inputs.in_folder(spark, data_dir, rules)
     return downloads.impact_ratings(lines, inputs, _folder(spark, out_dir, "live_impact")).caught_up()
+
+
+def stream_live_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_dir: str | None = None,
+    config: ModelConfig = MODELS,
+    rules: Rules = RULES,
+) -> DataFrame:
+    """Carry the games and corrections that have arrived through to current players' forecasts, without retraining.
+
+    The models are the saved ones, or those of the run published at ``run_dir``.
+    """
+    logs = stream_table(spark, data_dir, "game_logs", _FILES_PER_BATCH)
+    inputs = Inputs.in_folder(spark, data_dir, rules)
+    models = SavedModels(read_saved_nodes(spark, data_dir, run_dir), config)
+    return forecasts.live_forecasts(logs, inputs, models, _folder(spark, out_dir, "live_forecasts")).caught_up()

@@ -154,3 +154,11 @@ def write_empty_league(source: Path, folder: Path, keep: tuple[str, ...]) -> Non
     for name in SCHEMAS:
         table = pq.read_table(source / f"{name}.parquet")
         pq.write_table(table if name in keep else table.slice(0, 0), folder / f"{name}.parquet")
+
+
+def write_league(source: Path, folder: Path, tables: dict[str, list[dict]]) -> None:
+    """Write tables with these rows alone, numbered in order, and the columns that they have in ``source``."""
+    for name, rows in tables.items():
+        numbered = [row | {"row_id": number, "line_id": number} for number, row in enumerate(rows)]
+        schema = pq.read_schema(source / f"{name}.parquet")
+        pq.write_table(pa.Table.from_pylist(numbered, schema), folder / f"{name}.parquet")

@@ -36,23 +36,31 @@ def logs(league):
 
 
 @pytest.fixture(scope="module")
-def restarts(spark, logs, tmp_path_factory, side_by_side, selected_names):
+def restarts(spark, league, logs, tmp_path_factory, side_by_side, selected_names):
     def deliver_in_halves(name, folder):
         job, data_dir, half = getattr(streams, name), folder / "data", logs.num_rows // 2
+        shutil.copytree(league, data_dir, ignore=shutil.ignore_patterns("game_logs.parquet"))
         land(logs.slice(0, half), data_dir, "game_logs")
         assert_matches_sql(job(spark, data_dir, folder / "out"), name, data_dir)
 
         out_dir = stopped_before_commit(folder / "out", batch=0)
         land(logs.slice(half), data_dir, "game_logs")
         assert_matches_sql(job(spark, data_dir, out_dir), name, data_dir)
-        assert len(list(out_dir.glob("*/table/v*"))) == 3
+        assert max(out_dir.glob("*/table/v*")).name == "v00000003"
 
     folders = {name: tmp_path_factory.mktemp(name) for name in selected_names}
     return side_by_side({name: partial(deliver_in_halves, name, folder) for name, folder in folders.items()})
 
 
 @pytest.mark.parametrize(
-    "name", ["stream_season_box_stats", "stream_latest_team", "stream_team_win_rates", "stream_corrected_box_stats"]
+    "name",
+    [
+        "stream_season_box_stats",
+        "stream_latest_team",
+        "stream_team_win_rates",
+        "stream_corrected_box_stats",
+        "stream_live_forecasts",
+    ],
 )
 def test_shuffled_deliveries_and_a_replayed_batch_give_the_batch_result(restarts, name):
     restarts[name].result()
