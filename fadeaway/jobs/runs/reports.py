@@ -108,3 +108,8 @@ def stored_forecast_errors(
     offered = reports.views(runs, forecasts)
     inputs = Inputs.in_folder(spark, data_dir, rules)
     return reports.forecast_errors(offered, reports.current_rows(runs, forecasts), inputs.impact, inputs.actual)
+
+
+def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each player's forecast for the same future season moved from each build to the next."""
+    return reports.revisions(*read_runs(spark, data_dir, history=True))

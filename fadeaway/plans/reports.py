@@ -259,3 +259,33 @@ def check_rebuilds(runs: DataFrame, forecasts: DataFrame, min_row_ratio: float,
             "error_jumped": f"coalesce(mae_ratio > {max_error_ratio}D, false)",
         },
     )
+
+
+def revisions(runs: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Per view, player and future season: the ``forecast``, that of the view before, and the ``revision`` between.
+
+    Runs of different seasons reach the same future season at different horizons. Of a player's rows the first counts.
+    """
+    previous = "lag(run_id) OVER (PARTITION BY target ORDER BY built_at, run_id) AS previous_run_id"
+    in_order = views(runs, forecasts).join(runs.select("run_id", "built_at"), "run_id").selectExpr(*VIEW, previous)
+    compared = ["target", "later_run_id", "previous_run_id"]
+    pairs = in_order.filter("previous_run_id IS NOT NULL").withColumnRenamed("run_id", "later_run_id")
+    sides = stack_values(pairs, compared, [{"run_id": "later_run_id"}, {"run_id": "previous_run_id"}])
+
+    claim = f"struct(row_id, season, player_name, array({', '.join(FORECASTS)}) AS path)"
+    claims = {side: f"min(if(run_id = {side}_run_id, {claim}, NULL))" for side in ("later", "previous")}
+    placed = join_lookup(current_rows(runs, forecasts), sides, VIEW, ["row_id"], "inner")
+    seasons = ", ".join(f"{side}.season + {horizon}" for side in claims for horizon in HORIZONS)
+    each_season = {"forecast_season": f"explode(array_distinct(array({seasons})))"}
+    moved = derive(summarize(placed, [*compared, "player_id"], claims), each_season).selectExpr(
+        "later_run_id AS run_id",
+        "target",
+        "player_id",
+        "forecast_season",
+        "previous_run_id",
+        "coalesce(later, previous).player_name AS player_name",
+        "get(previous.path, forecast_season - previous.season - 1) AS previous_forecast",
+        "get(later.path, forecast_season - later.season - 1) AS forecast",
+    )
+    either = moved.filter("forecast IS NOT NULL OR previous_forecast IS NOT NULL")
+    return derive(either, {"revision": "forecast - previous_forecast"})
