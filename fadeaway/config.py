@@ -57,6 +57,8 @@ class Rules:
     min_minutes: float = 10
     # Impact exports with a lower copy number are stale.
     min_file_number: int = 2
+    # Whether a quoted CSV field may span lines. If not, a quote that is left open spoils only its own line.
+    quoted_line_breaks: bool = False
     first_season: int = 2000
     season_length: int = 82
     shortened_seasons: Mapping[int, int] = field(default_factory=lambda: {2020: 73, 2021: 72})

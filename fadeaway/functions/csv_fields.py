@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep matching linear and off the call stack, however long a line is.
 _FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+_OPEN_RECORD = rf'^(?:{_FIELD},)*+"[^"]*+(?:""[^"]*+)*+\z'
 _LINE_MARKS = r"^\uFEFF|\r\z"
 _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _DECIMAL = rf"^ *+{_MANTISSA}(?:[eE][+-]?\d++)? *+\z"
@@ -23,6 +24,11 @@ def strip_line(line: str) -> Column:
     return F.expr(f"if({marked}, regexp_replace({line}, r'{_LINE_MARKS}', ''), {line})")
 
 
+def ends_inside_quotes(line: str) -> Column:
+    """Whether a line is the valid beginning of a record whose last field is still open."""
+    return F.expr(f"""contains({line}, '"') AND {line} RLIKE r'{_OPEN_RECORD}'""")
+
+
 def split_record(line: str) -> Column:
     """The unquoted fields of a line, or null if its quoting is invalid."""
     return F.expr(

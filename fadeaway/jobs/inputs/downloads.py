@@ -32,16 +32,24 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, rejects)
 
 
-def load_game_log_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The downloaded game logs as typed rows."""
-    loaded = Downloads.in_folder(spark, data_dir, out_dir).load(downloads.GAME_LOG_FILES)
-    return loaded.select("file_path", *tables.GAME_COLUMNS)
+def load_game_log_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, quoted_line_breaks: bool = False
+) -> DataFrame:
+    """The downloaded game logs as typed rows. With ``quoted_line_breaks`` a quoted field may span lines."""
+    files = Downloads.in_folder(spark, data_dir, out_dir, Rules(quoted_line_breaks=quoted_line_breaks))
+    return files.load(downloads.GAME_LOG_FILES).select("file_path", *tables.GAME_COLUMNS)
+
 
+def load_base_rating_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, quoted_line_breaks: bool = False
+) -> DataFrame:
+    """The downloaded base ratings as typed rows, with any undeclared columns kept in ``extras``.
 
-def load_base_rating_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The downloaded base ratings as typed rows, with any undeclared columns kept in ``extras``."""
-    loaded = Downloads.in_folder(spark, data_dir, out_dir).load(downloads.BASE_RATING_FILES)
-    return loaded.select("file_path", *tables.BASE_RATING_COLUMNS, "extras")
+    With ``quoted_line_breaks`` a quoted field, such as the notes, may span lines.
+    """
+    files = Downloads.in_folder(spark, data_dir, out_dir, Rules(quoted_line_breaks=quoted_line_breaks))
+    loaded = files.load(downloads.BASE_RATING_FILES)
+    return loaded.selectExpr("file_path", *tables.BASE_RATING_COLUMNS, f"{downloads.EXTRAS} AS extras")
 
 
 def load_impact_files(

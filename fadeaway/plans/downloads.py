@@ -1,6 +1,7 @@
 """Loading downloaded files, and merging them into the inputs."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,24 +13,54 @@ from fadeaway.operators.columns import derive
 from fadeaway.operators.joins import replace_keys
 from fadeaway.operators.keys import last_per_key
 from fadeaway.plans import games, ratings
+from fadeaway.plans.extra_columns import free_names
 from fadeaway.plans.inputs import Inputs
 from fadeaway.sources import downloads, tables
 from fadeaway.sources.downloads import FileKind
-from fadeaway.sources.versions import MergedTable, StoredTable, VersionedFolder
+from fadeaway.sources.records import join_quoted_lines
+from fadeaway.sources.versions import MergedTable, StoredTable
 from fadeaway.workspace import materialize, output_folder
 
 REJECT_COLUMNS = ["file_path", "line_id", "line", "reason"]
 
-# The inputs that downloads revise, with the key whose stored rows a downloaded line replaces.
-_REVISED_BY = {
-    "game_logs": games.GAME_KEYS,
-    "base_ratings": KEYS,
-    "impact_exports": KEYS,
-    "actual_exports": [*KEYS, "seasontype"],
-}
 _MAX_EXTRA_COLUMNS = 1000
 
 
+@dataclass(frozen=True)
+class Feed:
+    """How downloads revise a raw input: their ``kind``, the key whose rows a line replaces, and which lines count."""
+
+    kind: FileKind
+    keys: Sequence[str]
+    counted: str = "true"
+
+    def files(self, rules: Rules) -> str:
+        """SQL for whether a file of some ``kind`` and ``file_number`` is one of these."""
+        return f"kind = '{self.kind.name}' AND file_number >= {_lowest_number(self.kind, rules)}"
+
+    def winning_lines(self, accepted: DataFrame) -> DataFrame:
+        return newest_lines(accepted.filter(self.counted), self.keys)
+
+
+FEEDS = {
+    "game_logs": Feed(downloads.GAME_LOG_FILES, games.GAME_KEYS),
+    "base_ratings": Feed(downloads.BASE_RATING_FILES, KEYS),
+    "draft_picks": Feed(downloads.DRAFT_FILES, ["player_id", "draft_year"]),
+    "impact_exports": Feed(downloads.IMPACT_FILES, KEYS),
+    "actual_exports": Feed(downloads.ACTUAL_FILES, [*KEYS, "seasontype"], ratings.REGULAR_SEASON),
+}
+
+
+def _lowest_number(kind: FileKind, rules: Rules) -> int:
+    return rules.min_file_number if kind is downloads.IMPACT_FILES else 0
+
+
+def as_records(lines: DataFrame, rules: Rules, only: DataFrame | None = None) -> DataFrame:
+    """Numbered lines, of all files or ``only`` some, joined where the rules let quoted fields span several."""
+    numbered = downloads.number_lines(lines, only)
+    return materialize(join_quoted_lines(numbered)) if rules.quoted_line_breaks else numbered
+
+
 def load_lines(lines: DataFrame, kind: FileKind, rejects_dir: str) -> DataFrame:
     """The accepted lines of files of one kind, typed. Rejected ones are stored at ``rejects_dir`` with the reason."""
     parsed = materialize(derive(downloads.parse_files(lines, kind), {"line": "if(reason IS NULL, NULL, line)"}))
@@ -42,35 +73,47 @@ def newest_lines(accepted: DataFrame, keys: Sequence[str]) -> DataFrame:
     return last_per_key(accepted, keys, ["file_path", "~line_id"])
 
 
-def _extra_columns(lines: DataFrame) -> list[Column]:
-    """The undeclared fields of parsed lines as text columns, named in lower case with underscores."""
+def extra_field_names(accepted: DataFrame) -> list[str]:
+    """The undeclared header names under which any of the lines has a value."""
+    found = accepted.select(F.explode("extra_fields.name")).distinct().limit(_MAX_EXTRA_COLUMNS + 1).collect()
+    if len(found) > _MAX_EXTRA_COLUMNS:
+        raise ValueError(f"The downloads have more than {_MAX_EXTRA_COLUMNS} undeclared columns.")
+    return sorted(name for (name,) in found if name)
 
-    def name_of(extra: Column) -> Column:
-        return F.regexp_replace(F.lower(F.substring_index(extra, "=", 1)), r"[^\pL\pN]+", "_")
+
+def as_raw_rows(lines: DataFrame, table: str, extra_names: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+    """Parsed lines as rows of the raw input ``table``, with the columns ``keep`` and these further fields as text.
+
+    Game rows count as pulled on the date that their path starts with. Other rows get negative ids, which no
+    exported row has.
+    """
 
     def value_of(name: str) -> Column:
-        extra = F.get(F.filter("extras", lambda each: name_of(each) == name), 0)
-        return F.substr(extra, F.instr(extra, "=") + 1).alias(name)
+        return F.get(F.filter("extra_fields", lambda field: field["name"] == name), 0)["value"]
 
-    found = lines.select(F.explode(F.transform("extras", name_of))).distinct().limit(_MAX_EXTRA_COLUMNS + 1).collect()
-    if len(found) > _MAX_EXTRA_COLUMNS:
-        raise ValueError(f"The downloads have more than {_MAX_EXTRA_COLUMNS} undeclared columns.")
-    return [value_of(name) for (name,) in sorted(found) if name and name not in lines.columns]
+    origin = {
+        "row_id": F.expr(f"~(xxhash64(file_path, line_id) & {2**63 - 1})"),
+        "file_name": file_name("file_path"),
+        "pulled_at": F.expr("coalesce(try_cast(left(file_path, 10) AS TIMESTAMP_NTZ), TIMESTAMP_NTZ '1970')"),
+        "extras": F.expr(downloads.EXTRAS),
+    }
+    columns = [*tables.COLUMNS[table], *keep]
+    extras = (value_of(name).alias(free) for name, free in free_names(extra_names, columns).items())
+    return lines.withColumns(origin).select(*columns, *extras)
 
 
-def _revised(stored: DataFrame, changes: DataFrame, table: str) -> DataFrame:
+def revised(stored: DataFrame, changes: DataFrame, table: str) -> DataFrame:
     """A raw input with each change in place of all stored rows of its key. Only the log's changed eras are joined."""
     if table != "game_logs":
-        return replace_keys(stored, changes, _REVISED_BY[table])
+        return replace_keys(stored, changes, FEEDS[table].keys)
     touched = games.game_era().isin([era for (era,) in changes.select(games.game_era()).distinct().collect()])
-    return stored.filter(~touched).union(replace_keys(stored.filter(touched), changes, _REVISED_BY[table]))
+    return stored.filter(~touched).union(replace_keys(stored.filter(touched), changes, FEEDS[table].keys))
 
 
-def _keep_newest(stored: DataFrame, changes: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+def _keep_newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Per key, the row with the newest ``file_path``. A file that was downloaded again wins over its stored rows."""
-    stored, changes = derive(stored, {"_incoming": "false"}), derive(changes, {"_incoming": "true"})
-    both = stored.unionByName(changes, allowMissingColumns=True)
-    return last_per_key(both, keys, ["file_path", "_incoming"]).drop("_incoming")
+    both = derive(stored, {"_incoming": "false"}).unionByName(derive(changes, {"_incoming": "true"}))
+    return last_per_key(both, KEYS, ["file_path", "_incoming"]).drop("_incoming")
 
 
 class Downloads:
@@ -86,8 +129,7 @@ class Downloads:
         return cls(downloads.read_downloads(spark, data_dir), output_folder(spark, out_dir, "downloads"), rules)
 
     def _files(self, kind: FileKind) -> DataFrame:
-        lowest_number = self._rules.min_file_number if kind is downloads.IMPACT_FILES else 0
-        return downloads.choose_files(self._lines, kind, lowest_number)
+        return downloads.choose_files(self._lines, kind, _lowest_number(kind, self._rules))
 
     def require_impact(self) -> None:
         """Fail if there is no impact file that is not stale. Merges do without: they have the stored ratings."""
@@ -95,7 +137,7 @@ class Downloads:
 
     def load(self, kind: FileKind) -> DataFrame:
         """Every accepted line of a kind. Stale impact files are skipped."""
-        return load_lines(self._files(kind), kind, f"{self._out_dir}/rejected/{kind.name}")
+        return load_lines(as_records(self._files(kind), self._rules), kind, f"{self._out_dir}/rejected/{kind.name}")
 
     def impact(self) -> DataFrame:
         """The newest impact rating per player and season."""
@@ -105,59 +147,15 @@ class Downloads:
         """The newest regular-season actual rating per player and season."""
         return newest_lines(self.load(downloads.ACTUAL_FILES).filter(ratings.REGULAR_SEASON), KEYS)
 
-    def table_rows(self, table: str, keep: Sequence[str] = ()) -> DataFrame:
-        """The newest downloaded line of each key, as rows of the raw input ``table`` with the columns ``keep``.
-
-        Game rows count as pulled on the date that their path starts with. Other rows get negative ids, which no
-        exported row has.
-        """
-        newest = {
-            "game_logs": lambda: newest_lines(self.load(downloads.GAME_LOG_FILES), _REVISED_BY["game_logs"]),
-            "base_ratings": lambda: newest_lines(self.load(downloads.BASE_RATING_FILES), KEYS),
-            "draft_picks": lambda: newest_lines(self.load(downloads.DRAFT_FILES), ["player_id", "draft_year"]),
-            "impact_exports": self.impact,
-            "actual_exports": self.actual,
-        }[table]()
-        origin = {
-            "row_id": F.expr(f"~(xxhash64(file_path, line_id) & {2**63 - 1})"),
-            "file_name": file_name("file_path"),
-            "pulled_at": F.expr("coalesce(try_cast(left(file_path, 10) AS TIMESTAMP_NTZ), TIMESTAMP_NTZ '1970')"),
-        }
-        rows = newest.withColumns(origin)
-        extras = _extra_columns(rows) if table == "base_ratings" else []
-        return rows.select(*tables.COLUMNS[table], *extras, *keep)
+    def table_rows(self, table: str) -> DataFrame:
+        """The newest downloaded line of each key, as rows of the raw input ``table``."""
+        accepted = self.load(FEEDS[table].kind)
+        extra_names = extra_field_names(accepted) if table == "base_ratings" else ()
+        return as_raw_rows(FEEDS[table].winning_lines(accepted), table, extra_names)
 
     def merged(self, inputs: Inputs, table: str) -> DataFrame:
         """A raw input table with each downloaded line in place of all stored rows of its key."""
-        return _revised(inputs.read(table), self.table_rows(table), table)
-
-
-class MergedInputs:
-    """The four inputs that downloads revise, stored as a layer of all downloaded rows so far over a data folder.
-
-    A merge so costs what was downloaded, however large the tables under it are.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._location = spark, VersionedFolder(spark, path)
-
-    def _layers(self) -> dict[str, DataFrame]:
-        version = self._location.current()
-        return {table: self._spark.read.parquet(f"{version.path}/{table}") for table in _REVISED_BY} if version else {}
-
-    def merge(self, files: Downloads) -> None:
-        """Take in downloads, except where a newer download of a key has already been merged."""
-        earlier = self._layers()
-        with self._location.replace() as version:
-            for table, keys in _REVISED_BY.items():
-                rows = files.table_rows(table, ["file_path"])
-                merged = _keep_newest(earlier[table], rows, keys) if earlier else rows
-                merged.write.parquet(f"{version.path}/{table}")
-
-    def over(self, inputs: Inputs) -> Inputs:
-        """``inputs`` with everything that has been merged."""
-        layers = {table: rows.drop("file_path") for table, rows in self._layers().items()}
-        return inputs.replacing(**{table: _revised(inputs.read(table), layers[table], table) for table in layers})
+        return revised(inputs.read(table), self.table_rows(table), table)
 
 
 class ImpactStore:
@@ -166,19 +164,19 @@ class ImpactStore:
     _SCHEMA = tables.ddl({**tables.IMPACT_COLUMNS, "file_path": "string"})
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergedTable(spark, path, StructType.fromDDL(self._SCHEMA), F.col("season"))
+        self.table = MergedTable(spark, path, StructType.fromDDL(self._SCHEMA), F.col("season"))
 
     def start_with(self, inputs: Inputs) -> None:
         """Fill a new store with the exported ratings. One that exists is left alone."""
-        if self._table.current() is None:
-            self._table.replace_parts(inputs.impact.selectExpr(*tables.IMPACT_COLUMNS, "string(NULL) AS file_path"))
+        if self.table.current() is None:
+            self.table.replace_parts(inputs.impact.selectExpr(*tables.IMPACT_COLUMNS, "string(NULL) AS file_path"))
 
     def merge(self, newest: DataFrame) -> None:
         """Take in downloaded ratings, except where a newer download has already been merged."""
-        self._table.merge(newest.select(*tables.IMPACT_COLUMNS, "file_path"), _keep_newest)
+        self.table.merge(newest.select(*tables.IMPACT_COLUMNS, "file_path"), _keep_newest)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()
 
 
 def merge_actions(before: DataFrame, newest: DataFrame) -> DataFrame:

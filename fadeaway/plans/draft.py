@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from fadeaway.functions.dates import year_prefix
 from fadeaway.operators.columns import derive
 from fadeaway.operators.joins import join_lookup
-from fadeaway.operators.keys import first_per_key
-from fadeaway.sources.csv_store import cached_csv
+from fadeaway.operators.keys import first_per_key, last_per_key
+from fadeaway.sources.csv_store import cached_csv, read_cache
 from fadeaway.sources.tables import DRAFT_COLUMNS, ddl
+from fadeaway.sources.versions import VersionedFolder
 
 DRAFT_FEATURES = ("overall_pick", "round_number", "is_first_round", "draft_year", "years_in_league")
 
 # What stands in for the draft position of an undrafted player.
 _NO_PICK = 999
 _NO_ROUND = 0
+# The cache remembers where each pick was read, because that decides between a player's picks of one year.
+_CACHE_COLUMNS = DRAFT_COLUMNS | {"file_path": "string", "line_id": "bigint"}
 
 
 def fill_draft_defaults(rows: DataFrame) -> DataFrame:
@@ -30,10 +33,27 @@ def fill_draft_defaults(rows: DataFrame) -> DataFrame:
     )
 
 
+def _with_source(picks: DataFrame) -> DataFrame:
+    """Downloaded lines as they are, and the rows of a table as the lines of a file without a path."""
+    placed = derive(picks, {"file_path": "string(NULL)", "line_id": "row_id"}) if "row_id" in picks.columns else picks
+    return placed.select(*_CACHE_COLUMNS)
+
+
 def draft_history(spark: SparkSession, cache: str, pull: Callable[[], DataFrame], refresh: bool = False) -> DataFrame:
     """The picks in the CSV cache at ``cache``. They are pulled only if it is missing, or on ``refresh``."""
-    stored = cached_csv(spark, cache, ddl(DRAFT_COLUMNS), lambda: pull().select(*DRAFT_COLUMNS), refresh)
-    return fill_draft_defaults(stored)
+    stored = cached_csv(spark, cache, ddl(_CACHE_COLUMNS), lambda: _with_source(pull()), refresh)
+    return fill_draft_defaults(stored.select(*DRAFT_COLUMNS))
+
+
+def latest_picks(lines: DataFrame) -> DataFrame:
+    """Each player's pick of the latest year, and of several the first line of the newest download."""
+    dated = lines.withColumn("_year", year_prefix("draft_year"))
+    return last_per_key(dated, ["player_id"], ["_year", "file_path", "~line_id"]).drop("_year")
+
+
+def cached_picks(cache: VersionedFolder) -> DataFrame:
+    """The pick that counts for each player in the cache, as rows of ``draft_picks``."""
+    return latest_picks(read_cache(cache, ddl(_CACHE_COLUMNS))).selectExpr("line_id AS row_id", *DRAFT_COLUMNS)
 
 
 def _positions(picks: DataFrame) -> DataFrame:

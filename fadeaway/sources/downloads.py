@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from fadeaway.functions.csv_fields import parse_field, split_record, strip_line
 from fadeaway.functions.text import file_name, file_number
 from fadeaway.operators.columns import derive, summarize
-from fadeaway.operators.joins import join_lookup
+from fadeaway.operators.joins import join_lookup, measured
 from fadeaway.sources import tables
 from fadeaway.workspace import Folder, materialize
 
@@ -32,6 +32,12 @@ class FileKind:
     def header_name(self, column: str) -> str:
         return self.header_names.get(column, column)
 
+    @property
+    def accepted_schema(self) -> str:
+        """What `parse_files` gives for a line that is not rejected."""
+        extras = "extra_fields array<struct<name string, value string>>"
+        return f"file_path string, line_id bigint, {tables.ddl(self.columns)}, {extras}"
+
 
 GAME_LOG_FILES = FileKind(
     "logs",
@@ -52,6 +58,8 @@ DRAFT_FILES = FileKind(
 IMPACT_FILES = FileKind("impact", "impact data%.csv", tables.IMPACT_COLUMNS, ("player_id", "season"))
 ACTUAL_FILES = FileKind("actual", "season stats%.csv", tables.ACTUAL_COLUMNS, ("player_id", "season"))
 FILE_KINDS = (GAME_LOG_FILES, BASE_RATING_FILES, DRAFT_FILES, IMPACT_FILES, ACTUAL_FILES)
+# A parsed line's further fields as readers see them.
+EXTRAS = "transform(extra_fields, field -> field.name || '=' || field.value)"
 
 
 def _text_lines(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
@@ -64,16 +72,20 @@ def _text_lines(reader: DataFrameReader | DataStreamReader, folder: Folder) -> D
     )
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
+def number_lines(lines: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Give lines that come straight from text files a ``line_id`` that orders each file's lines.
 
     A split has fewer lines than bytes, so its offset plus the row's number within the task keeps that order.
     The numbers depend on how the files were split, which can change from job to job, so they are materialized.
+    Given ``only``, just the files with those ``file_path`` are kept.
     """
-    if "line_id" in lines.columns:
-        return lines
-    within_task = f"monotonically_increasing_id() & {2**33 - 1}"
-    return materialize(lines.selectExpr(f"split_start + ({within_task}) AS line_id", "file_path", "line"))
+    from_files = "line_id" not in lines.columns
+    if from_files:
+        within_task = f"monotonically_increasing_id() & {2**33 - 1}"
+        lines = lines.selectExpr(f"split_start + ({within_task}) AS line_id", "file_path", "line")
+    if only is not None:
+        lines = lines.join(measured(only.select("file_path")), "file_path", "left_semi")
+    return materialize(lines) if from_files else lines
 
 
 def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,6 +125,12 @@ def choose_files(lines: DataFrame, kind: FileKind, min_file_number: int = 0) ->
     return chosen.drop("kind", "file_number")
 
 
+def list_files(lines: DataFrame) -> DataFrame:
+    """Per file: its kind and number, and a ``fingerprint`` that changes when a line is added, lost or altered."""
+    content = {"fingerprint": "xxhash64(count(*), sum(CAST(xxhash64(line) AS DECIMAL(20, 0))))"}
+    return _recognised(summarize(lines, ["file_path"], content))
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     """Each file's first line that is not empty, as ``header_id`` and the names in ``header``."""
     stripped = lines.withColumn("line", strip_line("line"))
@@ -130,7 +148,7 @@ def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file: its kind and number, its counts of columns and of data, broken and short lines, and a cut-off end."""
-    lines = _numbered(lines)
+    lines = number_lines(lines)
     headers = _headers(lines)
     counts = summarize(
         _data_lines(lines, headers),
@@ -153,11 +171,11 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
 
 def parse_files(lines: DataFrame, kind: FileKind) -> DataFrame:
-    """Every data line with the kind's typed columns, its ``extras``, and the ``reason`` to reject it, if any.
+    """Every data line with the kind's typed columns, its ``extra_fields``, and the ``reason`` to reject it, if any.
 
-    Columns are found by header name. ``extras`` lists the filled fields under other names, as ``name=value``.
+    Columns are found by header name. ``extra_fields`` lists the filled fields under other names.
     """
-    lines = _numbered(lines)
+    lines = number_lines(lines)
     declared = ", ".join(f"'{kind.header_name(column)}'" for column in kind.columns)
     places = {
         "places": f"transform(array({declared}), name -> int(array_position(header, name)) - 1)",
@@ -175,6 +193,6 @@ def parse_files(lines: DataFrame, kind: FileKind) -> DataFrame:
         "line_id",
         "line",
         *kind.columns,
-        f"transform({filled_extras}, at -> header[at] || '=' || fields[at]) AS extras",
+        f"transform({filled_extras}, at -> struct(header[at] AS name, fields[at] AS value)) AS extra_fields",
         f"CASE {broken} {missing} END AS reason",
     )

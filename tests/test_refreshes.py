@@ -50,7 +50,7 @@ def test_weekly_refreshes_and_the_draft_cache_add_up_in_the_next_build(spark, le
     JOBS["draft_cache_refresh"](spark, data_dir, out_dir)
     JOBS["full_rebuild"](spark, data_dir, out_dir, one_model)
     published = spark.read.parquet(f"{open_run(spark, out_dir).folder.path}/forecasts")
-    shown = published.select("player_id", "games", "years_in_league", "height", "shoe_size", "base_games")
+    shown = published.select("player_id", "games", "years_in_league", "height", "Shoe Size", "base_games")
     expected = [(77, 3, 1, 1.9, "a=47", None), (3, 1, None, 2.01, None, -1)]
     assert_same_rows(shown.filter("player_id IN (3, 77)"), expected)
 
