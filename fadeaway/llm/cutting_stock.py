@@ -19,6 +19,8 @@ _CLASSES = 256
 _GAP = 1e-3
 _PRICING_ROUNDS = 500
 _TOLERANCE = 1e-7
+# Pieces are cut further only if the sequences, but for two, would otherwise be less full than this.
+MIN_FILL = 0.99
 
 Plan = list[tuple[Counter, int]]
 
@@ -54,7 +56,7 @@ def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, room: int) -> tuple[np.
 
 
 def _inverse(matrix: np.ndarray) -> np.ndarray:
-    """By Gauss-Jordan elimination. NumPy's own can deadlock in threaded OpenBLAS after a fork, as starts the JVM."""
+    """By Gauss-Jordan elimination. Starting the JVM forks, after which NumPy's own can deadlock in OpenBLAS."""
     rows = np.hstack([matrix, np.eye(len(matrix))])
     for column in range(len(matrix)):
         pivot = column + np.abs(rows[column:, column]).argmax()
@@ -155,3 +157,29 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> Plan:
     for pattern, copies in zip(patterns, uses.astype(np.int64).tolist()):
         plan.extend(_fill_slots(np.repeat(slot_lengths, pattern)[::-1].tolist(), copies, capacity, stock))
     return plan + _best_fit(stock, capacity)
+
+
+def _split(length: int, capacity: int) -> list[int]:
+    """Cut off the half, quarter or smaller such share of a sequence that is next below ``length``; those pack well."""
+    share = next(capacity >> halvings for halvings in range(capacity.bit_length()) if capacity >> halvings < length)
+    return [share, length - share]
+
+
+def plan_with_cuts(histogram: dict[int, int], capacity: int, min_fill: float) -> tuple[dict[int, list[int]], Plan]:
+    """The parts to cut some lengths into, and the plan for the pieces that result.
+
+    While a plan leaves too much padding, the longest piece of each poorly filled pattern is cut and it is made anew.
+    """
+    parts = {length: [length] for length in histogram}
+    tokens = sum(length * count for length, count in histogram.items())
+    while True:
+        stock = Counter()
+        for length, count in histogram.items():
+            for part in parts[length]:
+                stock[part] += count
+        plan = plan_sequences(stock, capacity)
+        awkward = {max(pattern) for pattern, _ in plan if sum(pattern.elements()) < min_fill * capacity} - {1}
+        if not awkward or tokens >= min_fill * capacity * (sum(copies for _, copies in plan) - 2):
+            return {length: own for length, own in parts.items() if len(own) > 1}, plan
+        for length, own in parts.items():
+            parts[length] = [each for part in own for each in (_split(part, capacity) if part in awkward else [part])]

@@ -1,11 +1,11 @@
 """Packing tokenized documents into training sequences with little padding and few cuts.
 
-A document is cut only where it is longer than a sequence. The plan is made from the histogram of piece lengths,
-and a piece finds its place by its rank among those of its length.
+A document is cut where it is longer than a sequence, and further only if its length cannot be packed well. The plan
+is made from the histogram of piece lengths, and a piece finds its place by its rank among those of its length.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadeaway.llm.arrays import balanced_slices, binaries, byte_lengths, offsets_of, owners_of
-from fadeaway.llm.cutting_stock import Plan, plan_sequences
+from fadeaway.llm.cutting_stock import MIN_FILL, Plan, plan_with_cuts
 from fadeaway.llm.frames import bound_transfers, release_memory
 from fadeaway.llm.tokenizing import TEXT_BATCH_BYTES, TOKEN_TYPE, share_tokenizer
 from fadeaway.operators.ranking import number_rows
@@ -64,19 +64,45 @@ def _slots(plan: Plan) -> pa.Table:
     return pa.table(list(np.array(slots, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T), names=_SLOT_COLUMNS)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def _cut_further(pieces: DataFrame, cuts: dict[int, list[int]]) -> DataFrame:
+    """Cut each piece whose length is in ``cuts`` into parts of those lengths. There is an entry per length at most."""
+    parts = [(length, sum(own[:at]), part) for length, own in cuts.items() for at, part in enumerate(own)]
+    table = F.broadcast(pieces.sparkSession.createDataFrame(parts, "length bigint, skipped bigint, part bigint"))
+    joined = pieces.select("length", F.struct("*").alias("piece")).join(table, "length", "left")
+    skipped, length, size = F.expr("coalesce(skipped, 0)"), F.coalesce("part", "length"), TOKEN_TYPE.itemsize
+    cut = F.col("piece").withField("start", F.col("piece.start") + skipped).withField("length", length)
+    if "ids" in pieces.columns:
+        cut = cut.withField("ids", F.substr("piece.ids", (skipped * size + 1).cast("int"), (length * size).cast("int")))
+    return joined.select(cut.alias("piece")).select("piece.*")
+
+
+def pack_pieces(
+    pieces: DataFrame,
+    capacity: int = SEQUENCE_TOKENS,
+    min_fill: float = MIN_FILL,
+    carry: Callable[[DataFrame], DataFrame] = lambda pieces: pieces,
+) -> DataFrame:
     """Add ``sequence_id``, from 0 without gaps, and ``offset`` to pieces with ``doc_id``, ``start`` and ``length``.
 
+    If the sequences would be less than ``min_fill`` full, the pieces are computed once more and those of the lengths
+    to blame are cut. ``carry`` narrows cut pieces to what is stored and shuffled, such as a checksum of ``ids``.
+
     Pieces of equal length are placed in the order of their documents; repeated ones each get a place of their own.
+    No pieces give no rows.
     """
-    spark = pieces.sparkSession
-    pieces = ScratchFolder(spark, "pieces").hold(pieces.drop("sequence_id", "offset"))
+    spark, uncut = pieces.sparkSession, pieces.drop("sequence_id", "offset")
+    folder = ScratchFolder(spark, "pieces")
+    pieces = folder.hold(carry(uncut))
     checked = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(checked).count().collect())
     if None in histogram:
         raise ValueError(f"Every piece must have 1 to {capacity} tokens.")
+    cuts, plan = plan_with_cuts(histogram, capacity, min_fill)
+    if cuts:
+        folder.discard()
+        pieces = ScratchFolder(spark, "pieces").hold(carry(_cut_further(uncut, cuts)))
     # The plan has a few patterns for each possible length, however many pieces there are.
-    slots = F.broadcast(spark.createDataFrame(_slots(plan_sequences(histogram, capacity))))
+    slots = F.broadcast(spark.createDataFrame(_slots(plan)))
     wrapped = pieces.select("length", "doc_id", "start", F.struct("*").alias("piece"))
     ranked = number_rows(wrapped, ["length"], ["doc_id", "start"], "rank")
     return ranked.join(slots, F.expr("length = slot_length AND rank BETWEEN first_rank AND last_rank")).selectExpr(

@@ -83,7 +83,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str = PACKING_TOKENIZER) -> DataFrame:
     """Where each piece of each document lies among the training sequences, with a checksum of its token ids."""
     pieces = cut_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer, END_ID)
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    columns = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"]
+    return pack_pieces(pieces, carry=lambda cut: cut.select(*columns))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fadeaway.llm import queries, tokenizing
-from fadeaway.llm.cutting_stock import plan_sequences, price_patterns, solve_relaxation
+from fadeaway.llm.cutting_stock import plan_sequences, plan_with_cuts, price_patterns, solve_relaxation
 from fadeaway.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from fadeaway.llm.tokenizing import Encoder
 from tests.comparing import records_of, rows_of
@@ -99,6 +99,33 @@ def test_a_plan_holds_every_piece_with_little_padding(pieces, scale, capacity):
     assert lengths.sum() * scale > 0.995 * capacity * (sum(copies for _, copies in plan) - scale)
 
 
+@pytest.mark.parametrize("lengths", [range(1025, 1101), [700], [1400], [2000], [683, 1500], [9]])
+def test_lengths_that_pack_badly_are_cut_until_sequences_are_full(lengths):
+    cuts, plan = plan_with_cuts(dict.fromkeys(lengths, 10**6), 2048, 0.99)
+    assert all(sum(parts) == length and len(parts) <= 5 for length, parts in cuts.items())
+    assert sum(sum(pattern.elements()) * copies for pattern, copies in plan) == sum(lengths) * 10**6
+    assert sum(lengths) * 10**6 > 0.99 * 2048 * sum(copies for _, copies in plan)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_a_small_plan_is_within_one_sequence_of_an_exhaustive_search(seed):
+    lengths, fills = np.random.default_rng(seed).integers(4, 30, 9).tolist(), {()}
+    for length in lengths:
+        places = (((*fill, 0), at) for fill in fills for at in range(len(fill) + 1))
+        grown = ([*filter(None, (*fill[:at], fill[at] + length, *fill[at + 1 :]))] for fill, at in places)
+        fills = {tuple(sorted(fill)) for fill in grown if max(fill) <= 40}
+    assert sum(copies for _, copies in plan_sequences(Counter(lengths), 40)) - min(map(len, fills)) in (0, 1)
+
+
+def test_pieces_that_are_cut_further_keep_their_ids_in_order(spark):
+    ids = np.arange(200 * 35, dtype="<u4").reshape(200, 35)
+    whole = pa.table({"doc_id": range(200), "start": [0] * 200, "length": [35] * 200, "ids": list(map(bytes, ids))})
+    packed = sorted(rows_of(pack_pieces(spark.createDataFrame(whole), capacity=64)))
+    assert b"".join(piece[3] for piece in packed) == ids.tobytes()
+    assert all(own == ids[doc_id, start : start + length].tobytes() for doc_id, start, length, own, *_ in packed)
+    assert len({piece[4] for piece in packed}) <= ids.size / 64 / 0.99 + 2
+
+
 def test_planning_finishes_in_a_process_that_has_started_spark():
     script = (
         "from fadeaway.llm.cutting_stock import plan_sequences\n"
