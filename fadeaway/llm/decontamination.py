@@ -3,26 +3,31 @@
 A window of each item's size slides over every position of a text. Its SimHash is looked up among those of the
 items of that size, and the exact weighted Jaccard similarity of the word shingles verifies each candidate. Windows
 with too little weight in benchmark shingles to reach the threshold are not fingerprinted, which changes no result.
-The benchmark is broadcast in parts of bounded size, and the documents are never shuffled.
+The benchmark is broadcast in parts of bounded size. Shingles are weighed over all of it, so the parts change no result.
 """
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fadeaway.llm.arrays import find_all, offsets_of, owners_of, ranges, run_heads, run_offsets, structs
-from fadeaway.llm.frames import map_texts, share
+from fadeaway.llm.frames import attach, digest, map_texts, share
 from fadeaway.llm.simhash import HammingIndex, window_fingerprints
 from fadeaway.llm.words import folded_words, shingles
 from fadeaway.workspace import materialize
 
 _LEAKS = "array<struct<similarity double, item_id bigint, first_word bigint>>"
 _SIEVE_BITS = 24
+# A shingle's weight is looked up by this many of its leading bits, so the table is small for any benchmark.
+_WEIGHT_BITS = 22
+_FULL_WEIGHT = 16
 # How many shingles, summed over windows, are fingerprinted at a time.
 _WINDOW_BATCH = 2**15
 
@@ -41,35 +46,53 @@ class LeakSearch:
     part_bytes: int = 16 * 2**20
 
 
+def _shingles_of(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    words = folded_words(texts, by_character=True)
+    return shingles(words.hashes(), words.offsets, range(width))
+
+
+def weigh_shingles(items: DataFrame, width: int) -> np.ndarray:
+    """The table of weights: full for a shingle of at most one item, and less by the logarithm of the items with it.
+
+    So the phrases of a template count for little.
+    """
+
+    def listed(texts: pa.Array) -> pa.Array:
+        hashes, offsets = _shingles_of(texts, width)
+        return pa.ListArray.from_arrays(offsets, hashes.view(np.int64))
+
+    used = items.select(F.explode(F.array_distinct(map_texts("text", listed, "array<bigint>"))).alias("shingle"))
+    shared = used.groupBy("shingle").count().filter("count > 1")
+    by_slot = shared.groupBy(F.shiftrightunsigned("shingle", 64 - _WEIGHT_BITS)).max("count").toArrow()
+    slots, counts = (column.to_numpy() for column in by_slot.columns)
+    table = np.full(2**_WEIGHT_BITS, _FULL_WEIGHT, np.uint8)
+    table[slots] = np.ceil(_FULL_WEIGHT / (1 + np.log(counts)))
+    return table
+
+
 class BenchmarkIndex:
-    """The items' shingles and fingerprints. A shingle weighs less the more items have it, as templates do."""
+    """The shingles and fingerprints of some items, under the ``weight_table`` of the whole benchmark."""
 
-    def __init__(self, item_ids: pa.Array, texts: pa.Array, search: LeakSearch):
-        self.search, self.item_ids = search, item_ids
+    def __init__(self, item_ids: pa.Array, texts: pa.Array, search: LeakSearch, weight_table: np.ndarray):
+        self.search, self.item_ids, self.weight_table = search, item_ids, weight_table
         self.shingles, self.offsets = self.shingles_of(texts)
         sizes, owners = np.diff(self.offsets), owners_of(self.offsets)
         order = np.lexsort((owners, sizes[owners], self.shingles))
         ordered, owners = self.shingles[order], owners[order]
-        self.known, self.item_counts = np.unique(ordered[run_heads(ordered, owners)], return_counts=True)
         by_size = run_heads(ordered, sizes[owners])
         self.sized_shingles, self.sizes = ordered[by_size], sizes[owners][by_size]
         self.sieve = np.zeros(2**_SIEVE_BITS, bool)
-        self.sieve[self.known >> (64 - _SIEVE_BITS)] = True
+        self.sieve[self.shingles >> (64 - _SIEVE_BITS)] = True
         self.weights = self.weights_of(self.shingles)
         batches = np.array_split(np.arange(len(sizes)), len(self.shingles) // _WINDOW_BATCH + 1)
         prints = [window_fingerprints(self.shingles, self.weights, self.offsets[at], sizes[at]) for at in batches]
         self.hamming = HammingIndex(np.concatenate(prints), sizes, search.radius, search.blocks)
 
     def shingles_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = folded_words(texts)
-        return shingles(words.hashes(), words.offsets, range(self.search.shingle_words))
+        return _shingles_of(texts, self.search.shingle_words)
 
     def weights_of(self, hashes: np.ndarray) -> np.ndarray:
-        """Whole numbers: 16 for a shingle of at most one item, and less by the logarithm of the items that have it."""
-        weights = np.full(len(hashes), 16)
-        found, at = self._find(self.known, hashes)
-        weights[found] = np.ceil(16 / (1 + np.log(self.item_counts[at])))
-        return weights
+        return self.weight_table[hashes >> (64 - _WEIGHT_BITS)].astype(np.int64)
 
     def _find(self, table: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         sifted = np.flatnonzero(self.sieve[hashes >> (64 - _SIEVE_BITS)])
@@ -119,9 +142,25 @@ class BenchmarkIndex:
         return pa.ListArray.from_arrays(offsets_of(np.bincount(owner, minlength=len(texts))), found)
 
 
-def _leaks_of(items: DataFrame, search: LeakSearch) -> Column:
-    item_ids, texts = (column.combine_chunks() for column in items.toArrow().columns)
-    index = share(items.sparkSession, BenchmarkIndex(item_ids, texts, search))
+def _searches(benchmark: DataFrame, search: LeakSearch) -> Iterator[Column]:
+    """For each part of the benchmark, a text's leaks of it. An item shorter than a shingle is a shingle itself."""
+
+    def widths(texts: pa.Array) -> pa.Array:
+        return pa.array(np.minimum(np.diff(folded_words(texts, by_character=True).offsets), search.shingle_words))
+
+    distinct = benchmark.selectExpr("bigint(item_id)", "make_valid_utf8(coalesce(text, '')) AS text").distinct()
+    items = materialize(distinct.withColumn("width", map_texts("text", widths, "bigint"))).filter("width > 0")
+    weight_table = weigh_shingles(items, search.shingle_words)
+    for width, size in sorted(items.groupBy("width").agg(F.expr("sum(octet_length(text) + 8)")).collect()):
+        parts = size // search.part_bytes + 1
+        for part in range(parts):
+            own = items.filter(f"width = {width} AND pmod(xxhash64(item_id, text), {parts}) = {part}").drop("width")
+            item_ids, texts = (column.combine_chunks() for column in own.toArrow().columns)
+            index = BenchmarkIndex(item_ids, texts, replace(search, shingle_words=width), weight_table)
+            yield _leaks_in(share(items.sparkSession, index))
+
+
+def _leaks_in(index: Broadcast) -> Column:
     return map_texts("text", lambda batch: index.value.leaks(batch), _LEAKS)
 
 
@@ -130,13 +169,17 @@ def find_leaks(
 ) -> DataFrame:
     """Add ``name``: the ``similarity``, ``item_id`` and ``first_word`` of each item in the text, most similar first.
 
-    Case and punctuation are ignored. Every row is returned; a null or empty text has no leaks. Repeated items
-    count once, one without an id is reported with a null id, and one with fewer words than a shingle matches nothing.
+    Of equally similar items the greater id comes first. Case and punctuation are ignored, and in scripts without
+    spaces each character is a word. An item with fewer words than a shingle is found only verbatim, and one without
+    words never. Repeated items count once, and one without an id is reported with a null id.
+
+    Every row is returned, however long its text, and repeated rows alike; a null or empty text has no leaks.
     """
-    items = benchmark.selectExpr("bigint(item_id)", "make_valid_utf8(coalesce(text, '')) AS text").distinct()
-    parts = (items.selectExpr("sum(octet_length(text) + 8)").first()[0] or 0) // search.part_bytes + 1
-    part_of_item = F.pmod(F.xxhash64(*items.columns), F.lit(parts))
-    docs = docs.withColumn(name, _leaks_of(items.filter(part_of_item == 0), search))
-    for part in range(1, parts):
-        docs = materialize(docs).withColumn(name, F.concat(name, _leaks_of(items.filter(part_of_item == part), search)))
-    return docs.withColumn(name, F.sort_array(name, asc=False))
+    searches, nothing = list(_searches(benchmark, search)), F.array().cast(_LEAKS)
+    if len(searches) <= 1:
+        return docs.withColumn(name, F.sort_array(searches[0], asc=False) if searches else nothing)
+    # One pass for each part, of which only the hits are kept.
+    hits = (docs.select(digest("text").alias("digest"), F.explode(leaks).alias("leak")) for leaks in searches)
+    found = reduce(DataFrame.union, (materialize(own.distinct()) for own in hits))
+    merged = found.groupBy("digest").agg(F.sort_array(F.collect_list("leak"), asc=False).alias(name))
+    return attach(docs, merged, {"digest": digest("text")}).withColumn(name, F.coalesce(name, nothing))

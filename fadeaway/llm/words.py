@@ -9,6 +9,8 @@ import xxhash
 
 from fadeaway.llm.arrays import GOLDEN, byte_lengths, mix, offsets_of, ranges
 
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}]"
+
 
 @dataclass(frozen=True)
 class Words:
@@ -36,10 +38,15 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, codes[filled], offsets_of(filled)[lists.offsets.to_numpy()])
 
 
-def folded_words(texts: pa.Array, digits: bool = True) -> Words:
-    """The runs of letters and, optionally, digits, with case and compatibility forms folded away."""
+def folded_words(texts: pa.Array, digits: bool = True, by_character: bool = False) -> Words:
+    """The runs of letters and, optionally, digits, with case and compatibility forms folded away.
+
+    With ``by_character``, each character of a script that is written without spaces is a word.
+    """
     written = split_words(texts)
     folded = pc.utf8_lower(pc.utf8_upper(pc.utf8_normalize(written.vocabulary, "NFKC")))
+    if by_character:
+        folded = pc.replace_substring_regex(folded, _UNSPACED, r" \0 ")
     separators = r"[^\pL\pM\pN]+" if digits else r"[^\pL\pM]+"
     parts = split_words(pc.replace_substring_regex(pc.replace_substring(folded, "ß", "ss"), separators, " "))
     counts = np.diff(parts.offsets)[written.codes]

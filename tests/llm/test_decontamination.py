@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fadeaway.llm.decontamination import BenchmarkIndex, LeakSearch, find_leaks
+from fadeaway.llm.decontamination import BenchmarkIndex, LeakSearch, find_leaks, weigh_shingles
 from fadeaway.llm.simhash import HammingIndex
 from tests.comparing import rows_of
 from tests.llm.corpora import documents, edited, prose
@@ -24,6 +24,17 @@ TEXTS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def weight_table(spark):
+    return weigh_shingles(documents(spark, list(enumerate(ITEMS))), LeakSearch().shingle_words)
+
+
+def leaks_by_text(spark, texts: list[str], items: list[str], search: LeakSearch) -> list[list[dict]]:
+    benchmark = documents(spark, list(enumerate(items))).selectExpr("doc_id AS item_id", "text")
+    searched = find_leaks(documents(spark, list(enumerate(texts))), benchmark, search)
+    return [leaks for *_, leaks in rows_of(searched.orderBy("doc_id"))]
+
+
 @pytest.mark.parametrize(("radius", "blocks"), [(0, 4), (3, 4), (11, 4), (20, 7), (20, 21)])
 def test_the_index_finds_every_fingerprint_within_the_radius(radius, blocks):
     draw = np.random.default_rng(radius)
@@ -36,8 +47,8 @@ def test_the_index_finds_every_fingerprint_within_the_radius(radius, blocks):
 
 
 @pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(threshold=0.1, radius=30), LeakSearch(radius=3)])
-def test_skipping_windows_loses_no_match(search):
-    index = BenchmarkIndex(pa.array(range(len(ITEMS))), pa.array(ITEMS), search)
+def test_skipping_windows_loses_no_match(search, weight_table):
+    index = BenchmarkIndex(pa.array(range(len(ITEMS))), pa.array(ITEMS), search, weight_table)
 
     def described(hashes: np.ndarray) -> tuple[np.ndarray, Counter]:
         weights, bag = index.weights_of(hashes), Counter()
@@ -65,3 +76,28 @@ def test_verbatim_and_edited_items_are_found_and_clean_texts_left_alone(spark, p
     searched = find_leaks(documents(spark, list(enumerate(TEXTS))), benchmark, LeakSearch(part_bytes=part_bytes))
     found = {doc: [(leak["item_id"], leak["first_word"]) for leak in leaks] for doc, *_, leaks in rows_of(searched)}
     assert found == {0: [(0, 40)], 1: [(1, 0)], 2: [(2, 73), (3, 9)], 3: [], 4: [], 5: [], 6: [], 7: []}
+
+
+def test_the_radius_keeps_nine_in_ten_heavily_edited_items_that_exact_similarity_finds(weight_table):
+    items = [prose(20 + seed % 30, 700 + seed) for seed in range(300)]
+    texts = pa.array(edited(item, range(seed % 7, len(item.split()), 11)) for seed, item in enumerate(items))
+    found, similar = (
+        len(BenchmarkIndex(pa.array(range(300)), pa.array(items), search, weight_table).leaks(texts).flatten())
+        for search in (LeakSearch(), LeakSearch(radius=64, blocks=16))
+    )
+    assert similar > 250 and found >= 0.9 * similar
+
+
+def test_a_template_weighs_the_same_however_the_benchmark_is_split(spark):
+    items = [f"{prose(24, 1)} {prose(10, 800 + seed)}" for seed in range(6)]
+    texts = [f"{prose(24, 1)} {prose(10, 2)}", edited(items[4], [30]), None]
+    whole, split = (leaks_by_text(spark, texts, items, LeakSearch(part_bytes=size)) for size in (2**20, 400))
+    assert whole == split
+    assert [[leak["item_id"] for leak in leaks] for leaks in whole] == [[], [4], []]
+
+
+def test_short_items_and_scripts_without_spaces_are_found_and_ties_go_to_the_greater_id(spark):
+    items = ["世界上最高的山是哪一座？", "ภูเขาที่สูงที่สุดคืออะไร", "Quux frobnicates", "quux, frobnicates!", "?"]
+    texts = [f"请问{items[0]}我不知道", f"ถามว่า{items[1]}ครับ", "the quux frobnicates it", "quux never frobnicates 山"]
+    found = leaks_by_text(spark, texts, items, LeakSearch())
+    assert [[leak["item_id"] for leak in leaks] for leaks in found] == [[0], [1], [3, 2], []]
