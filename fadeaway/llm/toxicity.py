@@ -1,14 +1,16 @@
 """A toxicity classifier: logistic regression by FTRL-proximal (McMahan et al., 2013) over hashed word patterns.
 
-Examples are dealt into shards of bounded size. Each shard is learned online in a task of its own, and the shards'
-weights are averaged. The L1 penalty leaves all but a few weights at exactly zero, so the model is small enough
-to broadcast, and scoring needs no shuffle.
+Nearly all of the work is in the patterns, and that is spread over tasks: Spark counts them by label over the whole
+training sample, and keeps those that several toxic examples have and that tell the labels apart. What remains of the
+sample is so sparse that one online learner takes all of it, so the model does not depend on how rows are divided. The
+L1 penalty leaves all but a few weights at exactly zero, so they are broadcast, and scoring needs no shuffle.
 
 A pattern counts by how densely it is used, so a stray word does not condemn a long text. A text's odds are the mean
 of its passages' odds, which one abusive passage dominates, but which do not grow with their mere number.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import chain
 
@@ -19,8 +21,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fadeaway.llm.arrays import balanced_slices, byte_lengths, find_all, offsets_of, ranges, run_heads, run_offsets
-from fadeaway.llm.frames import BATCH_BYTES, map_texts, scratch_tables
+from fadeaway.llm.arrays import find_all, offsets_of, ranges, run_offsets, structs
+from fadeaway.llm.frames import BATCH_BYTES, bound_transfers, map_texts, rebatch, release_memory, scratch_tables
 from fadeaway.llm.words import Words, folded_words, shingles
 
 # The words that make up each kind of feature: single words, bigrams, trigrams and pairs that skip a word.
@@ -31,9 +33,15 @@ _STEM_LETTERS = (4, 6)
 _DENSE_WORDS = 100
 _PASSAGE_WORDS = 500
 _FEATURE_BITS = 32
-_SIEVE_BITS = 20
+_SIEVE_BITS = 24
 _BIAS = -1
+_ENTRIES = "array<struct<number int, value float>>"
+_WEIGHTS = "feature long, weight double"
 _MAX_WEIGHTS = 4_000_000
+# A pattern tells the labels apart if it is this many times as dense in the examples of one as in those of the other.
+_CONTRAST = 2
+# Values are summed in whole steps of this size, so that the order of the rows cannot change a sum.
+_VALUE_STEP = 2**-20
 
 # The features that an example has, and their values.
 Example = tuple[np.ndarray, np.ndarray]
@@ -54,7 +62,6 @@ class Training:
     toxic_weight: float = 2.0
     epochs: int = 8
     max_examples: int = 100_000
-    shard_bytes: int = 8 * 2**20
 
 
 def _stems(words: Words, letters: int) -> np.ndarray:
@@ -115,31 +122,76 @@ def follow_the_leader(examples: list[Example], labels: np.ndarray, size: int, tr
     return weigh(pull, np.sqrt(squares), training.l1 * training.epochs)
 
 
-def _learn_shard(shard: pa.Table, training: Training) -> pa.Table:
-    shard = shard.sort_by([("draw", "ascending"), ("label", "ascending")])
-    texts, examples = shard["text"].combine_chunks(), []
-    for part in balanced_slices(byte_lengths(texts), BATCH_BYTES):
-        words = folded_words(texts[part])
-        text, features, values = _features(words, words.offsets)
-        ends = np.searchsorted(text, np.arange(1, part.stop - part.start))
-        examples += zip(np.split(features, ends), np.split(values.astype(np.float32), ends))
-    uses = np.concatenate([features for features, _ in examples])
-    uses.sort()
-    # A feature of a single example could only memorise it.
-    uses = uses[~run_heads(uses)]
-    known = uses[run_heads(uses)]
-    for at, (features, values) in enumerate(examples):
-        found, numbers = find_all(known, features)
-        examples[at] = numbers.astype(np.int32), values[found]
-    weights = follow_the_leader(examples, shard["label"].to_numpy(), len(known), training)
+def _sieve_of(features: np.ndarray) -> np.ndarray:
+    sieve = np.zeros(2**_SIEVE_BITS, bool)
+    sieve[features >> (_FEATURE_BITS - _SIEVE_BITS)] = True
+    return sieve
+
+
+def _count_features(examples: DataFrame, packed_sieve: Broadcast | None = None) -> DataFrame:
+    """Per feature: how many toxic examples have it, and its ``toxic`` and ``clean`` examples' total values."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sieve = packed_sieve and np.unpackbits(packed_sieve.value.view(np.uint8), bitorder="little").view(bool)
+        for batch in rebatch(batches, "text", BATCH_BYTES):
+            words = folded_words(batch["text"])
+            text, features, values = _features(words, words.offsets, sieve)
+            (distinct, which), toxic = np.unique(features, return_inverse=True), batch["label"].to_numpy()[text]
+            steps = np.ceil(values / _VALUE_STEP)
+            sums = (np.bincount(which, amounts) for amounts in (toxic, steps * toxic, steps * (1 - toxic)))
+            yield pa.record_batch([each.astype(np.int64) for each in (distinct, *sums)], names=names)
+        release_memory()
+
+    names = ["feature", "support", "toxic", "clean"]
+    counted = examples.select("text", "label").mapInArrow(count, ", ".join(f"{name} bigint" for name in names))
+    totals = ((F.sum(name) * _VALUE_STEP).alias(name) for name in ("toxic", "clean"))
+    return counted.groupBy("feature").agg(F.sum("support").alias("support"), *totals)
+
+
+def _telling_features(sample: DataFrame, training: Training) -> np.ndarray:
+    """The sorted features that are worth learning.
+
+    One of a single example could only memorise it, and one whose toxic values add up to no more than ``l1`` could never
+    overcome that penalty. The toxic examples alone show which those are, so the clean ones need not count them.
+    """
+    supported = f"support > 1 AND toxic > {training.l1}D"
+    slots = _count_features(sample.filter("label = 1")).filter(supported)
+    slot = f"shiftright(feature, {_FEATURE_BITS - _SIEVE_BITS})"
+    marked = slots.groupBy(F.expr(f"{slot} DIV 64")).agg(F.expr(f"bit_or(shiftleft(1L, int({slot} % 64)))")).toArrow()
+    sieve = np.zeros(2**_SIEVE_BITS // 64, "<i8")
+    sieve[marked[0].to_numpy()] = marked[1].to_numpy()
+
+    toxic, clean = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+    densities = f"toxic * {clean}, clean * {toxic}"
+    counts = _count_features(sample, sample.sparkSession.sparkContext.broadcast(sieve))
+    telling = counts.filter(f"{supported} AND greatest({densities}) >= {_CONTRAST} * least({densities})")
+    features = telling.select("feature").limit(_MAX_WEIGHTS + 1).toArrow()["feature"].to_numpy()
+    if len(features) > _MAX_WEIGHTS:
+        raise ValueError(f"The model could have over {_MAX_WEIGHTS} weights; raise l1.")
+    return np.sort(features).astype(np.uint32)
+
+
+def _sparse_rows(texts: pa.Array, known: np.ndarray) -> pa.Array:
+    """Each text's features among the ``known`` ones, by their numbers there."""
+    words = folded_words(texts)
+    text, features, values = _features(words, words.offsets, _sieve_of(known))
+    found, numbers = find_all(known, features)
+    entries = structs(number=numbers.astype(np.int32), value=values[found].astype(np.float32))
+    return pa.ListArray.from_arrays(np.searchsorted(text[found], np.arange(len(texts) + 1)), entries)
+
+
+def _learn(rows: pa.Table, known: np.ndarray, training: Training) -> pa.Table:
+    rows = rows.sort_by([("draw", "ascending"), ("label", "ascending")])
+    lists = rows["entries"].combine_chunks()
+    ends = lists.value_lengths().to_numpy().cumsum()[:-1]
+    examples = list(zip(*(np.split(field.to_numpy(), ends) for field in lists.flatten().flatten())))
+    weights = follow_the_leader(examples, rows["label"].to_numpy(), len(known), training)
     used = np.flatnonzero(weights)
-    return pa.table({"feature": np.append(known.astype(np.int64), _BIAS)[used], "weight": weights[used] * len(shard)})
+    return pa.table({"feature": np.append(known.astype(np.int64), _BIAS)[used], "weight": weights[used]})
 
 
 def _score(texts: pa.Array, features: np.ndarray, weights: np.ndarray, bias: float, passage_words: int) -> pa.Array:
-    sieve = np.zeros(2**_SIEVE_BITS, bool)
-    sieve[features >> (_FEATURE_BITS - _SIEVE_BITS)] = True
-    words = folded_words(texts)
+    words, sieve = folded_words(texts), _sieve_of(features)
     bounds, offsets = _passages(words.offsets, passage_words)
     passage, present, values = _features(words, bounds, sieve)
     found, at = find_all(features, present)
@@ -175,14 +227,12 @@ def fit_toxicity(examples: DataFrame, label: str = "toxic", training: Training =
     drawn = labelled.withColumn("draw", F.xxhash64("text")).filter(F.col("draw") / 2.0**64 + 0.5 <= share)
     with scratch_tables("examples") as hold:
         sample = hold(drawn.dropDuplicates(["draw", "label"]))
-        rows, size = sample.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
-        shards = sample.withColumn("shard", F.pmod("draw", F.lit(size // training.shard_bytes + 1))).groupBy("shard")
-        learned = shards.applyInArrow(lambda shard: _learn_shard(shard, training), "feature long, weight double")
-        averaged = learned.groupBy("feature").agg((F.sum(F.col("weight").cast("decimal(28,9)")) / rows).alias("weight"))
-        table = averaged.selectExpr("feature", "double(weight) AS weight").limit(_MAX_WEIGHTS + 1).toArrow()
-    if len(table) > _MAX_WEIGHTS:
-        raise ValueError(f"The model has over {_MAX_WEIGHTS} weights; raise l1.")
+        bound_transfers(sample.sparkSession)
+        known, trained = sample.sparkSession.sparkContext.broadcast(_telling_features(sample, training)), sample.count()
+        entries = map_texts("text", lambda texts: _sparse_rows(texts, known.value), _ENTRIES).alias("entries")
+        sparse = sample.select("draw", "label", entries).groupBy(F.lit(True))
+        table = sparse.applyInArrow(lambda rows: _learn(rows, known.value, training), _WEIGHTS).toArrow()
     features, weights = (column.to_numpy() for column in table.sort_by("feature").columns)
     words = features != _BIAS
     shared = examples.sparkSession.sparkContext.broadcast((features[words].astype(np.uint32), weights[words]))
-    return ToxicityModel(float(weights[~words].sum()) if rows else -math.inf, shared)
+    return ToxicityModel(float(weights[~words].sum()) if trained else -math.inf, shared)

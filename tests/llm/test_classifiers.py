@@ -2,14 +2,16 @@
 
 import math
 import random
+import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fadeaway.llm import queries
 from fadeaway.llm.languages import estimate_shares, fit_languages
 from fadeaway.llm.toxicity import Training, fit_toxicity, follow_the_leader
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import SYLLABLES, documents, prose
 
 # Made-up insults. The last two are rude only with both of their words.
@@ -79,15 +81,41 @@ def test_the_learner_follows_the_published_update_coordinate_by_coordinate():
 
 def test_toxicity_of_held_out_text_from_few_weights_in_any_row_order(spark):
     examples = documents(spark, remarks(range(1500))).withColumn("toxic", F.col("doc_id") % 4 == 0)
-    training = Training(shard_bytes=120_000)
-    model = fit_toxicity(examples, training=training)
+    model = fit_toxicity(examples)
     scores = rows_of(documents(spark, remarks(range(5000, 5400))).select("doc_id", model.score("text")))
     assert np.mean([(score >= 0.5) == (doc_id % 4 == 0) for doc_id, score in scores]) > 0.99
     assert len(model.weights.value[0]) < 200
-    reordered = fit_toxicity(examples.union(examples).orderBy("text"), training=training)
+    reordered = fit_toxicity(examples.union(examples).orderBy("text"))
     np.testing.assert_array_equal(reordered.weights.value, model.weights.value)
 
 
+def test_rare_toxic_words_are_learned_alike_from_few_and_from_many_tasks(spark, setting):
+    def rows(seeds):
+        insults = {seed: f"{zlib.crc32(bytes([seed // 4 % 50])):x}" for seed in seeds if seed % 4 == 0}
+        return [(seed, f"{prose(15, seed)} {insults.get(seed, '')} {prose(15, -seed - 10**6)}") for seed in seeds]
+
+    examples = documents(spark, rows(range(4000))).withColumn("toxic", F.col("doc_id") % 4 == 0)
+    model = fit_toxicity(examples)
+    verdicts = rows_of(documents(spark, rows(range(8000, 8800))).select("doc_id", model.score("text") >= 0.5))
+    assert np.mean([toxic == (doc_id % 4 == 0) for doc_id, toxic in verdicts]) > 0.99
+    with setting("spark.sql.shuffle.partitions", "22"), setting("spark.sql.adaptive.enabled", "false"):
+        np.testing.assert_array_equal(fit_toxicity(examples).weights.value, model.weights.value)
+
+
+def test_held_out_labels_and_languages_change_no_result(spark, write_corpus):
+    def corpus(lie: bool) -> str:
+        rows, labels = [], []
+        for doc_id, text in remarks(range(300)):
+            fold, lang = zlib.crc32(str(doc_id).encode()), "bb" if doc_id % 3 else "aa"
+            rows.append((doc_id, f"{text} {prose(60, doc_id, lang)}", "cc" if lie and fold % 4 == 2 else lang))
+            labels.append((doc_id, int((doc_id % 4 == 0) != (lie and fold % 5 == 0))))
+        return write_corpus(rows, labels=labels)
+
+    honest, lying = corpus(False), corpus(True)
+    for job in (queries.toxicity_scores, queries.document_languages):
+        assert_same_rows(job(spark, lying), job(spark, honest))
+
+
 def test_a_long_text_is_toxic_for_an_abusive_passage_anywhere_but_not_for_a_stray_word(spark):
     model = fit_toxicity(documents(spark, remarks(range(600))).withColumn("toxic", F.col("doc_id") % 4 == 0))
     before, after = prose(20_000, 7001), prose(9_000, 7002)
