@@ -2,8 +2,11 @@
 
 Parser events cut a page into lines, one per block. Each line's ratio of text to tags is smoothed with its
 neighbours', and two-means clustering finds the threshold between content and the rest. The lines above it select
-the content regions: the elements that they lie in, so that an article keeps its short paragraphs too. Links, and
-text that the markup itself declares to be page furniture, do not count as text.
+the content regions: the elements that they lie in, so that an article keeps its short paragraphs too. Inside those,
+runs of links that stay below the threshold are menus.
+
+Links do not count as text, and neither does what the markup declares outright to be page furniture. A name that only
+contains a word for furniture, such as "side-effects" or "ad-slot", vetoes nothing: there the ratios decide.
 """
 
 import re
@@ -30,6 +33,7 @@ _UNSEEN = frozenset(
 )
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _CONTAINERS = frozenset("article body center div form html main section td".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _END_OPTIONAL = frozenset("dd dt li option p td th tr".split())
 # Words in a class, id or role that name page furniture.
 _FURNITURE_NAMES = frozenset(
@@ -45,6 +49,8 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _FEED_CHARS = 2**16
 # A region is kept beside the best one if it has this share of the best one's dense text.
 _RIVAL_SHARE = 0.5
+# Dense text counts this many times more in an article or with a headline, and less under a doubtful name.
+_HINT = 4
 
 
 @dataclass(eq=False, slots=True)
@@ -60,6 +66,13 @@ class _Element:
     linked: bool = False
     region: "_Element | None" = None
 
+    @property
+    def lines(self) -> slice:
+        return slice(self.first, self.end)
+
+    def holds(self, other: "_Element") -> bool:
+        return self.first <= other.first and other.end <= self.end
+
 
 @dataclass(slots=True)
 class _Line:
@@ -67,12 +80,25 @@ class _Line:
     plain_chars: int
     tags: int
     region: _Element
+    heading: bool
 
     @property
     def mostly_links(self) -> bool:
         return 3 * self.plain_chars <= len(self.text)
 
 
+def _furniture_share(tag: str, labels: str, in_article: bool) -> float:
+    """1 if the tag or a whole name is one for furniture, less if only some words of a name are, and 0 if none."""
+    if tag in ("html", "body", "main"):
+        return 0
+    harmless = "header" if in_article else None
+    share = tag in _FURNITURE and tag != harmless
+    for name in _DESCRIPTIONS.sub("", labels).split() if labels else ():
+        words = [word.lower() for word in _NAME_PARTS.findall(name)]
+        share = max(share, sum(word in _FURNITURE_NAMES and word != harmless for word in words) / max(len(words), 1))
+    return share
+
+
 class _LineReader(HTMLParser):
     """Turns parser events into lines. It builds no tree, and forgives missing and stray end tags."""
 
@@ -80,6 +106,7 @@ class _LineReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[_Line] = []
         self.furniture: list[_Element] = []
+        self.doubtful: list[_Element] = []
         self.headlines: list[int] = []
         self._top = _Element("", "", None, 0)
         self._top.region = self._top
@@ -97,16 +124,14 @@ class _LineReader(HTMLParser):
         parent, values = self._top, {name: value or "" for name, value in attrs}
         element = _Element(tag, values.get("class", ""), parent, len(self.lines))
         labels = " ".join(values[name] for name in ("class", "id", "role") if name in values)
-        names = _NAME_PARTS.findall(_DESCRIPTIONS.sub("", labels)) if labels else ()
-        marks = _FURNITURE_NAMES.intersection(map(str.lower, names)) | (_FURNITURE & {tag})
         in_article = parent.region.tag == "article"
-        furniture = bool(marks - {"header"} if in_article else marks) and tag not in ("html", "body", "main")
+        furniture = _furniture_share(tag, labels, in_article)
         hidden = "hidden" in values or "style" in values and bool(_HIDING_STYLE.search(values["style"]))
-        element.unseen = parent.unseen or tag in _UNSEEN or hidden or furniture and tag in _INLINE
+        element.unseen = parent.unseen or tag in _UNSEEN or hidden or furniture == 1 and tag in _INLINE
         element.linked = tag == "a" and "href" in values or parent.linked
         element.region = element if tag in _CONTAINERS and not in_article else parent.region
-        if furniture:
-            self.furniture.append(element)
+        if furniture == 1 or furniture and tag not in _INLINE and tag not in _HEADINGS:
+            (self.furniture if furniture == 1 else self.doubtful).append(element)
         if tag in ("h1", "main"):
             self.headlines.append(len(self.lines))
         self._top = element
@@ -132,6 +157,8 @@ class _LineReader(HTMLParser):
     def close(self) -> None:
         super().close()
         self._end_line()
+        while self._top is not None:
+            self._pop()
 
     def _pop(self) -> str:
         closed, self._top = self._top, self._top.parent
@@ -141,7 +168,7 @@ class _LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            self.lines.append(_Line(text, self._plain_chars, self._tags, self._top.region))
+            self.lines.append(_Line(text, self._plain_chars, self._tags, self._top.region, self._top.tag in _HEADINGS))
             self._tags = 0
         self._parts, self._plain_chars = [], 0
 
@@ -163,28 +190,78 @@ def two_means_threshold(values: np.ndarray) -> float:
     return ordered[between.argmax() + 1]
 
 
-def _outside_furniture(page: _LineReader, chars: np.ndarray) -> np.ndarray:
-    """Which lines may be content. A wrapper around the headline and most of the text is not furniture."""
-    eligible, half = np.ones(len(chars), bool), chars.sum() / 2
-    headline = np.zeros(len(chars) + 1, bool)
-    headline[page.headlines] = True
+def text_to_tag_ratios(chars: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    """On a logarithmic scale, so that one huge paragraph does not make a cluster of its own."""
+    return np.log1p(chars / np.maximum(tags, 1))
+
+
+def _margins(density: np.ndarray, chars: np.ndarray) -> np.ndarray:
+    """How far each line lies above the threshold, which at least one line with text reaches."""
+    return density - min(two_means_threshold(density), density[chars > 0].max())
+
+
+def _outside_furniture(page: _LineReader, chars: np.ndarray, headline: np.ndarray) -> np.ndarray:
+    """Which lines may be content.
+
+    A container with most of the text is the page's wrapper, whatever it is called, if it holds the headline, or if
+    the page has no headline or article to offer in its place and hardly any other text.
+    """
+    covers = np.zeros(len(chars), int)
+    for element in page.furniture:
+        covers[element.lines] += 1
+    clear, total = covers == 0, chars.sum()
     for element in page.furniture:
-        inside = slice(element.first, element.end)
-        if not (element.tag in _CONTAINERS and headline[inside].any() and chars[inside].sum() > half):
-            eligible[inside] = False
-    return eligible
-
-
-def _content_regions(dense_chars: Counter, regions: set[_Element]) -> list[_Element]:
-    """The region with most dense text, its close rivals and its siblings of the same kind. Articles come first."""
-    articles = Counter({region: chars for region, chars in dense_chars.items() if region.tag == "article"})
-    candidates = articles or dense_chars
-    ((best, most),) = candidates.most_common(1)
-    rivals = [region for region, chars in candidates.items() if chars >= _RIVAL_SHARE * most]
+        if element.tag in _CONTAINERS and (own := chars[element.lines].sum()) > total / 2:
+            marked = any(headline[at] or page.lines[at].region.tag == "article" for at in np.flatnonzero(clear))
+            if headline[element.lines].any() or not marked and own > _HINT * chars[clear].sum():
+                covers[element.lines] -= 1
+    return covers == 0
+
+
+def _content_regions(page: _LineReader, dense_chars: np.ndarray, headline: np.ndarray) -> list[_Element]:
+    """The region with most dense text, then its close rivals and its siblings of the same kind.
+
+    An article that has both a headline and dense text comes first, however short.
+    """
+
+    def scores(evidence: np.ndarray) -> dict[_Element, float]:
+        totals = Counter()
+        for at in np.flatnonzero(evidence):
+            totals[page.lines[at].region] += evidence[at]
+        return {each: total * _HINT ** ((each.tag == "article") + (each in titled)) for each, total in totals.items()}
+
+    titled = {page.lines[at].region for at in np.flatnonzero(headline)}
+    doubted, undoubted = dense_chars.copy(), dense_chars.copy()
+    for element in page.doubtful:
+        doubted[element.lines] /= _HINT
+    ranked = scores(doubted) or scores(dense_chars)
+    best = max(ranked, key=lambda each: (each.tag == "article" and each in titled, ranked[each]))
+    for element in page.doubtful:
+        undoubted[element.lines] *= element.holds(best)
+    enough = _RIVAL_SHARE * scores(dense_chars)[best]
+    rivals = [region for region, score in scores(undoubted).items() if score >= enough]
     if not best.kind and best.tag != "section":
-        return rivals
-    siblings = (each for each in regions if each.parent is best.parent)
-    return rivals + [each for each in siblings if (each.tag, each.kind) == (best.tag, best.kind)]
+        return [best, *rivals]
+    siblings = {line.region for line in page.lines if line.region.parent is best.parent}
+    return [best, *rivals, *(each for each in siblings if (each.tag, each.kind) == (best.tag, best.kind))]
+
+
+def _thin_inserts(page: _LineReader, best: _Element, ratios: np.ndarray, chars: np.ndarray) -> Iterator[slice]:
+    """The elements of doubtful name that are less dense than the content, or if they open with a heading, far less."""
+    inserts = [element for element in page.doubtful if element.first < element.end and not element.holds(best)]
+    usual = np.average(ratios[best.lines], weights=chars[best.lines]) if inserts else 0
+    for element in inserts:
+        allowance = np.log(2 * _HINT if page.lines[element.first].heading else _HINT / 2)
+        if ratios[element.lines].max() < usual - allowance:
+            yield element.lines
+
+
+def _menus(lines: list[_Line], margins: np.ndarray) -> Iterator[slice]:
+    """The runs of lines that are mostly links and whose smoothed ratios lie below the threshold on average."""
+    linked = np.array([line.mostly_links and not line.heading for line in lines])
+    for first, end in np.flatnonzero(np.diff(linked, prepend=False, append=False)).reshape(-1, 2):
+        if margins[first:end].sum() < 0:
+            yield slice(first, end)
 
 
 def _adjoining_paragraphs(lines: list[_Line], eligible: np.ndarray, selected: np.ndarray) -> Iterator[int]:
@@ -207,8 +284,7 @@ def _opening(page: _LineReader, eligible: np.ndarray, selected: np.ndarray) -> r
     opening = range(headlines[-1], content[0]) if headlines else range(0)
     if not opening or any(eligible[at] and page.lines[at].mostly_links for at in opening):
         return range(0)
-    end = page.lines[opening.start].region.end
-    return opening if end is None or end > opening.stop else range(0)
+    return opening if page.lines[opening.start].region.end > opening.stop else range(0)
 
 
 def extract_page(html: str, sigma: float = 1.0) -> str:
@@ -218,22 +294,29 @@ def extract_page(html: str, sigma: float = 1.0) -> str:
         page.feed(html[start : start + _FEED_CHARS])
     page.close()
     chars = np.array([line.plain_chars for line in page.lines], float)
-    eligible = _outside_furniture(page, chars)
+    headline = np.zeros(len(chars) + 1, bool)
+    headline[page.headlines] = True
+    eligible = _outside_furniture(page, chars, headline)
     chars *= eligible
     if not chars.any():
         return ""
-    density = smooth(np.log1p(chars / [max(line.tags, 1) for line in page.lines]), sigma)
-    threshold = min(two_means_threshold(density), density[chars > 0].max())
-    dense_chars = Counter()
-    for at in np.flatnonzero((density >= threshold) & (chars > 0)):
-        dense_chars[page.lines[at].region] += chars[at]
+    ratios = text_to_tag_ratios(chars, np.array([line.tags for line in page.lines]))
+    margins = _margins(smooth(ratios, sigma), chars)
+    # Text under a doubtful name must not raise the threshold for the rest.
+    trusted = np.ones(len(chars), bool)
+    for element in page.doubtful:
+        trusted[element.lines] = False
+    dense = margins >= 0
+    if page.doubtful and chars[trusted].any():
+        dense[trusted] |= _margins(smooth(ratios[trusted], sigma), chars[trusted]) >= 0
+
     selected = np.zeros(len(chars), bool)
-    for region in _content_regions(dense_chars, {line.region for line in page.lines}):
-        inside = slice(region.first, region.end)
-        # Outside a marked article, lines that are mostly links are menus that nothing names as such.
-        selected[inside] = [region.tag == "article" or not line.mostly_links for line in page.lines[inside]]
+    for region in (regions := _content_regions(page, chars * dense, headline[:-1])):
+        selected[region.lines] = True
     selected[list(_adjoining_paragraphs(page.lines, eligible, selected))] = True
     selected[list(_opening(page, eligible, selected))] = True
+    for lines in (*_thin_inserts(page, regions[0], ratios, chars), *_menus(page.lines, margins)):
+        selected[lines] = False
     return "\n".join(page.lines[at].text for at in np.flatnonzero(selected & eligible))
 
 
@@ -242,7 +325,8 @@ def main_text(html: Column | str, sigma: float = 1.0) -> Column:
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by line
     feeds. A page that is null, empty or all furniture gives the empty text. Broken markup is read as far as it
-    goes. ``sigma`` is the width of the smoothing, in lines.
+    goes, and a page of any length is read whole. Regions that tie are all kept. ``sigma`` is the width of the
+    smoothing, in lines.
     """
 
     def extract(pages: pa.Array) -> pa.Array:

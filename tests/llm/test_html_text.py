@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from fadeaway.llm import html_text
 from fadeaway.llm.html_text import extract_page, smooth, two_means_threshold
 from tests.llm.corpora import prose
 
@@ -14,6 +15,7 @@ BLOCKS = [prose(5, 1), prose(70, 2), "Yes.", prose(45, 3), prose(90, 4), "The en
 ARTICLE = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"\n  <p>{block}</p>" for block in BLOCKS[1:])
 MENU = "<ul>" + "".join(f'<li><a href="/{word}">{word}</a>' for word in prose(8, 5).split()) + "</ul>"
 ASIDE, LONG_ASIDE = prose(14, 6), prose(300, 7)
+CLOUD = "<p>" + "".join(f"<span><i>{word}</i></span> " for word in ASIDE.split()) + "</p>"
 LAYOUTS = {
     "semantic": f"""<!DOCTYPE html><html><head><title>{ASIDE}</title><style>p {{}}</style><script>x = "</p>"</script>
         </head><body><header>{ASIDE}<nav>{MENU}</nav></header><main><article>{ARTICLE}<footer>{ASIDE}</footer>
@@ -33,6 +35,11 @@ LAYOUTS = {
         {ARTICLE.replace("</h1>", "</h1><div class='share'>Share</div><div class='body'>")}</div></div><p>{ASIDE}""",
     "descriptive classes": f"""<div class="page no-ads"><article class="tag-social has-comments">{ARTICLE}</article>
         </div><div class="comments no-avatars"><p>{LONG_ASIDE}</p></div>""",
+    "sections named like furniture": """<article><h1>{}</h1><p>{}</p><section id="side-effects"><h2>{}</h2><p>{}</p>
+        </section><div class="binary-search"><p>{}</p><p>{}</p></div></article>""".format(*BLOCKS),
+    "long thread": f'<div>{ARTICLE}</div><div class="comment-list"><p>{LONG_ASIDE}</p><p>{LONG_ASIDE}</p></div>',
+    "menu inside the article": f"<article>{ARTICLE.replace('<p>Yes', f'{MENU}<p>Yes')}</article>",
+    "more text in tags than in the article": f"<div>{ARTICLE.replace('h1', 'p')}</div>{MENU}<div>{CLOUD * 30}</div>",
 }
 
 
@@ -41,6 +48,24 @@ def test_the_article_is_kept_whole_and_nothing_else(layout):
     assert extract_page(LAYOUTS[layout]) == "\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize("layout", ["bare", "menu inside the article", "more text in tags than in the article"])
+def test_it_is_the_ratios_that_decide(layout, monkeypatch):
+    monkeypatch.setattr(html_text, "text_to_tag_ratios", lambda chars, tags: np.ones(len(chars)))
+    assert extract_page(LAYOUTS[layout]) != "\n".join(BLOCKS)
+
+
+@pytest.mark.parametrize("wrapper", ['article class="post comments-open"', 'div class="content-sidebar-wrap"', "form"])
+def test_no_name_of_a_wrapper_loses_an_article_without_a_headline(wrapper):
+    body = "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+    page = f"{MENU}<{wrapper}><div>{body}</div></{wrapper.split()[0]}>{MENU}<div>{ASIDE}</div>"
+    assert extract_page(page) == "\n".join(BLOCKS[1:])
+
+
+def test_a_link_on_a_line_of_its_own_between_paragraphs_is_no_menu():
+    page = f'{MENU}<div><p>{BLOCKS[1]}</p><p><a href="x">Source</a></p><p>{BLOCKS[4]}</p></div>{MENU}'
+    assert extract_page(page) == f"{BLOCKS[1]}\nSource\n{BLOCKS[4]}"
+
+
 @pytest.mark.parametrize("top", ["<div><h1>Site</h1></div>", f"<h1>Site</h1>{MENU}", "<header><h1>Site</h1></header>"])
 def test_the_name_of_the_site_is_not_taken_for_a_missing_headline(top):
     body = "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
