@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
-return documents with the columns that they were given.
+return documents with the columns that they were given, whatever those are called. Every stage reads texts of any
+length whole, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,34 +22,52 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, or without one learned language that clearly makes up half of the text."""
-    return docs.filter(fit_languages(docs).identify("text")["score"] >= MIN_LANGUAGE_SCORE)
+    """Drop documents without letters, or without one learned language that clearly makes up half of the text.
+
+    So null and empty texts go, and repeated rows stay or go together. If no document has both a ``lang`` and a text
+    to learn it from, there is nothing to judge by, and all stay.
+    """
+    model = fit_languages(docs)
+    return docs.filter(model.identify("text")["score"] >= MIN_LANGUAGE_SCORE) if model.languages else docs
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, by five-word shingles and 80% similarity, keep the smallest id."""
+    """Of each group of near duplicates, by five-word shingles and 80% similarity, keep the smallest id.
+
+    Of rows that tie on it, or repeat, one stays. Texts without words, null ones too, are in no group and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every 100 bytes that occurred before, and drop the documents that this leaves blank."""
+    """Cut out every 100 bytes that occurred before, and drop the documents that this leaves blank.
+
+    Of equal passages, that of the smallest id stays. Null and empty texts stay. Any ``n_chars`` is kept right.
+    """
     repeats = unused_name(docs, "repeats")
     shortened = remaining_bytes("text", repeats, whole_characters=True).cast("string")
     cut = find_repeats(docs, name=repeats).withColumn("text", shortened)
     untouched = F.size(repeats) == 0
-    n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
-    return cut.filter(untouched | F.col("text").rlike(r"\S")).withColumn("n_chars", n_chars).drop(repeats)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text")))
+    return cut.filter(untouched | F.col("text").rlike(r"\S")).drop(repeats)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's benchmark."""
+    """Drop the documents that contain an item of the folder's benchmark.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     leaks = unused_name(docs, "leaks")
     searched = find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark"), name=leaks)
     return searched.filter(F.size(leaks) == 0).drop(leaks)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's pieces, with their token ids and their places in sequences of 2,048 tokens."""
+    """Each document's pieces, with their token ids and their places in sequences of 2,048 tokens.
+
+    A null or empty text is the end token alone. Repeated rows are each packed, and ties in length go by id.
+    """
     return pack_pieces(cut_pieces(docs, PACKING_TOKENIZER, END_ID))
 
 
