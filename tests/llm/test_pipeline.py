@@ -6,7 +6,7 @@ import pytest
 import corpus_pipeline
 from fadeaway.llm.frames import rebatch
 from tests.comparing import records_of
-from tests.llm.corpora import CLASHING, SCHEMA, awkward_rows, edited, prose
+from tests.llm.corpora import CLASHING, SCHEMA, awkward_rows, documents, edited, prose
 
 PASSAGE, ITEM = prose(60, 100), prose(30, 101)
 PLANTED = [
@@ -42,6 +42,11 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, write_corpus,
     assert list(final[0]) == SCHEMA.names + CLASHING and {final[0][name] for name in CLASHING} == {"mine"}
 
 
+def test_a_corpus_without_language_labels_passes_the_language_stage_whole(spark):
+    docs = documents(spark, [(1, prose(30, 1), None), (2, None, "aa")])
+    assert corpus_pipeline.keep_known_languages(spark, docs, "unused").count() == 2
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, write_corpus):
     assert corpus_pipeline.run(spark, write_corpus([])).isEmpty()
 

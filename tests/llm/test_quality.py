@@ -1,8 +1,12 @@
 """Counts within a text, and the removal of lines that a host repeats."""
 
+import random
+import re
+
+from fadeaway.llm import queries
 from fadeaway.llm.line_frequency import LineLimits, remove_frequent_lines
 from fadeaway.llm.text_statistics import text_statistics
-from tests.comparing import records_of, rows_of
+from tests.comparing import assert_same_rows, records_of, rows_of
 from tests.llm.corpora import documents, prose
 
 
@@ -38,3 +42,25 @@ def test_lines_go_where_their_own_host_repeats_them(spark):
     }
     assert all(row["clean_text"] == row["text"] for row in cleaned if row["doc_id"] not in changed)
     assert {row["doc_id"] for row in cleaned if row["depleted"]} == {3, 40, 41}
+
+
+def test_verdicts_equal_a_plain_count_of_each_hosts_lines(spark, write_corpus):
+    draw, stock = random.Random(1), [prose(25, seed) for seed in range(40)]
+    rows = []
+    for doc_id in range(120):
+        shared = (f"{draw.choice([str.upper, str])(line)}  {doc_id}" for line in draw.sample(stock, doc_id % 6))
+        rows.append((doc_id, "\n".join([*shared, "", prose(55, 100 + doc_id)]), "aa", draw.choice(["a", "b", None])))
+    rows += [(200 + at, *rows[1][1:]) for at in range(5)]
+
+    def plain(line: str) -> str:
+        return re.sub("[0-9]+", "0", "".join(line.lower().split()))
+
+    expected = []
+    for doc_id, text, _, host in rows:
+        others = [set(map(plain, other.split("\n"))) for other in {row[1] for row in rows if row[3] == host}]
+        lines = list(filter(None, text.split("\n")))
+        rare = [line for line in lines if sum(plain(line) in other for other in others) <= 3]
+        expected.append((doc_id, False, 2 * len("".join(rare)) >= len("".join(lines)), len(lines) - len(rare)))
+    assert 5 < sum(not row[2] for row in expected) < 100
+    verdicts = queries.quality_verdicts(spark, write_corpus(rows))
+    assert_same_rows(verdicts.select("doc_id", "base_failed", "kept", "n_removed_lines"), expected)
