@@ -1,115 +1,116 @@
-"""Boosted one-split trees on a fixed grid: a model small enough to read, fitted exactly in two passes.
+"""Boosted one-split trees on a fixed grid: a model small enough to read, fitted exactly in one pass over the examples.
 
 A sum of stumps is a sum of one step function per feature. The residual total of any grid cell then follows from
 the weight that each pair of cells shares, so one aggregation over the examples is enough for any number of
-stumps. Its size depends on the features' ranges, and is checked before a task gets it.
+stumps. Each stump is a query on that table of pairs, from which only the best split per series is collected.
 """
 
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fadeaway.functions.numeric import stable_sum
 from fadeaway.operators.columns import derive, stack_values, summarize
 from fadeaway.operators.joins import join_lookup
-from fadeaway.workspace import materialize, materialize_and_measure
+from fadeaway.workspace import materialize
 
-MAX_CELL_PAIRS = 5_000_000
 _MODEL = (
     "start double, stumps array<struct<position: int, feature: string, threshold: double, nulls_left: boolean, "
     "left_step: double, right_step: double>>"
 )
-_NO_SPLIT = dict.fromkeys(["position", "feature", "threshold", "nulls_left"]) | {"left_step": 0.0, "right_step": 0.0}
-
-
-def _best_split(position: np.ndarray, cell: np.ndarray, gradient: np.ndarray, weight: np.ndarray) -> tuple | None:
-    """The feature position, last cell on the left and side for nulls of the best split that leaves no side empty."""
-    best_score, best = -np.inf, None
-    for feature in np.unique(position):
-        known, null = (position == feature) & np.isfinite(cell), (position == feature) & np.isinf(cell)
-        for nulls_left in (False, True):
-            left, whole = [], []
-            for amount in (gradient, weight):
-                left.append(amount[known].cumsum() + nulls_left * amount[null].sum())
-                whole.append(amount[known | null].sum())
-            scores = left[0] ** 2 / (left[1] + 1) + (whole[0] - left[0]) ** 2 / (whole[1] - left[1] + 1)
-            if nulls_left or not null.any():
-                scores = scores[:-1]
-            if len(scores) and scores.max() > best_score:
-                best_score, best = scores.max(), (int(feature), cell[known][scores.argmax()], nulls_left)
-    return best
-
-
-def _fit(pairs: pd.DataFrame, features: Sequence[str], count: int, rate: float, grid: float) -> dict:
-    """Boost on one series' table of cell pairs, in which null is the cell at infinity."""
-    ends = np.concatenate([pairs[["one", "one_cell"]], pairs[["other", "other_cell"]]])
-    cells, index = np.unique(ends, axis=0, return_inverse=True)
-    (position, cell), (one, other) = cells.T, index.reshape(2, -1)
-    shared, itself = pairs["weight"].to_numpy(), one == other
-    weight = np.bincount(one[itself], shared[itself])
-    labels = np.bincount(one[itself], pairs["weighted_labels"].to_numpy()[itself])
-    start = labels[position == 0].sum() / weight[position == 0].sum()
-
-    gradient, stumps = labels - start * weight, []
-    while len(stumps) < count and (split := _best_split(position, cell, gradient, weight)):
-        feature, last_cell, nulls_left = split
-        left = (position == feature) & np.where(np.isinf(cell), nulls_left, cell <= last_cell)
-        right = (position == feature) & ~left
-        left_step, right_step = (rate * gradient[side].sum() / (weight[side].sum() + 1) for side in (left, right))
-        rise = left * left_step + right * right_step
-        gradient -= np.bincount(one, shared * rise[other]) + np.bincount(other, shared * rise[one] * ~itself)
-        values = feature, features[feature], (last_cell + 1) * grid, nulls_left, left_step, right_step
-        stumps.append(dict(zip(_NO_SPLIT, values)))
-    return {"start": start, "stumps": stumps + [_NO_SPLIT] * (count - len(stumps))}
+_WHOLE_FRAME = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_NO_SPLIT = {"left_step": 0.0, "right_step": 0.0}
 
 
-def fit_stumps(
-    examples: DataFrame, series: Sequence[str], features: Sequence[str], count: int, rate: float, grid: float
-) -> DataFrame:
-    """Per series, the weighted mean ``label`` to ``start`` from and ``count`` ``stumps``.
+def _step(stump: str, value: str) -> str:
+    return f"if(coalesce({value} < {stump}.threshold, {stump}.nulls_left), {stump}.left_step, {stump}.right_step)"
 
-    Thresholds are multiples of ``grid``, and each stump takes ``rate`` of its full step.
-    """
-    cells = [f"coalesce(double(floor({feature} / {grid}D)), double('inf'))" for feature in features]
+
+def _cell_pairs(examples: DataFrame, series: Sequence[str], features: Sequence[str], grid: float) -> DataFrame:
+    """The weight and weighted labels that a cell of ``one`` feature shares with a cell of an ``other``, or itself."""
+    cells = [f"floor({feature} / {grid}D)" for feature in features]
     layers = (
         {"one": one, "one_cell": cells[one], "other": other, "other_cell": cells[other]}
         for one, other in combinations_with_replacement(range(len(features)), 2)
     )
+    ends = ["one", "one_cell", "other", "other_cell"]
     pairs = (
         stack_values(examples, [*series, "weight", "label"], layers)
-        .groupBy(*series, "one", "one_cell", "other", "other_cell")
-        .agg(stable_sum("weight").alias("weight"), stable_sum("weight * label").alias("weighted_labels"))
+        .groupBy(*series, *ends)
+        .agg(stable_sum("weight").alias("weight"), stable_sum("weight * label").alias("labels"))
+    )
+    ways = dict(zip(ends, ends), needed="true"), dict(zip(ends, ends[2:] + ends[:2]), needed="one < other")
+    return stack_values(pairs, [*series, "weight", "labels"], ways).filter("needed")
+
+
+def _best_splits(pairs: DataFrame, series: Sequence[str], rate: float, grid: float) -> DataFrame:
+    """From cell pairs with their series' model so far, the next ``stump``, if a split leaves neither side empty.
+
+    Ties go to the earlier feature, then to nulls on the right, then to the lower threshold.
+    """
+    own_step = f"if(stump.position = other, {_step('stump', f'other_cell * {grid}D')}, 0)"
+    explained = f"aggregate(stumps, 0D, (total, stump) -> total + {own_step})"
+    cells = pairs.groupBy(*series, "one", "one_cell").agg(
+        stable_sum(f"if(one = other, labels - start * weight, 0) - weight * {explained}").alias("gradient"),
+        F.expr("max(if(one = other, weight, NULL)) AS weight"),
+    )
+    feature = f"PARTITION BY {', '.join(series)}, one"
+    sums = {"last_cell": f"max(one_cell) OVER ({feature})", "has_nulls": f"bool_or(one_cell IS NULL) OVER ({feature})"}
+    for amount in ("gradient", "weight"):
+        sums[f"lower_{amount}"] = f"sum({amount}) OVER ({feature} ORDER BY one_cell NULLS LAST)"
+        sums[f"null_{amount}"] = f"sum(if(one_cell IS NULL, {amount}, 0)) OVER ({feature})"
+        sums[f"all_{amount}"] = f"sum({amount}) OVER ({feature} ORDER BY one_cell NULLS LAST {_WHOLE_FRAME})"
+    tried = derive(derive(cells, sums).filter("one_cell IS NOT NULL"), {"nulls_left": "explode(array(false, true))"})
+    left = {amount: f"lower_{amount} + if(nulls_left, null_{amount}, 0)" for amount in ("gradient", "weight")}
+    sides = derive(tried.filter("one_cell < last_cell OR has_nulls AND NOT nulls_left"), left)
+
+    left_step, right_step = "gradient / (weight + 1)", "(all_gradient - gradient) / (all_weight - weight + 1)"
+    score = f"gradient * {left_step} + (all_gradient - gradient) * {right_step}"
+    stump = (
+        f"struct(one AS position, (one_cell + 1) * {grid}D AS threshold, nulls_left, "
+        f"{rate}D * {left_step} AS left_step, {rate}D * {right_step} AS right_step)"
     )
-    pairs, size = materialize_and_measure(pairs, "count(*)")
-    if size > MAX_CELL_PAIRS:
-        raise ValueError(f"A grid of {grid} gives {size:,} pairs of cells, over {MAX_CELL_PAIRS:,}; coarsen it.")
+    return summarize(sides, series, {"stump": f"min_by({stump}, (-({score}), one, nulls_left, one_cell))"})
 
-    def fit(key, table):
-        return pd.DataFrame([dict(zip(series, key)) | _fit(table, features, count, rate, grid)])
 
-    schema = StructType([*examples.select(*series).schema, *StructType.fromDDL(_MODEL)]).toNullable()
-    return pairs.groupBy(*series).applyInPandas(fit, schema)
+def fit_stumps(
+    examples: DataFrame, series: Sequence[str], features: Sequence[str], count: int, rate: float, grid: float
+) -> DataFrame:
+    """Per series, of which there are few, the weighted mean ``label`` to ``start`` from and ``count`` ``stumps``.
+
+    Thresholds are multiples of ``grid``, and each stump takes ``rate`` of its full step.
+    """
+    pairs = materialize(_cell_pairs(examples, series, features, grid))
+    means = pairs.filter("one = 0 AND other = 0").groupBy(*series).agg(stable_sum("labels") / stable_sum("weight"))
+    models = {tuple(key): dict(zip(series, key), start=start, stumps=[]) for *key, start in means.collect()}
+    layout = to_arrow_schema(StructType([*examples.select(*series).schema, *StructType.fromDDL(_MODEL)]).toNullable())
 
+    def so_far() -> DataFrame:
+        return examples.sparkSession.createDataFrame(pa.Table.from_pylist(list(models.values()), layout))
 
-def _step(stump: str) -> str:
-    goes_left = f"coalesce(features[{stump}.position] < {stump}.threshold, {stump}.nulls_left)"
-    return f"if({goes_left}, {stump}.left_step, {stump}.right_step)"
+    for _ in range(count if models else 0):
+        found = _best_splits(pairs.join(F.broadcast(so_far()), list(series)), series, rate, grid).collect()
+        best = {tuple(key): stump.asDict() | {"feature": features[stump.position]} for *key, stump in found}
+        for key, model in models.items():
+            model["stumps"].append(best.get(key, _NO_SPLIT))
+    return so_far()
 
 
 def stump_errors(
     examples: DataFrame, models: DataFrame, series: Sequence[str], features: Sequence[str], count: int
 ) -> DataFrame:
     """Per series and ``round_no`` up to ``count``: the stump that was added, and the errors once it was."""
-    models = materialize(models)
     rows = examples.selectExpr(*series, "label", "weight", f"array({', '.join(features)}) AS features")
     joined = join_lookup(rows, models, series, ["label", "weight", "features"], "inner")
     errors = derive(joined, {"error_0": "label - start"})
     for number in range(count):
-        errors = derive(errors, {f"error_{number + 1}": f"error_{number} - {_step(f'stumps[{number}]')}"})
+        step = _step(f"stumps[{number}]", f"features[stumps[{number}].position]")
+        errors = derive(errors, {f"error_{number + 1}": f"error_{number} - {step}"})
 
     columns = ", ".join(f"error_{number}" for number in range(count + 1))
     staged = errors.selectExpr(*series, "weight", f"posexplode(array({columns})) AS (round_no, error)")

@@ -27,13 +27,16 @@ def results(spark, empty_league, side_by_side, selected_names):
         "baseline_backtest",
         "draft_cache_refresh",
         "forecast_publish",
+        "forecast_revisions",
         "game_log_upsert",
         "leaderboard_export",
         "new_season_rollover",
+        "point_in_time_labels",
         "rating_precedents",
         "replacement_levels",
         "stored_model_monotonicity",
         "stream_corrected_box_stats",
+        "stream_live_forecasts",
         "stream_team_win_rates",
     ],
 )
@@ -42,7 +45,18 @@ def test_job_matches_its_sql(results, empty_league, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["full_rebuild", "final_models", "forecast_leaderboard", "boosted_stump_fit", "boosting_learning_curve"]
+    "name",
+    [
+        "boosted_stump_fit",
+        "boosting_learning_curve",
+        "download_rollback",
+        "final_models",
+        "forecast_backfill",
+        "forecast_contributions",
+        "forecast_leaderboard",
+        "full_rebuild",
+        "rebuild_from_downloads",
+    ],
 )
 def test_nothing_is_forecast(results, name):
     assert results[name].result().isEmpty()

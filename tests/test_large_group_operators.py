@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fadeaway.operators import ranking
+from fadeaway.operators.expanding import expanding_quantiles
 from fadeaway.operators.joins import BROADCAST_BYTES_SETTING, join_lookup, replace_keys
 from fadeaway.operators.quantiles import estimated_quantiles, exact_quantiles
 from fadeaway.workspace import materialize
@@ -124,3 +125,14 @@ def test_a_change_replaces_all_rows_of_its_key_and_no_others(spark):
     merged = replace_keys(stored, changes, ["key"])
     assert_same_rows(merged, [(1, None), (2, "c"), (2, "c"), (None, "d"), (3, "new")])
     assert_same_rows(replace_keys(merged, changes, ["key"]), merged)
+
+
+@pytest.mark.parametrize("fraction", [0.05, 0.5])
+def test_expanding_quantiles_equal_those_of_each_cutoffs_rows(spark, fraction):
+    draw = np.random.default_rng(5)
+    period = np.append([1, 2, 2], draw.integers(3, 12, ROWS))
+    value = np.where(draw.random(len(period)) < 1 / 3, 0.25, draw.normal(period - 7))
+    rows = spark.createDataFrame(pa.table({"year": period, "x": value})).selectExpr("*", "if(year > 4, -x, NULL) AS y")
+    expected = {("x", at): np.quantile(value[period <= at], fraction) for at in range(1, 13)}
+    expected |= {("y", at): np.quantile(-value[(period > 4) & (period <= at)], fraction) for at in range(5, 13)}
+    assert expanding_quantiles(rows, "year", ["x", "y"], range(13), fraction) == pytest.approx(expected, abs=1e-12)
