@@ -2,7 +2,8 @@
 
 Equal texts become one node. Nodes that agree in a band of SetSketch registers share a bucket, and every pair of
 a bucket is accounted for without being listed. First each member is compared with the bucket's smallest node,
-which joins most of a group of near copies at linear cost. Then only members of different components are compared.
+which joins most of a group of near copies at linear cost. Then only members of different components are compared,
+and in crowded buckets, such as those of one template's pages, no two that each have too many shingles of their own.
 Comparisons run in tiles of bounded size, estimate before they verify, and return a forest rather than all links.
 """
 
@@ -19,12 +20,15 @@ from fadeaway.llm.components import connected_components
 from fadeaway.llm.frames import BATCH_BYTES, Hold, attach, digest, map_groups, map_texts, scratch_tables
 from fadeaway.llm.set_sketch import REGISTER_TYPE, sketch_sets
 from fadeaway.llm.shingle_sets import Similarity, link_tile, shingle_sets
-from fadeaway.operators.columns import unused_name
+from fadeaway.operators.columns import summarize, unused_name
 from fadeaway.operators.joins import join_lookup
+from fadeaway.workspace import materialize_and_measure
 
 # A side of a tile has about this many texts, and fewer if they hold more than this many shingles.
 _SIDE_TEXTS = 128
 _SIDE_SHINGLES = 2**18
+# The camp of the distinctive texts. All other camps are components, which have the numbers of nodes.
+_DISTINCTIVE = -1
 
 
 def _sketch(text: str, similarity: Similarity) -> Column:
@@ -65,24 +69,57 @@ def _pivot_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_tiles(members: DataFrame, components: DataFrame, hold: Hold) -> DataFrame:
-    """Seats for the pairs of each bucket that are not both in its heaviest component, nor involve its pivot.
+def _camps(members: DataFrame) -> DataFrame:
+    """Per bucket, its ``heaviest`` camp and how many sides the members ``inside`` and ``outside`` that fill."""
+    loads = members.groupBy("bucket", "camp").agg(F.sum("load").alias("load"))
+    return loads.groupBy("bucket").agg(
+        F.expr("max_by(camp, (load, camp)) AS heaviest"),
+        F.expr(f"{_sides('(sum(load) - max(load))')} AS outside"),
+        F.expr(f"{_sides('max(load)')} AS inside"),
+    )
+
+
+def _distinctive(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Nodes with so many shingles that no other of ``texts`` has, that no two of them can be linked.
+
+    A link allows only so many shingles outside the intersection for each inside it. Each of these nodes uses up more
+    than half of that allowance by itself, even if all its other shingles are inside.
+    """
 
-    The members outside that component are dealt to the bucket's first sides, and those inside it to the others.
+    def listed(batch: pa.Array) -> pa.Array:
+        elements, offsets = shingle_sets(batch, similarity.shingle_words)
+        return pa.ListArray.from_arrays(offsets, elements.view(np.int64))
+
+    sets = texts.select("node", map_texts("text", listed, "array<bigint>").alias("shingles"))
+    uses = sets.withColumn("size", F.size("shingles")).select("node", "size", F.explode("shingles").alias("shingle"))
+    owners = summarize(uses, ["shingle"], {"uses": "count(*)", "node": "min(node)", "size": "min(size)"})
+    own = owners.filter("uses = 1").groupBy("node", "size").count()
+    return own.filter(f"2 * {similarity.percent} * count > {100 - similarity.percent} * (size - count)").select("node")
+
+
+def _remaining_tiles(
+    members: DataFrame, components: DataFrame, candidates: DataFrame, similarity: Similarity, hold: Hold
+) -> DataFrame:
+    """Seats for the pairs of each bucket that are not both in its heaviest camp, nor involve its pivot.
+
+    A camp is a set of nodes that need not be compared with each other: a component, or the distinctive texts. The
+    members outside the heaviest one are dealt to the bucket's first sides, and those inside it to the others.
     """
     others = join_lookup(members.filter("node != pivot"), components, ["node"], ["bucket"])
     labelled = hold(others.select("bucket", "node", "load", F.coalesce("root", "node").alias("label")))
-    loads = labelled.groupBy("bucket", "label").agg(F.sum("load").alias("load"))
-    buckets = loads.groupBy("bucket").agg(
-        F.expr("max_by(label, (load, label)) AS heaviest"),
-        F.expr(f"{_sides('(sum(load) - max(load))')} AS outside"),
-        F.expr(f"{_sides('max(load)')} AS inside"),
-    )
-    side = "int(if(label = heaviest, outside + pmod(xxhash64(node), inside), pmod(xxhash64(node), outside)))"
+    camped = labelled.withColumn("camp", F.col("label"))
+    buckets, crowded = materialize_and_measure(_camps(camped).filter("outside > 0"), "count_if(outside > 1)")
+    if crowded:
+        crowd = join_lookup(labelled, buckets.filter("outside > 1").select("bucket"), ["bucket"], ["node"], "inner")
+        distinctive = _distinctive(candidates.join(crowd.select("node").distinct(), "node"), similarity)
+        marked = join_lookup(labelled, distinctive.withColumn("camp", F.lit(_DISTINCTIVE)), ["node"], ["bucket"])
+        camped = marked.withColumn("camp", F.coalesce("camp", "label"))
+        buckets = _camps(camped).filter("outside > 0")
+    side = "int(if(camp = heaviest, outside + pmod(xxhash64(node), inside), pmod(xxhash64(node), outside)))"
     return (
-        join_lookup(labelled, buckets.filter("outside > 0"), ["bucket"], ["node"], "inner")
+        join_lookup(camped, buckets, ["bucket"], ["node"], "inner")
         .withColumn("side", F.expr(side))
-        .withColumn("facing", F.expr("explode(sequence(0, outside + if(label = heaviest, 0, inside) - 1))"))
+        .withColumn("facing", F.expr("explode(sequence(0, outside + if(camp = heaviest, 0, inside) - 1))"))
         .selectExpr(
             "xxhash64(bucket, least(side, facing), greatest(side, facing)) AS tile",
             "node",
@@ -122,7 +159,8 @@ def _group_texts(docs: DataFrame, similarity: Similarity, hold: Hold) -> DataFra
     candidates = hold(originals.dropDuplicates(["digest"]).join(wanted, "digest").select("node", "sketch", "text"))
 
     stars = connected_components(_compare(_pivot_tiles(members), candidates, similarity), hold)
-    merged = connected_components(_compare(_remaining_tiles(members, stars, hold), candidates, similarity), hold)
+    seats = _remaining_tiles(members, stars, candidates, similarity, hold)
+    merged = connected_components(_compare(seats, candidates, similarity), hold)
     starred = texts.drop("sketch").join(stars, "node", "left").withColumn("star", F.coalesce("root", "node"))
     joined = join_lookup(starred.drop("root"), merged.toDF("star", "root"), ["star"], ["node"])
     grouped = hold(joined.withColumn("root", F.coalesce("root", "star")))

@@ -100,3 +100,17 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted((row[0] for row in rows_of(kept)), key=str) == [1, 2, 2, 5, 8, None]
+
+
+def test_the_pages_of_one_template_are_not_all_compared_yet_no_link_is_lost(spark, monkeypatch):
+    seats, compare = [], near_duplicates._compare
+    monkeypatch.setattr(near_duplicates, "_SIDE_TEXTS", 8)
+    monkeypatch.setattr(near_duplicates, "_compare", lambda *given: seats.append(given[0].count()) or compare(*given))
+    pages = [f"{prose(100, 1)} {prose(18, 1000 + seed)}" for seed in range(400)]
+    just_linked = [f"{prose(100, 1)} {prose(words, words)}" for words in (11, 13)]
+    rows = list(enumerate([*pages, edited(pages[0], [117]), *just_linked]))
+    grouped = group_near_duplicates(documents(spark, rows))
+    expected = groups_by_brute_force(rows)
+    assert sorted(rows_of(grouped.select("doc_id", "n_shingles", "component_id"))) == expected
+    assert len({row[2] for row in expected}) == len(rows) - 2
+    assert sum(seats) < 25 * len(rows)
