@@ -97,11 +97,11 @@ def _gathered(fits: Sequence[Fit], examples: Iterable[pa.RecordBatch]) -> Iterat
     parts = defaultdict(list)
     for batch in examples:
         fit, lane, shard, key, label, weight = (column.to_numpy() for column in batch.columns[:-1])
-        features = feature_matrix(batch["features"])
         for number, first in zip(*np.unique(fit, return_index=True)):
             own = fit == number
             rows = (key[own] % LOTS).astype(np.uint8), label[own], np.ceil(weight[own] / fits[number].weight_step)
-            parts[int(number), int(lane[first]), int(shard[first])].append((*rows, features[own].T))
+            features = feature_matrix(batch["features"].filter(own)).T
+            parts[int(number), int(lane[first]), int(shard[first])].append((*rows, features))
     for address in list(parts):
         yield *address, ShardRows(*map(np.hstack, zip(*parts.pop(address))))
 
