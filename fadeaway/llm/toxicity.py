@@ -33,7 +33,9 @@ _STEM_LETTERS = (4, 6)
 _DENSE_WORDS = 100
 _PASSAGE_WORDS = 500
 _FEATURE_BITS = 32
-_SIEVE_BITS = 24
+# Features are sifted by this many leading bits: those of a model, and the far more numerous ones worth counting.
+_SIEVE_BITS = 20
+_COUNTING_SIEVE_BITS = 24
 _BIAS = -1
 _ENTRIES = "array<struct<number int, value float>>"
 _WEIGHTS = "feature long, weight double"
@@ -79,7 +81,7 @@ def _features(words: Words, bounds: np.ndarray, sieve: np.ndarray | None = None)
     for units, places in chain(((hashes, places) for places in _PATTERNS), stems):
         found, offsets = shingles(units, words.offsets, places)
         features = (found >> (64 - _FEATURE_BITS)).view(np.int64)
-        wanted = slice(None) if sieve is None else sieve[features >> (_FEATURE_BITS - _SIEVE_BITS)]
+        wanted = slice(None) if sieve is None else sieve[features * len(sieve) >> _FEATURE_BITS]
         first_words = ranges(words.offsets[:-1], np.diff(offsets))[wanted]
         pairs.append(np.searchsorted(bounds[1:], first_words, "right") << _FEATURE_BITS | features[wanted])
     pairs = np.sort(np.concatenate(pairs))
@@ -156,9 +158,9 @@ def _telling_features(sample: DataFrame, training: Training) -> np.ndarray:
     """
     supported = f"support > 1 AND toxic > {training.l1}D"
     slots = _count_features(sample.filter("label = 1")).filter(supported)
-    slot = f"shiftright(feature, {_FEATURE_BITS - _SIEVE_BITS})"
+    slot = f"shiftright(feature, {_FEATURE_BITS - _COUNTING_SIEVE_BITS})"
     marked = slots.groupBy(F.expr(f"{slot} DIV 64")).agg(F.expr(f"bit_or(shiftleft(1L, int({slot} % 64)))")).toArrow()
-    sieve = np.zeros(2**_SIEVE_BITS // 64, "<i8")
+    sieve = np.zeros(2**_COUNTING_SIEVE_BITS // 64, "<i8")
     sieve[marked[0].to_numpy()] = marked[1].to_numpy()
 
     toxic, clean = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
