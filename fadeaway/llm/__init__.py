@@ -1,7 +1,8 @@
 """Preparing a text corpus for language-model training: extraction, filters, deduplication, scores and packing.
 
 Operators take DataFrames with ``doc_id`` and ``text``. Those that judge a text by itself are column functions.
-The others keep the caller's columns and add their own, replacing any column of the same name.
+The others keep the caller's columns and add their own, replacing any column of the same name. All of them read texts
+of any length whole, and give no rows for an empty table.
 """
 
 import sys
