@@ -33,7 +33,7 @@ def brute_force(rows: list[tuple], step: int, mining: Mining) -> list[tuple]:
     return triples
 
 
-@pytest.mark.parametrize(("components", "largest"), [(0, 1), (1, 2**30), (3, 1), (64, 150), (513, 2**12), (3000, 2**24)])
+@pytest.mark.parametrize(("components", "largest"), [(0, 1), (1, 2**30), (3, 1), (64, 150), (513, 4096), (3000, 2**24)])
 def test_products_are_exact_where_floats_are_not(components, largest):
     draw = np.random.default_rng(components)
     left, right = (draw.integers(-largest, largest + 1, (rows, components)) for rows in (40, 30))

@@ -57,6 +57,13 @@ def test_runs_equal_those_of_a_search_of_every_period(rule, scanned, monkeypatch
         assert result["collapsed"] == " ".join(kept_words(words, listed(result)))
 
 
+@pytest.mark.parametrize("window", [1, 5, 16])
+def test_minimizers_are_the_first_lowest_of_each_window(window):
+    hashes = np.random.default_rng(window).integers(9, size=200, dtype=np.uint64) << 32
+    expected = {at + hashes[at : at + window].argmin() for at in range(len(hashes) - window + 1)}
+    assert minimizers(hashes, window).tolist() == sorted(expected)
+
+
 def test_every_period_is_found_at_the_least_length_and_not_below_it():
     periods = range(2, 300)
     texts = [" ".join(str(at % period) for at in range(4 * period - cut)) for period in periods for cut in (0, 1)]
