@@ -77,11 +77,16 @@ class Shard:
         bins, count = self.rows.bins, len(trees.number)
         grid = len(bins), self._fit.settings.max_bins
         if self._lot_totals is None:
-            self._lot_totals = _add_up(bins, self._amounts, np.arange(bins.shape[1]), self.rows.lot, (LOTS, *grid))
+            by_lot = _add_up(bins, self._amounts, np.arange(bins.shape[1]), self.rows.lot, (LOTS, *grid))
+            self._lot_totals = by_lot.cumsum(axis=2, out=by_lot).view(float).reshape(LOTS, -1)
+        rest = trees.drawn_lots.astype(float) @ self._lot_totals
+        if not depth:
+            return rest.view(complex).reshape(count, *grid)
         fullest = np.array([np.bincount(own).argmax() for own in nodes], nodes.dtype)
         tree, rows = (sampled & (nodes != fullest[:, None])).nonzero()
         totals = _add_up(bins, self._amounts, rows, (tree << depth) + nodes[tree, rows], (count << depth, *grid))
-        by_tree = totals.view(float).reshape(count, 1 << depth, -1)
-        samples = trees.drawn_lots.astype(float) @ self._lot_totals.view(float).reshape(LOTS, -1)
-        by_tree[np.arange(count), fullest] = samples - by_tree.sum(axis=1)
-        return totals.cumsum(axis=2, out=totals)
+        for own, remainder, node in zip(totals.reshape(count, -1, *grid), rest.view(complex), fullest):
+            for other in (*own[:node], *own[node + 1 :]):
+                remainder -= other.cumsum(axis=1, out=other).ravel()
+            own[node] = remainder.reshape(grid)
+        return totals
