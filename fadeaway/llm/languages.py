@@ -35,7 +35,8 @@ MAX_LANGUAGES = 512
 _BUCKET_BITS = 16
 _ORDERS = (2, 3, 4)
 _PHRASE_WORDS = 5
-_EM_STEPS = 12
+# EM leaves a text once no shares could raise its log likelihood by more than this.
+_EM_TOLERANCE = 0.05
 # The share of each language's distribution that is the mean of all, so that no n-gram rules a language out.
 _SMOOTHING = 0.02
 _RESULT = "lang string, score double, mixture array<struct<lang string, share double>>"
@@ -77,13 +78,22 @@ def _phrase_likelihoods(words: Words, log_probabilities: np.ndarray) -> tuple[np
 
 
 def estimate_shares(likelihoods: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's shares of the languages in the columns, by EM, and its log likelihood under that mixture."""
+    """Each text's shares of the languages in the columns, by EM, and its log likelihood under that mixture.
+
+    Every text takes as many steps as it needs. If a step multiplies no share by more than ``1 + x``, the best
+    mixture is at most ``x`` per phrase better (Lindsay, 1983).
+    """
     counts = np.diff(offsets)
-    shares = np.ones((len(counts), likelihoods.shape[1]))
-    for _ in range(_EM_STEPS):
-        joint = likelihoods * np.repeat(shares, counts, axis=0)
+    shares = np.full((len(counts), likelihoods.shape[1]), 1 / likelihoods.shape[1])
+    moving, rows = np.flatnonzero(counts), likelihoods
+    while len(moving):
+        before, phrases = shares[moving], counts[moving]
+        joint = rows * np.repeat(before, phrases, axis=0)
         joint /= np.einsum("ij->i", joint)[:, None]
-        shares = list_sums(joint, offsets) / np.maximum(counts, 1)[:, None]
+        expected = list_sums(joint, offsets_of(phrases))
+        shares[moving] = expected / phrases[:, None]
+        unsettled = (expected > before * (phrases[:, None] + _EM_TOLERANCE)).any(axis=1)
+        moving, rows = moving[unsettled], rows.compress(np.repeat(unsettled, phrases), axis=0)
     mixed = np.einsum("ij,ij->i", likelihoods, np.repeat(shares, counts, axis=0))
     return shares, list_sums(np.log(mixed), offsets)
 

@@ -3,13 +3,14 @@
 import math
 import random
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fadeaway.llm import queries
-from fadeaway.llm.languages import estimate_shares, fit_languages
+from fadeaway.llm.languages import estimate_shares, fit_languages, select_mixtures
 from fadeaway.llm.toxicity import Training, fit_toxicity, follow_the_leader
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import SYLLABLES, documents, prose
@@ -39,6 +40,28 @@ def test_expectation_maximisation_finds_the_most_likely_shares():
     assert fit[0] == pytest.approx(fits.max(), abs=0.001)
 
 
+def test_similar_languages_get_the_steps_they_need_whatever_shares_their_batch():
+    draw = np.random.default_rng(1)
+    similar, clear = (1 + 0.3 * draw.random((400, 2))) * [1.01, 1], draw.random((30, 2)) * [1, 1e-9]
+    tried = np.linspace(0, 1, 1001)
+    shares, fit = estimate_shares(np.vstack([clear, similar]), np.array([0, 30, 30, 430]))
+    assert fit[2] == pytest.approx(np.log(similar @ [tried, 1 - tried]).sum(axis=0).max(), abs=0.05)
+    for place, alone in ((0, clear), (2, similar)):
+        np.testing.assert_array_equal(shares[place], estimate_shares(alone, np.array([0, len(alone)]))[0][0])
+
+
+@pytest.mark.parametrize("phrases", [(40, 0, 0, 0), (0, 39, 1, 0), (0, 10, 0, 30), (15, 0, 12, 13), (9, 9, 9, 9)])
+def test_the_chosen_languages_are_the_best_of_all_sets(phrases):
+    spoken = np.repeat(np.arange(4), phrases)
+    logs, offsets = np.random.default_rng(2).normal(8 * np.eye(4)[spoken]), np.array([0, len(spoken)])
+
+    def penalised(members: tuple[int, ...]) -> float:
+        return estimate_shares(np.exp(logs[:, members]), offsets)[1][0] - 3 * len(members) * math.log(len(spoken) + 2)
+
+    best = max((members for size in range(1, 5) for members in combinations(range(4), size)), key=penalised)
+    assert tuple(np.flatnonzero(select_mixtures(logs, offsets, penalty=3))) == best
+
+
 def test_languages_and_mixtures_of_held_out_text(spark):
     training = [(seed, prose(100, seed, lang), lang) for lang in SYLLABLES for seed in range(20 if lang == "aa" else 4)]
     model = fit_languages(documents(spark, [*training, (1, None, "zz"), (2, "no label", None)]))
