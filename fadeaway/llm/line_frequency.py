@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fadeaway.llm.frames import attach, digest, scratch_tables
+from fadeaway.operators.columns import unused_name
 from fadeaway.operators.joins import join_lookup
 
 _VISIBLE = r"[^\s\p{Z}]"
@@ -72,12 +73,15 @@ def remove_frequent_lines(docs: DataFrame, host: str = "source", limits: LineLim
             F.expr("sort_array(collect_set(line_no) FILTER (WHERE frequent)) AS removed_lines"),
             (F.expr("sum(if(frequent, 0, chars)) / sum(chars)") < limits.min_kept_share).alias("depleted"),
         )
-        docs = attach(docs, losses.filter(F.size("removed_lines") > 0), keys)
+        # Judging blankness before the join keeps the texts out of its shuffle when only the verdicts are read.
+        blank = unused_name(docs, "blank")
+        flagged = docs.withColumn(blank, ~F.col("text").rlike(_VISIBLE))
+        docs = attach(flagged, losses.filter(F.size("removed_lines") > 0), keys)
     untouched = F.col("removed_lines").isNull()
     return docs.withColumns(
         {
             "clean_text": F.when(untouched, F.col("text")).otherwise(_without_lines("text", "removed_lines")),
             "removed_lines": F.coalesce("removed_lines", F.array().cast("array<int>")),
-            "depleted": F.coalesce("depleted", ~F.col("text").rlike(_VISIBLE), F.lit(True)),
+            "depleted": F.coalesce("depleted", blank, F.lit(True)),
         }
-    )
+    ).drop(blank)

@@ -6,6 +6,7 @@ import re
 from fadeaway.llm import queries
 from fadeaway.llm.line_frequency import LineLimits, remove_frequent_lines
 from fadeaway.llm.text_statistics import text_statistics
+from fadeaway.operators.joins import BROADCAST_BYTES_SETTING
 from tests.comparing import assert_same_rows, records_of, rows_of
 from tests.llm.corpora import documents, prose
 
@@ -64,3 +65,13 @@ def test_verdicts_equal_a_plain_count_of_each_hosts_lines(spark, write_corpus):
     assert 5 < sum(not row[2] for row in expected) < 100
     verdicts = queries.quality_verdicts(spark, write_corpus(rows))
     assert_same_rows(verdicts.select("doc_id", "base_failed", "kept", "n_removed_lines"), expected)
+
+
+def test_verdicts_too_large_to_broadcast_are_joined_without_shuffling_text(spark, write_corpus, setting, capsys):
+    folder = write_corpus([*((n, f"{prose(70, 0)}\n{prose(20 * n, n)}") for n in range(1, 7)), (7, None), (8, " ")])
+    with setting(BROADCAST_BYTES_SETTING, "0"), setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
+        verdicts = queries.quality_verdicts(spark, folder)
+        verdicts.explain("formatted")
+        assert {row["doc_id"] for row in records_of(verdicts) if row["kept"]} == {4, 5, 6}
+    shuffled = re.findall(r"\) Exchange\nInput(.*)\nArguments: hashpartitioning.*digest", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
