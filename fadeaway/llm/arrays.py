@@ -1,6 +1,7 @@
 """NumPy helpers for ragged data: many lists laid end to end in one array, with the offsets at which they begin."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,18 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def chain_hashes(parts: Iterable[np.ndarray]) -> np.ndarray:
+    """One unsigned 64-bit value in place of several. A single part stands for itself."""
+    return reduce(lambda hashes, part: mix(hashes) ^ part, parts)
+
+
+def row_hashes(rows: np.ndarray) -> np.ndarray:
+    """64 bits for each row of a matrix of bytes. Different rows of up to eight bytes never get the same."""
+    padded = np.zeros((len(rows), max(-(-rows.shape[1] // 8), 1)), np.uint64)
+    padded.view(np.uint8)[:, : rows.shape[1]] = rows
+    return chain_hashes(padded.T)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Running totals from 0, one more than there are lengths."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

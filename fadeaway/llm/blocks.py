@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fadeaway.llm.arrays import binaries, byte_lengths, bytes_of, mix, offsets_of, run_offsets
+from fadeaway.llm.arrays import binaries, byte_lengths, bytes_of, mix, offsets_of, row_hashes, run_offsets
 from fadeaway.llm.frames import Hold, bound_transfers, rebatch, release_memory
 
 BLOCK_BYTES = 4 * 2**20
@@ -43,7 +43,8 @@ def _unpack(payload: pa.Scalar) -> pa.RecordBatch:
 
 
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return (mix(keys) % buckets).astype(np.min_scalar_type(buckets))
+    """The bucket of each key, which is an unsigned 64-bit number or a row of bytes."""
+    return (mix(keys if keys.ndim == 1 else row_hashes(keys)) % buckets).astype(np.min_scalar_type(buckets))
 
 
 def unpack_records(messages: pa.Table, kind: np.dtype) -> np.ndarray:

@@ -1,77 +1,153 @@
-"""Context-tree weighting (Willems, Shtarkov and Tjalkens, 1995) over bytes, from counts.
+"""Context-tree weighting (Willems, Shtarkov and Tjalkens, 1995) over bytes, from counts and to any depth.
 
 A byte is eight binary decisions, each named by the bits before it. Every decision has a tree of the preceding bytes,
 nearest first. A node's weighted probability is the mean of its own Krichevsky-Trofimov estimate and the product of
 its children's weighted probabilities, which mixes all depths. Both depend on counts alone and not on the order of
-the text, so subtrees can be weighed apart.
+the text.
 
-A gram is a number: a byte in its lowest eight bits, the byte before that in the next eight, and so on. A node is
-the same with the decision in place of the byte.
+A gram is a row of bytes: one that is predicted, the one before it, and so on. The grams of each depth are a table.
+Counts and weighted probabilities climb through these tables to the root, and the blend of the estimates descends
+again. Either step only needs siblings to meet: the grams that differ in their first and last byte, 65,536 at most.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from fadeaway.llm.arrays import row_hashes
+from fadeaway.llm.blocks import bucket_of, pack_records, unpack_records
+from fadeaway.llm.frames import Hold, map_groups
 
-class Level(NamedTuple):
-    """The sorted ``nodes`` of one depth, their counts of zeros and ones, and what their own estimates weigh."""
+PACKED = "bucket bigint, payload binary"
+COST = np.dtype([("key", "<u8"), ("bits", "<f4")])
 
-    nodes: np.ndarray
-    counts: np.ndarray
-    log_probability: np.ndarray
+
+class _Weighed(NamedTuple):
+    """By gram and decision: the node's estimate of the outcome, and what that weighs against its children's.
+
+    ``log_share`` is the node's weighted log probability, divided evenly among the grams that pass through it.
+    """
+
+    estimate: np.ndarray
     own_weight: np.ndarray
+    log_share: np.ndarray
+
+
+def _level_type(depth: int, deepest: bool) -> np.dtype:
+    """A gram, its count and, by decision, its share of the log probabilities of the node's children."""
+    children = [] if deepest else [("log_children", "<f8", (8,))]
+    return np.dtype([("key", "u1", (depth + 1,)), ("count", "<f8"), *children])
+
+
+def _blend_type(depth: int) -> np.dtype:
+    """A gram and, by decision, the weighted estimates down to its depth and the weight left for deeper ones."""
+    return np.dtype([("key", "u1", (depth + 1,)), ("mixed", "<f4", (8,)), ("rest", "<f4", (8,))])
+
+
+def distinct_grams(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different grams, and which of them each one is."""
+    which, hashes = pd.factorize(row_hashes(grams))
+    example = np.empty(len(hashes), np.intp)
+    example[which] = np.arange(len(which))
+    return grams[example], which
 
 
 def _log_gamma(values: np.ndarray) -> np.ndarray:
-    distinct, which = np.unique(values, return_inverse=True)
+    which, distinct = pd.factorize(values.ravel())
     return np.array([math.lgamma(value) for value in distinct.tolist()])[which].reshape(values.shape)
 
 
-def weigh(nodes: np.ndarray, counts: np.ndarray, log_children: np.ndarray | None) -> Level:
-    """The level that these parts add up to; a node may be listed many times. The deepest level has no children."""
-    nodes, which = np.unique(nodes, return_inverse=True)
-    counts = np.column_stack([np.bincount(which, counts[:, bit], len(nodes)) for bit in (0, 1)])
-    own = _log_gamma(counts + 0.5).sum(axis=1) - _log_gamma(counts.sum(axis=1) + 1.0) - math.log(math.pi)
-    if log_children is None:
-        return Level(nodes, counts, own, np.ones(len(nodes)))
-    either = np.logaddexp(own, np.bincount(which, log_children, len(nodes)))
-    return Level(nodes, counts, either - math.log(2), np.exp(own - either))
+def _weigh(level: np.ndarray) -> _Weighed:
+    marked = (level["key"][:, :1].astype(np.int64) | 256) >> np.arange(7, -1, -1)
+    context = pd.factorize(row_hashes(level["key"][:, 1:]))[0]
+    node, nodes = pd.factorize((context[:, None] << 8 | marked >> 1).ravel())
+    outcome = (marked & 1).ravel()
+    counts = np.bincount(2 * node + outcome, np.repeat(level["count"], 8), 2 * len(nodes)).reshape(-1, 2)
+    total = counts.sum(axis=1)
+    own = _log_gamma(counts + 0.5).sum(axis=1) - _log_gamma(total + 1.0) - math.log(math.pi)
+    weighted, own_weight = own, np.ones(len(nodes))
+    if "log_children" in level.dtype.names:
+        either = np.logaddexp(own, np.bincount(node, level["log_children"].ravel()))
+        weighted, own_weight = either - math.log(2), np.exp(own - either)
+    parts = (counts[node, outcome] + 0.5) / (total[node] + 1), own_weight[node], (weighted / np.bincount(node))[node]
+    return _Weighed(*(part.reshape(-1, 8) for part in parts))
+
+
+def _parents(level: np.ndarray) -> np.ndarray:
+    """What whole sets of siblings add up to without their farthest byte."""
+    grams, parent = distinct_grams(level["key"][:, :-1])
+    log_children = np.column_stack([np.bincount(parent, shares) for shares in _weigh(level).log_share.T])
+    kind = _level_type(grams.shape[1] - 1, deepest=False)
+    return np.rec.fromarrays([grams, np.bincount(parent, level["count"]), log_children], dtype=kind)
+
+
+def _blend(level: np.ndarray, above: np.ndarray | None) -> np.ndarray:
+    """The parents' blends, of which the root has none, taken one level further."""
+    grams, mixed, rest = level["key"], 0.0, 1.0
+    if above is not None:
+        parent = pd.Index(row_hashes(above["key"])).get_indexer(row_hashes(grams[:, :-1]))
+        mixed, rest = above["mixed"][parent], above["rest"][parent]
+    estimate, own_weight, _ = _weigh(level)
+    fields = [grams, mixed + rest * own_weight * estimate, rest * (1 - own_weight)]
+    return np.rec.fromarrays(fields, dtype=_blend_type(grams.shape[1] - 1))
+
+
+def _with_siblings(level: np.ndarray, groups: int) -> dict:
+    return pack_records(level, bucket_of(level["key"][:, 1:-1], groups))
+
+
+def pack_leaves(grams: np.ndarray, counts: np.ndarray, groups: int) -> pa.Table:
+    """Rows for `code_lengths`, from grams and their whole counts. Those with count 0 change no probability."""
+    kind = _level_type(grams.shape[1] - 1, deepest=True)
+    return pa.table(_with_siblings(np.rec.fromarrays([grams, counts], dtype=kind), groups))
+
+
+def _climb(level: DataFrame, kind: np.dtype, groups: int) -> DataFrame:
+    def step(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch(_with_siblings(_parents(unpack_records(pa.table(rows), kind)), groups))
+
+    return map_groups(level, "bucket", "payload", step, PACKED)
 
 
-def at_depth(nodes: np.ndarray, depth: int) -> np.ndarray:
-    """The nodes' ancestors with ``depth`` bytes of context."""
-    return nodes & 256 ** (depth + 1) - 1
+def _descend(level: DataFrame, kind: np.dtype, blends: DataFrame | None, send: Callable) -> DataFrame:
+    """A level's blends, packed by ``send``, from the ``blends`` of the level above it."""
+    depth = kind["key"].shape[0] - 1
 
+    def step(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        rows, own = pa.table(batch), batch["own"].to_numpy(zero_copy_only=False)
+        above = unpack_records(rows.filter(~own), _blend_type(depth - 1)) if depth else None
+        yield pa.record_batch(send(_blend(unpack_records(rows.filter(own), kind), above)))
 
-def decisions(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The deepest node and the outcome of each of each gram's eight decisions."""
-    marked = (grams[:, None] & 255 | 256) >> np.arange(7, -1, -1)
-    return (grams[:, None] & ~255 | marked >> 1).ravel(), (marked & 1).ravel()
+    tagged = level.withColumn("own", F.lit(True))
+    if depth:
+        tagged = tagged.union(blends.withColumn("own", F.lit(False)))
+    return map_groups(tagged, "bucket", "payload", step, PACKED)
 
 
-def grow(level: Level, depth: int, top: int) -> dict[int, Level]:
-    """The levels from this one, of ``depth``, up to that of depth ``top``."""
-    levels = {depth: level}
-    for higher in range(depth - 1, top - 1, -1):
-        levels[higher] = level = weigh(at_depth(level.nodes, higher), level.counts, level.log_probability)
-    return levels
+def code_lengths(leaves: DataFrame, depth: int, groups: int, buckets: int, hold: Hold) -> DataFrame:
+    """The bits that each gram's byte costs after its context, as `COST` records in the gram's one of ``buckets``.
 
+    ``leaves`` are the rows of `pack_leaves`, with every gram once. A record's key is its gram's `row_hashes`.
+    """
 
-def fit_levels(grams: np.ndarray, counts: np.ndarray, depth: int, top: int) -> dict[int, Level]:
-    """The levels of whole subtrees whose roots have depth ``top``. Grams with count 0 change no probability."""
-    nodes, outcomes = decisions(grams)
-    return grow(weigh(nodes, np.eye(2)[outcomes] * np.repeat(counts, 8)[:, None], None), depth, top)
+    def to_children(blends: np.ndarray) -> dict:
+        return pack_records(blends, bucket_of(blends["key"][:, 1:], groups))
 
+    def to_costs(blends: np.ndarray) -> dict:
+        bits = -np.log2(blends["mixed"], dtype=float).sum(axis=1)
+        costs = np.rec.fromarrays([row_hashes(blends["key"]), bits], dtype=COST)
+        return pack_records(costs, bucket_of(blends["key"], buckets))
 
-def code_lengths(grams: np.ndarray, levels: dict[int, Level]) -> np.ndarray:
-    """The bits that each gram's last byte costs after its other bytes. The levels must hold the grams' nodes."""
-    nodes, outcomes = decisions(grams)
-    probability = np.zeros(len(nodes))
-    for depth in sorted(levels, reverse=True):
-        level = levels[depth]
-        at = np.searchsorted(level.nodes, at_depth(nodes, depth))
-        estimate = (level.counts[at, outcomes] + 0.5) / (level.counts[at, 0] + level.counts[at, 1] + 1)
-        probability += level.own_weight[at] * (estimate - probability)
-    return -np.log2(probability).reshape(-1, 8).sum(axis=1)
+    kinds = [_level_type(at, deepest=at == depth) for at in range(depth + 1)]
+    levels, blends = {depth: hold(leaves)}, None
+    for at in range(depth, 0, -1):
+        levels[at - 1] = hold(_climb(levels[at], kinds[at], groups), {"compression": "zstd"})
+    for at in range(depth):
+        blends = _descend(levels[at], kinds[at], blends, to_children)
+    return _descend(levels[depth], kinds[depth], blends, to_costs)

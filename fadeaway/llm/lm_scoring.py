@@ -1,39 +1,40 @@
 """How likely each text is under two models of the corpus: a context tree over bytes, and a baseline of word counts.
 
-Both models are counted over all training text and stay distributed. The context tree is split into subtrees by the
-two nearest bytes; only its two top levels, at most 65,536 nodes, are gathered and broadcast.
+Both models are counted over all training text and stay distributed: no part of either is gathered or broadcast.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadeaway.llm import context_trees
-from fadeaway.llm.arrays import bytes_of, list_sums, mix, offsets_of
-from fadeaway.llm.blocks import Blocks, Replies, answer, answer_from, bucket_of, pack_records, reply, unpack_records
-from fadeaway.llm.frames import Hold, map_groups, scratch_tables, share
+from fadeaway.llm.arrays import bytes_of, chain_hashes, list_sums, offsets_of, row_hashes
+from fadeaway.llm.blocks import Blocks, Replies, answer, answer_from, reply, unpack_records
+from fadeaway.llm.frames import Hold, scratch_tables
 from fadeaway.llm.words import Words, split_words
 from fadeaway.workspace import materialize
 
 # A byte that UTF-8 never uses ends every text, and stands for the context before its beginning.
 END = 0xFF
-_SUBTREE_DEPTH = 2
+DEFAULT_DEPTH = 4
 # The larger a block, the fewer distinct words and grams it asks about per byte.
 _BLOCK_BYTES = 8 * 2**20
 _PASS_BYTES = 2**20
-_TALLY = np.dtype([("key", "<u8"), ("count", "<u4")])
-_TOTAL = np.dtype([("key", "<u8"), ("count", "<f8")])
-_COST = np.dtype([("key", "<u8"), ("bits", "<f4")])
-_PACKED = "bucket bigint, payload binary"
+_VALIDATION_FOLDS = 8
+_WORD_TALLY = np.dtype([("key", "<u8"), ("count", "<u4")])
 _MEASURES = "doc_id long, train boolean, n_tokens long, n_known long, base_score double, n_bytes long, bits double"
 
 
+def _gram_tally(depth: int) -> np.dtype:
+    return np.dtype([("key", "u1", (depth + 1,)), ("count", "<u4")])
+
+
 def _words(rows: pa.RecordBatch) -> Words:
     return split_words(pc.ascii_lower(rows["text"]))
 
@@ -43,90 +44,67 @@ def _byte_grams(words: Words, depth: int) -> tuple[np.ndarray, np.ndarray, np.nd
     lists = pa.LargeListArray.from_arrays(words.offsets, words.vocabulary.cast(pa.binary()).take(words.codes))
     framed = pc.binary_join_element_wise(bytes([END]) * depth, pc.binary_join(lists, b" "), bytes([END]), b"")
     data, offsets = bytes_of(framed)
-    following = np.ndarray(len(data), ">u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    following = np.ndarray(len(data) + depth, ">u8", np.append(data, np.zeros(depth + 8, np.uint8)), strides=(1,))
+    eights = [(following[at : at + len(data)], 8 * max(at + 7 - depth, 0)) for at in range(0, depth + 1, 8)]
     inside = np.ones(len(data), bool)
     inside[(offsets[1:, None] - np.arange(1, depth + 1)).ravel()] = False
-    grams, codes = np.empty(0, np.uint64), []
+    hashes, codes, grams = np.empty(0, np.uint64), [], []
     for start in range(0, len(data), _PASS_BYTES):
-        part = slice(start, start + _PASS_BYTES)
-        new, known = (following[part] >> 8 * (7 - depth))[inside[part]], len(grams)
-        numbers, grams = pd.factorize(np.append(grams, new), size_hint=known)
+        part, known = slice(start, start + _PASS_BYTES), len(hashes)
+        new = chain_hashes(eight[part] >> surplus for eight, surplus in eights)[inside[part]]
+        numbers, hashes = pd.factorize(np.append(hashes, new), size_hint=known)
         codes.append(numbers[known:].astype(np.int32))
-    return grams, np.concatenate(codes), offsets_of(np.diff(offsets) - depth)
+        fresh, places = np.flatnonzero(codes[-1] >= known), np.empty(len(hashes) - known, np.intp)
+        places[codes[-1][fresh] - known] = start + np.flatnonzero(inside[part])[fresh]
+        grams.append(sliding_window_view(data, depth + 1)[places, ::-1])
+    return np.concatenate(grams), np.concatenate(codes), offsets_of(np.diff(offsets) - depth)
 
 
-def _tally(rows: pa.RecordBatch, keys: np.ndarray, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each key with its count in the training texts."""
-    counts = np.zeros(len(keys), np.uint32)
+def _training_counts(rows: pa.RecordBatch, keys: int, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    counts = np.zeros(keys, np.uint32)
     np.add.at(counts, codes[np.repeat(rows["train"].to_numpy(zero_copy_only=False), np.diff(offsets))], np.uint32(1))
-    return np.rec.fromarrays([keys, counts], dtype=_TALLY)
+    return counts
 
 
 def _tally_words(rows: pa.RecordBatch) -> np.ndarray:
     words = _words(rows)
-    return _tally(rows, words.vocabulary_hashes(), words.codes, words.offsets)
+    counts = _training_counts(rows, len(words.vocabulary), words.codes, words.offsets)
+    return np.rec.fromarrays([words.vocabulary_hashes(), counts], dtype=_WORD_TALLY)
 
 
-def _totals(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A bucket's distinct keys, their counts over all blocks, and which of them each question is about."""
-    tallies = unpack_records(questions, _TALLY)
-    which, keys = pd.factorize(tallies["key"])
-    return keys, np.bincount(which, tallies["count"]), which
+def _tally_grams(rows: pa.RecordBatch, depth: int) -> np.ndarray:
+    grams, codes, offsets = _byte_grams(_words(rows), depth)
+    return np.rec.fromarrays([grams, _training_counts(rows, len(grams), codes, offsets)], dtype=_gram_tally(depth))
 
 
 def _word_counts(questions: pa.Table) -> pa.Table:
     """Each word's count. The bucket's first message also carries its numbers of training words and of distinct ones."""
-    _, counts, which = _totals(questions)
+    tallies = unpack_records(questions, _WORD_TALLY)
+    which = pd.factorize(tallies["key"])[0]
+    counts = np.bincount(which, tallies["count"])
     first = np.arange(len(questions)) == 0
-    replies = reply(questions, _TALLY, counts.astype(np.int64)[which])
+    replies = reply(questions, _WORD_TALLY, counts.astype(np.int64)[which])
     replies = replies.append_column("words", pa.array(first * int(counts.sum())))
     return replies.append_column("vocabulary", pa.array(first * np.count_nonzero(counts)))
 
 
-def _to_subtrees(questions: pa.Table, groups: int) -> pa.Table:
-    grams, counts, _ = _totals(questions)
-    subtrees = context_trees.at_depth(grams, _SUBTREE_DEPTH) >> 8
-    return pa.table(pack_records(np.rec.fromarrays([grams, counts], dtype=_TOTAL), bucket_of(mix(subtrees), groups)))
-
-
-def _fit_subtrees(rows: pa.RecordBatch, depth: int) -> tuple[np.ndarray, dict]:
-    totals = bytes_of(rows["payload"])[0].view(_TOTAL)
-    grams = totals["key"].astype(np.int64)
-    return grams, context_trees.fit_levels(grams, totals["count"], depth, _SUBTREE_DEPTH)
-
-
-def _top_levels(subtrees: DataFrame, depth: int) -> dict:
-    def summarize(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        roots = _fit_subtrees(rows, depth)[1][_SUBTREE_DEPTH]
-        parents = context_trees.at_depth(roots.nodes, _SUBTREE_DEPTH - 1)
-        yield pa.record_batch([parents, *roots.counts.T, roots.log_probability], ["node", "zeros", "ones", "log"])
-
-    roots = map_groups(subtrees, "bucket", "payload", summarize, "node bigint, zeros double, ones double, log double")
-    sums = roots.groupBy("node").sum("zeros", "ones", "log").toArrow()
-    nodes, zeros, ones, log_children = (column.to_numpy() for column in sums.columns)
-    level = context_trees.weigh(nodes, np.column_stack([zeros, ones]), log_children)
-    return context_trees.grow(level, _SUBTREE_DEPTH - 1, 0)
-
-
-def _look_up_costs(questions: pa.Table, table: pa.Table) -> pa.Table:
-    costs = unpack_records(table, _COST)
-    at = pd.Index(costs["key"]).get_indexer(unpack_records(questions, _TALLY)["key"])
-    return reply(questions, _TALLY, costs["bits"][at])
-
-
 def _gram_costs(blocks: Blocks, depth: int, hold: Hold) -> DataFrame:
     """Replies with the code length of each gram of each block."""
-    buckets = blocks.buckets
-    questions = hold(blocks.ask(lambda rows: _tally(rows, *_byte_grams(_words(rows), depth))), {"compression": "zstd"})
-    subtrees = hold(questions.groupBy("bucket").applyInArrow(lambda asked: _to_subtrees(asked, 8 * buckets), _PACKED))
-    top = share(questions.sparkSession, _top_levels(subtrees, depth))
+    kind, groups = _gram_tally(depth), 8 * blocks.buckets
+
+    def add_up(asked: pa.Table) -> pa.Table:
+        tallies = unpack_records(asked, kind)
+        grams, which = context_trees.distinct_grams(tallies["key"])
+        return context_trees.pack_leaves(grams, np.bincount(which, tallies["count"]), groups)
 
-    def price(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        grams, levels = _fit_subtrees(rows, depth)
-        costs = np.rec.fromarrays([grams, context_trees.code_lengths(grams, levels | top.value)], dtype=_COST)
-        yield pa.record_batch(pack_records(costs, bucket_of(costs["key"], buckets)))
+    def look_up(asked: pa.Table, table: pa.Table) -> pa.Table:
+        costs = unpack_records(table, context_trees.COST)
+        at = pd.Index(costs["key"]).get_indexer(row_hashes(unpack_records(asked, kind)["key"]))
+        return reply(asked, kind, costs["bits"][at])
 
-    return answer_from(questions, map_groups(subtrees, "bucket", "payload", price, _PACKED), _look_up_costs)
+    questions = hold(blocks.ask(lambda rows: _tally_grams(rows, depth)), {"compression": "zstd"})
+    leaves = questions.groupBy("bucket").applyInArrow(add_up, context_trees.PACKED)
+    return answer_from(questions, context_trees.code_lengths(leaves, depth, groups, blocks.buckets, hold), look_up)
 
 
 def _measure(rows: pa.RecordBatch, word_counts: Replies, gram_costs: Replies, depth: int) -> pa.Table:
@@ -142,12 +120,14 @@ def _measure(rows: pa.RecordBatch, word_counts: Replies, gram_costs: Replies, de
             "n_known": list_sums((counts > 0)[words.codes], words.offsets),
             "base_score": list_sums(np.log10(counts + 1.0)[words.codes], words.offsets),
             "n_bytes": np.diff(offsets),
-            "bits": list_sums(gram_costs.to(grams, _COST["bits"])[codes], offsets),
+            "bits": list_sums(gram_costs.to(grams, context_trees.COST["bits"])[codes], offsets),
         }
     )
 
 
-def score_documents(docs: DataFrame, train: str, depth: int = 4, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
+def score_documents(
+    docs: DataFrame, train: str, depth: int = DEFAULT_DEPTH, block_bytes: int = _BLOCK_BYTES
+) -> DataFrame:
     """Score every row with models learned from those whose boolean column ``train`` is true.
 
     A text is its words, with A-Z in lower case, and then an end. Returns ``doc_id``, ``train`` and:
@@ -159,9 +139,12 @@ def score_documents(docs: DataFrame, train: str, depth: int = 4, block_bytes: in
 
     A null or empty text is the end alone. Repeated rows count again and are all returned, as are rows without an
     id. A null in ``train`` is false. With nothing to learn from, every byte costs eight bits.
+
+    Any depth is allowed; see `choose_depth`. A deep tree has up to one gram per byte of text, so it needs a smaller
+    ``block_bytes``. Grams of over eight bytes are told apart by 64-bit hashes, as words are.
     """
-    if not _SUBTREE_DEPTH <= depth <= 6:
-        raise ValueError(f"depth must be between {_SUBTREE_DEPTH} and 6.")
+    if depth < 0:
+        raise ValueError("depth must not be negative.")
     texts = docs.select(
         F.col("doc_id").cast("long"),
         F.col(train).eqNullSafe(True).alias("train"),
@@ -185,3 +168,21 @@ def score_documents(docs: DataFrame, train: str, depth: int = 4, block_bytes: in
         (F.col("bits") * -math.log10(2)).alias("score"),
         (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
     )
+
+
+def choose_depth(docs: DataFrame, train: str, least: int = 3, min_gain: float = 0.05) -> int:
+    """The first depth from ``least`` on at which a further byte shortens held-out code by ``min_gain`` or less.
+
+    An eighth of the training texts is held out for this, each with all its copies; rows outside training play no
+    part. Every depth that is tried costs a whole scoring. With nothing to hold out, the answer is ``least``.
+    """
+    learn = F.pmod(F.xxhash64("text"), F.lit(_VALIDATION_FOLDS)) != 0
+    texts = docs.filter(F.col(train)).select("doc_id", "text", learn.alias("learn"))
+
+    def code_length(depth: int) -> float:
+        return score_documents(texts, "learn", depth).filter("NOT train").agg(-F.sum("score")).first()[0] or 0.0
+
+    depth, length = least, code_length(least)
+    while (deeper := code_length(depth + 1)) < (1 - min_gain) * length:
+        depth, length = depth + 1, deeper
+    return depth

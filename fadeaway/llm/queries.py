@@ -10,7 +10,7 @@ from fadeaway.llm.hard_negatives import mine_hard_negatives
 from fadeaway.llm.html_text import main_text
 from fadeaway.llm.languages import fit_languages
 from fadeaway.llm.line_frequency import remove_frequent_lines
-from fadeaway.llm.lm_scoring import score_documents
+from fadeaway.llm.lm_scoring import DEFAULT_DEPTH, choose_depth, score_documents
 from fadeaway.llm.near_duplicates import group_near_duplicates
 from fadeaway.llm.packing import cut_pieces, pack_pieces
 from fadeaway.llm.periodic_runs import find_runs
@@ -111,10 +111,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's log probability by word counts and by a context tree, learned outside a held-out seventh."""
+def language_model_scores(spark: SparkSession, data_dir: str, depth: int | None = DEFAULT_DEPTH) -> DataFrame:
+    """Every document's log probability by word counts and by a context tree, learned outside a held-out seventh.
+
+    The tree sees ``depth`` bytes of context. If that is null, it is deepened for as long as unseen text gains by it.
+    """
     docs = read_corpus_table(spark, data_dir, "documents").withColumn("train", ~_in_fold(2, 7))
-    return score_documents(docs, "train").withColumn("train", ~F.col("train")).withColumnRenamed("train", "held_out")
+    scored = score_documents(docs, "train", choose_depth(docs, "train") if depth is None else depth)
+    return scored.withColumn("train", ~F.col("train")).withColumnRenamed("train", "held_out")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,18 @@
 """Context-tree weighting against its recursive definition, and on held-out text."""
 
 import math
+import random
 from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fadeaway.llm.context_trees import code_lengths, fit_levels
-from fadeaway.llm.lm_scoring import END, score_documents
+from fadeaway.llm.arrays import row_hashes
+from fadeaway.llm.blocks import unpack_records
+from fadeaway.llm.context_trees import COST, code_lengths, distinct_grams, pack_leaves
+from fadeaway.llm.frames import scratch_tables
+from fadeaway.llm.lm_scoring import END, choose_depth, score_documents
 from tests.comparing import records_of
 from tests.llm.corpora import documents, prose
 
@@ -34,27 +38,46 @@ def log_weighted(events: list[tuple[bytes, int]]) -> float:
     return np.logaddexp(own, sum(map(log_weighted, children.values()))) - math.log(2)
 
 
-def test_scores_match_the_recursive_definition_across_blocks(spark):
-    rows = [*((number, prose(6, number, "bb")) for number in range(7)), (7, None), (8, "Unseen\t WORDS é")]
+@pytest.mark.parametrize("depth", [0, 3, 9])
+def test_scores_match_the_recursive_definition_across_blocks(spark, depth):
+    # The last byte of each echo follows from the ninth before it, and from no nearer one.
+    echoes = " a--------a b--------b"
+    rows = [*((number, prose(6, number, "bb") + echoes) for number in range(7)), (7, None), (8, "Unseen\t WORDS é")]
     trees = defaultdict(list)
     for _, text in rows[2:8]:
-        for decision, context, bit in decisions_of(text, 3):
+        for decision, context, bit in decisions_of(text, depth):
             trees[decision].append((context, bit))
     before = defaultdict(float, {decision: log_weighted(events) for decision, events in trees.items()})
     docs = documents(spark, rows).withColumn("learn", F.col("doc_id").between(2, 7))
-    scores = {row["doc_id"]: row["score"] for row in records_of(score_documents(docs, "learn", 3, block_bytes=200))}
+    scores = {row["doc_id"]: row["score"] for row in records_of(score_documents(docs, "learn", depth, block_bytes=200))}
     for doc_id, text in (rows[0], rows[3], rows[7], rows[8]):
-        steps = (log_weighted([*trees[name], tuple(event)]) - before[name] for name, *event in decisions_of(text, 3))
+        events = decisions_of(text, depth)
+        steps = (log_weighted([*trees[name], tuple(event)]) - before[name] for name, *event in events)
         assert scores[doc_id] == pytest.approx(sum(steps) / math.log(10), rel=1e-6)
 
 
-@pytest.mark.parametrize("context", [b"ta", b"a ", b"\1\2"])
-def test_the_probabilities_of_all_next_bytes_add_up_to_one(context):
+def test_the_probabilities_of_all_next_bytes_add_up_to_one(spark):
     text = prose(300, 1).encode()
-    seen = [int.from_bytes(text[at : at + 3]) for at in range(len(text) - 2)]
-    asked = int.from_bytes(context) * 256 + np.arange(256)
-    levels = fit_levels(np.append(seen, asked), np.append(np.ones(len(seen)), np.zeros(256)), 2, 0)
-    assert (2 ** -code_lengths(asked, levels)).sum() == pytest.approx(1)
+    seen = np.array([list(text[at : at + 3][::-1]) for at in range(len(text) - 2)], np.uint8)
+    asked = np.array([[[byte, *context[::-1]] for byte in range(256)] for context in (b"ta", b"a ", b"\1\2")], np.uint8)
+    grams, which = distinct_grams(np.vstack([seen, *asked]))
+    leaves = spark.createDataFrame(pack_leaves(grams, np.bincount(which[: len(seen)], minlength=len(grams)), groups=5))
+    with scratch_tables("levels") as hold:
+        costs = dict(unpack_records(code_lengths(leaves, 2, groups=5, buckets=3, hold=hold).toArrow(), COST).tolist())
+    for next_bytes in asked:
+        assert sum(2 ** -costs[key] for key in row_hashes(next_bytes).tolist()) == pytest.approx(1)
+
+
+def test_the_chosen_depth_is_that_of_the_source(spark):
+    def chain(seed: int) -> str:
+        """Each letter is the sum of the two before it, give or take a coin toss."""
+        draw, letters = random.Random(seed), [0, 1]
+        for _ in range(400):
+            letters.append((letters[-1] + letters[-2] + draw.randrange(2)) % 6)
+        return "".join("abcdef"[letter] for letter in letters)
+
+    docs = documents(spark, [(seed, chain(seed)) for seed in range(60)]).withColumn("learn", F.lit(True))
+    assert choose_depth(docs, "learn", least=1) == 2
 
 
 def test_held_out_prose_costs_less_than_shuffled_letters_and_other_languages(spark):
