@@ -47,3 +47,11 @@ def test_rows_that_trees_treat_alike_are_added_up_once_and_exactly(monkeypatch):
             np.add.at(totals[:, feature], (node - 8, line), np.rint(residual * weight) + weight * 1j)
     np.testing.assert_array_equal(shard.measure(trees, 3).reshape(expected.shape), expected.cumsum(axis=3))
     assert sum(added) < trees.drawn_lots[:, rows.lot].sum() / 2
+
+
+def test_features_are_shuffled_as_bins(spark):
+    draw = np.random.default_rng(0)
+    features = draw.normal(size=200)[draw.integers(200, size=(60_000, 26))]
+    examples = as_examples(spark, ["only"], features, features[:, 0], np.ones(len(features)))
+    spec = ModelSpec(tuple(map(str, range(26))), BoostSettings(n_estimators=1))
+    assert shuffled_bytes(spark, lambda: training.fit_models(examples, {"only": spec})) < 60 * len(features)
