@@ -55,3 +55,16 @@ def test_features_are_shuffled_as_bins(spark):
     examples = as_examples(spark, ["only"], features, features[:, 0], np.ones(len(features)))
     spec = ModelSpec(tuple(map(str, range(26))), BoostSettings(n_estimators=1))
     assert shuffled_bytes(spark, lambda: training.fit_models(examples, {"only": spec})) < 60 * len(features)
+
+
+def test_a_fit_keeps_one_stored_copy_of_its_shards_and_leaves_none(spark, monkeypatch):
+    def stored():
+        return set(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).rglob("rdd-*"))
+
+    shared_root(spark)
+    before, copies, run_pass = stored(), [], training._Growth.run_pass
+    monkeypatch.setattr(training._Growth, "run_pass", lambda *at: run_pass(*at) or copies.append(stored() - before))
+    monkeypatch.setattr(training, "_TREES_PER_REWRITE", 1)
+    fit(spark, sample(500, seed=1), only=replace(SETTINGS, n_estimators=3, max_depth=1))
+    assert [len(held) for held in copies] == [1, 1, 1]
+    assert not stored() - before
