@@ -68,3 +68,12 @@ def test_a_fit_keeps_one_stored_copy_of_its_shards_and_leaves_none(spark, monkey
     fit(spark, sample(500, seed=1), only=replace(SETTINGS, n_estimators=3, max_depth=1))
     assert [len(held) for held in copies] == [1, 1, 1]
     assert not stored() - before
+
+
+def test_a_quantile_pass_places_each_residual_once(monkeypatch):
+    planned, rows, shard, trees = shard_with_similar_trees(5000, quantile=0.9)
+    placed, place = [], shards.residual_cells
+    monkeypatch.setattr(shards, "residual_cells", lambda residuals: placed.append(len(residuals)) or place(residuals))
+    weights = [shard.measure(trees.numbered(numbers), depth).sum() for depth, numbers in planned.due(5, 0)]
+    assert sum(weights) == (trees.drawn_lots[:, rows.lot] * rows.weight).sum()
+    assert sum(placed) == len(rows.lot)
