@@ -77,3 +77,13 @@ def test_a_quantile_pass_places_each_residual_once(monkeypatch):
     weights = [shard.measure(trees.numbered(numbers), depth).sum() for depth, numbers in planned.due(5, 0)]
     assert sum(weights) == (trees.drawn_lots[:, rows.lot] * rows.weight).sum()
     assert sum(placed) == len(rows.lot)
+
+
+def test_bins_do_not_depend_on_how_many_rows_and_models_a_task_holds(spark, setting, monkeypatch):
+    data, small = sample(20_000, seed=3), replace(SETTINGS, n_estimators=1, max_depth=2)
+    variants = {"first": small, "second": replace(small, max_bins=16), "third": replace(small, random_state=1)}
+    expected = fit(spark, data, **variants)
+    monkeypatch.setattr(training, "_GATHERED_BYTES", 50_000)
+    monkeypatch.setattr(training, "_SUMMARIES_PER_TASK", 2 * len(NAMES))
+    with setting("spark.sql.execution.arrow.maxRecordsPerBatch", "500"):
+        assert_same_models(fit(spark, data, **variants), expected)
