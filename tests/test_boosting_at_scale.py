@@ -87,3 +87,15 @@ def test_bins_do_not_depend_on_how_many_rows_and_models_a_task_holds(spark, sett
     monkeypatch.setattr(training, "_SUMMARIES_PER_TASK", 2 * len(NAMES))
     with setting("spark.sql.execution.arrow.maxRecordsPerBatch", "500"):
         assert_same_models(fit(spark, data, **variants), expected)
+
+
+def test_a_model_on_one_shard_shuffles_no_totals_beside_a_larger_one(spark, setting):
+    large, small = (as_examples(spark, [name], *sample(rows, 1)) for name, rows in (("large", 3000), ("small", 1500)))
+
+    def shuffled(trees):
+        settings = {"large": replace(SETTINGS, n_estimators=1), "small": BoostSettings(trees, learning_rate=0.01)}
+        specs = {name: ModelSpec(NAMES, own) for name, own in settings.items()}
+        return shuffled_bytes(spark, lambda: training.fit_models(large.union(small), specs))
+
+    with setting(SHARD_ROWS_SETTING, "2000"):
+        assert shuffled(48) == pytest.approx(shuffled(24), abs=200_000)
