@@ -89,6 +89,14 @@ def test_bins_do_not_depend_on_how_many_rows_and_models_a_task_holds(spark, sett
         assert_same_models(fit(spark, data, **variants), expected)
 
 
+def test_totals_travel_in_far_fewer_bytes_and_arrive_unchanged():
+    *_, shard, trees = shard_with_similar_trees(150_000)
+    totals = shard.measure(trees, 3)
+    compact = shards.compact_totals(totals)
+    np.testing.assert_array_equal(shards.expand_totals(compact), totals)
+    assert len(pa.compress(compact.tobytes())) < 0.5 * totals.nbytes
+
+
 def test_a_model_on_one_shard_shuffles_no_totals_beside_a_larger_one(spark, setting):
     large, small = (as_examples(spark, [name], *sample(rows, 1)) for name, rows in (("large", 3000), ("small", 1500)))
 
