@@ -16,13 +16,14 @@ from fadeaway.operators.columns import summarize
 from fadeaway.operators.joins import measured, replace_keys
 from fadeaway.operators.keys import last_per_key
 from fadeaway.operators.panel import current_rows
+from fadeaway.operators.sieves import mark_possible_matches
 from fadeaway.plans import features, games, log_totals, panels
 from fadeaway.plans.inputs import Inputs
 from fadeaway.plans.saved_models import SavedModels
 from fadeaway.sources.tables import ddl, empty_table
 from fadeaway.sources.versions import AppendedTable
 from fadeaway.streaming.runner import LiveTable, start
-from fadeaway.workspace import ScratchFolder, materialize, materialize_and_measure
+from fadeaway.workspace import materialize, materialize_and_measure
 
 _PLAYER = ["era", "player_id"]
 _TEAM = ["era", "season", "team"]
@@ -76,11 +77,9 @@ class _Upkeep:
     def _recount(self, pulls: DataFrame, players: DataFrame, teams: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The totals of these players and teams as the log now has them; null for those left without a game."""
         log = games.with_season(self._log.read_around(pulls)).withColumn("era", games.game_era())
-        marked = log.join(players.withColumn("of_player", F.lit(True)), _PLAYER, "left").join(
-            teams.selectExpr("era", "season", "team AS team_abbreviation", "true AS of_team"),
-            ["era", "season", "team_abbreviation"],
-            "left",
-        )
+        named = teams.withColumnRenamed("team", "team_abbreviation")
+        marked = mark_possible_matches(log, players, _PLAYER, "of_player")
+        marked = mark_possible_matches(marked, named, named.columns, "of_team")
         totals = materialize(self._sum_up(marked.filter("of_player OR of_team")))
         return players.join(_by_player(totals), _PLAYER, "left"), teams.join(_by_team(totals), _TEAM, "left")
 
@@ -110,14 +109,12 @@ class _Upkeep:
         if not stale.isEmpty():
             self._rescore(stale, self._players.read(), log_totals.win_rates(self._teams.read()))
 
-    def take_in(self, batch: DataFrame, batch_id: int) -> None:
+    def take_in(self, pulls: DataFrame, batch_id: int) -> None:
         """Carry a batch through to the forecasts. Doing so again, from any point at which it stopped, is harmless.
 
         The players' totals are the record of whose teams a correction leaves, so they are replaced last.
         """
-        scratch = ScratchFolder(self._spark, "pulls")
-        pulls = scratch.hold(batch)
-        self._log.append(pulls)
+        self._log.append(pulls, rereadable=True)
 
         dated, before = pulls.withColumn("era", games.game_era()), self._players.read()
         players = measured(dated.select(*_PLAYER).distinct())
@@ -133,7 +130,6 @@ class _Upkeep:
         affected = players.select("player_id").union(teammates.select("player_id"))
         self._rescore(affected, replace_keys(before, player_totals, _PLAYER), win_rates)
         self._players.append(player_totals)
-        scratch.discard()
 
 
 def read_forecasts(spark: SparkSession, folder: str) -> DataFrame:

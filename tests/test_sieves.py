@@ -46,3 +46,8 @@ def test_refreshing_the_stores_does_not_shuffle_the_log(spark, large_league, tmp
     files = Downloads.in_folder(spark, large_league, str(tmp_path), inputs.rules)
     assert shuffled_bytes(spark, lambda: stores.refresh(inputs, files)) < FEW_BYTES
     assert stores.snapshot(inputs)[0].game_logs.count() == GAMES
+
+
+def test_live_forecasts_do_not_shuffle_the_log(spark, large_league, setting):
+    with setting(BROADCAST_BYTES_SETTING, "0"), setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert shuffled_bytes(spark, lambda: streams.stream_live_forecasts(spark, large_league)) < FEW_BYTES
