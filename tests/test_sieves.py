@@ -48,6 +48,15 @@ def test_refreshing_the_stores_does_not_shuffle_the_log(spark, large_league, tmp
     assert stores.snapshot(inputs)[0].game_logs.count() == GAMES
 
 
+def test_corrected_box_stats_do_not_shuffle_the_log(spark, large_league, setting):
+    kept = []
+    with setting(BROADCAST_BYTES_SETTING, "0"), setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
+        shuffled = shuffled_bytes(spark, lambda: kept.append(streams.stream_corrected_box_stats(spark, large_league)))
+    assert shuffled < FEW_BYTES
+    latest = games.latest_pulls(games.as_pulls(read_table(spark, large_league, "game_logs")))
+    assert_same_rows(kept[0], games.season_box_stats(latest))
+
+
 def test_live_forecasts_do_not_shuffle_the_log(spark, large_league, setting):
     with setting(BROADCAST_BYTES_SETTING, "0"), setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
         assert shuffled_bytes(spark, lambda: streams.stream_live_forecasts(spark, large_league)) < FEW_BYTES
