@@ -107,3 +107,16 @@ def test_a_model_on_one_shard_shuffles_no_totals_beside_a_larger_one(spark, sett
 
     with setting(SHARD_ROWS_SETTING, "2000"):
         assert shuffled(48) == pytest.approx(shuffled(24), abs=200_000)
+
+
+def test_measuring_a_shard_takes_no_more_memory_as_it_grows():
+    def peak(count):
+        *_, shard, trees = shard_with_similar_trees(count)
+        tracemalloc.start()
+        try:
+            shard.measure(trees, 3)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(1_040_000) < 1.5 * peak(130_000)
