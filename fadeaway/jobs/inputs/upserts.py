@@ -32,6 +32,6 @@ def game_log_upsert(
     pulls = games.as_pulls(read_table(spark, data_dir, "game_logs"))
     log = games.stored_log(spark, f"{output_folder(spark, out_dir, 'log')}/game_log")
     cutoff = f"TIMESTAMP_NTZ '{datetime.fromisoformat(second_load_from)}'"
-    log.append(pulls.filter(f"pulled_at < {cutoff}"))
-    log.append(pulls.filter(f"pulled_at >= {cutoff}"))
+    log.append(pulls.filter(f"pulled_at < {cutoff}"), rereadable=True)
+    log.append(pulls.filter(f"pulled_at >= {cutoff}"), rereadable=True)
     return log.read()

@@ -41,6 +41,14 @@ def large_league(spark, data_root, tmp_path_factory) -> str:
     return str(folder)
 
 
+def test_an_upsert_shuffles_neither_the_backlog_nor_the_stored_log(spark, large_league, setting):
+    stored, content = [], ("count(*) AS games", "bit_xor(xxhash64(*)) AS content")
+    with setting(BROADCAST_BYTES_SETTING, "0"), setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert shuffled_bytes(spark, lambda: stored.append(upserts.game_log_upsert(spark, large_league))) < FEW_BYTES
+    expected = games.latest_pulls(games.as_pulls(read_table(spark, large_league, "game_logs")))
+    assert stored[0].selectExpr(*content).first() == expected.selectExpr(*content).first()
+
+
 def test_refreshing_the_stores_does_not_shuffle_the_log(spark, large_league, tmp_path):
     inputs, stores = Inputs.in_folder(spark, large_league), MaintainedStores(spark, str(tmp_path))
     files = Downloads.in_folder(spark, large_league, str(tmp_path), inputs.rules)
