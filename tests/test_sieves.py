@@ -41,6 +41,19 @@ def large_league(spark, data_root, tmp_path_factory) -> str:
     return str(folder)
 
 
+def test_only_the_rows_of_repeated_keys_are_shuffled_to_find_them(spark, large_league):
+    logs, found = read_table(spark, large_league, "game_logs"), []
+    assert shuffled_bytes(spark, lambda: found.extend(repeated_keys(logs, games.GAME_KEYS).collect())) < FEW_BYTES
+    assert [(row.copies, row.variants) for row in found] == [(2, 2)] * CORRECTIONS
+
+
+def test_a_crowded_sieve_loses_no_repeat_of_a_null_or_frequent_key(spark, monkeypatch):
+    monkeypatch.setattr(sieves, "_WORDS", 1)
+    key = "CASE WHEN id IN (0, 119999) THEN NULL WHEN id % 2 = 1 THEN -1 WHEN id = 119998 THEN 2 ELSE id END"
+    rows = spark.range(120_000, numPartitions=3).select(F.expr(key).alias("key"))
+    assert_same_rows(repeated_keys(rows, ["key"]), [(None, 2, 1), (-1, 59_999, 1), (2, 2, 1)])
+
+
 def test_an_upsert_shuffles_neither_the_backlog_nor_the_stored_log(spark, large_league, setting):
     stored, content = [], ("count(*) AS games", "bit_xor(xxhash64(*)) AS content")
     with setting(BROADCAST_BYTES_SETTING, "0"), setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
