@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadeaway.boosting.contributions import add_contributions, count_covers
-from fadeaway.boosting.models import add_forecast, load_models
+from fadeaway.boosting.models import add_forecast, add_responses, load_models
 from fadeaway.config import KEYS, ModelConfig
 from fadeaway.functions.numeric import CONTENT_HASH
 from fadeaway.operators.columns import stack_values, summarize
 from fadeaway.plans.examples import SERIES
-from fadeaway.plans.feature_arrays import feature_names, with_feature_set_to, with_features
+from fadeaway.plans.feature_arrays import feature_names, with_features, with_probes
 
 # A smaller drop than this is rounding.
 _TOLERANCE = 1e-9
@@ -64,11 +64,14 @@ class SavedModels:
     def monotonicity(self, table: DataFrame, raise_by: float) -> DataFrame:
         """Per model and feature that should be increasing: the rows whose forecast falls when it alone is raised."""
         guarded = self._config.settings.increasing
-        as_is = self.score(self.cases_of(table, guarded)).withColumnRenamed("forecast", "as_is")
-        layers = ({"feature": f"'{name}'", "raised": f"{name} + {raise_by}D"} for name in guarded)
-        probes = stack_values(as_is, [*SERIES, "features", "as_is"], layers).filter("raised IS NOT NULL")
+        changes = [(None, "NULL"), *((name, f"{name} + {raise_by}D") for name in guarded)]
+        scored = add_responses(with_probes(self.cases_of(table, guarded), self._config, changes), self._models, SERIES)
+        layers = (
+            {"feature": f"'{name}'", "raised": raised, "forecast": f"responses[{at}]"}
+            for at, (name, raised) in enumerate(changes[1:], 1)
+        )
         findings = summarize(
-            self.score(with_feature_set_to(probes, self._config, "feature", "raised")),
+            stack_values(scored, [*SERIES, "responses[0] AS as_is"], layers).filter("raised IS NOT NULL"),
             [*SERIES, "feature"],
             {
                 "rows_tested": "count(*)",

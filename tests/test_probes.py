@@ -16,3 +16,7 @@ def steps_of(result, capsys) -> list[str]:
 def test_responses_are_scored_before_rows_are_repeated_per_probe(spark, league, quick_models, capsys):
     responses = monotone_response(spark, league, config=replace(quick_models.only("impact"), horizons=(1,)))
     assert steps_of(responses, capsys)[:2] == ["Generate", "ArrowEvalPython"]
+
+
+def test_the_audit_of_saved_models_scores_in_one_step(spark, league, capsys):
+    assert steps_of(stored_model_monotonicity(spark, league), capsys).count("ArrowEvalPython") == 1
