@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
@@ -12,8 +13,18 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     def new_stage() -> int:
         return spark.sparkContext.parallelize([0], 1).map(lambda _: TaskContext.get().stageId()).sum()
 
+    def written(stage: int) -> int:
+        try:
+            return context.statusStore().lastStageAttempt(stage).shuffleWriteBytes()
+        except Py4JJavaError as error:
+            if "No stage with id" not in str(error):
+                raise
+            return 0
+
     before = new_stage()
     work()
     stages, context = range(before + 1, new_stage()), spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
-    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    # A long session forgets skipped stages, which wrote nothing, but remembers the last 900 that ran.
+    assert len(stages) < 900
+    return sum(map(written, stages))
