@@ -120,3 +120,17 @@ def test_measuring_a_shard_takes_no_more_memory_as_it_grows():
             tracemalloc.stop()
 
     assert peak(1_040_000) < 1.5 * peak(130_000)
+
+
+def test_a_split_that_several_trees_share_is_decided_once(monkeypatch):
+    planned, rows, _, trees = shard_with_similar_trees(1001, quantile=0.9)
+    trees.last_left_bin[:, 1:8] = 128
+    decided, decide = [], shards.decide_splits
+    monkeypatch.setattr(shards, "decide_splits", lambda *given: decided.append(len(given[1])) or decide(*given))
+    for tree, found in enumerate(shards.Block(planned, rows, trees.numbered([])).nodes(trees, 3)):
+        node = np.ones(len(rows.lot), int)
+        for _ in range(3):
+            own = rows.bins[trees.feature[tree, node], np.arange(len(node))]
+            node = 2 * node + np.where(own == 255, ~trees.missing_left[tree, node], own > 128)
+        np.testing.assert_array_equal(found, node - 8)
+    assert tree == 23 and sum(decided) < 10
