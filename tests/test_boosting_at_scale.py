@@ -134,3 +134,12 @@ def test_a_split_that_several_trees_share_is_decided_once(monkeypatch):
             node = 2 * node + np.where(own == 255, ~trees.missing_left[tree, node], own > 128)
         np.testing.assert_array_equal(found, node - 8)
     assert tree == 23 and sum(decided) < 10
+
+
+def test_a_quantile_pass_counts_its_leaves_without_gathering_each_trees_rows(monkeypatch):
+    planned, rows, shard, trees = shard_with_similar_trees(5000, quantile=0.9)
+    expected, cells = np.zeros((24, 16, shards.RESIDUAL_CELLS)), shards.residual_cells(rows.residual)
+    for tree, leaves in enumerate(shards.Block(planned, rows, trees.numbered([])).nodes(trees, 4)):
+        np.add.at(expected[tree], (leaves, cells), rows.weight * trees.drawn_lots[tree, rows.lot])
+    monkeypatch.setattr(shards, "_add_up", lambda *_: pytest.fail("Rows were gathered."))
+    np.testing.assert_array_equal(shard.measure(trees, 4).reshape(expected.shape), expected)
