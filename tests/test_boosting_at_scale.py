@@ -89,6 +89,14 @@ def test_bins_do_not_depend_on_how_many_rows_and_models_a_task_holds(spark, sett
         assert_same_models(fit(spark, data, **variants), expected)
 
 
+def test_more_groups_of_models_than_cores_are_still_summarized_on_every_core(spark, monkeypatch):
+    cores, tasks, merged = spark.sparkContext.defaultParallelism, [], training._merged
+    monkeypatch.setattr(training, "_SUMMARIES_PER_TASK", len(NAMES))
+    monkeypatch.setattr(training, "_merged", lambda *at: tasks.append(at[0].rdd.getNumPartitions()) or merged(*at))
+    fit(spark, sample(500, seed=1), **{f"model_{number}": BoostSettings(0) for number in range(cores)})
+    assert tasks and tasks[0] >= cores
+
+
 def test_totals_travel_in_far_fewer_bytes_and_arrive_unchanged():
     *_, shard, trees = shard_with_similar_trees(150_000)
     totals = shard.measure(trees, 3)

@@ -1,11 +1,12 @@
 """Properties of the physical plans that matter on a large cluster."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
 from fadeaway.jobs.catalog import jobs
-from fadeaway.plans import games, inputs, panels, reports
+from fadeaway.plans import forecasting, games, hindsight, inputs, panels, reports
 from fadeaway.plans.features import add_impact_history
 from fadeaway.plans.inputs import Inputs
 from tests.comparing import assert_same_rows
@@ -86,3 +87,13 @@ def test_estimated_coverage_keeps_the_scans_parallelism(spark, league, plan_of):
     plan = plan_of(jobs()["season_coverage_approx"](spark, league))
     assert "Coalesce" not in plan
     assert exchanges(plan) == [["season_year", "merge_group"], ["season_year"]]
+
+
+def test_a_replay_works_out_careers_before_its_fit_reads_the_examples_again_and_again(
+    spark, league, quick_models, plan_of, monkeypatch
+):
+    plans, fit_models = [], forecasting.fit_models
+    monkeypatch.setattr(forecasting, "fit_models", lambda *given: plans.append(plan_of(given[0])) or fit_models(*given))
+    config = replace(quick_models.only("impact"), horizons=(1,)).overriding(n_estimators=0)
+    hindsight.replay(Inputs.in_folder(spark, league), config)
+    assert len(plans) == 1 and not re.search("Window|Sort", plans[0])
