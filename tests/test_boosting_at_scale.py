@@ -151,3 +151,14 @@ def test_a_quantile_pass_counts_its_leaves_without_gathering_each_trees_rows(mon
         np.add.at(expected[tree], (leaves, cells), rows.weight * trees.drawn_lots[tree, rows.lot])
     monkeypatch.setattr(shards, "_add_up", lambda *_: pytest.fail("Rows were gathered."))
     np.testing.assert_array_equal(shard.measure(trees, 4).reshape(expected.shape), expected)
+
+
+def test_more_models_store_no_more_examples_at_a_time(spark, setting, monkeypatch):
+    data, small = sample(900, seed=1), replace(SETTINGS, n_estimators=1, max_depth=1)
+    cores = spark.sparkContext.defaultParallelism
+    variants = {f"seed_{seed}": replace(small, random_state=seed, max_bins=3 + seed) for seed in range(2 * cores + 1)}
+    expected, stored, binned = fit(spark, data, **variants), [], training._binned
+    monkeypatch.setattr(training, "_binned", lambda *given: stored.append(given[0].count()) or binned(*given))
+    with setting(SHARD_ROWS_SETTING, "1000"):
+        assert_same_models(fit(spark, data, **variants), expected)
+    assert stored == [900 * cores, 900 * cores, 900]
