@@ -1,5 +1,7 @@
 """Measuring what Spark does for a piece of work."""
 
+import os
+import time
 from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
@@ -28,3 +30,19 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     # A long session forgets skipped stages, which wrote nothing, but remembers the last 900 that ran.
     assert len(stages) < 900
     return sum(map(written, stages))
+
+
+def shuffle_files_left(spark: SparkSession, work: Callable[[], object]) -> dict[str, int]:
+    """The sizes of the shuffle files that ``work`` leaves on disk while its result is in use."""
+
+    def files() -> set[str]:
+        folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        listed = (entry for folder in folders for entry in os.walk(folder))
+        return {f"{folder}/{name}" for folder, _, names in listed for name in names if name.startswith("shuffle_")}
+
+    before, _result = files(), work()
+    # Spark deletes them in the background.
+    deadline = time.monotonic() + 3
+    while files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    return {path: spark._jvm.java.io.File(path).length() for path in files() - before}
