@@ -14,7 +14,7 @@ from fadeaway.boosting.fits import SHARD_ROWS_SETTING, Fit
 from fadeaway.boosting.settings import BoostSettings, ModelSpec
 from fadeaway.boosting.trees import LOTS, unsplit_trees
 from fadeaway.workspace import shared_root
-from tests.measuring import shuffled_bytes
+from tests.measuring import shuffle_files_left, shuffled_bytes
 from tests.test_boosting import NAMES, SETTINGS, as_examples, assert_same_models, fit, sample
 
 
@@ -162,3 +162,12 @@ def test_more_models_store_no_more_examples_at_a_time(spark, setting, monkeypatc
     with setting(SHARD_ROWS_SETTING, "1000"):
         assert_same_models(fit(spark, data, **variants), expected)
     assert stored == [900 * cores, 900 * cores, 900]
+
+
+def test_summaries_and_totals_leave_the_disk_once_they_are_added_up(spark, setting, monkeypatch):
+    data, small, queries, merged = sample(3000, seed=1), replace(SETTINGS, n_estimators=1), [], training._merged
+    # Holding on to the queries keeps garbage collection from doing the tidying.
+    monkeypatch.setattr(training, "_merged", lambda *given: queries.append(merged(*given)) or queries[-1])
+    with setting(SHARD_ROWS_SETTING, "2000"):
+        left = shuffle_files_left(spark, lambda: fit(spark, data, only=small))
+    assert queries and sum(left.values()) < 10_000
