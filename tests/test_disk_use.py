@@ -1,6 +1,10 @@
 """Intermediate results leave the disk as soon as nothing needs them."""
 
-from fadeaway.workspace import materialize
+from dataclasses import replace
+
+from fadeaway.jobs.runs.builds import full_rebuild
+from fadeaway.plans import forecasting, inputs
+from fadeaway.workspace import Folder, materialize
 from tests.measuring import shuffle_files_left
 
 
@@ -8,3 +12,18 @@ def test_a_materialized_result_leaves_no_shuffle_behind_and_its_source_can_run_a
     counts, stored = spark.range(1000).selectExpr("id % 10 AS digit").groupBy("digit").count(), []
     assert not shuffle_files_left(spark, lambda: stored.append(materialize(counts)))
     assert sorted(stored[0].collect()) == sorted(counts.collect()) == [(digit, 100) for digit in range(10)]
+
+
+def test_a_build_frees_the_totals_of_the_log_before_it_fits(spark, league, quick_models, monkeypatch):
+    folders, present, fit = [], [], forecasting.fit
+
+    def store(rows):
+        stored = materialize(rows)
+        folders.append(Folder(spark, stored._jdf.logicalPlan().rdd().getCheckpointFile().get()))
+        return stored
+
+    monkeypatch.setattr(inputs, "materialize", store)
+    monkeypatch.setattr(forecasting, "fit", lambda *given: present.extend(map(Folder.exists, folders)) or fit(*given))
+    config = replace(quick_models, horizons=(1,)).overriding(n_estimators=0)
+    assert full_rebuild(spark, league, config=config).filter("team IS NOT NULL").count()
+    assert present == [False]
