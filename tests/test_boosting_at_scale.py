@@ -171,3 +171,22 @@ def test_summaries_and_totals_leave_the_disk_once_they_are_added_up(spark, setti
     with setting(SHARD_ROWS_SETTING, "2000"):
         left = shuffle_files_left(spark, lambda: fit(spark, data, only=small))
     assert queries and sum(left.values()) < 10_000
+
+
+def test_a_stored_example_takes_ten_bytes_beside_its_bins(spark, monkeypatch):
+    sizes, store = [], training.materialize
+
+    def measure_and_store(parcels):
+        stored = store(parcels)
+        sizes.append(stored.selectExpr("sum(length(arrays))").first()[0])
+        return stored
+
+    monkeypatch.setattr(training, "materialize", measure_and_store)
+    monkeypatch.setattr(training, "_TREES_PER_REWRITE", 2)
+    fit(spark, sample(5000, seed=1), only=replace(SETTINGS, n_estimators=2, max_depth=1))
+    assert len(sizes) == 2 and max(sizes) < 5000 * (10.5 + len(NAMES))
+
+
+def test_stowed_rows_come_back_unchanged_even_if_all_weights_differ():
+    _, rows, *_ = shard_with_similar_trees(70_000)
+    np.testing.assert_equal(tuple(shards.ShardRows.unstowed(rows.stowed())), tuple(rows))
