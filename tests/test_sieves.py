@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from fadeaway.jobs.inputs import streams, upserts
 from fadeaway.operators import sieves
-from fadeaway.operators.joins import BROADCAST_BYTES_SETTING
+from fadeaway.operators.joins import BROADCAST_BYTES_SETTING, replace_keys
 from fadeaway.operators.keys import repeated_keys
 from fadeaway.plans import games
-from fadeaway.plans.downloads import Downloads
+from fadeaway.plans.downloads import Downloads, revised
 from fadeaway.plans.inputs import Inputs
 from fadeaway.plans.refreshes import MaintainedStores
 from fadeaway.sources.tables import COLUMNS, read_table
@@ -81,3 +81,16 @@ def test_corrected_box_stats_do_not_shuffle_the_log(spark, large_league, setting
 def test_live_forecasts_do_not_shuffle_the_log(spark, large_league, setting):
     with setting(BROADCAST_BYTES_SETTING, "0"), setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
         assert shuffled_bytes(spark, lambda: streams.stream_live_forecasts(spark, large_league)) < FEW_BYTES
+
+
+def test_laying_corrections_over_the_log_shuffles_little_but_the_corrected_games(spark, large_league, setting):
+    logs, found = read_table(spark, large_league, "game_logs"), []
+    changes, content = logs.filter("year(pulled_at) = 2026"), ("count(*) AS games", "bit_xor(xxhash64(*)) AS content")
+
+    def revise():
+        found.append(revised(logs, changes, "game_logs").selectExpr(*content).first())
+
+    with setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert shuffled_bytes(spark, revise) < FEW_BYTES / 10
+    assert found == [replace_keys(logs, changes, games.GAME_KEYS).selectExpr(*content).first()]
+    assert found[0].games == GAMES
