@@ -190,3 +190,14 @@ def test_a_stored_example_takes_ten_bytes_beside_its_bins(spark, monkeypatch):
 def test_stowed_rows_come_back_unchanged_even_if_all_weights_differ():
     _, rows, *_ = shard_with_similar_trees(70_000)
     np.testing.assert_equal(tuple(shards.ShardRows.unstowed(rows.stowed())), tuple(rows))
+
+
+def test_an_empty_bin_costs_at_most_a_bit_on_its_way():
+    draw = np.random.default_rng(0)
+    steps = draw.integers(-(2**38), 2**38, (8, 26, 255)) + 1j * draw.integers(1, 2**38, (8, 26, 255))
+    for share in (0, 0.5):
+        filled = draw.random(steps.shape) < share
+        totals = (steps * filled).cumsum(axis=2)
+        compact = shards.compact_totals(totals)
+        np.testing.assert_array_equal(shards.expand_totals(compact), totals)
+        assert len(pa.compress(compact.tobytes())) < 10.5 * filled.sum() + filled.size / 8
