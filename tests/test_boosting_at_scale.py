@@ -201,3 +201,13 @@ def test_an_empty_bin_costs_at_most_a_bit_on_its_way():
         compact = shards.compact_totals(totals)
         np.testing.assert_array_equal(shards.expand_totals(compact), totals)
         assert len(pa.compress(compact.tobytes())) < 10.5 * filled.sum() + filled.size / 8
+
+
+def test_a_weight_that_a_season_shares_is_shuffled_as_one_byte(spark):
+    draw = np.random.default_rng(0)
+    features, labels = draw.integers(4, size=(60_000, 4)).astype(float), draw.normal(size=60_000)
+
+    def shuffled(weights):
+        return shuffled_bytes(spark, lambda: fit(spark, (features, labels, weights), only=BoostSettings(0)))
+
+    assert shuffled(0.5 ** (draw.integers(25, size=60_000) / 6)) - shuffled(np.ones(60_000)) < 1.5 * 60_000
