@@ -211,3 +211,17 @@ def test_a_weight_that_a_season_shares_is_shuffled_as_one_byte(spark):
         return shuffled_bytes(spark, lambda: fit(spark, (features, labels, weights), only=BoostSettings(0)))
 
     assert shuffled(0.5 ** (draw.integers(25, size=60_000) / 6)) - shuffled(np.ones(60_000)) < 1.5 * 60_000
+
+
+def test_a_task_holds_no_second_copy_of_its_shard():
+    draw, count = np.random.default_rng(0), 50_000
+    lots, bins = draw.integers(LOTS, size=(20, count), dtype=np.uint8), np.zeros((26, count), np.uint8)
+    pieces = [shards.ShardRows(own, own + 0.5, np.ones(count), bins) for own in lots]
+    tracemalloc.start()
+    try:
+        found = [block.lot for block in shards.in_blocks(pieces) if (block.residual == block.lot + 0.5).all()]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_array_equal(np.concatenate(found), np.sort(lots, axis=None))
+    assert peak < 0.6 * sum(field.nbytes for piece in pieces for field in piece)
