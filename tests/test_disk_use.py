@@ -1,11 +1,15 @@
 """Intermediate results leave the disk as soon as nothing needs them."""
 
+import re
 from dataclasses import replace
 
+from fadeaway.config import KEYS
 from fadeaway.jobs.runs.builds import full_rebuild
-from fadeaway.plans import forecasting, inputs
-from fadeaway.workspace import Folder, materialize
-from tests.measuring import shuffle_files_left
+from fadeaway.operators.joins import BROADCAST_BYTES_SETTING
+from fadeaway.plans import forecasting, inputs, panels
+from fadeaway.workspace import Folder, briefly, materialize, materialize_by_column, shared_root
+from tests.comparing import assert_same_rows
+from tests.measuring import shuffle_files_left, shuffled_bytes
 
 
 def test_a_materialized_result_leaves_no_shuffle_behind_and_its_source_can_run_again(spark):
@@ -27,3 +31,55 @@ def test_a_build_frees_the_totals_of_the_log_before_it_fits(spark, league, quick
     config = replace(quick_models, horizons=(1,)).overriding(n_estimators=0)
     assert full_rebuild(spark, league, config=config).filter("team IS NOT NULL").count()
     assert present == [False]
+
+
+def stored_results(spark) -> set[str]:
+    """The names of all scratch folders and checkpoints."""
+    root = shared_root(spark)
+    return {*Folder(spark, root).names(), *Folder(spark, spark.sparkContext.getCheckpointDir()).names()}
+
+
+def test_a_block_frees_what_it_materialized_and_nothing_else(spark):
+    kept = materialize(spark.range(3))
+    before = stored_results(spark)
+    with briefly():
+        outer = materialize_by_column(spark, lambda: materialize(kept))
+        with briefly():
+            inner = materialize(outer)
+            assert inner.count() == 3 and len(stored_results(spark) - before) == 2
+        assert outer.count() == 3
+    assert not stored_results(spark) - before
+    assert kept.count() == 3
+
+
+def test_a_build_fits_from_one_copy_of_its_table_and_leaves_none(spark, league, quick_models, monkeypatch, tmp_path):
+    before, during, fit = stored_results(spark), set(), forecasting.fit
+    monkeypatch.setattr(forecasting, "fit", lambda *given: during.update(stored_results(spark) - before) or fit(*given))
+    full_rebuild(spark, league, tmp_path, replace(quick_models, horizons=(1,)).overriding(n_estimators=0))
+    assert len(during) == 1
+    assert not stored_results(spark) - before
+
+
+def test_out_of_fold_forecasts_are_added_to_a_table_without_a_shuffle(spark, league, quick_models):
+    config = replace(quick_models, horizons=(1, 5), features={"impact": ("impact_now", "age"), "actual": ("dpm",)})
+    config = replace(config, survivors_only=True).overriding(n_estimators=2)
+    table = materialize(forecasting.model_table(inputs.Inputs.in_folder(spark, league), [config]))
+    fits = forecasting.fit(table, config, forecasting.Scope.ALL)
+    scored = forecasting.add_forecasts(table, fits)
+    assert shuffled_bytes(spark, scored.collect) == 0
+    found = scored.unpivot(KEYS, scored.drop(*table.columns).columns, "name", "forecast")
+    expected = fits.out_of_fold().selectExpr(*KEYS, "printf('pred_%s_%dy', target, horizon) AS name", "forecast")
+    assert_same_rows(found, expected, tolerance=0)
+
+
+def test_a_whole_table_is_not_shuffled_when_its_teams_are_too_many_to_broadcast(spark, league, setting, capsys):
+    raw = inputs.Inputs.in_folder(spark, league)
+    with setting(BROADCAST_BYTES_SETTING, "0"), setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
+        table = panels.training_table(raw)
+        table.explain("formatted")
+        table = materialize(table)
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert "salt" in str(shuffled) and not re.search("target_|_lag", str(shuffled))
+    by_name = panels.training_table(raw, table.columns)
+    assert table.columns == by_name.columns
+    assert sorted(map(repr, table.collect())) == sorted(map(repr, by_name.collect()))
