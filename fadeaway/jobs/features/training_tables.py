@@ -68,9 +68,11 @@ def new_season_rollover(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = RULES
 ) -> DataFrame:
     """Move the stored training table on to the newest season, and list the labels that changed their state."""
-    inputs = Inputs.in_folder(spark, data_dir, rules).rolled_up()
-    table = panels.training_table(inputs)
+    inputs = Inputs.in_folder(spark, data_dir, rules).with_win_rates()
+    seasons = panels.store_seasons(inputs)
+    table = panels.training_table(inputs, seasons=seasons)
     newest_season = current_period(table, PLAYER_SEASONS) or rules.first_season
     stored = StoredTable(spark, f"{output_folder(spark, out_dir, 'rollover')}/training_table")
-    old = stored.write(panels.training_table(inputs.before(newest_season)))
+    earlier = seasons.filter(f"season < {newest_season}")
+    old = stored.write(panels.training_table(inputs.before(newest_season), seasons=earlier))
     return panels.label_changes(old, stored.write(table))

@@ -97,3 +97,19 @@ def test_a_replay_works_out_careers_before_its_fit_reads_the_examples_again_and_
     config = replace(quick_models.only("impact"), horizons=(1,)).overriding(n_estimators=0)
     hindsight.replay(Inputs.in_folder(spark, league), config)
     assert len(plans) == 1 and not re.search("Window|Sort", plans[0])
+
+
+def test_a_rollover_aligns_its_inputs_once_and_sums_up_only_the_players_rows(spark, league, monkeypatch):
+    aligned, align, totals, store = [], panels.align, [], inputs.materialize
+    monkeypatch.setattr(panels, "align", lambda *given: aligned.append(given) or align(*given))
+    monkeypatch.setattr(inputs, "materialize", lambda rows: totals.append(rows) or store(rows))
+    assert jobs()["new_season_rollover"](spark, league).count()
+    assert len(aligned) == len(totals) == 1
+    assert totals[0].filter("NOT by_player").isEmpty()
+
+
+def test_counting_win_rates_apart_changes_no_roll_up(spark, league):
+    rolled = Inputs.in_folder(spark, league).with_win_rates().rolled_up()
+    assert_same_rows(rolled.box_stats, games.season_box_stats(rolled.game_logs), tolerance=0)
+    assert_same_rows(rolled.latest_teams, games.latest_teams(rolled.game_logs))
+    assert_same_rows(rolled.win_rates, games.team_win_rates(rolled.game_logs), tolerance=0)
